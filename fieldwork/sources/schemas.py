@@ -1,0 +1,71 @@
+"""Declared schemas of the input tables and of the logs that the jobs keep."""
+
+from __future__ import annotations
+
+# The cells of a roster sheet, from left to right.
+ROSTER_CELLS = (
+    "first_name", "last_name", "email", "phone", "date_joined",
+    "total_signups", "total_attendances", "first_signup", "first_attendance",
+    "days_since_last_signup", "days_since_last_attendance", "status",
+)
+
+# The cells of the master contact list, from left to right.
+CONTACT_CELLS = ("first_name", "last_name", "email", "phone")
+
+# Rows of title, tips and header that come before the first contact of a sheet.
+ROSTER_PREAMBLE_ROWS = 3
+MASTER_PREAMBLE_ROWS = 2
+
+# The columns that name a worksheet.
+WORKSHEET = ("spreadsheet_id", "worksheet")
+
+
+def _text_columns(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
+SCHEMAS = {
+    "call_results": """
+        id bigint, voter_phone string, voter_id string, date_called date, service_account string,
+        caller_login string, dial_result string, loaded_at timestamp_ltz""",
+    "script_results": """
+        call_result_id bigint, question string, answer string, loaded_at timestamp_ltz""",
+    "caller_sessions": """
+        email string, caller_name string, session_date date, service_account string,
+        minutes_in_ready double, no_contact bigint, remove_number_from_list bigint,
+        talked_to_correct_person bigint""",
+    "participations": """
+        id bigint, created_date timestamp_ltz, user_id bigint, user__given_name string,
+        user__family_name string, user__email_address string, user__phone_number string,
+        status string, timeslot_id bigint, event_id bigint, attended boolean,
+        start_date timestamp_ltz, loaded_at timestamp_ltz""",
+    "hub_events": "id bigint, title string, creator__email_address string",
+    "hubs": "hub_name string, hub_email string, spreadsheet_id string",
+    "roster": f"hub string, row_seq bigint, {_text_columns(ROSTER_CELLS)}",
+    "sync_control": "hub string, date_of_sync_success string",
+    "source_registry": "source_seq bigint, spreadsheet_id string, worksheet string, status string",
+    "sheet_rows": """
+        spreadsheet_id string, worksheet string, row_seq bigint, cells array<string>,
+        added_at timestamp_ltz""",
+    "master_contacts": f"row_seq bigint, {_text_columns(CONTACT_CELLS)}",
+    "template_runs": "spreadsheet_id string, paragraph int, pos int, run_text string, url string",
+    "hub_errors": """
+        log_date date, script string, hub string, error string, traceback string,
+        other_messages string""",
+    "record_errors": """
+        log_date date, hub string, row_seq bigint, first_name string, last_name string,
+        email string, error string, traceback string""",
+    "crm_outbox": """
+        message_id string, hub string, row_seq bigint, email string, joined_at timestamp_ltz,
+        payload string""",
+    "mail_outbox": """
+        message_id string, spreadsheet_id string, row_seq bigint, recipient string,
+        subject string, html_body string""",
+    "merge_journal": """
+        spreadsheet_id string, worksheet string, source_seq bigint, row_seq bigint,
+        first_name string, last_name string, email string, phone string, email_row bigint,
+        phone_row bigint, action string, synced_date string""",
+    "delivery_receipts": """
+        message_id string, channel string, origin string, row_seq bigint, recipient string,
+        outcome string, attempts int, error string, traceback string, log_date date""",
+}
