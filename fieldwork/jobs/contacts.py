@@ -40,7 +40,8 @@ def run_contact_merge(spark: SparkSession, data_dir: str, output_dir: str, as_of
     """Publish the next master list, then the stamped sheets and the registry's new statuses."""
     label = run_label(as_of, JOB)
     registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    sources = materialize(sheets.valid_sources(registry, sheet_rows))
+    roles = materialize(sheets.detect_column_roles(sheet_rows))
+    sources = sheets.valid_sources(registry, roles)
 
     _apply_journal(spark, data_dir, output_dir)
     if not has_written(spark, output_dir, label, "merge_journal"):
@@ -58,7 +59,7 @@ def run_contact_merge(spark: SparkSession, data_dir: str, output_dir: str, as_of
     stamped = sheets.mark_synced(
         sheet_rows.join(merged, _SHEET_ROW, "left"), sources, F.col("synced_date")
     ).drop("synced_date")
-    statuses = sheets.validate_sources(registry, sheets.detect_column_roles(sheet_rows), as_of)
+    statuses = sheets.validate_sources(registry, roles, as_of)
     run_together(
         spark,
         lambda: publish_snapshot(stamped, f"{output_dir}/sheet_rows", label),
@@ -92,12 +93,11 @@ def source_sync_marks(
     """Stamp every valid source row without merging it, and return each row's marker as published."""
     output_dir = output_folder(spark, output_dir)
     registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    sources = sheets.valid_sources(registry, sheet_rows)
+    sources = materialize(sheets.valid_sources(registry, sheets.detect_column_roles(sheet_rows)))
     stamped = sheets.mark_synced(sheet_rows, sources, sheets.sync_stamp(as_of))
     publish_snapshot(stamped, f"{output_dir}/sheet_rows")
 
-    published = read_output(spark, output_dir, "sheet_rows")
-    after = sheets.sync_markers(published, sheets.valid_sources(registry, published))
+    after = sheets.sync_markers(read_output(spark, output_dir, "sheet_rows"), sources)
     before = sheets.sync_markers(sheet_rows, sources).select(
         *contacts.SOURCE_ROW, F.isnull("synced_date").alias("stamped_now")
     )

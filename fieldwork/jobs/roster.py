@@ -11,7 +11,7 @@ from fieldwork.functions.dates import instant
 from fieldwork.jobs.runs import has_written, log_hub_errors, run_label
 from fieldwork.operators.errors import hub_failures, hubs_without_activity
 from fieldwork.operators.membership import attendance_summary
-from fieldwork.operators.roster import APPENDED, match_members, roster_contacts, sync_roster
+from fieldwork.operators.roster import hubs_without_room, match_members, roster_contacts, sync_roster
 from fieldwork.operators.signups import hub_signups
 from fieldwork.session import materialize, output_folder, run_together
 from fieldwork.settings import AS_OF, MEMBERSHIP_RULES, MembershipRules
@@ -44,16 +44,13 @@ def run_roster_sync(
     roster = read_table(spark, data_dir, "roster", published_in=output_dir)
     summary = attendance_summary(hub_signups(participations, events, hubs), as_of)
     matched = materialize(match_members(summary, roster, as_of, rules))
-    synced = sync_roster(roster, matched).drop("previous")
-
-    has_room = F.col("row_seq").isNotNull()
-    full_hubs = synced.where((F.col("sync_action") == APPENDED) & ~has_room).select("hub").distinct()
+    synced = sync_roster(roster, matched).dropna(subset=["row_seq"]).drop("previous")
     failures = hubs_without_activity(hubs, matched).union(
-        hub_failures(full_hubs, F.lit("The roster has no row numbers left for new members"))
+        hub_failures(hubs_without_room(roster, matched), F.lit("No row numbers left for new members"))
     )
     run_together(
         spark,
-        lambda: publish_snapshot(synced.where(has_room), f"{output_dir}/roster", label),
+        lambda: publish_snapshot(synced, f"{output_dir}/roster", label),
         lambda: log_hub_errors(failures, output_dir, as_of, JOB),
     )
 

@@ -37,5 +37,6 @@ def segment_members(summary: DataFrame, as_of: datetime, segments: int = 5, seed
         for name, (mean, spread) in zip(features, moments)
     )
     points = members.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct members than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, solver="row").fit(points)
     return model.transform(points).select("hub", "email", (F.col("prediction") + 1).alias("segment"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions.numbers import rating
+from fieldwork.functions.text import any_of
 from fieldwork.operators.calls import ANSWER_FIELDS, CALL_FIELDS, reported_calls, sort_answers
 from fieldwork.operators.dedupe import collapse_duplicates
 from fieldwork.operators.measures import CONVERSATIONS, counted_calls
@@ -16,13 +17,12 @@ from fieldwork.settings import CAMPAIGN, Campaign
 
 _FACT_FIELDS = (*CALL_FIELDS, *ANSWER_FIELDS)
 _STATE_FIELDS = (*_FACT_FIELDS, "first_load")
-_STATE_SCHEMA = """
-    voter_id string, date_called date, service_account string, caller_login string,
-    dial_result string, scale_answer string, ballot_ready string, votetrip string,
-    first_question string, first_load int"""
 
 # A stored row without a ``first_load`` holds answers that are still waiting for their call.
-STORED_CALL_SCHEMA = f"id bigint, {_STATE_SCHEMA}, changed_load int, previous struct<{_STATE_SCHEMA}>"
+STORED_CALL_SCHEMA = """
+    id bigint, voter_id string, date_called date, service_account string, caller_login string,
+    dial_result string, scale_answer string, ballot_ready string, votetrip string,
+    first_question string, first_load int, changed_load int"""
 
 BOARD_COUNTS = ("dials", CONVERSATIONS, "ids", "positive_ids", "vote_triple_total")
 BOARD_SCHEMA = "date_called date, state string, " + ", ".join(f"{c} bigint" for c in BOARD_COUNTS)
@@ -49,13 +49,13 @@ def changed_calls(arrived: DataFrame, stored: DataFrame, load_no: int) -> DataFr
             F.lit(load_no).alias("changed_load"),
             "previous",
         )
-        .where(~F.struct(*_STATE_FIELDS).eqNullSafe(F.col("previous")))
+        .where(any_of(~F.equal_null(field, f"previous.{field}") for field in _STATE_FIELDS))
     )
 
 
 def stored_facts(stored: DataFrame) -> DataFrame:
     """The stored calls as fact rows; any further columns follow the rating."""
-    extras = [c for c in stored.columns if c not in ("id", *_FACT_FIELDS, "previous")]
+    extras = [c for c in stored.columns if c not in ("id", *_FACT_FIELDS)]
     return stored.where(F.col("first_load").isNotNull()).select(
         "id", *_FACT_FIELDS, rating("scale_answer").alias("rating"), *extras
     )

@@ -22,7 +22,7 @@ def deduplicate_calls(calls: DataFrame) -> DataFrame:
 
 
 def sort_answers(answers: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
-    """Put each script answer in the ``ANSWER_FIELDS`` that it fits; drop it if it fits none.
+    """Put each script answer in those of the ``ANSWER_FIELDS`` that it fits.
 
     ``first_question`` is the call's disposition. Callers enter it under the wrong question often
     enough that it is recognised by its words alone.
@@ -37,7 +37,7 @@ def sort_answers(answers: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame
     return answers.select(
         F.col("call_result_id").alias("id"),
         *(F.when(fit, F.col("answer")).alias(field) for field, fit in fits.items()),
-    ).where(F.coalesce(*fits).isNotNull())
+    )
 
 
 def call_facts(

@@ -101,6 +101,13 @@ def sync_roster(roster: DataFrame, matched: DataFrame) -> DataFrame:
     )
 
 
+def hubs_without_room(roster: DataFrame, matched: DataFrame) -> DataFrame:
+    """The hubs whose sheet has such a high ``row_seq`` that some new member cannot be numbered."""
+    last_rows = roster.where(F.col("row_seq") > 2**62).groupBy("hub").agg(F.max("row_seq").alias("last"))
+    arrivals = new_members(matched).groupBy("hub").count()
+    return last_rows.join(arrivals, "hub").where(F.try_add("last", "count").isNull()).select("hub")
+
+
 def roster_changes(synced: DataFrame) -> DataFrame:
     """The rows that ``sync_roster`` added or altered. Day counts move daily and are ignored."""
 

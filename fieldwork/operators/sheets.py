@@ -42,34 +42,25 @@ def sync_stamp(as_of: datetime) -> Column:
     return format_stamp(as_of, "us", with_time=False)
 
 
-def header_roles(sheet_rows: DataFrame, roles: Mapping[str, str] = SOURCE_ROLES) -> DataFrame:
-    """Per worksheet with a header row, the position of the rightmost column in each role."""
-
-    def role_of(header: Column) -> Column:
-        lowered = F.lower(header)
-        return F.coalesce(*(F.when(lowered.rlike(f"(?s){p}"), role) for role, p in roles.items()))
-
-    def rightmost(role: str) -> Column:
-        from_right = F.nullif(F.array_position(F.reverse("roles"), role), F.lit(0))
-        return (F.size("roles") - from_right).cast("int").alias(role)
+def detect_column_roles(sheet_rows: DataFrame, roles: Mapping[str, str] = SOURCE_ROLES) -> DataFrame:
+    """Per worksheet, the position of the rightmost column in each role, and its ``width``.
 
+    ``width`` is the number of cells in the widest row. Without a header row, no role is filled.
+    """
+    header = F.lower("header")
+    role = F.coalesce(*(F.when(header.rlike(f"(?s){fit}"), name) for name, fit in roles.items()))
+    headers = F.when(F.col("row_seq") == HEADER_ROW, F.col("cells"))
     return (
-        sheet_rows.where(F.col("row_seq") == HEADER_ROW)
-        .withColumn("roles", F.transform("cells", role_of))
-        .select(*WORKSHEET, *map(rightmost, roles))
+        sheet_rows.select(*WORKSHEET, "cells", F.posexplode_outer(headers).alias("pos", "header"))
+        .withColumn("role", role)
+        .groupBy(*WORKSHEET)
+        .agg(
+            *(F.max(F.when(F.col("role") == name, F.col("pos"))).alias(name) for name in roles),
+            F.max(F.size("cells")).alias("width"),
+        )
     )
 
 
-def _worksheet_widths(sheet_rows: DataFrame) -> DataFrame:
-    return sheet_rows.groupBy(*WORKSHEET).agg(F.max(F.size("cells")).alias("width"))
-
-
-def detect_column_roles(sheet_rows: DataFrame, roles: Mapping[str, str] = SOURCE_ROLES) -> DataFrame:
-    """Like ``header_roles``, but for every worksheet; without a header all positions are null."""
-    worksheets = sheet_rows.select(*WORKSHEET).distinct()
-    return worksheets.join(header_roles(sheet_rows, roles), list(WORKSHEET), "left")
-
-
 def _column_errors() -> Column:
     errors = F.concat_ws(
         " ",
@@ -100,10 +91,10 @@ def validate_sources(registry: DataFrame, roles: DataFrame, as_of: datetime) ->
     )
 
 
-def valid_sources(registry: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def valid_sources(registry: DataFrame, roles: DataFrame) -> DataFrame:
     """The worksheets to merge, each once, with its roles and its lowest ``source_seq``."""
     listed = registry.groupBy(*WORKSHEET).agg(F.min("source_seq").alias("source_seq"))
-    return header_roles(sheet_rows).where(_column_errors().isNull()).join(listed, list(WORKSHEET))
+    return roles.where(_column_errors().isNull()).join(listed, list(WORKSHEET))
 
 
 def conform_contacts(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -124,13 +115,16 @@ def unsynced_rows(contacts: DataFrame) -> DataFrame:
     return contacts.where(F.col("synced_date").isNull())
 
 
+def _marker_pos() -> Column:
+    return F.coalesce("synced_pos", "width").alias("marker_pos")
+
+
 def sync_markers(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """The position and content of the marker cell in every data row of the sources."""
+    """Where the stamp of each of the sources' data rows belongs, and what that cell holds."""
     data_rows = sheet_rows.where(F.col("row_seq") > HEADER_ROW)
-    return lookup(data_rows, sources, WORKSHEET, "inner").select(
-        "source_seq", "row_seq",
-        F.col("synced_pos").alias("marker_pos"),
-        cell_at("synced_pos").alias("synced_date"),
+    markers = sources.select(*WORKSHEET, "source_seq", _marker_pos())
+    return lookup(data_rows, markers, WORKSHEET, "inner").select(
+        "source_seq", "row_seq", "marker_pos", cell_at("marker_pos").alias("synced_date")
     )
 
 
@@ -140,9 +134,7 @@ def mark_synced(sheet_rows: DataFrame, sources: DataFrame, stamp: Column) -> Dat
     A row whose ``stamp`` is null stays as it is. A source without a marker column gains one to the
     right of its widest row, so that no cell is overwritten.
     """
-    markers = sources.join(_worksheet_widths(sheet_rows), list(WORKSHEET)).select(
-        *WORKSHEET, F.coalesce("synced_pos", "width").alias("marker_pos")
-    )
+    markers = sources.select(*WORKSHEET, _marker_pos())
     position, row_seq, length = F.col("marker_pos"), F.col("row_seq"), F.size("cells")
     value = F.when(row_seq == HEADER_ROW, MARKER_HEADER).when(row_seq > HEADER_ROW, stamp)
     stamped = F.concat(

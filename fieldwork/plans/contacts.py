@@ -18,13 +18,13 @@ def _master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each worksheet hold the email, names, phone and sync stamp."""
-    return sheets.detect_column_roles(read_table(spark, data_dir, "sheet_rows"))
+    return sheets.detect_column_roles(read_table(spark, data_dir, "sheet_rows")).drop("width")
 
 
 def source_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all valid source sheets in one layout, with emails and phones normalised."""
     registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    sources = sheets.valid_sources(registry, sheet_rows)
+    sources = sheets.valid_sources(registry, sheets.detect_column_roles(sheet_rows))
     return sheets.conform_contacts(sheet_rows, sources).drop(*WORKSHEET)
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.operators.dedupe import latest_per_key
+from fieldwork.operators.dedupe import distinct_keys, latest_per_key
 from fieldwork.operators.joins import lookup
 from fieldwork.sources.published import (
     append_rows,
@@ -41,7 +41,8 @@ class KeyedTable:
         live = live_commits(self.spark, self.path)
         rows = read_commits(self.spark, live, self._stored_schema)
         if matching is not None and live:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi", null_safe=True)
+            wanted = distinct_keys(matching)
+            rows = lookup(rows, wanted, wanted.columns, "left_semi", null_safe=True)
         if len(live) > 1:
             rows = latest_per_key(rows, self.keys, [_VERSION])
         return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
@@ -55,8 +56,8 @@ class KeyedTable:
         return find_commit(self.spark, self.path, label) is not None
 
     def changes(self, label: str) -> DataFrame:
-        """The rows that a finished upsert wrote or removed."""
-        return read_commits(self.spark, [find_commit(self.spark, self.path, label)], self.schema)
+        """The rows that a finished upsert wrote or removed, with any columns beyond the schema."""
+        return read_commits(self.spark, [find_commit(self.spark, self.path, label)])
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace or add ``rows``, one per key, unless an upsert with this label has finished.

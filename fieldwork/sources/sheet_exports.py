@@ -18,6 +18,12 @@ from fieldwork.operators.joins import lookup
 # More rows than a spreadsheet program opens. A longer sheet is exported in parts, in parallel.
 ROWS_PER_FILE = 10_000_000
 
+# People edit exports, and on a local disk Hadoop's hidden checksum would then fail the next read.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # A comma and the RFC 4180 field after it, either quoted or bare.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
@@ -46,7 +52,8 @@ def write_sheets(
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "sheet")
         .sortWithinPartitions("sheet", "row_seq")
         .drop("row_seq")
-        .write.partitionBy("sheet")
+        .write.options(**_NO_CHECKSUM_FILES)
+        .partitionBy("sheet")
         .text(folder, lineSep="\r\n")
     )
     return registry.select(*sheet, "location")

@@ -30,7 +30,7 @@ def start_contact_merge(
     batch but not one of its own, so batch boundaries shape the result.
     """
     registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    sources = materialize(sheets.valid_sources(registry, sheet_rows))
+    sources = materialize(sheets.valid_sources(registry, sheets.detect_column_roles(sheet_rows)))
 
     def merge(rows: DataFrame, label: str) -> None:
         if has_written(spark, output_dir, label, "master_contacts"):

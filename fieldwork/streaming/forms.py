@@ -51,9 +51,16 @@ def start_form_volume(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep hourly counts in Spark's state store, and upsert those that each batch changes."""
-    counts = forms.hourly_volume(stream_table(spark, data_dir, "sheet_rows", pace.files_per_batch))
-    upsert = _volume_table(spark, output_dir).upsert
-    return start_stream(counts, upsert, output_dir, "form_volume", pace)
+    table = _volume_table(spark, output_dir)
+
+    def store(counts: DataFrame, label: str) -> None:
+        if table.has(label):
+            # Spark saves its state only when a batch is computed, so a repeat must be computed too.
+            counts.write.format("noop").mode("append").save()
+        table.upsert(counts, label)
+
+    rows = stream_table(spark, data_dir, "sheet_rows", pace.files_per_batch)
+    return start_stream(forms.hourly_volume(rows), store, output_dir, "form_volume", pace)
 
 
 def stream_form_volume(

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldwork.sources import published
 from fieldwork.sources.schemas import SCHEMAS
 
 INPUT_TABLES = (
@@ -42,12 +47,15 @@ def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
-def add_file(folder: str | Path, name: str, rows: list | pa.Table) -> None:
+def add_file(folder: str | Path, name: str, rows: list) -> None:
     """Add one Parquet file of rows to a table of the folder."""
     table_dir = Path(folder, f"{name}.parquet")
     table_dir.mkdir(parents=True, exist_ok=True)
-    table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, table_dir / f"part-{len(os.listdir(table_dir)):04d}.parquet")
+    number, hidden = len(os.listdir(table_dir)), table_dir / "_arriving"
+    pq.write_table(arrow_table(name, rows), hidden)
+    # Streams take files in order of age, and must never see one half written.
+    os.utime(hidden, (time.time() + number,) * 2)
+    hidden.rename(table_dir / f"part-{number:04d}.parquet")
 
 
 def write_tables(folder: str | Path, **tables: list) -> str:
@@ -110,3 +118,33 @@ def settings(spark: SparkSession, values: dict[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def _stopped(table: str, after_writing: bool):
+    commit = published._commit
+
+    def commit_or_stop(df, path, *rest):
+        if not path.endswith(f"/{table}"):
+            return commit(df, path, *rest)
+        if after_writing:
+            commit(df, path, *rest)
+        raise Stopped(f"stopped at {table}")
+
+    with mock.patch.object(published, "_commit", commit_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match=f"stopped at {table}"):
+            yield
+
+
+def stopped_before_writing(table: str):
+    """Expect the block's job to be killed at the moment it would write ``table``."""
+    return _stopped(table, after_writing=False)
+
+
+def stopped_after_writing(table: str):
+    """Expect the block's job to be killed as soon as it has written ``table``."""
+    return _stopped(table, after_writing=True)
