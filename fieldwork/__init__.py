@@ -3,7 +3,7 @@
 ``functions``  column expressions for text, dates and numbers
 ``operators``  transformations from DataFrames to DataFrames
 ``models``     turnout, reach, lapse, segment and contact-match models
-``sources``    declared schemas, readers and restart-safe writers
+``sources``    readers and restart-safe writers
 ``plans``      read-only reports over a folder of tables
 ``jobs``       batch jobs that publish tables, logs and outboxes
 ``streaming``  the same work on Structured Streaming

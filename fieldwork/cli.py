@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 
 from fieldwork import jobs, plans, streaming
 from fieldwork.session import build_session, local_session
-from fieldwork.sources.published import publish_snapshot
+from fieldwork.sources.published import publish_and_read
+
+_FOLDERS = {"data_dir": "the folder of input tables", "csv_dir": "the folder of CSV files"}
 
 # Options that a command offers if its function has a parameter of that name.
 _OPTIONS = {
@@ -24,7 +26,7 @@ _OPTIONS = {
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that takes a session and a data folder, and returns a result."""
+    """Every public function that needs nothing but a session and its folders."""
     found = {}
     for package in (plans, jobs, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -34,11 +36,13 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _required(function: Callable) -> list[str]:
+    return [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+
+
 def _is_command(member: object) -> bool:
-    if not inspect.isfunction(member):
-        return False
-    parameters = inspect.signature(member).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+    required = _required(member) if inspect.isfunction(member) else []
+    return required[:1] == ["spark"] and set(required[1:]) <= set(_FOLDERS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
         text, parameters = inspect.getdoc(function), inspect.signature(function).parameters
         command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(function=function)
-        command.add_argument("data_dir", help="the folder of input tables")
+        for folder in _required(function)[1:]:
+            command.add_argument(folder, help=_FOLDERS[folder])
         command.add_argument("--output-dir", help="where to publish; without it, nothing is kept")
         command.add_argument("--cores", type=int, help="run on this machine with so many cores")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
@@ -76,6 +81,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     report_dir = options.pop("output_dir") if is_report else None
     result = function(spark, **options)
     if report_dir:
-        result = spark.read.parquet(publish_snapshot(result, f"{report_dir}/{function.__name__}").path)
+        result = publish_and_read(result, f"{report_dir}/{function.__name__}")
     if rows:
         result.show(rows, truncate=60)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from fieldwork.jobs.runs import has_written, run_label
 from fieldwork.operators import contacts, sheets
+from fieldwork.schemas import WORKSHEET
 from fieldwork.session import materialize, output_folder, run_together
 from fieldwork.settings import AS_OF
-from fieldwork.sources.published import append_rows, commits, publish_snapshot, read_published
-from fieldwork.sources.schemas import WORKSHEET
+from fieldwork.sources.published import append_rows, commits, publish_and_read, publish_snapshot
 from fieldwork.sources.tables import read_output, read_table, read_tables
 
 JOB = "contact_merge"
@@ -80,11 +80,9 @@ def source_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish and return the registry with each source's status, without merging."""
-    path = f"{output_folder(spark, output_dir)}/source_registry"
     registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
     statuses = sheets.validate_sources(registry, sheets.detect_column_roles(sheet_rows), as_of)
-    publish_snapshot(statuses, path)
-    return read_published(spark, path, statuses.schema)
+    return publish_and_read(statuses, f"{output_folder(spark, output_dir)}/source_registry")
 
 
 def source_sync_marks(

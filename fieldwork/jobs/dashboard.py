@@ -1,4 +1,4 @@
-"""Publishing what the phone-bank team works from: the dashboard and the do-not-call list."""
+"""Publishing the tables behind the phone-bank dashboard."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.operators import callers, calls, measures, persuasion, voters
+from fieldwork.operators import callers, calls, measures, persuasion
 from fieldwork.session import materialize, output_folder, run_together
 from fieldwork.settings import CAMPAIGN, Campaign
-from fieldwork.sources.published import publish_snapshot, read_published
+from fieldwork.sources.published import publish_and_read
 from fieldwork.sources.tables import read_tables
 
 # Each chart, with the column whose sum serves as its control total.
@@ -52,9 +52,7 @@ def build_charts(
 
 def _publish_chart(name: str, table: DataFrame, output_dir: str) -> DataFrame:
     """Publish one chart, and return its row count and control total as read back."""
-    path = f"{output_dir}/{name}"
-    publish_snapshot(table, path)
-    return read_published(table.sparkSession, path, table.schema).select(
+    return publish_and_read(table, f"{output_dir}/{name}").select(
         F.lit(name).alias("chart"),
         F.count("*").alias("row_count"),
         F.zeroifnull(F.sum(CHARTS[name])).cast("double").alias("control_total"),
@@ -72,15 +70,3 @@ def dashboard_refresh(
         spark, *(partial(_publish_chart, name, table, output_dir) for name, table in charts.items())
     )
     return reduce(DataFrame.union, totals)
-
-
-def do_not_call_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, campaign: Campaign = CAMPAIGN
-) -> DataFrame:
-    """Publish and return the phone numbers to leave out of future phone banks."""
-    path = f"{output_folder(spark, output_dir)}/do_not_call_list"
-    tables = read_tables(spark, data_dir, "call_results", "script_results")
-    facts = calls.call_facts(*tables, campaign, call_fields=["voter_phone", "date_called"])
-    numbers = voters.do_not_call_list(facts, campaign)
-    publish_snapshot(numbers, path)
-    return read_published(spark, path, numbers.schema)

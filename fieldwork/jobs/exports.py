@@ -1,4 +1,8 @@
-"""Moving sheets between tables and folders of CSV files, the form in which people exchange them."""
+"""Moving sheets between tables and folders of CSV files, the form in which people exchange them.
+
+The loaders read a folder that the exports wrote. For any other folder of CSV files they take a
+``registry`` that gives each file's name as ``location``, and says which worksheet or hub it holds.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +11,39 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators.feed import of_registered_hubs
 from fieldwork.operators.roster import roster_contacts, type_roster
+from fieldwork.schemas import ROSTER_CELLS, ROSTER_PREAMBLE_ROWS, WORKSHEET
+from fieldwork.session import output_folder
 from fieldwork.sources import sheet_exports
-from fieldwork.sources.published import publish_snapshot, read_published
-from fieldwork.sources.schemas import ROSTER_CELLS, ROSTER_PREAMBLE_ROWS, WORKSHEET
+from fieldwork.sources.published import publish_and_read
+from fieldwork.sources.tables import read_table, read_tables
 
 
-def export_worksheets(sheet_rows: DataFrame, folder: str) -> DataFrame:
+def export_worksheets(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
     """Write one CSV file per worksheet into a new folder, and return the files' registry."""
-    return sheet_exports.write_sheets(sheet_rows, WORKSHEET, folder)
-
+    return sheet_exports.write_sheets(read_table(spark, data_dir, "sheet_rows"), WORKSHEET, csv_dir)
 
-def load_worksheets(spark: SparkSession, folder: str, registry: DataFrame) -> DataFrame:
-    """Every non-empty cell of the registered files, with its worksheet, position and header.
 
-    ``registry`` gives the ``spreadsheet_id`` and ``worksheet`` of each file's ``location``.
-    """
-    records = sheet_exports.read_registered_sheets(spark, folder, registry)
+def worksheet_cells(spark: SparkSession, csv_dir: str, registry: DataFrame | None = None) -> DataFrame:
+    """Every non-empty cell in a folder of worksheets, with its origin, position and own header."""
+    records = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
     return sheet_exports.cells_under_headers(records, WORKSHEET)
 
 
-def export_rosters(roster: DataFrame, hubs: DataFrame, folder: str) -> DataFrame:
+def load_worksheets(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, registry: DataFrame | None = None
+) -> DataFrame:
+    """Publish a folder of worksheets as ``sheet_rows``, ready for merging and mailing."""
+    records = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
+    rows = records.select(*WORKSHEET, "row_seq", "cells")
+    return publish_and_read(rows, f"{output_folder(spark, output_dir)}/sheet_rows")
+
+
+def export_rosters(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
     """Write one CSV file per registered hub into a new folder, and return the files' registry.
 
     Every file gets a full preamble, blank where the roster has none, so contacts start on one row.
     """
+    roster, hubs = read_tables(spark, data_dir, "roster", "hubs")
     cells = roster.select("hub", "row_seq", F.array(*ROSTER_CELLS).alias("cells"))
     preamble_rows = F.explode(F.sequence(F.lit(1), F.lit(ROSTER_PREAMBLE_ROWS)))
     blank = F.array_repeat(F.lit(""), len(ROSTER_CELLS))
@@ -40,19 +53,14 @@ def export_rosters(roster: DataFrame, hubs: DataFrame, folder: str) -> DataFrame
         .withColumn("cells", F.coalesce("cells", blank))
     )
     rows = preambles.union(of_registered_hubs(roster_contacts(cells), hubs))
-    return sheet_exports.write_sheets(rows, ["hub"], folder)
+    return sheet_exports.write_sheets(rows, ["hub"], csv_dir)
 
 
 def load_rosters(
-    spark: SparkSession, folder: str, registry: DataFrame, output_dir: str
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, registry: DataFrame | None = None
 ) -> DataFrame:
-    """Publish and return the registered roster files as one typed table, ``typed_roster``.
-
-    ``registry`` gives the ``hub`` of each file's ``location``.
-    """
-    records = sheet_exports.read_registered_sheets(spark, folder, registry)
+    """Publish a folder of rosters as the table ``typed_roster``, counting each row's unreadable cells."""
+    records = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
     cells = sheet_exports.bind_columns(records, ROSTER_CELLS, skip_rows=ROSTER_PREAMBLE_ROWS)
     typed = type_roster(cells.select("hub", F.col("row_seq").alias("record_no"), *ROSTER_CELLS))
-    path = f"{output_dir}/typed_roster"
-    publish_snapshot(typed, path)
-    return read_published(spark, path, typed.schema)
+    return publish_and_read(typed, f"{output_folder(spark, output_dir)}/typed_roster")

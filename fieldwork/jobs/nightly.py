@@ -12,22 +12,25 @@ from fieldwork.functions.dates import parse_us_timestamp
 from fieldwork.jobs import roster, subscribers
 from fieldwork.jobs.runs import log_hub_errors, run_label
 from fieldwork.operators.errors import hubs_never_synced, hubs_without_activity
-from fieldwork.operators.feed import last_successful_syncs
-from fieldwork.operators.roster import APPENDED, REFRESHED, roster_contacts
+from fieldwork.operators.feed import last_successful_syncs, screen_contacts
+from fieldwork.operators.roster import APPENDED, REFRESHED
 from fieldwork.operators.signups import event_hubs, scope_to_hubs
 from fieldwork.session import output_folder
 from fieldwork.settings import AS_OF
-from fieldwork.sources.published import find_commit, read_commits
 from fieldwork.sources.tables import read_output, read_sync_control, read_table, read_tables
 
 
+def _run_night(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> None:
+    roster.run_roster_sync(spark, data_dir, output_dir, as_of)
+    subscribers.run_subscriber_sync(spark, data_dir, output_dir, as_of)
+
+
 def nightly_hub_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Sync the rosters, feed the CRM from them, and return a report with one row per hub."""
     output_dir = output_folder(spark, output_dir)
-    roster.run_roster_sync(spark, data_dir, output_dir, as_of)
-    subscribers.run_subscriber_sync(spark, data_dir, output_dir, as_of)
+    _run_night(spark, data_dir, output_dir, as_of)
     return nightly_report(spark, data_dir, output_dir, as_of)
 
 
@@ -35,14 +38,12 @@ def nightly_report(
     spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime
 ) -> DataFrame:
     """What a finished night did for each hub, counted in one shuffle over the tables it wrote."""
-    published = find_commit(spark, f"{output_dir}/roster", run_label(as_of, roster.JOB))
-    contacts = read_commits(spark, [published], "hub string, row_seq bigint, sync_action string")
     logs = {"sent": "crm_outbox", "rejected": "record_errors", "hub_errors": "hub_errors"}
     evidence = [
         read_table(spark, data_dir, "hubs").select(
             F.col("hub_name").alias("hub"), F.lit(True).alias("registered")
         ),
-        roster_contacts(contacts),
+        roster.synced_contacts(spark, output_dir, as_of),
         read_sync_control(spark, data_dir, output_dir),
         *(
             read_output(spark, output_dir, table, run_label(as_of)).select("hub", F.lit(1).alias(name))
@@ -65,6 +66,18 @@ def nightly_report(
     )
 
 
+def subscriber_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Finish the night, then queue and return the new members whom its feed skipped as back-dated."""
+    output_dir, label = output_folder(spark, output_dir), run_label(as_of, "backfill")
+    _run_night(spark, data_dir, output_dir, as_of)
+    appended = roster.synced_contacts(spark, output_dir, as_of).where(F.col("sync_action") == APPENDED)
+    contacts, _ = screen_contacts(appended, read_table(spark, data_dir, "hubs"))
+    subscribers.queue_subscriptions(contacts, output_dir, label)
+    return read_output(spark, output_dir, "crm_outbox", label).select("hub", "row_seq", "joined_at", "payload")
+
+
 def hub_error_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -13,9 +13,10 @@ from fieldwork.operators.errors import hub_failures, hubs_without_activity
 from fieldwork.operators.membership import attendance_summary
 from fieldwork.operators.roster import hubs_without_room, match_members, roster_contacts, sync_roster
 from fieldwork.operators.signups import hub_signups
+from fieldwork.schemas import SCHEMAS
 from fieldwork.session import materialize, output_folder, run_together
 from fieldwork.settings import AS_OF, MEMBERSHIP_RULES, MembershipRules
-from fieldwork.sources.published import publish_snapshot
+from fieldwork.sources.published import find_commit, publish_snapshot, read_commits
 from fieldwork.sources.tables import read_output, read_table, read_tables
 
 JOB = "roster_sync"
@@ -55,6 +56,12 @@ def run_roster_sync(
     )
 
 
+def synced_contacts(spark: SparkSession, output_dir: str, as_of: datetime) -> DataFrame:
+    """The contacts as a finished run published them, with the ``sync_action`` that it took."""
+    published = find_commit(spark, f"{output_dir}/roster", run_label(as_of, JOB))
+    return roster_contacts(read_commits(spark, [published], f"{SCHEMAS['roster']}, sync_action string"))
+
+
 def roster_sync(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

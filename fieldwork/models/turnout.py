@@ -11,6 +11,7 @@ from fieldwork.functions.dates import days_since, instant
 from fieldwork.functions.text import normalize_email
 from fieldwork.models.logistic import learn_probability, track_record
 from fieldwork.operators.joins import lookup
+from fieldwork.operators.signups import CANCELLED, CONFIRMED
 from fieldwork.session import materialize
 
 
@@ -31,8 +32,8 @@ def predict_attendance(signups: DataFrame, cutoff: datetime) -> DataFrame:
         )
     )
     features = [
-        F.col("status") == "CANCELLED",
-        F.col("status") == "CONFIRMED",
+        F.col("status") == CANCELLED,
+        F.col("status") == CONFIRMED,
         F.sqrt(F.greatest("days_ahead", F.lit(0))),
     ]
     with_history = rows

@@ -10,8 +10,8 @@ from fieldwork.functions.text import blank_to_null, normalize_email, normalize_p
 from fieldwork.operators.dedupe import flag_first_occurrence
 from fieldwork.operators.joins import lookup
 from fieldwork.operators.ordering import append_inserts
+from fieldwork.schemas import MASTER_PREAMBLE_ROWS
 from fieldwork.session import materialize
-from fieldwork.sources.schemas import MASTER_PREAMBLE_ROWS
 
 # The columns that identify a sign-up row, in the order in which rows are merged.
 SOURCE_ROW = ("source_seq", "row_seq")

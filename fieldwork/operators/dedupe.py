@@ -10,14 +10,6 @@ from pyspark.sql import functions as F
 from fieldwork.operators.joins import lookup
 
 
-def distinct_keys(df: DataFrame) -> DataFrame:
-    """The distinct rows, for the right side of a semi or anti join.
-
-    Spark optimises a plain ``distinct`` away there, and then sends all copies of a key to one task.
-    """
-    return df.groupBy(*df.columns).count().where(F.col("count") > 0).drop("count")
-
-
 def collapse_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, holding the greatest non-null value of each other column on its own."""
     return df.groupBy(*keys).agg(*(F.max(c).alias(c) for c in df.columns if c not in keys))

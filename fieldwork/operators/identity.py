@@ -5,24 +5,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.functions.text import blank_to_null
 from fieldwork.operators.components import connected_components
-from fieldwork.operators.contacts import SOURCE_ROW, normalize_master
+from fieldwork.operators.contacts import MATCH_KEYS, SOURCE_ROW, normalize_master
 from fieldwork.operators.joins import lookup
 from fieldwork.operators.neighbours import one_edit_pairs
+from fieldwork.operators.ordering import number_rows
+from fieldwork.schemas import CONTACT_CELLS
 from fieldwork.session import materialize
-from fieldwork.sources.schemas import CONTACT_CELLS
 
 
-def link_records(contacts: DataFrame, master: DataFrame) -> DataFrame:
-    """All sign-up rows and master rows, with a ``person`` that linked records have in common.
+def all_records(contacts: DataFrame, master: DataFrame) -> DataFrame:
+    """Conformed sign-up rows and master rows in one table. Master rows have a null ``source_seq``."""
+    return contacts.select(*SOURCE_ROW, *CONTACT_CELLS).unionByName(
+        normalize_master(master), allowMissingColumns=True
+    )
+
+
+def placeholder_values(records: DataFrame, min_names: int = 5) -> DataFrame:
+    """The emails and phones that come with at least ``min_names`` different last names."""
+    return (
+        records.withColumn("name", blank_to_null(F.lower(F.trim("last_name"))))
+        .unpivot(["source_seq", "name"], list(MATCH_KEYS), "field", "value")
+        .dropna(subset=["value"])
+        .groupBy("field", "value")
+        .agg(
+            F.count_distinct("name").alias("names"),
+            F.count("*").alias("records"),
+            F.count_if(F.isnull("source_seq")).alias("master_rows"),
+        )
+        .where(F.col("names") >= min_names)
+    )
+
 
-    Records are linked through any chain of shared emails and phones. Master rows have a null
-    ``source_seq``. The graph to solve is small, since it needs an edge only where one phone was
-    given with different emails.
+def shifted_phone_columns(records: DataFrame) -> DataFrame:
+    """Per source, whose phone its rows hold by all other records: their own, or the next row's.
+
+    ``is_shifted`` says that at least two rows hold a neighbour's, and more than hold their own.
     """
-    records = contacts.select(*SOURCE_ROW, *CONTACT_CELLS).unionByName(
-        normalize_master(master), allowMissingColumns=True
+    steps = {"own_phones": 0, "phones_of_row_above": -1, "phones_of_row_below": 1}
+    step, origin = F.col("step"), F.struct("source_seq")
+    signups = records.dropna(subset=["source_seq"]).select(*SOURCE_ROW, *MATCH_KEYS)
+    rows = number_rows(signups, ["source_seq"], ["row_seq"], "n")
+    pairings = (
+        rows.withColumnRenamed("email", "own_email")
+        .withColumn("step", F.explode(F.lit(list(steps.values()))))
+        .withColumn("n", F.col("n") + step)
+        .join(rows.select("source_seq", "n", "email"), ["source_seq", "n"])
+        .where((step == 0) | ~F.equal_null("email", "own_email"))
+    )
+    sightings = records.groupBy(*MATCH_KEYS).agg(F.min(origin).alias("first"), F.max(origin).alias("last"))
+    seen_elsewhere = (F.col("first") != origin) | (F.col("last") != origin)
+    misplaced = F.greatest("phones_of_row_above", "phones_of_row_below")
+    return (
+        lookup(pairings, sightings, MATCH_KEYS)
+        .groupBy("source_seq")
+        .agg(*(F.count_if(seen_elsewhere & (step == n)).alias(name) for name, n in steps.items()))
+        .withColumn("is_shifted", misplaced > F.greatest("own_phones", F.lit(1)))
     )
+
+
+def link_records(records: DataFrame) -> DataFrame:
+    """Add a ``person`` that all records linked by a chain of shared emails and phones have in common.
+
+    The graph to solve is small, since it needs an edge only where one phone came with different emails.
+    """
     anchors = records.groupBy("phone").agg(F.min("email").alias("anchor"))
     anchored = materialize(lookup(records, anchors, ["phone"]))
     edges = anchored.where(F.col("email") != F.col("anchor")).select("email", "anchor").distinct()

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds most of the rows."""
+"""Joins that stay balanced when one key holds most of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.session import materialize
+
+# The most that ``rows_matching`` broadcasts, and what it reckons a key costs besides its text.
+MAX_BROADCAST_BYTES = 128 * 1024**2
+_BYTES_PER_KEY = 96
+
 
 def lookup(
     rows: DataFrame,
@@ -28,3 +34,28 @@ def lookup(
     equal = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(ours, theirs)]
     on = [F.xxhash64(*ours) == F.xxhash64(*theirs), *equal]
     return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+
+
+def distinct_keys(df: DataFrame) -> DataFrame:
+    """The distinct rows, for the right side of a semi or anti join.
+
+    Spark optimises a plain ``distinct`` away there, and then sends all copies of a key to one task.
+    """
+    return df.groupBy(*df.columns).count().where(F.col("count") > 0).drop("count")
+
+
+def rows_matching(
+    stored: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of a large stored table that agree with a batch's ``keys``; null matches null.
+
+    The keys are measured first. The range of their first column lets the scan skip files. If they
+    are small enough they are broadcast, so that a small batch never shuffles the whole table.
+    """
+    wanted, leading = materialize(distinct_keys(keys)), F.col(keys.columns[0])
+    key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_KEY
+    size, low, high = wanted.agg(F.zeroifnull(F.sum(key_bytes)), F.min(leading), F.max(leading)).first()
+    if size <= max_broadcast_bytes:
+        wanted = F.broadcast(wanted)
+    in_range = stored.where(leading.isNull() | leading.between(low, high))
+    return lookup(in_range, wanted, keys.columns, "left_semi", null_safe=True)

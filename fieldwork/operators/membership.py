@@ -110,6 +110,19 @@ def membership_history(
     )
 
 
+def status_flows(history: DataFrame) -> DataFrame:
+    """From ``membership_history``: how many members moved from one status to another on each date.
+
+    ``from_status`` is null for members who had no status before.
+    """
+    before = F.lag("status").over(Window.partitionBy("hub", "email").orderBy("valid_from"))
+    return (
+        history.withColumn("from_status", before)
+        .groupBy(F.col("valid_from").alias("moved_on"), "from_status", F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("members"))
+    )
+
+
 def member_retention(signups: DataFrame) -> DataFrame:
     """Of the members who joined in a month, how many attended in each month from then on."""
     months_later = F.transform(

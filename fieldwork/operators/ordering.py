@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldwork.operators.joins import lookup
-from fieldwork.session import materialize
+from fieldwork.session import materialize, shuffle_width
 
 _NUMBERS_PER_CHUNK = 100_000
 
@@ -116,7 +116,7 @@ def expand_ranges(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
     chunks = df.withColumn("_from", F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK))))
     chunk_end = F.least(F.col("_from") + (_NUMBERS_PER_CHUNK - 1), last)
     return (
-        chunks.repartition(df.sparkSession.sparkContext.defaultParallelism, "_from", last)
+        chunks.repartition(shuffle_width(df), "_from", last)
         .withColumn(name, F.explode(F.sequence("_from", chunk_end)))
         .drop("_from")
     )

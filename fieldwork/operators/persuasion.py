@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.numbers import answer_number, safe_rate
-from fieldwork.operators.joins import lookup
+from fieldwork.operators.joins import distinct_keys, lookup
 from fieldwork.operators.ordering import order_report
+from fieldwork.session import materialize
 from fieldwork.settings import CAMPAIGN, Campaign
 
 
@@ -70,22 +71,23 @@ def persuasion_effectiveness(pairs: DataFrame) -> DataFrame:
 def rating_transitions(answers: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
     """Calls by initial and final rating, and each final rating's share of its initial rating."""
     is_final, number = F.col("is_final"), F.col("number")
-    ratings = _rating_answers(answers, campaign)
-    initial = ratings.where(~is_final & number.isin(*campaign.persuadable_ratings))
-    final = ratings.where(is_final & number.isNotNull())
+    ratings = materialize(
+        _rating_answers(answers, campaign)
+        .where(F.when(is_final, number.isNotNull()).otherwise(number.isin(*campaign.persuadable_ratings)))
+        .distinct()
+    )
+    initial = ratings.where(~is_final).select("call_result_id", number.alias("initial_rating"))
+    final = ratings.where(is_final).select("call_result_id", number.alias("final_rating"))
     # A call has at most one initial row per persuadable rating, so the join stays linear.
+    pairs = lookup(final, initial, ["call_result_id"], "inner")
+    unpaired = initial.join(distinct_keys(final.select("call_result_id")), "call_result_id", "left_anti")
     counts = (
-        lookup(
-            final.select("call_result_id", number.alias("final_rating")).distinct(),
-            initial.select("call_result_id", number.alias("initial_rating")).distinct(),
-            ["call_result_id"],
-            "right",
-        )
+        pairs.unionByName(unpaired, allowMissingColumns=True)
         .groupBy("initial_rating", "final_rating")
         .agg(F.count("*").alias("calls"))
     )
     totals = counts.groupBy("initial_rating").agg(F.sum("calls").alias("total"))
-    return lookup(counts, totals, ["initial_rating"]).select(
+    return lookup(counts, totals, ["initial_rating"], null_safe=True).select(
         "initial_rating", "final_rating", "calls", safe_rate("calls", "total").alias("share")
     )
 
@@ -95,17 +97,21 @@ def top_script_answers(answers: DataFrame, places: int = 10) -> DataFrame:
     given = answers.select(
         "call_result_id", *(F.trim(F.lower(c)).alias(c) for c in ("question", "answer"))
     ).where((F.col("question") != "") & (F.col("answer") != ""))
-    calls = F.count_distinct("call_result_id")
 
-    # Spark applies this limit in every task first, so only a few rows per task reach the window.
-    by_calls = Window.partitionBy("question").orderBy(F.desc("calls"), "answer")
-    leaders = (
-        given.groupBy("question", "answer")
-        .agg(calls.alias("calls"))
-        .withColumn("place", F.row_number().over(by_calls))
-        .where(F.col("place") <= places)
+    # Every call also counts under the null answer, which therefore ranks first and is the total.
+    counts = (
+        given.withColumn("answer", F.explode(F.array("answer", F.lit(None))))
+        .groupBy("question", "answer")
+        .agg(F.count_distinct("call_result_id").alias("calls"))
     )
-    asked = given.groupBy("question").agg(calls.alias("asked"))
-    return leaders.join(asked, "question").select(
-        "question", "place", "answer", "calls", safe_rate("calls", "asked").alias("share")
+    # Spark applies this limit in every task first, so only a few rows per task reach the window.
+    by_calls = Window.partitionBy("question").orderBy(F.desc("calls"), F.asc_nulls_first("answer"))
+    return (
+        counts.withColumn("rank", F.row_number().over(by_calls))
+        .where(F.col("rank") <= places + 1)
+        .select(
+            "question", (F.col("rank") - 1).alias("place"), "answer", "calls",
+            safe_rate("calls", F.first("calls").over(by_calls)).alias("share"),
+        )
+        .where(F.col("place") > 0)
     )

@@ -14,8 +14,8 @@ from fieldwork.operators.dedupe import flag_first_occurrence
 from fieldwork.operators.joins import lookup
 from fieldwork.operators.membership import HOT_LEAD, status_at
 from fieldwork.operators.ordering import append_inserts
+from fieldwork.schemas import ROSTER_CELLS, ROSTER_PREAMBLE_ROWS
 from fieldwork.settings import MEMBERSHIP_RULES, MembershipRules
-from fieldwork.sources.schemas import ROSTER_CELLS, ROSTER_PREAMBLE_ROWS
 
 # The cells that a sync rewrites. The others belong to the people who keep the sheet.
 SYNCED_CELLS = ROSTER_CELLS[ROSTER_CELLS.index("total_signups"):]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions.dates import format_stamp
 from fieldwork.functions.text import blank_to_null, normalize_email, normalize_phone
 from fieldwork.operators.joins import lookup
-from fieldwork.sources.schemas import WORKSHEET
+from fieldwork.schemas import WORKSHEET
 
 HEADER_ROW = 1
 MARKER_HEADER = "synced date"
@@ -42,6 +42,11 @@ def sync_stamp(as_of: datetime) -> Column:
     return format_stamp(as_of, "us", with_time=False)
 
 
+def header_rows(sheet_rows: DataFrame) -> DataFrame:
+    """The first row of each worksheet: all that ``detect_column_roles`` needs to find the roles."""
+    return sheet_rows.where(F.col("row_seq") == HEADER_ROW)
+
+
 def detect_column_roles(sheet_rows: DataFrame, roles: Mapping[str, str] = SOURCE_ROLES) -> DataFrame:
     """Per worksheet, the position of the rightmost column in each role, and its ``width``.
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.functions.dates import instant
 from fieldwork.functions.numbers import safe_rate
 from fieldwork.functions.text import blank_to_null, normalize_email
 from fieldwork.operators.dedupe import latest_per_key
 from fieldwork.operators.joins import lookup
 
+CANCELLED, CONFIRMED = "CANCELLED", "CONFIRMED"
+
 # The event platform's names for a person's details, and ours.
 PERSON_COLUMNS = {
     "user__given_name": "first_name",
@@ -93,6 +98,29 @@ def unassigned_signups(participations: DataFrame, events: DataFrame, hubs: DataF
     )
 
 
+def with_event_titles(df: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the ``title`` of each row's event; the greatest, if the event is listed more than once."""
+    titles = events.groupBy(F.col("id").alias("event_id")).agg(F.max("title").alias("title"))
+    return lookup(df, titles, ["event_id"])
+
+
+def event_reminders(signups: DataFrame, events: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+    """Each member's next event within ``days``, and their earlier no-shows. Cancellations are ignored."""
+    start, now = F.col("start_date"), instant(as_of)
+    is_upcoming = (start >= now) & (start < instant(as_of + timedelta(days=days)))
+    members = (
+        signups.where(F.col("email").isNotNull() & ~F.col("status").eqNullSafe(CANCELLED))
+        .groupBy("hub", "email")
+        .agg(
+            F.min(F.when(is_upcoming, F.struct("start_date", "id", "event_id", "first_name"))).alias("next"),
+            F.count_if((start < now) & ~F.col("attended")).alias("no_shows"),
+        )
+        .where(F.col("next").isNotNull())
+        .select("hub", "email", "next.first_name", "no_shows", "next.start_date", "next.event_id")
+    )
+    return with_event_titles(members, events)
+
+
 def event_turnout(signups: DataFrame, events: DataFrame) -> DataFrame:
     """Per hub and event: sign-ups, attendance, and the newcomers it brought in and kept."""
     first_visit = F.min(F.struct("start_date", "id", "event_id"))
@@ -110,13 +138,12 @@ def event_turnout(signups: DataFrame, events: DataFrame) -> DataFrame:
     turnout = signups.groupBy("hub", "event_id").agg(
         F.count_distinct("timeslot_id").alias("timeslots"),
         F.count("*").alias("signups"),
-        F.count_if(F.col("status") == "CANCELLED").alias("cancelled"),
+        F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
         F.count_if("attended").alias("attendances"),
         safe_rate(F.count_if("attended"), F.count("attended")).alias("show_rate"),
     )
-    titles = events.groupBy(F.col("id").alias("event_id")).agg(F.max("title").alias("title"))
     return (
-        lookup(turnout.join(newcomers, ["hub", "event_id"], "left"), titles, ["event_id"])
+        with_event_titles(turnout.join(newcomers, ["hub", "event_id"], "left"), events)
         .fillna(0, ["first_timers", "came_back"])
         .select(
             "hub", "event_id", "title", "timeslots", "signups", "cancelled", "attendances",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fieldwork.functions.numbers import safe_rate
 from fieldwork.functions.text import mentions, normalize_phone
 from fieldwork.operators.calls import is_conversation
-from fieldwork.operators.joins import lookup
-from fieldwork.operators.ordering import expand_ranges
+from fieldwork.operators.joins import distinct_keys, lookup
+from fieldwork.operators.ordering import expand_ranges, number_rows
 from fieldwork.settings import CAMPAIGN, Campaign
 
 
@@ -66,9 +66,36 @@ def do_not_call_list(facts: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFra
     )
 
 
+def next_call_list(facts: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
+    """Every voter who was never reached and whose latest number may still be called, in calling order.
+
+    Voters with the fewest attempts come first, and among them those who have waited longest.
+    ``facts`` must carry ``voter_phone``.
+    """
+    when_dialled = F.when(F.col("phone").isNotNull(), F.struct("date_called", "id"))
+    unreached = (
+        calls_to_voters(facts)
+        .withColumn("phone", normalize_phone("voter_phone"))
+        .groupBy("voter_id")
+        .agg(
+            F.max_by("phone", when_dialled).alias("phone"),
+            F.count("*").alias("attempts"),
+            F.max("date_called").alias("last_called"),
+            F.bool_or(is_conversation(campaign)).alias("reached"),
+        )
+        .where(~F.col("reached") & F.col("phone").isNotNull())
+        .drop("reached")
+    )
+    flagged = facts.where(mentions("first_question", *campaign.removal_words))
+    barred = distinct_keys(flagged.select(normalize_phone("voter_phone").alias("phone")))
+    callable_voters = lookup(unreached, barred, ["phone"], "left_anti")
+    return number_rows(callable_voters, [], ["attempts", "last_called", "voter_id"], "place")
+
+
 def _days_until_reached(facts: DataFrame, campaign: Campaign) -> DataFrame:
     """Per voter and day, the ``calls`` up to their first conversation and whether it fell then."""
-    calls = calls_to_voters(facts.where(F.col("date_called").isNotNull())).select(
+    # Ids are never null, but saying so gives both uses of the calls one and the same shuffle.
+    calls = calls_to_voters(facts.where(F.isnotnull("id") & F.isnotnull("date_called"))).select(
         "voter_id",
         F.struct("date_called", "id").alias("call"),
         is_conversation(campaign).alias("reached"),

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwork.operators import contacts, identity, sheets
+from fieldwork.schemas import WORKSHEET
+from fieldwork.session import materialize
 from fieldwork.settings import AS_OF
-from fieldwork.sources.schemas import WORKSHEET
 from fieldwork.sources.tables import read_table, read_tables
 
 
@@ -24,14 +25,17 @@ def sheet_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all valid source sheets in one layout, with emails and phones normalised."""
     registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    sources = sheets.valid_sources(registry, sheets.detect_column_roles(sheet_rows))
+    sources = sheets.valid_sources(registry, sheets.detect_column_roles(sheets.header_rows(sheet_rows)))
     return sheets.conform_contacts(sheet_rows, sources).drop(*WORKSHEET)
 
 
+def _match_unsynced(rows: DataFrame, master: DataFrame) -> DataFrame:
+    keys = sheets.unsynced_rows(rows).select(*contacts.SOURCE_ROW, *contacts.MATCH_KEYS)
+    return contacts.match_contacts(keys, master)
+
+
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    incoming = sheets.unsynced_rows(source_contacts(spark, data_dir))
-    keys = incoming.select(*contacts.SOURCE_ROW, *contacts.MATCH_KEYS)
-    return contacts.match_contacts(keys, _master(spark, data_dir))
+    return _match_unsynced(source_contacts(spark, data_dir), _master(spark, data_dir))
 
 
 def contact_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +55,25 @@ def contact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_yield(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many new contacts, updates and repeats a merge would get from each source."""
-    registry = read_table(spark, data_dir, "source_registry")
-    return contacts.source_yield(
-        sheets.validate_sources(registry, sheet_column_roles(spark, data_dir), as_of),
-        source_contacts(spark, data_dir),
-        contact_actions(spark, data_dir),
-    )
+    registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
+    roles = materialize(sheets.detect_column_roles(sheet_rows))
+    rows = sheets.conform_contacts(sheet_rows, sheets.valid_sources(registry, roles))
+    actions = contacts.classify_contacts(_match_unsynced(rows, _master(spark, data_dir)))
+    return contacts.source_yield(sheets.validate_sources(registry, roles, as_of), rows, actions)
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.all_records(source_contacts(spark, data_dir), _master(spark, data_dir))
+
+
+def shifted_phone_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources have phones pasted one row off, and would overwrite good numbers if merged."""
+    return identity.shifted_phone_columns(_records(spark, data_dir))
+
+
+def placeholder_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails and phones given under five or more names, which make strangers match each other."""
+    return identity.placeholder_values(_records(spark, data_dir))
 
 
 def master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +86,11 @@ def contact_email_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.email_typos(_master(spark, data_dir))
 
 
-def _linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.link_records(source_contacts(spark, data_dir), _master(spark, data_dir))
-
-
 def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master contacts and sign-up rows grouped into people by chains of shared emails and phones."""
-    return identity.identity_clusters(_linked_records(spark, data_dir))
+    return identity.identity_clusters(identity.link_records(_records(spark, data_dir)))
 
 
 def golden_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact list rebuilt with one best record per person."""
-    return identity.golden_contacts(_linked_records(spark, data_dir))
+    return identity.golden_contacts(identity.link_records(_records(spark, data_dir)))

@@ -31,6 +31,12 @@ def event_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     return signups.event_turnout(hub_signups(spark, data_dir), events)
 
 
+def event_reminders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Whom to remind of an event in the coming week, and how often each has failed to show."""
+    events = read_table(spark, data_dir, "hub_events")
+    return signups.event_reminders(hub_signups(spark, data_dir), events, as_of)
+
+
 def attendance_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One attendance profile per hub and person."""
     return membership.attendance_summary(hub_signups(spark, data_dir), as_of)
@@ -55,6 +61,11 @@ def membership_history(
     return membership.membership_history(hub_signups(spark, data_dir), moments)
 
 
+def membership_flows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many members moved between each two statuses every month, showing where hubs lose them."""
+    return membership.status_flows(membership_history(spark, data_dir, as_of))
+
+
 def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts of members and the share of each that attends in later months."""
     return membership.member_retention(hub_signups(spark, data_dir))

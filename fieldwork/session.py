@@ -82,6 +82,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """The session's shuffle partitions, for work that is heavier than its bytes make Spark think."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that a small one leaves no executor idle.
 

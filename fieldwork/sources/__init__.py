@@ -1 +1 @@
-"""Everything that touches storage: schemas, readers and restart-safe writers."""
+"""Everything that touches storage: readers and restart-safe writers."""

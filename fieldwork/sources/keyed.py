@@ -1,4 +1,4 @@
-"""Upserts whose cost follows the number of changed rows, not the size of the table."""
+"""Upserts that write only the changed rows instead of the whole table."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.operators.dedupe import distinct_keys, latest_per_key
-from fieldwork.operators.joins import lookup
+from fieldwork.operators.dedupe import latest_per_key
+from fieldwork.operators.joins import rows_matching
 from fieldwork.sources.published import (
     append_rows,
     commits,
@@ -41,8 +41,7 @@ class KeyedTable:
         live = live_commits(self.spark, self.path)
         rows = read_commits(self.spark, live, self._stored_schema)
         if matching is not None and live:
-            wanted = distinct_keys(matching)
-            rows = lookup(rows, wanted, wanted.columns, "left_semi", null_safe=True)
+            rows = rows_matching(rows, matching)
         if len(live) > 1:
             rows = latest_per_key(rows, self.keys, [_VERSION])
         return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)

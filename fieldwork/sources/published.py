@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldwork.operators.joins import rows_matching
+
 _SNAPSHOT, _BATCH = "snapshot-", "batch="
 _FOLDER_NAME = re.compile(rf"({_SNAPSHOT}|{_BATCH})(\d+)-(.+)")
 
@@ -107,6 +109,11 @@ def publish_snapshot(df: DataFrame, path: str, label: str | None = None) -> Comm
     return _commit(df, path, _SNAPSHOT, label)
 
 
+def publish_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table with ``df``, and return the stored rows so that they are not computed again."""
+    return read_commits(df.sparkSession, [publish_snapshot(df, path)], df.schema)
+
+
 def append_rows(df: DataFrame, path: str, label: str | None = None) -> Commit:
     """Add all of ``df`` to the table, or none of it. It may be empty or bring new columns."""
     return _commit(df, path, _BATCH, label)
@@ -133,6 +140,8 @@ def write_outbox(messages: DataFrame, path: str, identity: Sequence[str], run: s
     identified = messages.select(
         F.sha2(F.to_json(F.struct(*identity), {"timeZone": "UTC"}), 256).alias("message_id"), "*"
     )
-    written = read_published(messages.sparkSession, path, "message_id string")
-    unseen = identified.join(written, "message_id", "left_anti")
-    return append_rows(unseen, path, f"{run}-{uuid.uuid4().hex}")
+    if earlier := live_commits(messages.sparkSession, path):
+        written = read_commits(messages.sparkSession, earlier, "message_id string")
+        repeats = rows_matching(written, identified.select("message_id"))
+        identified = identified.join(repeats, "message_id", "left_anti")
+    return append_rows(identified, path, f"{run}-{uuid.uuid4().hex}")

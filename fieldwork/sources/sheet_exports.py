@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.text import blank_to_null
 from fieldwork.operators.joins import lookup
+from fieldwork.session import materialize, shuffle_width
+from fieldwork.sources.published import publish_and_read, read_published
 
 # More rows than a spreadsheet program opens. A longer sheet is exported in parts, in parallel.
 ROWS_PER_FILE = 10_000_000
 
+_REGISTRY = "_registry"
+
 # People edit exports, and on a local disk Hadoop's hidden checksum would then fail the next read.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -31,14 +35,17 @@ _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 def write_sheets(
     rows: DataFrame, sheet: Sequence[str], folder: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Export the ``cells`` of each sheet as one UTF-8 CSV file, in ``row_seq`` order.
+    """Export the ``cells`` of each sheet as one UTF-8 CSV file, in ``row_seq`` order, to a new folder.
 
-    Rows are padded to the sheet's widest. Titles need not be valid file names, so the files are
-    named by hash; the result is the registry of each sheet's ``location``. ``folder`` must be new.
+    Rows are padded to the sheet's widest. Titles need not be valid file names, so the files are named
+    by hash. The registry of each sheet's ``location`` is written beside them, last, and returned.
     """
-    location = F.sha2(F.to_json(F.struct(*sheet)), 256)
-    registry = rows.groupBy(*sheet).agg(
-        location.alias("location"), F.max(F.size("cells")).alias("width"), F.count("*").alias("rows")
+    sizes = materialize(
+        rows.groupBy(*sheet).agg(
+            F.sha2(F.to_json(F.struct(*sheet)), 256).alias("location"),
+            F.max(F.size("cells")).alias("width"),
+            F.count("*").alias("rows"),
+        )
     )
     # Adding 2**63 makes the part numbers positive, so that their text sorts in their order.
     part = F.expr(f"(cast(row_seq AS decimal(20)) + {2**63}) div {max(rows_per_file, 2)}")
@@ -47,16 +54,16 @@ def write_sheets(
     escaped = F.transform(padded, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))
     record = F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
     (
-        lookup(rows, registry, sheet)
+        lookup(rows, sizes, sheet)
         .select(F.concat_ws("-", "location", suffix).alias("sheet"), "row_seq", record.alias("record"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "sheet")
+        .repartition(shuffle_width(rows), "sheet")
         .sortWithinPartitions("sheet", "row_seq")
         .drop("row_seq")
         .write.options(**_NO_CHECKSUM_FILES)
         .partitionBy("sheet")
         .text(folder, lineSep="\r\n")
     )
-    return registry.select(*sheet, "location")
+    return publish_and_read(sizes.select(*sheet, "location"), f"{folder}/{_REGISTRY}")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,13 +71,18 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     exported_as = F.regexp_extract(path, r"/sheet=([0-9a-f]{64})[^/]*/[^/]+\z", 1)
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.coalesce(blank_to_null(exported_as), file_name).alias("location"),
-        F.struct(path, "_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        quotes.alias("quotes"),
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    return (
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .select(
+            F.coalesce(blank_to_null(exported_as), file_name).alias("location"),
+            F.struct(path, "_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line"),
+        )
+        # Shuffling whole lines first lets every later use share one read of the files.
+        .repartition("location", "block")
+        .withColumn("quotes", quotes)
     )
 
 
@@ -133,8 +145,15 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_registered_sheets(spark: SparkSession, folder: str, registry: DataFrame) -> DataFrame:
-    """The records of the files whose ``location`` is in the registry, with its other columns."""
+def read_registered_sheets(
+    spark: SparkSession, folder: str, registry: DataFrame | None = None
+) -> DataFrame:
+    """The records of the files whose ``location`` is in the registry, with its other columns.
+
+    A folder from ``write_sheets`` brings its own registry.
+    """
+    if registry is None:
+        registry = read_published(spark, f"{folder}/{_REGISTRY}")
     return lookup(read_sheets(spark, folder), registry, ["location"], "inner").drop("location")
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldwork.schemas import SCHEMAS
 from fieldwork.sources.published import live_commits, read_commits
-from fieldwork.sources.schemas import SCHEMAS
 
 # A backlog is worked off in micro-batches of about this much Parquet.
 MAX_BYTES_PER_BATCH = 256 * 1024**3

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldwork.jobs.runs import has_written
 from fieldwork.operators import contacts, sheets
+from fieldwork.schemas import WORKSHEET
 from fieldwork.session import materialize, output_folder
 from fieldwork.sources.published import publish_snapshot
-from fieldwork.sources.schemas import WORKSHEET
 from fieldwork.sources.tables import read_table, read_tables, stream_table
 from fieldwork.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -30,7 +30,8 @@ def start_contact_merge(
     batch but not one of its own, so batch boundaries shape the result.
     """
     registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    sources = materialize(sheets.valid_sources(registry, sheets.detect_column_roles(sheet_rows)))
+    roles = sheets.detect_column_roles(sheets.header_rows(sheet_rows))
+    sources = materialize(sheets.valid_sources(registry, roles))
 
     def merge(rows: DataFrame, label: str) -> None:
         if has_written(spark, output_dir, label, "master_contacts"):

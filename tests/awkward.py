@@ -95,10 +95,12 @@ def _positions(rng: random.Random, count: int) -> list[int]:
 def _dialer_tables(rng: random.Random) -> dict[str, list]:
     voters = [None, "", "MI-1", "TX-2", "mi-az", *(f"{s}-{n}" for s in ("mi", "az", "tx") for n in range(6))]
     results = [None, "", "No Contact", "no contact", "No Contact ", "Talked to Correct Person"]
+    voters += [f"wi-{n}" for n in range(40)]
+    phones = [*PHONES, *PHONES, *(f"555200{n:04d}" for n in range(50))]
     logins, tallies = [None, "", "ann", "Ann", "bo"], [None, 0, 1, 7]
     minutes = [None, 0.0, 0.25, 12.5, 900.0] * 8 + [float("nan")]
     return {
-        "call_results": _draw(rng, 260, range(-5, 220), PHONES, voters, DAYS, LINES, logins, results, LOAD_TIMES),
+        "call_results": _draw(rng, 260, range(-5, 220), phones, voters, DAYS, LINES, logins, results, LOAD_TIMES),
         "script_results": _draw(rng, 1500, range(20, 240), QUESTIONS, ANSWERS, LOAD_TIMES),
         "caller_sessions": _draw(rng, 200, EMAILS, NAMES, DAYS[:7], LINES[:3], minutes, tallies, tallies, tallies),
     }
@@ -131,8 +133,8 @@ def _hub_tables(rng: random.Random) -> dict[str, list]:
 
 
 def _sheet_tables(rng: random.Random) -> dict[str, list]:
-    emails = [*EMAILS, *(f"c{n}@example.org" for n in range(150)), *[""] * 30]
-    phones = [*PHONES, *(f"555100{n:04d}" for n in range(200)), *[None] * 40]
+    emails = [*EMAILS, *(f"c{n}@example.org" for n in range(150)), *["", "", "none@example.org"] * 15]
+    phones = [*PHONES, *(f"555100{n:04d}" for n in range(200)), *[None, None, "0000000000"] * 15]
 
     def cell(header: str | None) -> str | None:
         pools = {"mail": emails, "phone": phones, "synced": [None, "", "", "", " ", "01/02/2021"]}

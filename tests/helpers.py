@@ -16,8 +16,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldwork.schemas import SCHEMAS
 from fieldwork.sources import published
-from fieldwork.sources.schemas import SCHEMAS
 
 INPUT_TABLES = (
     "call_results", "script_results", "caller_sessions", "participations", "hub_events", "hubs",

@@ -6,61 +6,36 @@ import math
 
 import pytest
 
-from fieldwork.definitions import expand
+from fieldwork.definitions import definition
 from fieldwork.plans import hubs, phonebank
 from tests.helpers import rows_of, run_sql, sample_dir
 
-EXACT_REACH = """
--- uses: reported_calls
-SELECT state, date_trunc('week', date_called)::DATE AS week_start, count(*), count(DISTINCT lower(voter_id))
-FROM reported_calls
-WHERE date_called IS NOT NULL AND voter_id <> ''
-GROUP BY CUBE (state, week_start)
-HAVING count(*) > 0
-"""
-EXACT_VOLUNTEERS = """
--- uses: hub_signups
-SELECT day::DATE, count(DISTINCT email)
-FROM generate_series(DATE '2020-01-01', DATE '2021-06-01', INTERVAL 1 DAY) days(day)
-LEFT JOIN hub_signups ON start_date::DATE BETWEEN day::DATE - 59 AND day::DATE
-GROUP BY day
-"""
-SHIFT_MINUTES = """
--- uses: caller_shifts
-SELECT service_account, minutes_in_ready FROM caller_shifts WHERE NOT isnan(minutes_in_ready)
-"""
-EXACT_DIALS = """
--- uses: calls_deduplicated
-SELECT right(regexp_replace(voter_phone, '[^0-9]', '', 'g'), 10) AS phone, count(*)
-FROM calls_deduplicated
-WHERE phone <> ''
-GROUP BY phone
-"""
-
 
 @pytest.fixture(params=["sample", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return sample_dir("sf0.1") if request.param == "sample" else request.getfixturevalue(request.param)
 
 
-def exact(data_dir: str, sql: str) -> list[tuple]:
-    return rows_of(run_sql(data_dir, expand(sql)))
+def exact(data_dir: str, name: str) -> list[tuple]:
+    return rows_of(run_sql(data_dir, definition(name)))
 
 
 @pytest.mark.parametrize(
-    ("report", "sql"),
-    [(phonebank.approx_voter_reach, EXACT_REACH), (hubs.approx_active_volunteers, EXACT_VOLUNTEERS)],
-    ids=["voters", "volunteers"],
+    ("report", "exact_name"),
+    [
+        (phonebank.approx_voter_reach, "exact_voter_reach"),
+        (hubs.approx_active_volunteers, "exact_active_volunteers"),
+    ],
 )
-def test_distinct_counts(spark, data_dir, report, sql):
-    estimates, truths = rows_of(report(spark, data_dir)), exact(data_dir, sql)
+def test_distinct_counts(spark, data_dir, report, exact_name):
+    estimates, truths = rows_of(report(spark, data_dir)), exact(data_dir, exact_name)
     assert [row[:-1] for row in estimates] == [row[:-1] for row in truths]
     for (*_, estimate), (*_, truth) in zip(estimates, truths):
         assert abs(estimate - truth) <= (max(2, 0.05 * truth) if truth else 0)
 
 
 def test_wait_quantiles(spark, data_dir):
-    shifts, estimates = exact(data_dir, SHIFT_MINUTES), rows_of(phonebank.approx_wait_quantiles(spark, data_dir))
+    shifts, estimates = exact(data_dir, "shift_waits"), rows_of(phonebank.approx_wait_quantiles(spark, data_dir))
     assert {row[0] for row in estimates} == {line for line, _ in shifts}
     for line, count, *quantiles in estimates:
         minutes = [value for other, value in shifts if other == line]
@@ -71,7 +46,7 @@ def test_wait_quantiles(spark, data_dir):
 
 
 def test_overdialed_numbers(spark, data_dir):
-    dials = dict(exact(data_dir, EXACT_DIALS))
+    dials = dict(exact(data_dir, "dials_per_phone"))
     total = sum(dials.values())
     listed = rows_of(phonebank.approx_overdialed_numbers(spark, data_dir))
     assert {row[0] for row in listed} >= {phone for phone, count in dials.items() if count >= 0.001 * total}

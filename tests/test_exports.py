@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 
 from fieldwork.jobs import exports
+from fieldwork.plans.forms import form_submissions
+from fieldwork.schemas import WORKSHEET
 from fieldwork.sources import sheet_exports
-from fieldwork.sources.schemas import WORKSHEET
 from tests.awkward import NAMES
-from tests.helpers import frame, rows_of, settings
+from tests.helpers import frame, rows_of, settings, write_tables
 
 
 def random_grid(seed: int, rows: int) -> list[list[str]]:
@@ -37,14 +38,14 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, line_end):
         assert records_of(records.where("location = 'día 1+2.csv'")) == grid
 
 
-def test_every_worksheet_becomes_one_padded_file(spark, output_dir):
+def test_every_worksheet_becomes_one_padded_file(spark, tmp_path, output_dir):
     grid = random_grid(2, 40)
     rows = [("book", "a/b: ü", 7 * n, cells) for n, cells in enumerate(grid)]
     ragged = [("book", "", 2**60, [None]), ("book", "", -1, []), ("book", "", 1, ["x", None])]
-    exports.export_worksheets(frame(spark, "sheet_rows", rows[::-1] + ragged), output_dir)
+    exports.export_worksheets(spark, write_tables(tmp_path, sheet_rows=rows[::-1] + ragged), output_dir)
 
     grids = []
-    for path in Path(output_dir).glob("*/*"):
+    for path in Path(output_dir).glob("sheet=*/*"):
         with open(path, encoding="utf-8", newline="") as file:
             grids.append(list(csv.reader(file)))
     assert sorted(grids, key=len) == [[["", ""], ["x", ""], ["", ""]], grid]
@@ -53,9 +54,9 @@ def test_every_worksheet_becomes_one_padded_file(spark, output_dir):
 def test_an_oversized_sheet_is_split_into_parts_and_read_back_whole(spark, output_dir):
     grid = random_grid(3, 60)
     rows = frame(spark, "sheet_rows", [("book", "tab", n - 20, cells) for n, cells in enumerate(grid)])
-    registry = sheet_exports.write_sheets(rows, WORKSHEET, output_dir, rows_per_file=5)
-    assert len(list(Path(output_dir).glob("*/*"))) >= 12
-    assert records_of(sheet_exports.read_registered_sheets(spark, output_dir, registry)) == grid
+    sheet_exports.write_sheets(rows, WORKSHEET, output_dir, rows_per_file=5)
+    assert len(list(Path(output_dir).glob("sheet=*/*"))) >= 12
+    assert records_of(sheet_exports.read_registered_sheets(spark, output_dir)) == grid
 
 
 def test_each_cell_is_tied_to_its_own_files_header(spark, tmp_path):
@@ -63,12 +64,20 @@ def test_each_cell_is_tied_to_its_own_files_header(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     registry = spark.createDataFrame([("book", n, f"{n}.csv") for n in "abc"], [*WORKSHEET, "location"])
-    assert [row[1:] for row in rows_of(exports.load_worksheets(spark, str(tmp_path), registry))] == [
+    assert [row[1:] for row in rows_of(exports.worksheet_cells(spark, str(tmp_path), registry))] == [
         ("a", 3, 0, "Email", "x"), ("a", 3, 1, "Phone", "007"), ("a", 3, 2, None, "extra"),
         ("b", 2, 0, "Phone", "1"), ("b", 2, 1, "Email", "y"),
     ]
 
 
+def test_loaded_worksheets_serve_as_input_tables(spark, tmp_path, output_dir):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "join.csv").write_text('First name,Email\n"Ada, Jr",a@example.org\n')
+    registry = spark.createDataFrame([("form", "Form Responses", "join.csv")], [*WORKSHEET, "location"])
+    exports.load_worksheets(spark, str(tmp_path / "csv"), output_dir, registry)
+    assert rows_of(form_submissions(spark, output_dir)) == [("form", 2, None, "Ada, Jr", "a@example.org")]
+
+
 def test_broken_quoting_names_the_record(spark, tmp_path):
     # The unclosed quote is made up for the test.
     (tmp_path / "cut.csv").write_text('a,b\n1,"never closed\n2,3\n')
@@ -79,12 +88,12 @@ def test_broken_quoting_names_the_record(spark, tmp_path):
 def test_rosters_load_typed_with_their_bad_cells_counted(spark, tmp_path, output_dir):
     good = [" Ada\n", "", "a", "007", "2021-05-01 10:00:00.5", "3", "-0", "2021-05-02", None, "-7", "1", "x"]
     bad = [None] * 4 + ["last spring", "#REF!", " 1", "2021-02-30"]
-    roster = frame(spark, "roster", [("n", 2, "tips"), ("n", 9, *good), ("n", 11), ("n", 50, *bad), ("gone", 4)])
+    roster = [("n", 2, "tips"), ("n", 9, *good), ("n", 11), ("n", 50, *bad), ("gone", 4)]
     folder = str(tmp_path / "rosters")
-    registry = exports.export_rosters(roster, frame(spark, "hubs", [("n",), ("idle",)]), folder)
+    exports.export_rosters(spark, write_tables(tmp_path, roster=roster, hubs=[("n",), ("idle",)]), folder)
 
-    assert len(list(Path(folder).glob("*/*"))) == 2
-    assert rows_of(exports.load_rosters(spark, folder, registry, output_dir)) == [
+    assert len(list(Path(folder).glob("sheet=*/*"))) == 2
+    assert rows_of(exports.load_rosters(spark, folder, output_dir)) == [
         ("n", 4, " Ada\n", None, "a", "007", datetime(2021, 5, 1, 10), 3, 0, date(2021, 5, 2), None, -7, 1, "x", 0),
         ("n", 5, *[None] * 12, 0),
         ("n", 6, *[None] * 12, 4),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators import ordering
 from fieldwork.operators.components import connected_components
-from fieldwork.operators.dedupe import distinct_keys, latest_per_key
-from fieldwork.operators.joins import lookup
+from fieldwork.operators.dedupe import latest_per_key
+from fieldwork.operators.joins import distinct_keys, lookup, rows_matching
 from fieldwork.operators.neighbours import one_edit_pairs
 from tests.helpers import assert_same, rows_of, settings
 
@@ -112,6 +112,15 @@ def test_distinct_keys_shrink_before_an_anti_join(spark):
     assert re.search(r"HashAggregate\(keys=\[key#\d+\], functions=\[partial_count", plan)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_batchs_keys_are_broadcast_only_under_the_limit(spark, rows_and_their_aggregate, limit, join):
+    rows, _ = rows_and_their_aggregate
+    keys = spark.createDataFrame([("3",), ("3",), ("5",), (None,)], "key string")
+    found = rows_matching(rows, keys, max_broadcast_bytes=limit)
+    assert join in final_plan(found)
+    assert_same(found, rows.where("key IS NULL OR key IN ('3', '5')"))
+
+
 def test_latest_per_key_takes_one_whole_row_and_nulls_lose(spark):
     rows = spark.createDataFrame(
         [(1, None, "z"), (1, 2, "a"), (1, 2, "b"), (1, 1, "y"), (None, None, None)], "k int, t int, v string"

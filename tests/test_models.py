@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fieldwork.definitions import expand
+from fieldwork.definitions import definition
 from fieldwork.models import matching, reach, segments, turnout
 from fieldwork.models.logistic import learn_probability
 from fieldwork.plans import predictions
@@ -20,27 +20,10 @@ from tests.helpers import assert_same, frame, rows_of, run_sql, sample_dir
 
 # For each classifier: the rows that it must score, with their true outcomes.
 SCORED_ROWS = {
-    predictions.attendance_model: """
-        -- uses: hub_signups
-        SELECT hub, id, attended FROM hub_signups WHERE start_date >= '2021-03-01'""",
-    predictions.voter_reach_model: """
-        -- uses: call_outcomes
-        SELECT id, reached FROM call_outcomes WHERE date_called >= '2020-10-19'""",
-    predictions.member_lapse_model: """
-        -- uses: hub_signups
-        SELECT hub, email, max(created_date) < '2021-04-02' AS lapsed
-        FROM hub_signups
-        WHERE email IS NOT NULL AND created_date < '2021-06-01'
-        GROUP BY ALL
-        HAVING min(created_date) < '2021-04-02'""",
+    predictions.attendance_model: "signups_to_score",
+    predictions.voter_reach_model: "calls_to_score",
+    predictions.member_lapse_model: "members_to_score",
 }
-SEGMENT_FEATURES = """
--- uses: attendance_summary
-SELECT hub, email, ln(1 + total_signups) AS a, total_attendances / total_signups AS b,
-       DATE '2021-06-01' - date_joined::DATE AS c, days_since_last_signup AS d
-FROM attendance_summary
-WHERE email IS NOT NULL AND c + d IS NOT NULL
-"""
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -68,7 +51,7 @@ def test_held_out_accuracy(spark, model, least_area, most_bias):
 def test_every_row_gets_a_probability(spark, request, model, data):
     data_dir = request.getfixturevalue(data)
     scored = model(spark, data_dir).toArrow()
-    assert_same(scored.select(scored.column_names[:-1]), run_sql(data_dir, expand(SCORED_ROWS[model])))
+    assert_same(scored.select(scored.column_names[:-1]), run_sql(data_dir, definition(SCORED_ROWS[model])))
     assert all(0 <= chance <= 1 for chance in scored.columns[-1].to_pylist())
 
 
@@ -107,11 +90,11 @@ def test_lapse_scores_ignore_everything_after_the_cutoff(spark):
 
 def test_segments_are_compact(spark):
     data_dir = sample_dir("sf0.01")
-    features = run_sql(data_dir, expand(SEGMENT_FEATURES)).to_pandas()
+    features = run_sql(data_dir, definition("engagement_features")).to_pandas()
     members = predictions.volunteer_segments(spark, data_dir).toPandas().merge(features, how="outer")
     assert len(members) == len(features) and set(members.segment) == {1, 2, 3, 4, 5}
 
-    points = members[list("abcd")].astype(float)
+    points = members[features.columns[2:]].astype(float)
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(members.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
