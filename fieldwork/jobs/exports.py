@@ -6,12 +6,20 @@ The loaders read a folder that the exports wrote. For any other folder of CSV fi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.operators.feed import of_registered_hubs
-from fieldwork.operators.roster import roster_contacts, type_roster
-from fieldwork.schemas import ROSTER_CELLS, ROSTER_PREAMBLE_ROWS, WORKSHEET
+from fieldwork.operators.roster import type_roster
+from fieldwork.schemas import (
+    CONTACT_CELLS,
+    MASTER_PREAMBLE_ROWS,
+    ROSTER_CELLS,
+    ROSTER_PREAMBLE_ROWS,
+    WORKSHEET,
+)
 from fieldwork.session import output_folder
 from fieldwork.sources import sheet_exports
 from fieldwork.sources.published import publish_and_read
@@ -29,7 +37,7 @@ def worksheet_cells(spark: SparkSession, csv_dir: str, registry: DataFrame | Non
     return sheet_exports.cells_under_headers(records, WORKSHEET)
 
 
-def load_worksheets(
+def import_worksheets(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, registry: DataFrame | None = None
 ) -> DataFrame:
     """Publish a folder of worksheets as ``sheet_rows``, ready for merging and mailing."""
@@ -38,24 +46,37 @@ def load_worksheets(
     return publish_and_read(rows, f"{output_folder(spark, output_dir)}/sheet_rows")
 
 
-def export_rosters(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
-    """Write one CSV file per registered hub into a new folder, and return the files' registry.
+def _with_full_preambles(
+    table: DataFrame, sheets: DataFrame, names: Sequence[str], preamble_rows: int
+) -> DataFrame:
+    """The ``cells`` of a fixed-layout table, with blank rows where any of ``sheets`` lacks its preamble."""
+    rows = table.select(*sheets.columns, "row_seq", F.array(*names).alias("cells"))
+    in_preamble = F.col("row_seq") <= preamble_rows
+    return (
+        sheets.withColumn("row_seq", F.explode(F.sequence(F.lit(1), F.lit(preamble_rows))))
+        .join(rows.where(in_preamble), [*sheets.columns, "row_seq"], "left")
+        .withColumn("cells", F.coalesce("cells", F.array_repeat(F.lit(""), len(names))))
+        .union(rows.where(~in_preamble))
+    )
 
-    Every file gets a full preamble, blank where the roster has none, so contacts start on one row.
-    """
+
+def export_rosters(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
+    """Write one CSV file per registered hub into a new folder, and return the files' registry."""
     roster, hubs = read_tables(spark, data_dir, "roster", "hubs")
-    cells = roster.select("hub", "row_seq", F.array(*ROSTER_CELLS).alias("cells"))
-    preamble_rows = F.explode(F.sequence(F.lit(1), F.lit(ROSTER_PREAMBLE_ROWS)))
-    blank = F.array_repeat(F.lit(""), len(ROSTER_CELLS))
-    preambles = (
-        hubs.select(F.col("hub_name").alias("hub"), preamble_rows.alias("row_seq"))
-        .join(cells.where(F.col("row_seq") <= ROSTER_PREAMBLE_ROWS), ["hub", "row_seq"], "left")
-        .withColumn("cells", F.coalesce("cells", blank))
-    )
-    rows = preambles.union(of_registered_hubs(roster_contacts(cells), hubs))
+    sheets = hubs.select(F.col("hub_name").alias("hub"))
+    rows = _with_full_preambles(of_registered_hubs(roster, hubs), sheets, ROSTER_CELLS, ROSTER_PREAMBLE_ROWS)
     return sheet_exports.write_sheets(rows, ["hub"], csv_dir)
 
 
+def import_rosters(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, registry: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``roster`` with a folder of rosters, so that the next sync keeps people's edits."""
+    records = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
+    roster = sheet_exports.bind_columns(records, ROSTER_CELLS).select("hub", "row_seq", *ROSTER_CELLS)
+    return publish_and_read(roster, f"{output_folder(spark, output_dir)}/roster")
+
+
 def load_rosters(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, registry: DataFrame | None = None
 ) -> DataFrame:
@@ -64,3 +85,20 @@ def load_rosters(
     cells = sheet_exports.bind_columns(records, ROSTER_CELLS, skip_rows=ROSTER_PREAMBLE_ROWS)
     typed = type_roster(cells.select("hub", F.col("row_seq").alias("record_no"), *ROSTER_CELLS))
     return publish_and_read(typed, f"{output_folder(spark, output_dir)}/typed_roster")
+
+
+def export_master(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
+    """Write the master contact list as CSV into a new folder, and return the file's registry."""
+    title = F.lit("master_contacts").alias("title")
+    master = read_table(spark, data_dir, "master_contacts").select("*", title)
+    rows = _with_full_preambles(master, spark.range(1).select(title), CONTACT_CELLS, MASTER_PREAMBLE_ROWS)
+    return sheet_exports.write_sheets(rows, ["title"], csv_dir)
+
+
+def import_master(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace ``master_contacts`` with the one sheet in a folder, so that the next merge keeps its edits."""
+    records = sheet_exports.read_sheets(spark, csv_dir)
+    if (sheets := records.select("location").distinct().count()) != 1:
+        raise ValueError(f"{csv_dir} must hold exactly one sheet, not {sheets}.")
+    master = sheet_exports.bind_columns(records, CONTACT_CELLS).drop("location")
+    return publish_and_read(master, f"{output_folder(spark, output_dir)}/master_contacts")

@@ -75,7 +75,8 @@ def subscriber_backfill(
     appended = roster.synced_contacts(spark, output_dir, as_of).where(F.col("sync_action") == APPENDED)
     contacts, _ = screen_contacts(appended, read_table(spark, data_dir, "hubs"))
     subscribers.queue_subscriptions(contacts, output_dir, label)
-    return read_output(spark, output_dir, "crm_outbox", label).select("hub", "row_seq", "joined_at", "payload")
+    queued = read_output(spark, output_dir, "crm_outbox", label)
+    return queued.select("hub", "row_seq", "joined_at", "payload")
 
 
 def hub_error_log(

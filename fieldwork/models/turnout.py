@@ -54,7 +54,7 @@ def predict_lapse(signups: DataFrame, cutoff: datetime, horizon_days: int = 60)
     """The chance ``p_lapse`` that a member makes no sign-up in the days after ``cutoff``.
 
     The model learns from the members as they stood one horizon earlier, whose outcome was known by
-    the cut-off. ``lapsed`` is what really happened, for judging the model.
+    the cut-off. ``lapsed`` is what really happened, for measuring the model.
     """
     horizon = timedelta(days=horizon_days)
     viewpoints = F.array(

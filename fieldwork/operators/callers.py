@@ -91,6 +91,7 @@ def caller_retention(sessions: DataFrame) -> DataFrame:
     weeks_later = F.transform(
         "weeks", lambda monday: (F.datediff(monday, "cohort_week") / 7).cast("int")
     )
+    # A caller's set of weeks is bounded by the calendar, however many logins they have.
     people = (
         sessions.where(F.col("session_date").isNotNull() & (F.col("email") != ""))
         .groupBy("email")

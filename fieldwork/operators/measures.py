@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,35 +80,46 @@ def call_measures(facts: DataFrame, by: Sequence[str], campaign: Campaign = CAMP
 def drilldown(reported: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
     """Key measures and exact distinct voters for every subset of state, date and line.
 
-    A cube with a distinct count would shuffle every call eight times over. Here a voter's cells
-    are gathered once, and the eight grains are derived where they lie.
+    A cube with a distinct count would shuffle every call eight times over. Instead, each of a voter's
+    cells is flagged for the grains in which it is the voter's first of its group. Flags add up, so the
+    cube runs over the cells' totals alone.
     """
     letters = {"state": "s", "date_called": "d", "service_account": "l"}
-    grains = ["".join(kept) for kept in product(*((letter, "-") for letter in letters.values()))]
-    counts = ("dials", CONVERSATIONS, "ids", "positive_ids", "_rated", "_rated_positive")
+    columns, firsts = list(letters), {}
+    # The prefixes of the three rotations of the columns are all eight subsets, so three sorts suffice.
+    for turn in range(3):
+        order = columns[turn:] + columns[:turn]
+        cells = Window.partitionBy("voter_id").orderBy(*order)
+        is_first = F.lag("voter_id").over(cells).isNull()
+        firsts.setdefault("---", is_first)
+        for kept, column in enumerate(order, start=1):
+            is_first |= ~F.equal_null(column, F.lag(column).over(cells))
+            firsts.setdefault("".join(letters[c] if c in order[:kept] else "-" for c in columns), is_first)
+
+    counts = ("dials", CONVERSATIONS, "ids", "positive_ids", "_rated", "_rated_positive", *firsts)
     sums = [F.sum(name).alias(name) for name in counts]
-
-    per_voter = (
-        call_counts(reported, ["voter_id", *letters], campaign)
-        .repartition("voter_id")
-        .withColumn("grain", F.explode(F.lit(grains)))
-        .withColumns({c: F.when(F.col("grain").contains(x), F.col(c)) for c, x in letters.items()})
-        .groupBy("voter_id", "grain", *letters)
-        .agg(*sums)
-    )
+    grain = F.concat(*(F.when(F.grouping(c) == 0, letter).otherwise("-") for c, letter in letters.items()))
+    voters = F.coalesce(*(F.when(F.col("grain") == name, F.col(name)) for name in firsts))
     rates = ("talked_to_correct_voter_rate", "positive_id_rate")
     return (
-        per_voter.groupBy("grain", *letters)
-        .agg(F.count("voter_id").alias("voters"), *sums)
+        call_counts(reported, ["voter_id", *columns], campaign)
+        .withColumns({name: (flag & F.isnotnull("voter_id")).cast("int") for name, flag in firsts.items()})
+        .groupBy(*columns)
+        .agg(*sums)
+        .cube(*columns)
+        .agg(grain.alias("grain"), *sums)
         .select(
-            "grain", *letters, "dials", "voters", F.col(CONVERSATIONS).alias("conversations"),
+            "grain", *columns, "dials", voters.alias("voters"), F.col(CONVERSATIONS).alias("conversations"),
             "ids", "positive_ids", *(safe_rate(*RATES[name]).alias(name) for name in rates),
         )
     )
 
 
 def campaign_progress(reported: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
-    """Per state and day: running totals, voters reached for the first time, and the week's rate."""
+    """Per state and day: running totals, voters reached for the first time, and the week's rate.
+
+    Calls are counted per day before either window, so a window's group is at most a calendar.
+    """
     conversation = is_conversation(campaign)
     reached_voter = F.when(conversation, blank_to_null("voter_id")).alias("voter")
     voter_days = (

@@ -74,7 +74,7 @@ def membership_status(
 def membership_history(
     signups: DataFrame, moments: Sequence[datetime], rules: MembershipRules = MEMBERSHIP_RULES
 ) -> DataFrame:
-    """Each member's periods of unchanged status, judged at each moment by what was known then.
+    """Each member's periods of unchanged status, each moment going by what was known then.
 
     All moments are aggregated side by side, so the sign-ups are shuffled once, not once per moment.
     """
@@ -129,6 +129,7 @@ def member_retention(signups: DataFrame) -> DataFrame:
         F.filter("months", lambda month: month >= F.col("cohort_month")),
         lambda month: F.months_between(month, "cohort_month").cast("int"),
     )
+    # A member's set of months is bounded by the calendar, however many sign-ups they have.
     members = (
         signups.where(F.col("email").isNotNull())
         .groupBy("hub", "email")

@@ -23,7 +23,8 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     Both sides have a distinct ``text`` and a compact ``id`` per row; the result has ``left_id``,
     ``right_id``, ``left_text`` and ``right_text``. Two such strings agree once the same position is
     deleted from both, or any position from the longer. Only hashes of these variants are shuffled,
-    and strings that merely share a long prefix or a mail domain never meet.
+    and strings that merely share a long prefix or a mail domain never meet. Hashing a string's
+    variants takes time quadratic in its length, so this is for identifiers and not for documents.
     """
     ours = _variants(left).toDF("variant", "left_gap", "left_id")
     theirs = _variants(right).toDF("variant", "right_gap", "right_id")

@@ -50,6 +50,7 @@ def do_not_call_list(facts: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFra
         .groupBy("phone", "date_called")
         .agg(F.count("*").alias("dials"), F.count("p").alias("flags"), F.min("p").alias("priority"))
     )
+    # The window sees one row per day, even for a switchboard.
     day = F.col("date_called")
     first_flagged = F.min(F.when(F.col("flags") > 0, day)).over(Window.partitionBy("phone"))
     dials_after = F.when(day > F.col("first_flagged"), F.col("dials")).otherwise(0)

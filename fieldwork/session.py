@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The jobs repeat many stages, which can then share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -46,7 +50,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     sized = {
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:NewSize=512m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+            "-XX:NewSize=512m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
         ),
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
@@ -63,11 +68,13 @@ def shared_folder(spark: SparkSession) -> str:
     A single-machine session without the setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and (in_use is None or urlsplit(named).path.strip("./") not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fieldwork-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldwork-"))
     return context.getCheckpointDir()
 
 

@@ -171,8 +171,8 @@ def cells_under_headers(records: DataFrame, sheet: Sequence[str]) -> DataFrame:
     )
 
 
-def bind_columns(records: DataFrame, names: Sequence[str], skip_rows: int) -> DataFrame:
-    """Sheets of one fixed layout as a table: drop each preamble and name the cells by position."""
+def bind_columns(records: DataFrame, names: Sequence[str], skip_rows: int = 0) -> DataFrame:
+    """Sheets of one fixed layout as a table: name the cells by position, after ``skip_rows``."""
     return (
         records.where(F.col("row_seq") > skip_rows)
         .withColumns({name: F.get("cells", position) for position, name in enumerate(names)})

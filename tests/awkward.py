@@ -11,8 +11,8 @@ from datetime import date, datetime, timedelta
 NOW = datetime(2021, 6, 1)
 
 NAMES = [
-    None, "", " ", "Ada", "ada", "Zoë", "Жан", "🌱", "￮", 'A "B", C', "a\\b\\", "two\nlines",
-    "cr\r\nlf\r", "<b>&amp;</b>", "$1 {{firstname}}", "﻿mark", "tab\t", '"', "#hash",
+    None, "", " ", "Ada", "ada", "Zoë", "Жан", "🌱", "\uffee", 'A "B", C', "a\\b\\", "two\nlines",
+    "cr\r\nlf\r", "<b>&amp;</b>", "$1 {{firstname}}", "\ufeffmark", "tab\t", '"', "#hash",
 ]
 EMAILS = [
     None, "", " ", "none@example.org", "A0@example.org", " a1@example.org", "a2@example.org ",
@@ -100,9 +100,11 @@ def _dialer_tables(rng: random.Random) -> dict[str, list]:
     logins, tallies = [None, "", "ann", "Ann", "bo"], [None, 0, 1, 7]
     minutes = [None, 0.0, 0.25, 12.5, 900.0] * 8 + [float("nan")]
     return {
-        "call_results": _draw(rng, 260, range(-5, 220), phones, voters, DAYS, LINES, logins, results, LOAD_TIMES),
+        "call_results": _draw(
+            rng, 260, range(-5, 220), phones, voters, DAYS, LINES, logins, results, LOAD_TIMES
+        ),
         "script_results": _draw(rng, 1500, range(20, 240), QUESTIONS, ANSWERS, LOAD_TIMES),
-        "caller_sessions": _draw(rng, 200, EMAILS, NAMES, DAYS[:7], LINES[:3], minutes, tallies, tallies, tallies),
+        "caller_sessions": _draw(rng, 200, EMAILS, NAMES, DAYS[:7], LINES[:3], minutes, *[tallies] * 3),
     }
 
 
@@ -128,7 +130,9 @@ def _hub_tables(rng: random.Random) -> dict[str, list]:
             for hub in HUBS[1:]
             for row_seq in [*rng.sample([0, 1, 2, 3], 3), *_positions(rng, 25)]
         ],
-        "sync_control": [*_draw(rng, 30, HUBS[:3] + HUBS[5:], MARKS), ("", "pending"), ("idle", "07/01/2021 00:00:00")],
+        "sync_control": [
+            *_draw(rng, 30, HUBS[:3] + HUBS[5:], MARKS), ("", "pending"), ("idle", "07/01/2021 00:00:00"),
+        ],
     }
 
 
@@ -156,7 +160,9 @@ def _sheet_tables(rng: random.Random) -> dict[str, list]:
     links = [None, None, "", "https://a.example/?x=1&y=2", "https://a.example/?x=1&y=2", '"b"']
     return {
         "sheet_rows": sheet_rows,
-        "source_registry": [(seq, *sheet, "old") for seq, sheet in zip(rng.sample(range(-3, 90), len(listed)), listed)],
+        "source_registry": [
+            (seq, *sheet, "old") for seq, sheet in zip(rng.sample(range(-3, 90), len(listed)), listed)
+        ],
         "master_contacts": [
             (row_seq, *map(rng.choice, (NAMES, NAMES, emails, phones)))
             for row_seq in [1, 2, 3, *_positions(rng, 110)]

@@ -28,6 +28,6 @@ def test_a_report_is_shown_and_published(spark, awkward_dir, output_dir, capsys)
 
 
 def test_a_job_runs_as_of_the_given_time(spark, awkward_dir, output_dir):
-    cli.main(["subscriber_sync", awkward_dir, "--output-dir", output_dir, "--as-of", "2021-07-04T22:00-05:00"])
+    cli.main(["subscriber_sync", awkward_dir, "--output-dir", output_dir, "--as-of=2021-07-04T22:00-05:00"])
     marks = read_output(spark, output_dir, "sync_control").select("date_of_sync_success").distinct()
     assert rows_of(marks) == [("07/05/2021 03:00:00",)]

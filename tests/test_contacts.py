@@ -9,7 +9,7 @@ import pytest
 from fieldwork.definitions import definition
 from fieldwork.jobs.contacts import contact_merge, source_sync_marks
 from fieldwork.operators import contacts, sheets
-from fieldwork.plans.contacts import contact_actions, golden_contacts, source_contacts
+from fieldwork.plans.contacts import contact_actions, golden_contacts, shifted_phone_columns, source_contacts
 from fieldwork.settings import AS_OF
 from fieldwork.sources.tables import read_output, read_table
 from tests.helpers import (
@@ -45,7 +45,9 @@ def data_dir(tmp_path):
         tmp_path,
         source_registry=[(1, "book", "tab")],
         sheet_rows=[("book", "tab", row_seq, row) for row_seq, row in enumerate(cells, start=1)],
-        master_contacts=[(2, "", "", "c", ""), (3, "", "", "a", "5550000001"), (4, "", "", "b", "555.000.0002")],
+        master_contacts=[
+            (2, "", "", "c", ""), (3, "", "", "a", "5550000001"), (4, "", "", "b", "555.000.0002"),
+        ],
     )
 
 
@@ -138,3 +140,18 @@ def test_golden_records_follow_links_and_take_the_majority(spark, data_dir):
         (1, 8, None, None, "c", "5550000004", 3, 0, 2, 2),
         (1, 11, None, None, None, None, 1, 0, 0, 0),
     ]
+
+
+def test_a_phone_column_pasted_one_row_off_is_found(spark, tmp_path):
+    phones = {"right": ["1", "2", "3"], "slipped": ["", "1", "2"]}
+    data_dir = write_tables(
+        tmp_path,
+        source_registry=[(n, "book", tab) for n, tab in enumerate(phones)],
+        sheet_rows=[
+            ("book", tab, 1 + 10 * n, list(cells))
+            for tab, column in phones.items()
+            for n, cells in enumerate([("Email", "Phone", "First Name"), *zip("abc", column)])
+        ],
+        master_contacts=[(3, "", "", "a", "1"), (4, "", "", "b", "2"), (5, "", "", "c", "3")],
+    )
+    assert rows_of(shifted_phone_columns(spark, data_dir)) == [(0, 3, 0, 2, False), (1, 0, 2, 0, True)]

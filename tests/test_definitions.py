@@ -1,31 +1,74 @@
-"""Every report, job and stream returns exactly the rows of its SQL definition."""
+"""Every report, job and stream returns the rows of its SQL definition, through plans that scale."""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fieldwork import definitions
 from fieldwork.cli import commands
+from fieldwork.plans.phonebank import call_metrics
+from fieldwork.sources import published
 from tests.helpers import assert_same, run_sql, sample_dir
 
 DEFINED = {name: function for name, function in commands().items() if name in definitions.names()}
 
+# Signs in a physical plan of all pairs, of Python per row, or of one task that sorts everything.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def as_if_large(spark):
+    """A session that neither broadcasts nor merges small partitions, as on a cluster."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
+@pytest.fixture(scope="module")
+def setups(spark, as_if_large, awkward_dir, empty_dir):
+    return {
+        "sample": (spark, sample_dir("sf0.001")),
+        "awkward": (as_if_large, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+
 
 @pytest.fixture(scope="module")
-def folders(awkward_dir, empty_dir):
-    return {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+def plans(spark):
+    """The plans of the results, and of every checkpoint and write on the way to them."""
+    seen = []
+
+    def recording(action):
+        def record_and_act(df, *arguments):
+            seen.append(plan_of(df))
+            return action(df, *arguments)
+
+        return record_and_act
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in ((frame_type, "checkpoint"), (frame_type, "toArrow"), (published, "_commit")):
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield seen
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, setups, plans):
     """The selected cases' results, computed ahead in threads because each one mostly waits."""
 
     def compute(name: str, data: str):
-        return DEFINED[name](spark, folders[data]).toArrow()
+        return DEFINED[name](*setups[data]).toArrow()
 
-    selected = (item for item in request.session.items if item.module is request.module)
+    selected = (i for i in request.session.items if i.function is test_result_equals_its_definition)
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compute, *case) for case in cases}
@@ -34,5 +77,23 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_result_equals_its_definition(results, folders, name, data):
-    assert_same(results[name, data].result(), run_sql(folders[data], definitions.definition(name)))
+def test_result_equals_its_definition(results, setups, name, data):
+    assert_same(results[name, data].result(), run_sql(setups[data][1], definitions.definition(name)))
+
+
+def test_no_plan_pairs_everything_or_sorts_in_one_task(results, plans):
+    for result in results.values():
+        result.exception()
+    assert [plan for plan in plans if re.search(UNSCALABLE, plan)] == []
+
+
+def test_the_dashboard_reads_and_shuffles_each_table_once(as_if_large, awkward_dir):
+    plan = plan_of(call_metrics(as_if_large, awkward_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 3)
+    assert not re.search("voter_phone|caller_login|dial_result|loaded_at", plan)
+
+
+def test_unscalable_plans_are_recognised(spark):
+    rows = spark.range(0, 9, 1, 2)
+    assert re.search(UNSCALABLE, plan_of(rows.crossJoin(rows)))
+    assert re.search(UNSCALABLE, plan_of(rows.selectExpr("row_number() OVER (ORDER BY -id)")))

@@ -35,7 +35,8 @@ def test_distinct_counts(spark, data_dir, report, exact_name):
 
 
 def test_wait_quantiles(spark, data_dir):
-    shifts, estimates = exact(data_dir, "shift_waits"), rows_of(phonebank.approx_wait_quantiles(spark, data_dir))
+    shifts = exact(data_dir, "shift_waits")
+    estimates = rows_of(phonebank.approx_wait_quantiles(spark, data_dir))
     assert {row[0] for row in estimates} == {line for line, _ in shifts}
     for line, count, *quantiles in estimates:
         minutes = [value for other, value in shifts if other == line]

@@ -10,6 +10,8 @@ from pathlib import Path
 import pytest
 
 from fieldwork.jobs import exports
+from fieldwork.jobs.contacts import contact_merge
+from fieldwork.jobs.roster import roster_sync
 from fieldwork.plans.forms import form_submissions
 from fieldwork.schemas import WORKSHEET
 from fieldwork.sources import sheet_exports
@@ -74,7 +76,7 @@ def test_loaded_worksheets_serve_as_input_tables(spark, tmp_path, output_dir):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "join.csv").write_text('First name,Email\n"Ada, Jr",a@example.org\n')
     registry = spark.createDataFrame([("form", "Form Responses", "join.csv")], [*WORKSHEET, "location"])
-    exports.load_worksheets(spark, str(tmp_path / "csv"), output_dir, registry)
+    exports.import_worksheets(spark, str(tmp_path / "csv"), output_dir, registry)
     assert rows_of(form_submissions(spark, output_dir)) == [("form", 2, None, "Ada, Jr", "a@example.org")]
 
 
@@ -94,7 +96,31 @@ def test_rosters_load_typed_with_their_bad_cells_counted(spark, tmp_path, output
 
     assert len(list(Path(folder).glob("sheet=*/*"))) == 2
     assert rows_of(exports.load_rosters(spark, folder, output_dir)) == [
-        ("n", 4, " Ada\n", None, "a", "007", datetime(2021, 5, 1, 10), 3, 0, date(2021, 5, 2), None, -7, 1, "x", 0),
+        (
+            "n", 4, " Ada\n", None, "a", "007", datetime(2021, 5, 1, 10),
+            3, 0, date(2021, 5, 2), None, -7, 1, "x", 0,
+        ),
         ("n", 5, *[None] * 12, 0),
         ("n", 6, *[None] * 12, 4),
     ]
+
+
+@pytest.mark.parametrize(
+    ("export", "take_back", "job", "first_row"),
+    [
+        (exports.export_rosters, exports.import_rosters, roster_sync, 4),
+        (exports.export_master, exports.import_master, contact_merge, 3),
+    ],
+)
+def test_a_contact_typed_into_an_export_reaches_the_next_run(
+    spark, tmp_path, output_dir, export, take_back, job, first_row
+):
+    data_dir = write_tables(tmp_path, hubs=[("n",)], roster=[("n", 9, "Ada")], master_contacts=[(9, "Ada")])
+    folder = tmp_path / "csv"
+    export(spark, data_dir, str(folder))
+    (file,) = folder.glob("sheet=*/*")
+    with file.open("a") as sheet:
+        sheet.write("Bo,,bo@example.org\n")
+    take_back(spark, str(folder), output_dir)
+    contacts = job(spark, data_dir, output_dir).select("row_seq", "first_name")
+    assert rows_of(contacts) == [(first_row, "Ada"), (first_row + 1, "Bo")]

@@ -55,15 +55,18 @@ def test_a_rerun_welcomes_only_new_submissions(spark, tmp_path, output_dir):
 
 def test_funnel_counts_both_ends_of_its_sixty_days(spark, tmp_path):
     start, limit, tick = datetime(2021, 1, 1), timedelta(days=60), timedelta(microseconds=1)
-    follow_ups = [("a", 0 * tick, False), ("a", limit, True), ("b", limit, False), ("b", limit + tick, True),
-                  ("c", -tick, True)]
+    follow_ups = [
+        ("a", timedelta(0), False), ("a", limit, True),
+        ("b", limit, False), ("b", limit + tick, True),
+        ("c", -tick, True),
+    ]
     data_dir = write_tables(
         tmp_path,
         hubs=[("north", "n")],
         hub_events=[(1, "Rally", "n")],
         sheet_rows=[HEADER, *((*FORM, n, [email], start) for n, email in enumerate("ABCa", start=2))],
         participations=[
-            {"id": n, "event_id": 1, "user__email_address": email, "created_date": start + wait, "attended": came}
+            dict(id=n, event_id=1, user__email_address=email, created_date=start + wait, attended=came)
             for n, (email, wait, came) in enumerate(follow_ups)
         ],
     )

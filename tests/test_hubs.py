@@ -103,7 +103,8 @@ def test_catching_up_resumes_after_the_last_published_day(spark, tmp_path, outpu
     run_roster_sync(spark, data_dir, output_dir, AS_OF - 2 * DAY, loaded_by=AS_OF - 2 * DAY)
     with stopped_before_writing("roster"):
         roster_sync_daily_runs(spark, data_dir, output_dir)
-    assert rows_of(read_output(spark, output_dir, "roster").select("email", "status")) == [("old", "HOT LEAD")]
+    first_day = read_output(spark, output_dir, "roster")
+    assert rows_of(first_day.select("email", "status")) == [("old", "HOT LEAD")]
 
     final = roster_sync_daily_runs(spark, data_dir, output_dir)
     assert rows_of(final.select("row_seq", "email", "days_since_last_signup", "status")) == [
@@ -133,7 +134,8 @@ def test_feed_sends_who_joined_after_the_mark_and_then_moves_it(spark, tmp_path,
     assert [row[:2] for row in sent] == [("north", 5), ("north", 8), ("south", 4)]
     assert sent[0][2:] == (
         datetime(2021, 5, 1, 0, 0, 1),
-        r'{"firstName":"A\"da/\n","lastName":null,"emails":[{"email":"a@example.org","isSubscribed":"true"}]}',
+        r'{"firstName":"A\"da/\n","lastName":null,'
+        '"emails":[{"email":"a@example.org","isSubscribed":"true"}]}',
     )
     rejects = read_output(spark, output_dir, "record_errors").select("row_seq", "error")
     assert rows_of(rejects) == [(6, "invalid join date"), (7, "missing email")]

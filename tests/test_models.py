@@ -15,6 +15,7 @@ from fieldwork.models.logistic import learn_probability
 from fieldwork.plans import predictions
 from fieldwork.plans.hubs import hub_signups
 from fieldwork.plans.phonebank import call_facts
+from fieldwork.schemas import CONTACT_CELLS
 from fieldwork.settings import AS_OF
 from tests.helpers import assert_same, frame, rows_of, run_sql, sample_dir
 
@@ -70,7 +71,8 @@ def assert_same_chances(left, right):
 def test_attendance_scores_ignore_the_scored_outcomes(spark):
     signups, cutoff = hub_signups(spark, sample_dir("sf0.001")), predictions.ATTENDANCE_CUTOFF
     hidden = signups.withColumn("attended", F.when(F.col("start_date") < cutoff, F.col("attended")))
-    assert_same_chances(*(turnout.predict_attendance(df, cutoff).drop("attended") for df in (signups, hidden)))
+    scores = (turnout.predict_attendance(df, cutoff).drop("attended") for df in (signups, hidden))
+    assert_same_chances(*scores)
 
 
 def test_reach_scores_ignore_the_scored_outcomes(spark):
@@ -116,23 +118,20 @@ def test_identical_members_share_one_segment(spark, members):
 def test_matching_tells_returning_people_from_namesakes(spark):
     rng = random.Random(7)
 
-    # Made-up people with few enough names that many share one.
-    def person():
-        first, last = f"first{'abcdefghij'[rng.randrange(10)]}", f"last{'x' * rng.randrange(40)}"
-        return first, last, f"{first}.{last}{rng.randrange(10_000)}", f"{rng.randrange(10**7):07d}"
-
-    people = [person() for _ in range(900)]
-    master = [(n, f, l, f"{box}@home.example", f"555{phone}") for n, (f, l, box, phone) in enumerate(people[:600], 3)]
-    signups = [
-        (1, n, f.upper(), l, f"{box}@{rng.choice(['home', 'work'])}.example", f"{rng.choice([555, 777])}{phone}")
-        for n, (f, l, box, phone) in enumerate(people, 3)
-    ]
-    schema = "source_seq long, row_seq long, first_name string, last_name string, email string, phone string"
-    scored = matching.score_matches(
-        spark.createDataFrame([*signups, (2, 2, None, " ", None, None)], schema), frame(spark, "master_contacts", master)
-    ).toPandas()
-
-    unmatched = {n for _, n, _, _, email, phone in signups if n >= 603 or ("work" in email and phone[0] == "7")}
+    # Made-up people, with so few names that many share one. The first 600 are in the master list.
+    master, signups, unmatched = [], [(2, 2, None, " ", None, None)], set()
+    for row_seq in range(3, 903):
+        first, last = f"first{rng.choice('abcdefghij')}", f"last{'x' * rng.randrange(40)}"
+        mailbox, number = f"{first}.{last}{rng.randrange(10_000)}", f"{rng.randrange(10**7):07d}"
+        domain, area = rng.choice(["home", "work"]), rng.choice([555, 777])
+        signups.append((1, row_seq, first.upper(), last, f"{mailbox}@{domain}.example", f"{area}{number}"))
+        if row_seq < 603:
+            master.append((row_seq, first, last, f"{mailbox}@home.example", f"555{number}"))
+        if row_seq >= 603 or (domain, area) == ("work", 777):
+            unmatched.add(row_seq)
+
+    rows = spark.createDataFrame(signups, ["source_seq", "row_seq", *CONTACT_CELLS])
+    scored = matching.score_matches(rows, frame(spark, "master_contacts", master)).toPandas()
     assert {n for n in unmatched if n < 603} <= set(scored.row_seq) <= unmatched
     is_right = scored.master_row == scored.row_seq
     assert is_right.equals(scored.row_seq < 603) and (~is_right).sum() > 100

@@ -28,7 +28,7 @@ REACHED = ("opening", "Talking to Correct Person")
 
 
 def call(call_id, voter, line="line1", day=DAY, loaded=None):
-    return {"id": call_id, "voter_id": voter, "service_account": line, "date_called": day, "loaded_at": loaded}
+    return dict(id=call_id, voter_id=voter, service_account=line, date_called=day, loaded_at=loaded)
 
 
 def test_measures_of_one_phone_bank(spark, tmp_path):
@@ -84,7 +84,9 @@ def test_attempts_stop_at_the_first_conversation(spark, tmp_path):
     later = date(2020, 10, 13)
     data_dir = write_tables(
         tmp_path,
-        call_results=[call(9, "A"), *(call(n, "a", day=later) for n in (1, 2, 3)), call(4, "b"), call(5, "b")],
+        call_results=[
+            call(9, "A"), *(call(n, "a", day=later) for n in (1, 2, 3)), call(4, "b"), call(5, "b"),
+        ],
         script_results=[(2, *REACHED), (3, *REACHED)],
     )
     assert rows_of(phonebank.contact_rate_by_attempt(spark, data_dir)) == [

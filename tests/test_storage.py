@@ -84,10 +84,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert set(folder.glob("rdd-*")) - before and stored.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
+def cluster_session(master: str, named: str | None, in_use: str | None):
     session = mock.Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.conf.get.return_value = named
+    session.sparkContext.getCheckpointDir.return_value = in_use
     session.sparkContext.master = master
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        shared_folder(cluster_session(master, None, None))
+
+
+@pytest.mark.parametrize(("in_use", "switches"), [(None, 1), ("file:/tmp/x", 1), ("hdfs://nn/shared/app", 0)])
+def test_the_named_folder_is_the_one_used(in_use, switches):
+    session = cluster_session("yarn", "hdfs:///shared/", in_use)
+    shared_folder(session)
+    assert session.sparkContext.setCheckpointDir.mock_calls == [mock.call("hdfs:///shared/")] * switches

@@ -55,17 +55,19 @@ def run_in_three_batches(spark, stream, tables, streamed, written, folder, outpu
         (stream_attendance_summary, ["participations"], "attendance_profiles"),
     ],
 )
-def test_stream_equals_batch(spark, awkward_rows, awkward_dir, tmp_path, output_dir, stream, streamed, written):
+def test_stream_equals_batch(
+    spark, awkward_rows, awkward_dir, tmp_path, output_dir, stream, streamed, written
+):
     result = run_in_three_batches(spark, stream, awkward_rows, streamed, written, tmp_path, output_dir)
     assert_same(result, run_sql(awkward_dir, definition(stream.__name__)))
 
 
-def test_feed_sends_every_email_once_with_one_of_its_rows(spark, awkward_rows, awkward_dir, tmp_path, output_dir):
+def test_feed_sends_every_email_once(spark, awkward_rows, awkward_dir, tmp_path, output_dir):
     sent = run_in_three_batches(
         spark, stream_subscriber_feed, awkward_rows, ["roster"], "crm_outbox", tmp_path, output_dir
     )
-    allowed = f"SELECT hub, email, row_seq, payload FROM ({definition('screened_contacts')}) WHERE error IS NULL"
-    contacts = rows_of(run_sql(awkward_dir, allowed))
+    screened = run_sql(awkward_dir, definition("screened_contacts"))
+    contacts = rows_of(screened.filter(screened["error"].is_null()).select(sent.columns))
     assert set(rows_of(sent)) <= set(contacts)
     assert rows_of(sent.select("hub", "email")) == sorted({row[:2] for row in contacts})
     rejects = run_sql(awkward_dir, definition("record_error_log"))
@@ -84,7 +86,7 @@ def test_each_batch_merges_into_the_list_that_the_last_one_left(spark, tmp_path,
     data_dir = write_tables(
         tmp_path,
         source_registry=[(1, "book", "tab")],
-        sheet_rows=[("book", "tab", n, cells) for n, cells in enumerate([["Email", "Phone", "First Name"], ["a", "1"]], 1)],
+        sheet_rows=[("book", "tab", 1, ["Email", "Phone", "First Name"]), ("book", "tab", 2, ["a", "1"])],
     )
     add_file(data_dir, "sheet_rows", [("book", "tab", 3, ["b", "1"]), ("unlisted", "tab", 2, ["x"])])
     query = start_contact_merge(spark, data_dir, output_dir, pace=Pace(files_per_batch=1))
