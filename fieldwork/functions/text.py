@@ -49,7 +49,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def error_text(message: Column | str, last_line: bool = False) -> Column:
     """A message, or the last line of a stack trace, cut to the width of the error logs."""
     if last_line:
-        message = F.substring_index(F.rtrim(message, F.lit("\r\n")), "\n", -1)
+        message = F.substring_index(F.btrim(message, F.lit("\r\n")), "\n", -1)
     return F.substring(message, 1, ERROR_TEXT_LENGTH)
 
 

@@ -73,7 +73,7 @@ def subscriber_backfill(
     output_dir, label = output_folder(spark, output_dir), run_label(as_of, "backfill")
     _run_night(spark, data_dir, output_dir, as_of)
     appended = roster.synced_contacts(spark, output_dir, as_of).where(F.col("sync_action") == APPENDED)
-    contacts, _ = screen_contacts(appended, read_table(spark, data_dir, "hubs"))
+    contacts, _ = screen_contacts(appended)
     subscribers.queue_subscriptions(contacts, output_dir, label)
     queued = read_output(spark, output_dir, "crm_outbox", label)
     return queued.select("hub", "row_seq", "joined_at", "payload")

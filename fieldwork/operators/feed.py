@@ -45,8 +45,8 @@ def advance_sync_control(hubs: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def screen_contacts(roster: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the registered hubs' contacts into those the CRM can take and those it cannot.
+def screen_contacts(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the contacts into those the CRM can take and those it cannot.
 
     The first have a ``joined_at``; the second have an ``error`` and its ``traceback``.
     """
@@ -54,7 +54,7 @@ def screen_contacts(roster: DataFrame, hubs: DataFrame) -> tuple[DataFrame, Data
         F.col("joined_at").isNull(), INVALID_JOIN_DATE
     )
     contacts = (
-        of_registered_hubs(roster_contacts(roster), hubs)
+        roster_contacts(roster)
         .withColumn("joined_at", parse_timestamp("date_joined"))
         .withColumn("error", error)
     )
@@ -65,11 +65,12 @@ def screen_contacts(roster: DataFrame, hubs: DataFrame) -> tuple[DataFrame, Data
     )
 
 
-def new_since_last_sync(contacts: DataFrame, last_syncs: DataFrame) -> DataFrame:
-    """The contacts who joined after their hub's last sync; all of them if it never had one."""
+def new_since_last_sync(contacts: DataFrame, hubs: DataFrame, last_syncs: DataFrame) -> DataFrame:
+    """Each registered hub's contacts who joined after its last sync; all of them if it never had one."""
+    marks = hubs.select(F.col("hub_name").alias("hub")).join(last_syncs, "hub", "left")
     last_sync = F.col("last_sync")
     return (
-        lookup(contacts, last_syncs.select("hub", "last_sync"), ["hub"])
+        lookup(contacts, marks.select("hub", last_sync), ["hub"], "inner")
         .where(last_sync.isNull() | (F.col("joined_at") > last_sync))
         .drop("last_sync")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,9 @@ def lookup(
     ours = [F.col(key) for key in keys]
     theirs = [F.col(renamed[key]).cast(rows.schema[key].dataType) for key in keys]
     equal = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(ours, theirs)]
-    on = [F.xxhash64(*ours) == F.xxhash64(*theirs), *equal]
+    # The seed differs from table to table, so that two lookups in a row do not share a shuffle either.
+    seed = F.lit(zlib.crc32(",".join(table.columns).encode()))
+    on = [F.xxhash64(seed, *ours) == F.xxhash64(seed, *theirs), *equal]
     return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 

@@ -37,20 +37,26 @@ def _earlier_slices(group: Sequence[str]) -> WindowSpec:
 
 
 def number_rows(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, size: str | None = None
 ) -> DataFrame:
-    """Add the column ``name``, counting 1, 2, 3 in ``order`` within each group or over all rows."""
-    if not group:
-        return number_rows(df.withColumn("_all", F.lit(0)), ["_all"], order, name).drop("_all")
-    rows = _sliced(df, [*group, *order])
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(group)), F.lit(0))
+    """Add the column ``name``, counting 1, 2, 3 in ``order`` within each group or over all rows.
+
+    ``size``, if named, is a further column with the number of rows in the group.
+    """
+    keys = list(group) or ["_all"]
+    rows = _sliced(df if group else df.withColumn("_all", F.lit(0)), [*group, *order])
+    rows_before = F.zeroifnull(F.sum("_rows").over(_earlier_slices(keys)))
+    sizes = {size: F.sum("_rows").over(Window.partitionBy(*keys))} if size else {}
     shifts = (
-        rows.groupBy(*group, "_slice")
+        rows.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first_slot"))
-        .select(*group, "_slice", (rows_before + 1 - F.col("_first_slot")).alias("_shift"))
+        .withColumns({"_shift": rows_before + 1 - F.col("_first_slot"), **sizes})
     )
-    return lookup(rows, shifts, [*group, "_slice"], null_safe=True).select(
-        *df.columns, (F.col("_slot") + F.col("_shift")).alias(name)
+    if not group:
+        # There is exactly one row per slice.
+        shifts = F.broadcast(shifts)
+    return lookup(rows, shifts, [*keys, "_slice"], null_safe=True).select(
+        *df.columns, (F.col("_slot") + F.col("_shift")).alias(name), *sizes
     )
 
 
@@ -59,8 +65,11 @@ def running_min(
 ) -> DataFrame:
     """Replace each of ``columns`` by its least value in the group's rows up to and including this."""
     rows = _sliced(df, [*group, *order])
-    carried = rows.groupBy(*group, "_slice").agg(
-        *(F.min(F.min(c)).over(_earlier_slices(group)).alias(f"_carried_{c}") for c in columns)
+    # Only a slice's first group can have begun in an earlier one, so at most one row per slice is left.
+    carried = F.broadcast(
+        rows.groupBy(*group, "_slice")
+        .agg(*(F.min(F.min(c)).over(_earlier_slices(group)).alias(f"_carried_{c}") for c in columns))
+        .dropna(how="all", subset=[f"_carried_{c}" for c in columns])
     )
     so_far = (
         Window.partitionBy(*group, "_slice")
@@ -79,10 +88,8 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, name: str) ->
 
     Unlike the built-in aggregate, this never holds a group's values in one task's memory.
     """
-    ranked = number_rows(df.select(*group, value).dropna(subset=[value]), group, [value], "_rank")
-    sizes = ranked.groupBy(*group).agg(F.max("_rank").alias("_size"))
     return (
-        lookup(ranked, sizes, group, null_safe=True)
+        number_rows(df.select(*group, value).dropna(subset=[value]), group, [value], "_rank", "_size")
         .where((2 * F.col("_rank") - F.col("_size")).between(0, 2))
         .groupBy(*group)
         .agg(F.avg(value).alias(name))

@@ -70,10 +70,11 @@ def read_commits(
     spark: SparkSession, chosen: Sequence[Commit], schema: StructType | str | None = None
 ) -> DataFrame:
     """The rows of the chosen writes. Without a schema, their columns are merged by name."""
+    if not chosen:
+        # The limit shows the optimiser that there are no rows, so it drops the joins against them.
+        return spark.createDataFrame([], schema).limit(0)
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    rows = reader.parquet(*(commit.path for commit in chosen))
-    # An explicit empty relation lets the optimiser drop the joins against it.
-    return rows if chosen else rows.where(F.lit(False))
+    return reader.parquet(*(commit.path for commit in chosen))
 
 
 def read_published(

@@ -41,7 +41,7 @@ def start_subscriber_feed(
 
     def subscribe(rows: DataFrame, label: str) -> None:
         now = as_of or datetime.now(timezone.utc)
-        contacts, rejects = feed.screen_contacts(rows, hubs)
+        contacts, rejects = feed.screen_contacts(feed.of_registered_hubs(rows, hubs))
         payloads = feed.subscriber_payloads(_first_of_each_email(contacts))
         run_together(
             spark,

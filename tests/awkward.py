@@ -13,6 +13,7 @@ NOW = datetime(2021, 6, 1)
 NAMES = [
     None, "", " ", "Ada", "ada", "Zoë", "Жан", "🌱", "\uffee", 'A "B", C', "a\\b\\", "two\nlines",
     "cr\r\nlf\r", "<b>&amp;</b>", "$1 {{firstname}}", "\ufeffmark", "tab\t", '"', "#hash",
+    "nul\x00\x1f\u2028",
 ]
 EMAILS = [
     None, "", " ", "none@example.org", "A0@example.org", " a1@example.org", "a2@example.org ",
@@ -25,7 +26,10 @@ PHONES = [
 ]
 HUBS = ["north", "North", "south, east", "río/1", "", "idle", "gone"]
 LINES = [None, "", "line1", "LINE2", "line12", "overflow"]
-DAYS = [None, date(2020, 9, 27), *(date(2020, 10, d) for d in (2, 5, 6, 9, 11, 13, 16, 18, 19, 20, 23))]
+DAYS = [
+    None, date(1582, 10, 10), date(2020, 9, 27),
+    *(date(2020, 10, day) for day in (2, 5, 6, 9, 11, 13, 16, 18, 19, 20, 23)),
+]
 LOAD_TIMES = [
     datetime(2020, 10, 3), datetime(2020, 10, 9, 23, 59, 59), datetime(2020, 10, 10),
     datetime(2020, 10, 20), datetime(2020, 11, 1, 1, 30),
@@ -54,9 +58,10 @@ MARKS = [
     "03/14/2021 02:30:00", "05/01/2021 00:00:00", "5/2/2021 00:00:00", "02/30/2021 00:00:00",
     "05/03/2021 00:00:00 ", "05/04/2021 00:00:00\n", "13/40/2021 06:00:00",
 ]
-# Moments on and next to every threshold, and one in the hour that New York's clocks skip.
+# Moments on and next to every threshold, far off, and in the hour that New York's clocks skip.
 MOMENTS = [
-    None, datetime(2021, 3, 14, 2, 30),
+    None, datetime(2021, 3, 14, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 500_000),
+    datetime(900, 1, 1), datetime(9000, 12, 31, 23, 59, 59, 999_999),
     *(
         NOW - timedelta(days=days, seconds=seconds)
         for days in (-4, 1, 7, 31, 59, 60, 61, 92, 120, 200, 400)
@@ -98,7 +103,7 @@ def _dialer_tables(rng: random.Random) -> dict[str, list]:
     voters += [f"wi-{n}" for n in range(40)]
     phones = [*PHONES, *PHONES, *(f"555200{n:04d}" for n in range(50))]
     logins, tallies = [None, "", "ann", "Ann", "bo"], [None, 0, 1, 7]
-    minutes = [None, 0.0, 0.25, 12.5, 900.0] * 8 + [float("nan")]
+    minutes = [None, 0.0, 0.25, 12.5, 900.0] * 8 + [float("nan"), float("inf"), -1.0]
     return {
         "call_results": _draw(
             rng, 260, range(-5, 220), phones, voters, DAYS, LINES, logins, results, LOAD_TIMES

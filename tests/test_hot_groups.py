@@ -106,6 +106,12 @@ def test_lookup_splits_a_hot_key(rows_and_their_aggregate, null_safe):
     assert_same(split, plain)
 
 
+def test_two_lookups_in_a_row_are_both_split(rows_and_their_aggregate):
+    rows, firsts = rows_and_their_aggregate
+    twice = lookup(lookup(rows, firsts, ["key"]), rows.groupBy("key").count(), ["key"])
+    assert final_plan(twice.agg(F.sum("first"), F.sum("count"), F.sum("id"))).count("skew=true") == 2
+
+
 def test_distinct_keys_shrink_before_an_anti_join(spark):
     keys = distinct_keys(skewed(spark, 100).select("key"))
     plan = final_plan(spark.createDataFrame([("hot",)], "key string").join(keys, "key", "left_anti"))
