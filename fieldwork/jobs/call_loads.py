@@ -35,6 +35,11 @@ def apply_load(store: KeyedTable, arrived: DataFrame, label: str | None = None)
         store.upsert(call_updates.changed_calls(arrived, touched, store.next_version()), label)
 
 
+def read_call_facts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored call facts as of the last finished load."""
+    return call_updates.stored_facts(call_store(spark, f"{output_dir}/call_facts").read())
+
+
 def _loaded_between(start: datetime | None, end: datetime | None) -> Column:
     after_start = F.lit(True) if start is None else F.col("loaded_at") >= instant(start)
     before_end = F.lit(True) if end is None else F.col("loaded_at") < instant(end)
@@ -52,10 +57,11 @@ def call_facts_incremental(
     ``boundaries`` cut the rows into loads by ``loaded_at``. The last load has no end, so every
     further run takes it in again as a new load, which changes only calls that have new rows.
     """
-    store = call_store(spark, f"{output_folder(spark, output_dir)}/call_facts")
+    output_dir = output_folder(spark, output_dir)
+    store = call_store(spark, f"{output_dir}/call_facts")
     calls, answers = read_tables(spark, data_dir, "call_results", "script_results")
     for start, end in pairwise([None, *boundaries, None]):
         in_load = _loaded_between(start, end)
         arrived = call_updates.arrivals(calls.where(in_load), answers.where(in_load))
         apply_load(store, arrived, run_label(end, "load") if end else None)
-    return call_updates.stored_facts(store.read())
+    return read_call_facts(spark, output_dir)

@@ -14,7 +14,7 @@ from fieldwork.jobs.runs import log_hub_errors, run_label
 from fieldwork.operators.errors import hubs_never_synced, hubs_without_activity
 from fieldwork.operators.feed import last_successful_syncs, screen_contacts
 from fieldwork.operators.roster import APPENDED, REFRESHED
-from fieldwork.operators.signups import event_hubs, scope_to_hubs
+from fieldwork.operators.signups import event_hubs
 from fieldwork.session import output_folder
 from fieldwork.settings import AS_OF
 from fieldwork.sources.tables import read_output, read_sync_control, read_table, read_tables
@@ -85,8 +85,8 @@ def hub_error_log(
     """Log and return the hubs that the nightly jobs cannot serve normally, without running them."""
     output_dir = output_folder(spark, output_dir)
     participations, events, hubs = read_tables(spark, data_dir, "participations", "hub_events", "hubs")
-    signups = scope_to_hubs(participations, event_hubs(events, hubs))
+    booked = event_hubs(events, hubs).join(participations.select("event_id").distinct(), "event_id")
     last_syncs = last_successful_syncs(read_sync_control(spark, data_dir, output_dir))
-    log_hub_errors(hubs_without_activity(hubs, signups), output_dir, as_of, roster.JOB)
+    log_hub_errors(hubs_without_activity(hubs, booked), output_dir, as_of, roster.JOB)
     log_hub_errors(hubs_never_synced(hubs, last_syncs), output_dir, as_of, subscribers.JOB)
     return read_output(spark, output_dir, "hub_errors", run_label(as_of))

@@ -16,12 +16,17 @@ from fieldwork.operators.signups import hub_signups
 from fieldwork.schemas import SCHEMAS
 from fieldwork.session import materialize, output_folder, run_together
 from fieldwork.settings import AS_OF, MEMBERSHIP_RULES, MembershipRules
-from fieldwork.sources.published import find_commit, publish_snapshot, read_commits
+from fieldwork.sources.published import commits, find_commit, publish_snapshot, read_commits
 from fieldwork.sources.tables import read_output, read_table, read_tables
 
 JOB = "roster_sync"
 
 
+def _is_superseded(spark: SparkSession, output_dir: str, as_of: datetime) -> bool:
+    labels = (commit.label for commit in commits(spark, f"{output_dir}/roster"))
+    return any(label.endswith(JOB) and label > run_label(as_of, JOB) for label in labels)
+
+
 def run_roster_sync(
     spark: SparkSession,
     data_dir: str,
@@ -38,6 +43,8 @@ def run_roster_sync(
     label = run_label(as_of, JOB)
     if has_written(spark, output_dir, label, "roster", "hub_errors"):
         return
+    if _is_superseded(spark, output_dir, as_of):
+        raise ValueError(f"The roster in {output_dir} has been synced past {as_of} already.")
 
     participations, events, hubs = read_tables(spark, data_dir, "participations", "hub_events", "hubs")
     if loaded_by is not None:
@@ -82,5 +89,6 @@ def roster_sync_daily_runs(
     output_dir = output_folder(spark, output_dir)
     for days_ago in range(missed_days, 0, -1):
         day = as_of - timedelta(days=days_ago)
-        run_roster_sync(spark, data_dir, output_dir, day, loaded_by=day)
+        if not _is_superseded(spark, output_dir, day):
+            run_roster_sync(spark, data_dir, output_dir, day, loaded_by=day)
     return roster_sync(spark, data_dir, output_dir, as_of)

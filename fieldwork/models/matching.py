@@ -43,11 +43,14 @@ def _record() -> Column:
     )
 
 
-def _with_agreement_keys(df: DataFrame, record: str) -> DataFrame:
+def _agreement_key(record: str) -> Column:
+    """One row per way in which the record could agree with another, holding a hash of those clues."""
+
     def key(clues: list[str]) -> Column:
-        return F.concat(*(F.concat(F.lit(f"|{clue}="), f"{record}.{clue}") for clue in clues))
+        text = F.concat(*(F.concat(F.lit(f"|{clue}="), f"{record}.{clue}") for clue in clues))
+        return F.when(text.isNotNull(), F.xxhash64(text))
 
-    return df.withColumn("key", F.explode(F.array(*map(key, _AGREEMENTS)))).dropna(subset=["key"])
+    return F.explode(F.array(*map(key, _AGREEMENTS))).alias("key")
 
 
 def _candidate_pairs(signups: DataFrame, master: DataFrame) -> DataFrame:
@@ -57,23 +60,25 @@ def _candidate_pairs(signups: DataFrame, master: DataFrame) -> DataFrame:
     on the same clues and lack the same others are tied, so the first stands for them all. That keeps
     the pairs per row fixed, however common a name is, without losing any better match.
     """
-    missing = F.array(*(F.isnull(f"contact.{clue}") for clue in _CLUES))
-    contacts = normalize_master(master).select("row_seq", _record().alias("contact"))
+    contacts = materialize(
+        normalize_master(master).select(F.col("row_seq").alias("master_row"), _record().alias("contact"))
+    )
     firsts = (
-        _with_agreement_keys(contacts, "contact")
-        .groupBy("key", missing)
-        .agg(F.min("row_seq").alias("master_row"), F.min_by("contact", "row_seq").alias("contact"))
-        .select("key", "master_row", "contact")
+        contacts.select("*", _agreement_key("contact"))
+        .groupBy("key", *(F.isnull(f"contact.{clue}") for clue in _CLUES))
+        .agg(F.min("master_row").alias("master_row"))
+        .select("key", "master_row")
     )
-    return lookup(_with_agreement_keys(signups, "signup"), firsts, ["key"], "inner").drop("key").distinct()
+    found = lookup(signups.select(*SOURCE_ROW, _agreement_key("signup")), firsts, ["key"], "inner")
+    pairs = found.drop("key").distinct()
+    return lookup(pairs, contacts, ["master_row"]).join(signups, list(SOURCE_ROW))
 
 
 def score_matches(contacts: DataFrame, master: DataFrame) -> DataFrame:
     """For each unmatched row that shares a name or mailbox: its likeliest master row, and the chance."""
-    signups = match_contacts(contacts, master).select(
-        *SOURCE_ROW,
-        _record().alias("signup"),
-        F.coalesce("email_row", "phone_row").isNull().alias("unmatched"),
+    unmatched = F.coalesce("email_row", "phone_row").isNull().alias("unmatched")
+    signups = materialize(
+        match_contacts(contacts, master).select(*SOURCE_ROW, _record().alias("signup"), unmatched)
     )
     pairs = materialize(
         _candidate_pairs(signups, master).select(

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import blank_to_null, mentions
-from fieldwork.models.logistic import learn_probability, track_record
+from fieldwork.models.logistic import learn_probability, with_track_records
 from fieldwork.operators.calls import is_conversation
-from fieldwork.operators.joins import lookup
 from fieldwork.session import materialize
 from fieldwork.settings import CAMPAIGN, Campaign
 
@@ -18,40 +17,22 @@ from fieldwork.settings import CAMPAIGN, Campaign
 def predict_reach(facts: DataFrame, cutoff: date, campaign: Campaign = CAMPAIGN) -> DataFrame:
     """The chance ``p_reach`` of every call from ``cutoff`` on.
 
-    It is learnt from earlier calls: from how the other calls to the same voter went, and how often
-    the same caller got through.
+    It is learnt from earlier calls: from how the others to the same voter, and by the same caller, went.
     """
     is_past, reached = F.col("date_called") < cutoff, is_conversation(campaign)
-    # Only calls before the cut-off count in any of these.
-    tallies = {
-        "dials": is_past,
-        "reached": is_past & reached,
-        "answered": is_past & F.col("first_question").isNotNull(),
-        "refused": is_past & mentions("first_question", "refused"),
-        "unwanted": is_past & mentions("first_question", *campaign.removal_words),
+    outcomes = {
+        "talked": reached,
+        "answered": F.col("first_question").isNotNull(),
+        "refused": mentions("first_question", "refused"),
+        "unwanted": mentions("first_question", *campaign.removal_words),
     }
     calls = materialize(
         facts.where(F.col("date_called").isNotNull()).select(
-            "id", "caller_login", reached.alias("reached"),
+            "id", "caller_login", reached.alias("reached"), is_past.alias("is_past"),
             blank_to_null(F.lower("voter_id")).alias("voter"),
-            *(F.zeroifnull(hit.cast("int")).alias(f"own_{name}") for name, hit in tallies.items()),
+            *(F.when(is_past, F.zeroifnull(hit.cast("int"))).alias(name) for name, hit in outcomes.items()),
         )
     )
-    is_example = F.col("own_dials") == 1
-
-    with_history = calls
-    for key in ("voter", "caller_login"):
-        history = calls.where(is_example).groupBy(key).agg(
-            *(F.sum(f"own_{name}").alias(f"{key}_{name}") for name in tallies)
-        )
-        # An example's own outcome is taken out of its history, or the model would just read it off.
-        with_history = lookup(with_history, history, [key]).withColumns(
-            {f"{key}_{name}": F.col(f"{key}_{name}") - F.col(f"own_{name}") for name in tallies}
-        )
-    features = [
-        *track_record(F.col("voter_reached"), F.col("voter_dials")),
-        *map(F.log1p, ("voter_answered", "voter_refused", "voter_unwanted")),
-        *track_record(F.col("caller_login_reached"), F.col("caller_login_dials")),
-    ]
-    chance = learn_probability(with_history.where(is_example), "reached", features)
-    return with_history.where(~is_example).select("id", "reached", chance.alias("p_reach"))
+    calls, features = with_track_records(calls, ["voter", "caller_login"], list(outcomes))
+    chance = learn_probability(calls.where("is_past"), "talked", features)
+    return calls.where(~F.col("is_past")).select("id", "reached", chance.alias("p_reach"))

@@ -9,45 +9,37 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.dates import days_since, instant
 from fieldwork.functions.text import normalize_email
-from fieldwork.models.logistic import learn_probability, track_record
-from fieldwork.operators.joins import lookup
-from fieldwork.operators.signups import CANCELLED, CONFIRMED
+from fieldwork.models.logistic import learn_probability, with_track_records
+from fieldwork.operators.signups import CANCELLED, CONFIRMED, with_event_titles
 from fieldwork.session import materialize
 
 
-def predict_attendance(signups: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_attendance(signups: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance ``p_attend`` of every sign-up for an event from ``cutoff`` on.
 
-    It is learnt from earlier events: from a sign-up's status, how far ahead it was made, and the
-    past turnout of the person, the event and the hub.
+    It is learnt from earlier events: from a sign-up's status, how far ahead it was made, and the past
+    turnout of the person, the event, the hub and the kind of event, which is its title up to the colon.
     """
     is_past = F.col("start_date") < instant(cutoff)
     rows = materialize(
-        signups.select(
+        with_event_titles(signups, events).select(
             "hub", "id", "attended", "event_id", "status",
             normalize_email(F.trim("email")).alias("person"),
+            F.lower(F.substring_index("title", ":", 1)).alias("kind"),
             days_since("created_date", F.col("start_date")).alias("days_ahead"),
             is_past.alias("is_past"),
-            F.when(is_past, F.col("attended")).cast("int").alias("outcome"),
+            F.when(is_past, F.col("attended")).cast("int").alias("came"),
         )
     )
+    rows, records = with_track_records(rows, ["person", "event_id", "hub", "kind"], ["came"])
     features = [
         F.col("status") == CANCELLED,
         F.col("status") == CONFIRMED,
         F.sqrt(F.greatest("days_ahead", F.lit(0))),
+        *records,
     ]
-    with_history = rows
-    for key in ("person", "event_id", "hub"):
-        came, recorded = f"{key}_came", f"{key}_recorded"
-        history = rows.groupBy(key).agg(F.sum("outcome").alias(came), F.count("outcome").alias(recorded))
-        with_history = lookup(with_history, history, [key])
-        # An example's own outcome is taken out of its history, or the model would just read it off.
-        features += track_record(
-            F.col(came) - F.zeroifnull("outcome"), F.col(recorded) - F.isnotnull("outcome").cast("int")
-        )
-
-    chance = learn_probability(with_history.dropna(subset=["outcome"]), "outcome", features)
-    return with_history.where(~F.col("is_past")).select("hub", "id", "attended", chance.alias("p_attend"))
+    chance = learn_probability(rows.dropna(subset="came"), "came", features)
+    return rows.where(~F.col("is_past")).select("hub", "id", "attended", chance.alias("p_attend"))
 
 
 def predict_lapse(signups: DataFrame, cutoff: datetime, horizon_days: int = 60) -> DataFrame:
@@ -79,14 +71,13 @@ def predict_lapse(signups: DataFrame, cutoff: datetime, horizon_days: int = 60)
             F.min(age).alias("idle_days"),
             F.max(age).alias("tenure_days"),
             F.count_if(attended).alias("came"),
-            F.count(attended).alias("recorded"),
+            F.count_if(~attended).alias("missed"),
         )
         .where(F.col("signups") > 0)
     )
     features = [
-        *map(F.log1p, ("signups", "recent_signups")),
+        *map(F.log1p, ("signups", "recent_signups", "came", "missed")),
         *map(F.sqrt, ("idle_days", "tenure_days")),
-        *track_record(F.col("came"), F.col("recorded")),
     ]
     chance = learn_probability(members.where(moment < instant(cutoff)), "lapsed", features)
     return members.where(moment == instant(cutoff)).select("hub", "email", "lapsed", chance.alias("p_lapse"))

@@ -68,7 +68,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shifted_phone_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources have phones pasted one row off, and would overwrite good numbers if merged."""
-    return identity.shifted_phone_columns(_records(spark, data_dir))
+    return identity.shifted_phone_columns(materialize(_records(spark, data_dir)))
 
 
 def placeholder_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def attendance_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = ATTENDANCE_CUTOFF
 ) -> DataFrame:
     """How likely each sign-up is to attend, so that hubs know whom to remind."""
-    return turnout.predict_attendance(hub_signups(spark, data_dir), cutoff)
+    events = read_table(spark, data_dir, "hub_events")
+    return turnout.predict_attendance(hub_signups(spark, data_dir), events, cutoff)
 
 
 def voter_reach_model(spark: SparkSession, data_dir: str, cutoff: date = REACH_CUTOFF) -> DataFrame:

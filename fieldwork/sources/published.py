@@ -2,8 +2,8 @@
 
 Every write goes to a hidden folder and becomes visible through one rename::
 
-    roster/snapshot-00000002-20210601T000000/      the whole table; hides all earlier folders
-    hub_errors/batch=00000007-20210601T000000/     rows added to the earlier folders
+    roster/snapshot-00000002-20210601T000000-roster_sync/     the whole table; hides earlier folders
+    hub_errors/batch=00000007-20210601T000000-roster_sync/    rows added to the earlier folders
 
 The folder's name ends in the label of the run that wrote it, and a second write with the same
 label does nothing. Nothing is ever overwritten or deleted. This needs one writer per table and a
@@ -100,7 +100,7 @@ def _commit(df: DataFrame, path: str, kind: str, label: str | None) -> Commit:
     df.write.parquet(staging)
     file_system, source = _hadoop_path(spark, staging)
     _, target = _hadoop_path(spark, final)
-    if file_system.exists(target) or not file_system.rename(source, target):
+    if commits(spark, path) != history or not file_system.rename(source, target):
         raise OSError(f"Could not publish {final}. Is another job writing to this table?")
     return Commit(number, label, kind == _SNAPSHOT, final)
 

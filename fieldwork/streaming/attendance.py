@@ -32,7 +32,8 @@ _PROFILE_SCHEMA = """
     total_attendances bigint, first_signup date, first_attendance date"""
 
 
-def _profile_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def profile_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The stored attendance totals per hub and email."""
     return KeyedTable(spark, f"{output_dir}/attendance_profiles", _MEMBER, _PROFILE_SCHEMA)
 
 
@@ -74,7 +75,7 @@ def start_attendance_summary(
     owners = materialize(event_hubs(*read_tables(spark, data_dir, "hub_events", "hubs")))
     # The email is part of the key so that the table can be searched by member as well as by id.
     signups = KeyedTable(spark, f"{output_dir}/current_signups", ("id", *_MEMBER), _SIGNUP_SCHEMA)
-    profiles = _profile_table(spark, output_dir)
+    profiles = profile_table(spark, output_dir)
 
     def update(participations: DataFrame, label: str) -> None:
         signups.upsert(_signup_changes(scope_to_hubs(participations, owners), signups), label)
@@ -90,4 +91,4 @@ def stream_attendance_summary(
     """Take in the sign-ups that have arrived, and return every member's attendance totals."""
     output_dir = output_folder(spark, output_dir)
     start_attendance_summary(spark, data_dir, output_dir).awaitTermination()
-    return _profile_table(spark, output_dir).read()
+    return profile_table(spark, output_dir).read()

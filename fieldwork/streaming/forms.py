@@ -42,7 +42,8 @@ def stream_welcome_messages(
     return queued_welcomes(spark, output_dir)
 
 
-def _volume_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def volume_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The stored counts per form and hour."""
     schema = "spreadsheet_id string, hour_start timestamp_ltz, submissions bigint"
     return KeyedTable(spark, f"{output_dir}/form_volume", ("spreadsheet_id", "hour_start"), schema)
 
@@ -51,7 +52,7 @@ def start_form_volume(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep hourly counts in Spark's state store, and upsert those that each batch changes."""
-    table = _volume_table(spark, output_dir)
+    table = volume_table(spark, output_dir)
 
     def store(counts: DataFrame, label: str) -> None:
         if table.has(label):
@@ -69,4 +70,4 @@ def stream_form_volume(
     """Count the submissions that have arrived per form and hour, to spot sign-up surges."""
     output_dir = output_folder(spark, output_dir)
     start_form_volume(spark, data_dir, output_dir).awaitTermination()
-    return _volume_table(spark, output_dir).read()
+    return volume_table(spark, output_dir).read()

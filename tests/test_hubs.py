@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from fieldwork.definitions import definition
+from fieldwork.functions.dates import to_utc
 from fieldwork.jobs.nightly import nightly_hub_run
 from fieldwork.jobs.roster import roster_sync, roster_sync_daily_runs, run_roster_sync
 from fieldwork.jobs.subscribers import subscriber_sync
@@ -115,6 +116,26 @@ def test_catching_up_resumes_after_the_last_published_day(spark, tmp_path, outpu
     assert rows_of(logged_days) == [((AS_OF - n * DAY).date(),) for n in (2, 1, 0)]
 
 
+def test_three_daily_runs_equal_three_syncs_in_sql(spark, awkward_rows, awkward_dir, tmp_path):
+    roster = awkward_rows["roster"]
+    preambles = [row for row in roster if row[1] <= 3]
+    for day in (AS_OF - 2 * DAY, AS_OF - DAY, AS_OF):
+        arrived = [row for row in awkward_rows["participations"] if day == AS_OF or to_utc(row[-1]) <= day]
+        tables = awkward_rows | {"roster": roster, "participations": arrived}
+        sql = definition("roster_sync").replace(str(AS_OF.date()), str(day.date()))
+        contacts = run_sql(write_tables(tmp_path / str(day.date()), **tables), sql)
+        roster = preambles + contacts.to_pylist()
+    assert_same(roster_sync_daily_runs(spark, awkward_dir), contacts)
+
+
+def test_an_earlier_day_never_overwrites_a_later_roster(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, participations=[signup(1, "a")], **HUBS)
+    today = roster_sync(spark, data_dir, output_dir)
+    assert_same(roster_sync_daily_runs(spark, data_dir, output_dir), today)
+    with pytest.raises(ValueError, match="synced past"):
+        roster_sync(spark, data_dir, output_dir, AS_OF - DAY)
+
+
 def test_feed_sends_who_joined_after_the_mark_and_then_moves_it(spark, tmp_path, output_dir):
     data_dir = write_tables(
         tmp_path,

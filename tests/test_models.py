@@ -17,6 +17,7 @@ from fieldwork.plans.hubs import hub_signups
 from fieldwork.plans.phonebank import call_facts
 from fieldwork.schemas import CONTACT_CELLS
 from fieldwork.settings import AS_OF
+from fieldwork.sources.tables import read_table
 from tests.helpers import assert_same, frame, rows_of, run_sql, sample_dir
 
 # For each classifier: the rows that it must score, with their true outcomes.
@@ -71,7 +72,8 @@ def assert_same_chances(left, right):
 def test_attendance_scores_ignore_the_scored_outcomes(spark):
     signups, cutoff = hub_signups(spark, sample_dir("sf0.001")), predictions.ATTENDANCE_CUTOFF
     hidden = signups.withColumn("attended", F.when(F.col("start_date") < cutoff, F.col("attended")))
-    scores = (turnout.predict_attendance(df, cutoff).drop("attended") for df in (signups, hidden))
+    events = read_table(spark, sample_dir("sf0.001"), "hub_events")
+    scores = (turnout.predict_attendance(df, events, cutoff).drop("attended") for df in (signups, hidden))
     assert_same_chances(*scores)
 
 
