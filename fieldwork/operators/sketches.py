@@ -15,7 +15,9 @@ from fieldwork.operators.voters import calls_to_voters
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_LOG_BUCKETS = 14
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
+# The tasks' frequent-items sketches are large, so they are merged in this many groups first.
+MERGE_GROUPS = 128
 
 
 def voter_reach(reported: DataFrame) -> DataFrame:
@@ -86,11 +88,15 @@ def overdialed_numbers(calls: DataFrame, share: float = 0.001) -> DataFrame:
     that reaches it, and none below half of it.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    frequent = F.call_function("approx_top_k", F.col("phone"), F.lit(listed), F.lit(tracked))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
         calls.select(normalize_phone("voter_phone").alias("phone"))
         .dropna()
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_dials"))
+        .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        .agg(F.expr(f"approx_top_k_accumulate(phone, {tracked}) AS sketch"), F.count("*").alias("dials"))
+        # A constant key gives no row, rather than an empty sketch, when there are no calls.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("dials").alias("total_dials"))
         .select(F.inline("frequent").alias("phone", "dials"), "total_dials")
         .where(F.col("dials") >= 0.75 * share * F.col("total_dials"))
     )

@@ -73,7 +73,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _without_zones(result: DataFrame | pa.Table) -> pa.Table:
+def without_zones(result: DataFrame | pa.Table) -> pa.Table:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     kinds = (pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema)
     return table.cast(pa.schema(zip(table.column_names, kinds)))
@@ -86,7 +86,7 @@ def _sort_key(row: tuple) -> list:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as sorted tuples, nulls first, with timestamps as UTC wall-clock times."""
-    columns = (column.to_pylist() for column in _without_zones(result).columns)
+    columns = (column.to_pylist() for column in without_zones(result).columns)
     rows = (tuple(str(v) if isinstance(v, list) else v for v in row) for row in zip(*columns))
     return sorted(rows, key=_sort_key)
 
@@ -100,7 +100,7 @@ def _same_value(left, right) -> bool:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
-    actual, expected = _without_zones(actual), _without_zones(expected)
+    actual, expected = without_zones(actual), without_zones(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"

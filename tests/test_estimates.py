@@ -7,6 +7,7 @@ import math
 import pytest
 
 from fieldwork.definitions import definition
+from fieldwork.operators.sketches import overdialed_numbers
 from fieldwork.plans import hubs, phonebank
 from tests.helpers import rows_of, run_sql, sample_dir
 
@@ -54,3 +55,11 @@ def test_overdialed_numbers(spark, data_dir):
     for phone, estimate, total_dials in listed:
         assert total_dials == total
         assert dials[phone] >= 0.0005 * total >= abs(estimate - dials[phone])
+
+
+def test_overdialed_numbers_among_far_more_phones_than_a_sketch_tracks(spark):
+    calls = spark.range(0, 2_000_000, 1, 16).selectExpr(
+        "CASE WHEN id % 1000 = 0 THEN '1' WHEN id % 2100 = 1 THEN '2' ELSE string(id + 10) END AS voter_phone"
+    )
+    ((phone, dials, total),) = overdialed_numbers(calls).collect()
+    assert (phone, total) == ("1", 2_000_000) and abs(dials - 2000) <= 0.0005 * total
