@@ -6,38 +6,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.operators.joins import lookup
+from fieldwork.session import shuffle_width
+
+# Hashing every variant whole is quadratic in a string's length, so longer ones are hashed by parts.
+_LONGEST_HASHED_WHOLE = 200
+# The ``gap`` of a string as it is, and of a deletion that could be anywhere in a run of one character.
+_NO_GAP, _ANY_GAP = 0, -1
+
+
+def _char(position: Column) -> Column:
+    return F.get("chars", position - 1)
+
+
+def _pair_hash(first: Column, second: Column) -> Column:
+    return F.hash(_char(first), F.lit(0), _char(second)).cast("bigint")
 
 
 def _variants(strings: DataFrame) -> DataFrame:
-    """The hash of each string as it is (``gap`` 0) and without the character at each position."""
-    gap = F.col("gap")
-    shortened = F.concat(F.left("text", gap - 1), F.substr("text", gap + 1))
-    return strings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
-        F.xxhash64(shortened).alias("variant"), "gap", "id"
+    """A hash of each string, and of each distinct string that deleting the character at ``gap`` leaves.
+
+    A long variant's hash is the sum over its pairs of adjacent characters, which a deletion alters only
+    where it happens.
+    """
+    gap, length = F.col("gap"), F.size("chars")
+    positions = F.sequence(F.lit(_NO_GAP), length)
+    pair_sum = F.aggregate(positions, F.lit(0).cast("bigint"), lambda total, i: total + _pair_hash(i, i + 1))
+    change = _pair_hash(gap - 1, gap + 1) - _pair_hash(gap - 1, gap) - _pair_hash(gap, gap + 1)
+    by_parts = F.col("pair_sum") + F.when(gap == _NO_GAP, 0).otherwise(change)
+    whole = F.xxhash64(F.concat(F.left("text", gap - 1), F.substr("text", gap + 1)))
+    is_long = length - (gap != _NO_GAP).cast("int") > _LONGEST_HASHED_WHOLE
+    return (
+        strings.repartition(shuffle_width(strings), "id")
+        .withColumn("chars", F.split("text", ""))
+        .withColumn("pair_sum", F.when(length > _LONGEST_HASHED_WHOLE, pair_sum))
+        .withColumn("gap", F.explode(positions))
+        .where((gap == _NO_GAP) | ~F.equal_null(_char(gap), _char(gap - 1)))
+        .select(
+            F.when(is_long, by_parts).otherwise(whole).alias("variant"),
+            F.when(_char(gap) == _char(gap + 1), _ANY_GAP).otherwise(gap).alias("gap"),
+            "id",
+        )
     )
 
 
+def _one_edit_apart(left: str, right: str) -> Column:
+    """Whether two strings agree again right after their first difference.
+
+    The built-in ``levenshtein`` takes quadratic time even when it is given a threshold.
+    """
+    first = F.array_position(F.zip_with(F.split(left, ""), F.split(right, ""), F.equal_null), False)
+
+    def rest(text: str, other: str) -> Column:
+        return F.substr(text, (first + (F.length(text) >= F.length(other)).cast("int")).cast("int"))
+
+    return (F.col(left) != F.col(right)) & (rest(left, right) == rest(right, left))
+
+
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every left and right string that one inserted, deleted or replaced character makes equal.
 
     Both sides have a distinct ``text`` and a compact ``id`` per row; the result has ``left_id``,
     ``right_id``, ``left_text`` and ``right_text``. Two such strings agree once the same position is
     deleted from both, or any position from the longer. Only hashes of these variants are shuffled,
-    and strings that merely share a long prefix or a mail domain never meet. Hashing a string's
-    variants takes time quadratic in its length, so this is for identifiers and not for documents.
+    and strings that merely share a long prefix or a mail domain never meet.
     """
     ours = _variants(left).toDF("variant", "left_gap", "left_id")
     theirs = _variants(right).toDF("variant", "right_gap", "right_id")
-    replaced = (F.col("left_gap") == F.col("right_gap")) & (F.col("left_gap") > 0)
-    inserted = (F.col("left_gap") == 0) != (F.col("right_gap") == 0)
+    gaps_fit = (F.col("left_gap") == F.col("right_gap")) | (F.least("left_gap", "right_gap") <= _NO_GAP)
     # Spark's size estimate ignores the explode, so a broadcast must be ruled out by hand.
     candidates = (
         ours.join(theirs.hint("merge"), "variant")
-        .where((replaced | inserted) & (F.col("left_id") != F.col("right_id")))
+        .where(gaps_fit & (F.col("left_id") != F.col("right_id")))
         .select("left_id", "right_id")
         .distinct()
     )
     for side, strings in (("left", left), ("right", right)):
         texts = strings.select("id", "text").toDF(f"{side}_id", f"{side}_text")
         candidates = lookup(candidates, texts, [f"{side}_id"], "inner")
-    return candidates.where(F.levenshtein("left_text", "right_text", 1) == 1)
+    return candidates.where(_one_edit_apart("left_text", "right_text"))

@@ -19,8 +19,8 @@ MARKER_HEADER = "synced date"
 # What a lower-cased header must match to take a role. It takes only the first role that fits.
 SOURCE_ROLES = {
     "email_pos": "email",
-    "first_name_pos": "first.*name|name.*first",
-    "last_name_pos": "last.*name|name.*last",
+    "first_name_pos": r"\A(?=.*name)(?=.*first)",
+    "last_name_pos": r"\A(?=.*name)(?=.*last)",
     "phone_pos": "phone",
     "synced_pos": MARKER_HEADER,
 }
