@@ -138,9 +138,13 @@ def email_typos(master: DataFrame) -> DataFrame:
         .groupBy(F.col("email").alias("text"))
         .agg(F.min("row_seq").alias("id"))
     )
+    sides = [
+        F.struct(F.col(f"{side}_text").alias("email"), F.col(f"{side}_id").alias("row"))
+        for side in ("left", "right")
+    ]
+    first, second = F.least(*sides), F.greatest(*sides)
     return (
-        one_edit_pairs(emails, emails)
-        .where(F.col("left_text") < F.col("right_text"))
-        .select("left_text", "right_text", "left_id", "right_id")
+        one_edit_pairs(emails)
+        .select(first["email"], second["email"], first["row"], second["row"])
         .toDF("email_a", "email_b", "row_a", "row_b")
     )

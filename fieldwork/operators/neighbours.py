@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.operators.joins import lookup
@@ -62,25 +62,26 @@ def _one_edit_apart(left: str, right: str) -> Column:
     return (F.col(left) != F.col(right)) & (rest(left, right) == rest(right, left))
 
 
-def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every left and right string that one inserted, deleted or replaced character makes equal.
+def one_edit_pairs(strings: DataFrame) -> DataFrame:
+    """Every two strings that one inserted, deleted or replaced character makes equal, lower id first.
 
-    Both sides have a distinct ``text`` and a compact ``id`` per row; the result has ``left_id``,
+    ``strings`` has a distinct ``text`` and a compact ``id`` per row; the result has ``left_id``,
     ``right_id``, ``left_text`` and ``right_text``. Two such strings agree once the same position is
     deleted from both, or any position from the longer. Only hashes of these variants are shuffled,
     and strings that merely share a long prefix or a mail domain never meet.
     """
-    ours = _variants(left).toDF("variant", "left_gap", "left_id")
-    theirs = _variants(right).toDF("variant", "right_gap", "right_id")
-    gaps_fit = (F.col("left_gap") == F.col("right_gap")) | (F.least("left_gap", "right_gap") <= _NO_GAP)
+    variants = _variants(strings)
+    left = variants.toDF("variant", "left_gap", "left_id")
     # Spark's size estimate ignores the explode, so a broadcast must be ruled out by hand.
+    right = variants.toDF("variant", "right_gap", "right_id").hint("merge")
+    gaps_fit = (F.col("left_gap") == F.col("right_gap")) | (F.least("left_gap", "right_gap") <= _NO_GAP)
     candidates = (
-        ours.join(theirs.hint("merge"), "variant")
-        .where(gaps_fit & (F.col("left_id") != F.col("right_id")))
+        left.join(right, "variant")
+        .where(gaps_fit & (F.col("left_id") < F.col("right_id")))
         .select("left_id", "right_id")
         .distinct()
     )
-    for side, strings in (("left", left), ("right", right)):
+    for side in ("left", "right"):
         texts = strings.select("id", "text").toDF(f"{side}_id", f"{side}_text")
         candidates = lookup(candidates, texts, [f"{side}_id"], "inner")
     return candidates.where(_one_edit_apart("left_text", "right_text"))

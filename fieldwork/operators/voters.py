@@ -10,6 +10,7 @@ from fieldwork.functions.text import mentions, normalize_phone
 from fieldwork.operators.calls import is_conversation
 from fieldwork.operators.joins import distinct_keys, lookup
 from fieldwork.operators.ordering import expand_ranges, number_rows
+from fieldwork.session import materialize
 from fieldwork.settings import CAMPAIGN, Campaign
 
 
@@ -73,22 +74,28 @@ def next_call_list(facts: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame
     Voters with the fewest attempts come first, and among them those who have waited longest.
     ``facts`` must carry ``voter_phone``.
     """
+    calls = materialize(
+        facts.select(
+            "id", "voter_id", "date_called",
+            normalize_phone("voter_phone").alias("phone"),
+            is_conversation(campaign).alias("reached"),
+            mentions("first_question", *campaign.removal_words).alias("unwanted"),
+        )
+    )
     when_dialled = F.when(F.col("phone").isNotNull(), F.struct("date_called", "id"))
     unreached = (
-        calls_to_voters(facts)
-        .withColumn("phone", normalize_phone("voter_phone"))
+        calls_to_voters(calls)
         .groupBy("voter_id")
         .agg(
             F.max_by("phone", when_dialled).alias("phone"),
             F.count("*").alias("attempts"),
             F.max("date_called").alias("last_called"),
-            F.bool_or(is_conversation(campaign)).alias("reached"),
+            F.bool_or("reached").alias("reached"),
         )
         .where(~F.col("reached") & F.col("phone").isNotNull())
         .drop("reached")
     )
-    flagged = facts.where(mentions("first_question", *campaign.removal_words))
-    barred = distinct_keys(flagged.select(normalize_phone("voter_phone").alias("phone")))
+    barred = distinct_keys(calls.where("unwanted").select("phone"))
     callable_voters = lookup(unreached, barred, ["phone"], "left_anti")
     return number_rows(callable_voters, [], ["attempts", "last_called", "voter_id"], "place")
 

@@ -19,6 +19,11 @@ MASTER_PREAMBLE_ROWS = 2
 # The columns that name a worksheet.
 WORKSHEET = ("spreadsheet_id", "worksheet")
 
+# What became of one message. ``origin`` and ``row_seq`` name the roster or form row that it came from.
+RECEIPT_SCHEMA = """
+    message_id string, channel string, origin string, row_seq bigint, first_name string, last_name string,
+    recipient string, outcome string, attempts int, error string, traceback string"""
+
 
 def _text_columns(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
@@ -65,7 +70,5 @@ SCHEMAS = {
         spreadsheet_id string, worksheet string, source_seq bigint, row_seq bigint,
         first_name string, last_name string, email string, phone string, email_row bigint,
         phone_row bigint, action string, synced_date string""",
-    "delivery_receipts": """
-        message_id string, channel string, origin string, row_seq bigint, recipient string,
-        outcome string, attempts int, error string, traceback string, log_date date""",
+    "delivery_receipts": f"{RECEIPT_SCHEMA}, log_date date",
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import product
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -167,13 +167,13 @@ def test_one_edit_pairs_equal_brute_force(spark, texts):
     # The padded copies lie on both sides of the length at which the way of hashing changes.
     texts = [*texts, *("ab" * 99 + text for text in texts[:30])]
     strings = spark.createDataFrame(enumerate(texts), "id int, text string")
-    found = one_edit_pairs(strings, strings).select("left_text", "right_text")
-    assert rows_of(found) == sorted(pair for pair in product(texts, texts) if one_edit_apart(*pair))
+    found = one_edit_pairs(strings).select("left_text", "right_text")
+    assert rows_of(found) == sorted(pair for pair in combinations(texts, 2) if one_edit_apart(*pair))
 
 
 def test_one_edit_pairs_of_very_long_strings(spark):
     noise = "".join(random.Random(1).choices("abcdé", k=300_000))
     texts = [noise + "end", noise + "and", "x" * 300_000, "x" * 150_000 + "y" + "x" * 149_999, "ab" + noise]
     strings = spark.createDataFrame(enumerate(texts), "id int, text string")
-    found = one_edit_pairs(strings, strings).select("left_id", "right_id")
-    assert rows_of(found) == [(0, 1), (1, 0), (2, 3), (3, 2)]
+    found = one_edit_pairs(strings).select("left_id", "right_id")
+    assert rows_of(found) == [(0, 1), (2, 3)]
