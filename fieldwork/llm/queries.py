@@ -2,17 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import bpe, decontamination, exact_dedup, simhash
-from fieldwork.llm.corpus import read_corpus_table
+from fieldwork.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_model,
+    licences,
+    line_dedup,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+    unigram,
+)
+from fieldwork.llm.corpus import is_held_out, read_corpus_table
+from fieldwork.operators.joins import lookup
+
+# The classifiers hold out one document in three, and the language models one in five.
+LABEL_FOLDS = 3
+TEXT_FOLDS = 5
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(LABEL_FOLDS))
+
+
+def _verdict(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", is_held_out(LABEL_FOLDS).alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def _listed(items: Column | str, *fields: str) -> Column:
+    """An array of structs as text: the fields joined by colons, and the structs by commas."""
+    return F.array_join(F.transform(items, lambda item: F.concat_ws(":", *(item[field] for field in fields))), ",")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality. Its stated size is the only metadata that counts."""
+    docs = _documents(spark, data_dir)
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir), metadata=["n_chars"])
+    return quality.score_quality(docs, model).select(*_verdict(0.5))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with its telling terms and its neighbours' ids and labels."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        *_verdict(toxicity.TOXIC_FROM),
+        F.array_join("terms", ",").alias("terms"),
+        _listed("neighbours", "doc_id", "toxic").alias("neighbours"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Each document's log10 probability under the attention model, beside that under word counts."""
+    docs, vocabulary, held_out = _documents(spark, data_dir), bpe.load_vocabulary(rank_file), is_held_out(TEXT_FOLDS)
+    baseline = unigram.fit_unigram_model(docs.where(~held_out))
+    encoded = language_model.encode_subwords(docs, vocabulary)
+    model = language_model.fit_language_model(encoded.where(~held_out), vocabulary)
+    per_text = language_model.score_subwords(encoded, model).groupBy("text_sha256").agg(
+        F.max("score").alias("score"), F.max("n_subwords").alias("n_subwords")
+    )
+    return lookup(unigram.score_unigrams(docs, baseline), per_text, ["text_sha256"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(baseline.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     return bpe.encode_and_verify(_documents(spark, data_dir), bpe.load_vocabulary(rank_file)).drop("token_ids")
@@ -30,6 +101,36 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_duplicates(_documents(spark, data_dir)).drop("n_chunks")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that came earlier in the corpus, and what it lost."""
+    found = line_dedup.find_repeated_lines(_documents(spark, data_dir))
+    return found.withColumn("removed_runs", _listed("removed_runs", "start", "end"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, the most restrictive of their categories, and the sentences that state them."""
+    return licences.scan_licences(_documents(spark, data_dir)).withColumns({
+        "licences": F.array_join("licences", ","),
+        "notices": _listed("notices", "licence", "first_sentence", "last_sentence"),
+        "sentence_ids": F.array_join("sentence_ids", ","),
+    })
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials: how many of each well-known shape, a digest of those, and all spans."""
+    base = F.filter("findings", lambda finding: finding.kind.isin(*secret_scan.BASE_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda finding: finding.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_scan.scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, secret_scan.BASE_KINDS),
+        F.sha2(_listed(base, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("findings", "kind", "start", "end").alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of the benchmark, and of which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
