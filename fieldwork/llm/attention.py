@@ -19,6 +19,9 @@ from fieldwork.llm.batches import offsets_of, owners_of, ranges
 # Attention scores and logits are clipped to this, so that a softmax needs no pass for its maximum.
 _LOGIT_LIMIT = 30
 
+# How much faster than the dense layers an embedding learns from one occurrence.
+_EMBEDDING_GAIN = 2
+
 # The working arrays of so many windows stay within a processor's cache.
 WINDOWS_PER_STEP = 96
 
@@ -179,10 +182,7 @@ class Network:
 
 
 class Trainer:
-    """Adam for the dense layers, and plain gradient steps for the embeddings that a batch touches."""
-
-    # An embedding's gradient is a mean over a batch in which most positions hold other tokens.
-    _EMBEDDING_GAIN = 1000
+    """Adam for the dense layers, and clipped gradient steps for the embeddings that a batch touches."""
 
     def __init__(self, network: Network, weights: np.ndarray, rate: float):
         self.network, self.layers, self.rate = network, network.layers(weights), rate
@@ -198,6 +198,8 @@ class Trainer:
         unbiased = math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
         self.dense -= self.rate * unbiased * self.mean / (np.sqrt(self.square) + 1e-8)
 
-        embeddings *= -self.rate * self._EMBEDDING_GAIN * float(scored.sum()) / (WINDOWS_PER_STEP * self.network.stride)
+        # Damping by frequency keeps a token that fills the batch from being thrown far.
+        damping = (scored.sum() / np.sqrt(np.bincount(inputs.ravel())[inputs.reshape(-1, 1)])).astype(embeddings.dtype)
+        embeddings = np.clip(embeddings * damping, -1, 1) * (-self.rate * _EMBEDDING_GAIN)
         cells = inputs.reshape(-1, 1) * np.intp(self.network.width) + np.arange(self.network.width)
         np.add.at(self.layers.embeddings.reshape(-1), cells.ravel(), embeddings.ravel())

@@ -27,7 +27,7 @@ from fieldwork.session import materialize
 
 # One pass in rounds: each round's sixteenths of the texts, and its learning rate. The early rounds
 # are short, because young models drift apart quickly and then average badly.
-_SCHEDULE = ((range(0, 1), 0.02), (range(1, 3), 0.01), (range(3, 8), 0.005), (range(8, 16), 0.002))
+_SCHEDULE = ((range(0, 1), 0.04), (range(1, 3), 0.02), (range(3, 8), 0.008), (range(8, 16), 0.003))
 
 
 def _id_type(boundary: int) -> str:

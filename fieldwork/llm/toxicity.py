@@ -28,35 +28,37 @@ MAX_TERMS = 4096
 NEIGHBOURS = 15
 TOXIC_FROM = 0.7
 
-_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_LETTERS = range(3, 9)
 _LEAST_ODDS_RATIO = 4
 _FAMILY_HASHES = 3
-_LEAST_DISTANCE = 0.1
+_LEAST_DISTANCE = 0.5
+# A term's precision is reckoned as if so many more clean texts held it.
+_DOUBT = 5
 
 
-def _term_forms(words: Words) -> pa.Array:
-    """The distinct words, and then their stems of each length; null where a word is no longer than that."""
+def _forms(words: Words) -> pa.Array:
+    """The distinct words, and then their stems of each length, such as ``idio*``; null for a word no longer."""
     letters = pc.utf8_length(words.distinct)
     stems = (
-        pc.if_else(pc.greater(letters, size), pc.utf8_slice_codeunits(words.distinct, 0, size), None)
+        pc.if_else(pc.greater(letters, size), pc.utf8_replace_slice(words.distinct, size, 2**31, "*"), None)
         for size in _STEM_LETTERS
     )
     return pa.concat_arrays([words.distinct, *stems])
 
 
 def term_counts(words: Words, terms: pa.Array) -> SparseRows:
-    """How often each text holds each of ``terms``, as a word or as the stem of one."""
-    numbers = pc.index_in(_term_forms(words), terms).fill_null(-1).to_numpy().reshape(1 + len(_STEM_LETTERS), -1)
-    has_term = np.flatnonzero((numbers >= 0).any(axis=0)[words.word])
-    found = numbers[:, words.word[has_term]]
-    return count_matrix(words.row[has_term][np.nonzero(found >= 0)[1]], found[found >= 0], words.n_rows)
+    """How often each text holds each of ``terms``. A word counts once, as the earliest term that fits it."""
+    numbers = pc.index_in(_forms(words), terms).fill_null(len(terms)).to_numpy()
+    term = numbers.reshape(1 + len(_STEM_LETTERS), -1).min(axis=0)[words.word]
+    return count_matrix(words.row[term < len(terms)], term[term < len(terms)], words.n_rows)
 
 
 def _describe_examples(texts: pa.Array) -> dict:
-    """Each text's distinct terms, and some least hashes of its word triples, which near copies share."""
+    """Every form of each text's words, and some least hashes of its word triples, which near copies share."""
     words = plain_words(texts)
-    terms = pc.unique(_term_forms(words)).drop_null()
-    counts = term_counts(words, terms)
+    forms = _forms(words).dictionary_encode()
+    numbers = forms.indices.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LETTERS), -1)[:, words.word]
+    counts = count_matrix(words.row[np.nonzero(numbers >= 0)[1]], numbers[numbers >= 0], len(texts))
     hashes = words.hashes()
     triples = hashes.copy()
     for back in (1, 2):
@@ -66,13 +68,13 @@ def _describe_examples(texts: pa.Array) -> dict:
         triples = pd.util.hash_array(triples)
         np.minimum.at(least, words.row, triples.view(np.int64))
     return {
-        "terms": to_lists(terms.take(counts.columns), counts.lengths),
+        "terms": to_lists(forms.dictionary.take(counts.columns), counts.lengths),
         "families": to_lists(families.T.ravel(), np.full(len(texts), _FAMILY_HASHES)),
     }
 
 
 def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> pa.Array:
-    """The terms that occur in toxic examples more often than chance explains, at most ``max_terms``.
+    """Up to ``max_terms`` terms that toxic examples hold more often than chance explains, the most precise first.
 
     Near copies count once, or every word of a much-copied toxic text would look toxic. A term needs
     a likelihood ratio above the number of terms that are as frequent and so had the same chance.
@@ -103,7 +105,8 @@ def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> pa.Array:
         .join(F.broadcast(rivals), "texts")
         .where(evidence > F.log("rivals"))
     )
-    return pa.array([row.term for row in telling.orderBy(F.desc(evidence), "term").take(max_terms)], pa.string())
+    chosen = telling.orderBy(F.desc(evidence), "term").take(max_terms)
+    return pa.array([row.term for row in sorted(chosen, key=lambda row: -row.toxic / (row.texts + _DOUBT))], pa.string())
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
