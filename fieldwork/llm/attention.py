@@ -91,7 +91,14 @@ class Network:
 
     def _dense_shapes(self) -> list[tuple[int, ...]]:
         into_hidden = (self.width, self.hidden)
-        return [(self.width, self.width), (self.window,), into_hidden, into_hidden, (self.hidden, self.classes), (self.classes,)]
+        return [
+            (self.width, self.width),
+            (self.window,),
+            into_hidden,
+            into_hidden,
+            (self.hidden, self.classes),
+            (self.classes,),
+        ]
 
     @property
     def dense_size(self) -> int:

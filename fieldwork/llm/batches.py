@@ -43,7 +43,9 @@ def map_column(rows: DataFrame, column: str, function: ColumnFunction, schema: s
         for part in slices(batches, column):
             yield pa.record_batch({**{name: part[name] for name in carried}, **function(part[column])})
 
-    return rows.mapInArrow(apply, StructType([rows.schema[name] for name in carried] + StructType.fromDDL(schema).fields))
+    return rows.mapInArrow(
+        apply, StructType([rows.schema[name] for name in carried] + StructType.fromDDL(schema).fields)
+    )
 
 
 def map_texts(rows: DataFrame, function: ColumnFunction, schema: str) -> DataFrame:

@@ -36,7 +36,8 @@ WITH texts AS MATERIALIZED (
 sizes AS (SELECT text_no, is_item, id, len(words) AS n_words FROM texts),
 widths AS (SELECT DISTINCT least(n_words, 10) AS width FROM sizes WHERE is_item AND n_words > 0),
 places AS (
-    SELECT text_no, start, list(word) OVER (PARTITION BY text_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    SELECT text_no, start,
+           list(word) OVER (PARTITION BY text_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
     FROM (SELECT text_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)),
 windows AS (
     SELECT text_no, is_item, id, width, start, array_to_string(ahead[1:width], ' ') AS phrase
@@ -90,7 +91,10 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 def _scan(docs: DataFrame, windows: DataFrame, widths: list[int], count_rows: bool) -> DataFrame:
     """The verified hits of some windows and, with ``count_rows``, one marker for every input row."""
     worded = docs.select(
-        "doc_id", text_digest(), F.spark_partition_id().alias("partition"), normalised_words(whole_text()).alias("words")
+        "doc_id",
+        text_digest(),
+        F.spark_partition_id().alias("partition"),
+        normalised_words(whole_text()).alias("words"),
     )
     places = (
         _with_word_hashes(worded)

@@ -57,7 +57,8 @@ def _subword_counts(encoded: DataFrame, boundary: int) -> np.ndarray:
             counts[boundary] += len(rows)
         yield pa.record_batch({"token": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    table = encoded.select("subwords").mapInArrow(count, "token long, count long").groupBy("token").sum("count").toArrow()
+    partial_counts = encoded.select("subwords").mapInArrow(count, "token long, count long")
+    table = partial_counts.groupBy("token").sum("count").toArrow()
     return np.bincount(table[0].to_numpy(), table[1].to_numpy(), boundary + 1)
 
 

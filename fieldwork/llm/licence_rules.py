@@ -5,7 +5,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 # From the least to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "no-derivatives", "non-commercial", "proprietary")
+CATEGORIES = (
+    "public-domain", "permissive", "weak-copyleft", "copyleft", "no-derivatives", "non-commercial", "proprietary"
+)
 
 
 class Rule(NamedTuple):
@@ -74,7 +76,7 @@ SENTENCES = {
     "or-later": "or (?:at your option )?(?:any )?later",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
-    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "isc-notice": "provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",

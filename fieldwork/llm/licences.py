@@ -58,7 +58,9 @@ def sentence_identifiers(text: Column, sentences: Mapping[str, str], legal_words
     def identify(normalised: Column) -> Column:
         phrases = matches(normalised, rf"(?<![^ ]){_NOT_NEGATED}{_any_of(patterns)}(?![^ ])")
         known = F.transform(phrases, lambda phrase: F.lit(list(sentences))[_first_match(phrase, patterns)])
-        return let(known, lambda ids: F.when((F.size(ids) == 0) & normalised.rlike(_BINDING), F.lit([UNKNOWN])).otherwise(ids))
+        return let(
+            known, lambda ids: F.when((F.size(ids) == 0) & normalised.rlike(_BINDING), F.lit([UNKNOWN])).otherwise(ids)
+        )
 
     def numbered(sentence: Column, number: Column) -> Column:
         ids = let(normalise_sentence(sentence), identify)

@@ -46,12 +46,16 @@ def _repeated_stretches(numbered: DataFrame) -> DataFrame:
     repeated = symbols.groupBy("digest", "weight").count().where(F.col("count") > F.col("weight"))
     identified = lookup(symbols, rank_distinct(repeated.select("digest"), "digest"), ["digest"], "inner")
     gaps_before = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
-    return identified.select(F.struct("document", gaps_before.alias("stretch")).alias("sequence"), "position", "line", "rank")
+    return identified.select(
+        F.struct("document", gaps_before.alias("stretch")).alias("sequence"), "position", "line", "rank"
+    )
 
 
 def _later_lines(docs: DataFrame, run_lines: int, long_line_words: int) -> DataFrame:
     """The key of each document that loses lines, and their numbers in ``removed``."""
-    symbols = docs.select("doc_id", text_digest(), _line_symbols(whole_text(), run_lines, long_line_words).alias("symbols"))
+    symbols = docs.select(
+        "doc_id", text_digest(), _line_symbols(whole_text(), run_lines, long_line_words).alias("symbols")
+    )
     distinct = symbols.groupBy(F.struct(F.col("doc_id").isNull(), *DOCUMENT_KEY).alias("key")).agg(
         F.first("symbols").alias("symbols")
     )
@@ -76,11 +80,13 @@ def _with_cuts(docs: DataFrame, run_lines: int, long_line_words: int) -> DataFra
         "removed": F.coalesce("removed", F.array()),
     })
     left = F.array_except(index_range(F.lit(0), F.size("lines")), "removed")
-    text = F.array_join(F.transform(left, lambda number: F.col("lines")[number]), "\n")
+    text = let(F.col("lines"), lambda lines: F.array_join(F.transform(left, lambda number: lines[number]), "\n"))
     return cut.withColumn("text", F.when(F.size("removed") > 0, text).otherwise(F.col("row.text")))
 
 
-def find_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
+def find_repeated_lines(
+    docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS
+) -> DataFrame:
     """For every row: doc_id, ``n_lines``, ``n_removed``, the ``removed_runs`` and the ``text`` without them.
 
     A run of lines goes if it also starts at an earlier place, and either has ``run_lines`` lines or
@@ -101,7 +107,9 @@ def find_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_w
     )
 
 
-def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS
+) -> DataFrame:
     """Every row with the text that ``find_repeated_lines`` leaves, and all else unchanged."""
     cut = _with_cuts(docs, run_lines, long_line_words)
     return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -150,7 +150,9 @@ def _block_of(rows: Column, block_rows: int) -> Column:
 
 def _stray_cells(members: DataFrame, components: DataFrame, block_rows: int) -> DataFrame:
     """Cells that set the strays of each split bucket, those outside its largest component, against all of it."""
-    members = lookup(members, components, ["fingerprint"]).withColumn("component", F.coalesce("component", "fingerprint"))
+    members = lookup(members, components, ["fingerprint"]).withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
     largest = members.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("strays"),
@@ -184,9 +186,8 @@ def hamming_components(
         F.struct(F.lit(start).alias("start"), F.lit(int(np.uint64(mask).view(np.int64))).cast("long").alias("mask"))
         for start, mask in ring.key_masks(key_links or ring.key_links(fingerprints.count()))
     ]
-    members = fingerprints.select("fingerprint", F.inline(F.array(*keys))).select(
-        "fingerprint", "start", F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
-    )
+    bucket = F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
+    members = fingerprints.select("fingerprint", F.inline(F.array(*keys))).select("fingerprint", "start", bucket)
     sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"))
     crowded = materialize(sizes.where(F.col("rows") > block_rows))
     members = lookup(members, broadcast_if_small(crowded), ["bucket"])

@@ -143,3 +143,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+REPORTS = (
+    quality_scores, toxicity_scores, language_model_scores, bpe_round_trip, near_duplicates, exact_duplicates,
+    repeated_lines, licence_notices, secret_spans, benchmark_overlap,
+)

@@ -40,7 +40,8 @@ _SENSITIVE_ENDINGS = {
     "auth": 0.7, "salt": 0.6, "key": 0.5, "publickey": 0.0, "primarykey": 0.0, "foreignkey": 0.0,
 }
 _PLACEHOLDER = re.compile(
-    r"(?i)none|null|true|false|change_?me|example|password|redacted|required|string|your[-_ ].*|<.*>|%s|\{\{.*\}\}|~?/[a-z/._]*"
+    r"(?i)none|null|true|false|change_?me|example|password|redacted|required|string"
+    r"|your[-_ ].*|<.*>|%s|\{\{.*\}\}|~?/[a-z/._]*"
 )
 
 # The lexer's two modes: what may stand before an assignment's value, and the terms of that value.
@@ -173,7 +174,9 @@ def scan_secrets(docs: DataFrame, secret_from: float = SECRET_FROM) -> DataFrame
     start come in the order of ``KINDS``. Repeated rows and null ids each get their own result. Texts
     may be of any length, other columns are ignored, and an empty table gives no rows.
     """
-    finding = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "name": pa.string(), "score": pa.float64()})
+    finding = pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "name": pa.string(), "score": pa.float64()}
+    )
 
     def scan(texts: pa.Array) -> dict:
         findings = [[] for _ in range(len(texts))]

@@ -25,14 +25,18 @@ def rank_distinct(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.orderBy(column).withColumn("rank", F.monotonically_increasing_id()))
 
 
-def sort_suffixes(symbols: DataFrame, doublings_per_round: int = DOUBLINGS_PER_ROUND) -> tuple[DataFrame, dict[int, DataFrame]]:
+def sort_suffixes(
+    symbols: DataFrame, doublings_per_round: int = DOUBLINGS_PER_ROUND
+) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Replace the ``rank`` of each symbol of a ``sequence`` by that of the suffix from its ``position``.
 
     Equal suffixes share a rank, and each also gets its ``length``. The second result holds every
     round's table from a ``rank`` to its ``parts``, under the length of those parts.
     """
     in_order = Window.partitionBy("sequence").orderBy("position")
-    suffixes = symbols.withColumn("length", F.max("position").over(Window.partitionBy("sequence")) - F.col("position") + 1)
+    suffixes = symbols.withColumn(
+        "length", F.max("position").over(Window.partitionBy("sequence")) - F.col("position") + 1
+    )
     width, reach, rounds, distinct_before = 2**doublings_per_round, 1, {}, None
     while True:
         parts = F.array(*(F.lead("rank", part * reach, _PAST_THE_END).over(in_order) for part in range(width)))
@@ -59,7 +63,9 @@ def with_common_prefixes(distinct: DataFrame, rounds: dict[int, DataFrame]) -> D
     pairs = placed.join(before, "place", "left").withColumns({"ours": F.col("rank"), "lcp": F.lit(0).cast("long")})
     for reach, ranks in reversed(rounds.items()):
         for side in ("ours", "theirs"):
-            pairs = lookup(pairs, ranks.select(F.col("rank").alias(side), F.col("parts").alias(f"{side}_parts")), [side])
+            pairs = lookup(
+                pairs, ranks.select(F.col("rank").alias(side), F.col("parts").alias(f"{side}_parts")), [side]
+            )
         equal = (F.array_position(F.zip_with("ours_parts", "theirs_parts", lambda a, b: a == b), False) - 1).cast("int")
         pairs = pairs.withColumns({
             "lcp": F.col("lcp") + F.zeroifnull(equal) * reach,

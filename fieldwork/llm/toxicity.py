@@ -99,14 +99,17 @@ def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> pa.Array:
     # One row for each frequency, of which there are no more than examples.
     rivals = tallies.groupBy("texts").agg(F.sum(F.count("*")).over(Window.orderBy(F.desc("texts"))).alias("rivals"))
     share = F.col("toxic") / F.col("texts")
-    evidence = F.col("texts") * (share * F.log(share / usual) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual))))
+    evidence = F.col("texts") * (
+        share * F.log(share / usual) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual)))
+    )
     telling = (
         tallies.where(share * (1 - usual) >= _LEAST_ODDS_RATIO * usual * (1 - share))
         .join(F.broadcast(rivals), "texts")
         .where(evidence > F.log("rivals"))
     )
     chosen = telling.orderBy(F.desc(evidence), "term").take(max_terms)
-    return pa.array([row.term for row in sorted(chosen, key=lambda row: -row.toxic / (row.texts + _DOUBT))], pa.string())
+    chosen.sort(key=lambda row: -row.toxic / (row.texts + _DOUBT))
+    return pa.array([row.term for row in chosen], pa.string())
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:

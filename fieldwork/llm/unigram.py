@@ -90,9 +90,10 @@ def score_unigrams(docs: DataFrame, model: UnigramModel, frequent_words: int = F
     )
     n_tokens = F.col("n_words") + 1
     numerators = F.col("frequent_logs") + F.zeroifnull("rare_logs") + math.log10(model.texts + _SMOOTHING)
+    denominator = math.log10(model.tokens + _SMOOTHING * (model.distinct_tokens + 1))
     return rows.join(rare_totals, "row_id", "left").select(
         *DOCUMENT_KEY,
         n_tokens.alias("n_tokens"),
         (F.col("n_words") - F.zeroifnull("n_unknown") + int(model.texts > 0)).alias("n_known"),
-        (numerators - n_tokens * math.log10(model.tokens + _SMOOTHING * (model.distinct_tokens + 1))).alias("base_score"),
+        (numerators - n_tokens * denominator).alias("base_score"),
     )

@@ -69,7 +69,7 @@ class SparseRows(NamedTuple):
 
     def with_unit_length(self, values: np.ndarray) -> SparseRows:
         """The same entries with new values, scaled so that each row has length one."""
-        return SparseRows(self.lengths, self.columns, values / np.repeat(np.sqrt(self.row_sums(values**2)), self.lengths))
+        return self._replace(values=values / np.repeat(np.sqrt(self.row_sums(values**2)), self.lengths))
 
 
 def count_matrix(rows: np.ndarray, columns: np.ndarray, n_rows: int) -> SparseRows:

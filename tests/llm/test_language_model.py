@@ -47,7 +47,9 @@ def plain_baseline(rows, is_training):
     return [
         (
             row[0], len(text), sum(token in counts for token in text), total,
-            round(math.fsum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in text), 3),
+            round(
+                math.fsum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in text), 3
+            ),
         )
         for row, text in zip(rows, tokens)
     ]
@@ -70,7 +72,9 @@ def test_gradients_equal_finite_differences():
     *dense, per_input = TINY.gradients(TINY.layers(model.weights), inputs, model.classes[targets], scored)
     embeddings = np.zeros((TOKENS, TINY.width))
     np.add.at(embeddings, inputs.ravel(), per_input)
-    slopes = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(model.weights))]
+    slopes = [
+        (loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(model.weights))
+    ]
     assert np.concatenate([part.ravel() for part in (*dense, embeddings)]) == pytest.approx(slopes, abs=1e-6)
 
 
@@ -94,7 +98,9 @@ def test_report_on_odd_documents(spark, tmp_path):
     held_out = {row[0] for row in rows if row[0] is not None and zlib.crc32(str(row[0]).encode()) % 5 == 1}
     found = queries.language_model_scores(spark, write_corpus(tmp_path, documents=rows)).collect()
     assert held_out and all(row.held_out == (row.doc_id in held_out) and -math.inf < row.score < 0 for row in found)
-    assert bag((row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 3)) for row in found) == bag(
+    assert bag(
+        (row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 3)) for row in found
+    ) == bag(
         plain_baseline(rows, lambda doc_id: doc_id not in held_out)
     )
 
@@ -105,4 +111,6 @@ def test_the_baseline_is_exact_however_few_words_are_frequent_or_known(spark, fr
     model = unigram.fit_unigram_model(docs.where(docs.doc_id < below))
     found = unigram.score_unigrams(docs, model, frequent_words).collect()
     expected = plain_baseline(odd_documents(), lambda doc_id: doc_id is not None and doc_id < below)
-    assert bag((row.doc_id, row.n_tokens, row.n_known, model.tokens, round(row.base_score, 3)) for row in found) == bag(expected)
+    assert bag(
+        (row.doc_id, row.n_tokens, row.n_known, model.tokens, round(row.base_score, 3)) for row in found
+    ) == bag(expected)

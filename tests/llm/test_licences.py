@@ -37,17 +37,22 @@ CASES = {
     "Text is available under the Creative Commons Attribution-ShareAlike License.": (["CC-BY-SA"], "copyleft"),
     "// SPDX-License-Identifier: GPL-2.0-or-later": (["GPL-2.0-or-later"], "copyleft"),
     "Distributed under GPLv2. Also released under the MIT license.": (["GPL-2.0", "MIT"], "copyleft"),
-    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": (["MPL-2.0"], "weak-copyleft"),
+    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": (
+        ["MPL-2.0"], "weak-copyleft"
+    ),
     "All rights reserved.": (["All-Rights-Reserved"], "proprietary"),
     MIT: (["MIT"], "permissive"),
     GNU.format("General", 3): (["GPL-3.0-or-later"], "copyleft"),
     GNU.format("Lesser General", 2.1): (["LGPL-2.1-or-later"], "weak-copyleft"),
     comment(GRANT, SOURCE, BINARY, AS_IS): (["BSD-2-Clause"], "permissive"),
-    comment("All rights reserved.", GRANT, SOURCE, BINARY, ENDORSEMENT, AS_IS): (["All-Rights-Reserved", "BSD-3-Clause"], "permissive"),
+    comment(
+        "All rights reserved.", GRANT, SOURCE, BINARY, ENDORSEMENT, AS_IS
+    ): (["All-Rights-Reserved", "BSD-3-Clause"], "permissive"),
     comment(GRANT, BINARY, SOURCE, AS_IS): ([], "unknown"),
     comment(GRANT, SOURCE, BINARY, "3. Redistribution for money is forbidden.", AS_IS): ([], "unknown"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "She studied at MIT and published under a pen name. Die Katze mit dem Hut.": ([], "none"),
+    "Licensed under the " + "=*" * 100_000 + " MIT License": (["MIT"], "permissive"),
     prose(1, 50_000) + ". Released under the ISC licence": (["ISC"], "permissive"),
 }
 

@@ -37,14 +37,20 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes(spark, doublings_per
     draw = random.Random(1)
     shared = draw.choices(range(3), k=12)
     sequences = [shared + [0], shared + [2], shared, shared, [1] * 9, [2], draw.choices(range(2), k=15)]
-    rows = [(number, position, symbol) for number, symbols in enumerate(sequences) for position, symbol in enumerate(symbols)]
+    rows = [
+        (number, position, symbol)
+        for number, symbols in enumerate(sequences)
+        for position, symbol in enumerate(symbols)
+    ]
     symbols = spark.createDataFrame(rows, "sequence int, position int, rank long")
     suffixes, rounds = suffix_array.sort_suffixes(symbols, doublings_per_round)
     content = {row.rank: tuple(sequences[row.sequence][row.position :]) for row in suffixes.collect()}
     found = suffix_array.with_common_prefixes(suffixes.select("rank").distinct(), rounds).orderBy("place").collect()
 
     ordered = sorted({tuple(sequences[number][position:]) for number, position, _ in rows})
-    expected = [(suffix, len(os.path.commonprefix([before, suffix]))) for before, suffix in zip([(), *ordered], ordered)]
+    expected = [
+        (suffix, len(os.path.commonprefix([before, suffix]))) for before, suffix in zip([(), *ordered], ordered)
+    ]
     assert [(content[row.rank], row.lcp) for row in found] == expected
 
 
@@ -52,7 +58,9 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes(spark, doublings_per
 def test_later_runs_go_as_brute_force_says(spark, run_lines):
     draw = random.Random(run_lines)
     pool = ["a", "b", " b\t", "c", "d", "e", "f", "g", "", "  ", "one long line here", "and this other one"]
-    rows = [(draw.choice([None, *range(100, 160)]), "\n".join(draw.choices(pool, k=draw.randint(0, 12)))) for _ in range(50)]
+    rows = [
+        (draw.choice([None, *range(100, 160)]), "\n".join(draw.choices(pool, k=draw.randint(0, 12)))) for _ in range(50)
+    ]
     rows += rows[:5] + odd_documents()
     expected = plain_kept_lines(rows, run_lines, 4)
     found = line_dedup.find_repeated_lines(documents(spark, rows), run_lines, long_line_words=4).collect()
@@ -60,7 +68,9 @@ def test_later_runs_go_as_brute_force_says(spark, run_lines):
         (row[0], expected[row[0], row[1] or ""], len(non_blank_lines(row[1]))) for row in rows
     )
     for row in found:
-        assert row.n_removed == sum(end - start for start, end in row.removed_runs) == row.n_lines - len(non_blank_lines(row.text))
+        assert row.n_removed == sum(
+            end - start for start, end in row.removed_runs
+        ) == row.n_lines - len(non_blank_lines(row.text))
 
 
 def test_all_but_the_copies_stays_byte_for_byte(spark):
@@ -74,5 +84,7 @@ def test_all_but_the_copies_stays_byte_for_byte(spark):
         ("la\nla\nla\nla", "la"),
         (None, None),
     ]
-    before, after = (documents(spark, [(n, text, "en") for n, text in enumerate(texts)]) for texts in zip(*before_and_after))
+    before, after = (
+        documents(spark, [(n, text, "en") for n, text in enumerate(texts)]) for texts in zip(*before_and_after)
+    )
     assert bag(line_dedup.drop_repeated_lines(before)) == bag(after)

@@ -7,24 +7,23 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import corpus_pipeline
+from fieldwork.llm import __main__ as command_line
 from fieldwork.llm import bpe, queries
 from tests.llm.helpers import bag, odd_documents, prose, write_corpus
 
-REPORTS = (
-    queries.quality_scores, queries.bpe_round_trip, queries.language_model_scores, queries.near_duplicates,
-    queries.licence_notices, queries.toxicity_scores, queries.exact_duplicates, queries.repeated_lines,
-    queries.secret_spans, queries.benchmark_overlap,
-)
-
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, output_dir):
     long_text, item = prose(7000, 3000), prose(7001, 15)
     clean = [(n, prose(5000 + n, 80), "en", "web", 1) for n in range(100, 400)]
     # The insult is made up for the test.
     toxic = [(n, prose(5000 + n, 80) + " grobnik") for n in range(400, 440)]
-    planted = [(500, long_text), (501, long_text), (502, long_text + " more"), (503, f"{prose(7002, 50)} {item.title()}")]
+    planted = [
+        (500, long_text), (501, long_text), (502, long_text + " more"), (503, f"{prose(7002, 50)} {item.title()}")
+    ]
     labels = [(n, None, int(n >= 400)) for n in range(100, 430)]
-    data_dir = write_corpus(tmp_path, documents=clean + toxic + planted + odd_documents(), labels=labels, benchmark=[(1, item)])
+    data_dir = write_corpus(
+        tmp_path, documents=clean + toxic + planted + odd_documents(), labels=labels, benchmark=[(1, item)]
+    )
 
     tokens = corpus_pipeline.run(spark, data_dir, output_dir)
     before, lost = spark.read.parquet(f"{data_dir}/documents.parquet"), []
@@ -44,7 +43,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     with ThreadPoolExecutor(4) as pool:
-        counts = pool.map(lambda report: len(report(spark, data_dir).collect()), [corpus_pipeline.run, *REPORTS])
+        counts = pool.map(
+            lambda report: len(report(spark, data_dir).collect()), [corpus_pipeline.run, *queries.REPORTS]
+        )
     assert set(counts) == {0}
 
 
@@ -56,3 +57,10 @@ def test_no_python_runs_on_the_executors(spark, tmp_path, monkeypatch, report):
     frames.append(report(spark, write_corpus(tmp_path, documents=[(1, "a b")], benchmark=[(1, "b")])))
     plans = "".join(df._jdf.queryExecution().executedPlan().toString() for df in frames)
     assert not any(sign in plans for sign in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+
+
+def test_a_report_runs_from_the_command_line(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    data_dir = write_corpus(tmp_path, documents=[(1, "Released under the MIT License.")])
+    command_line.main(["licence_notices", data_dir, "--output", output_dir])
+    assert bag(spark.read.parquet(output_dir)) == [(1, "MIT", "permissive", "MIT:0:0", "MIT@0")]

@@ -55,7 +55,9 @@ def test_every_close_pair_shares_a_key_whose_chain_is_within_budget(max_distance
         keys = list(ring.key_masks(links))
         for differing in (flipped(draw, 0, max_distance) for _ in range(1000)):
             starts = {start for start, mask in keys if not differing & mask}
-            assert any(all((differing & masks[start]).bit_count() <= most for masks, most in chains) for start in starts)
+            assert any(
+                all((differing & masks[start]).bit_count() <= most for masks, most in chains) for start in starts
+            )
 
 
 @pytest.mark.parametrize("key_links, block_rows", [(1, 512), (1, 8), (3, 16)])
@@ -76,8 +78,8 @@ def test_groups_do_not_depend_on_key_length_or_on_splitting_crowded_buckets(spar
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    docs = documents(spark, [(5, text), (3, text + " more"), (3, text + " more"), (None, text.upper().replace("É", "é")),
-                             (3, other), (8, None), (9, " "), (None, "alone"), (None, "Alone")])
+    near = [(5, text), (3, text + " more"), (3, text + " more"), (None, text.upper().replace("É", "é"))]
+    docs = documents(spark, [*near, (3, other), (8, None), (9, " "), (None, "alone"), (None, "Alone")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag((row.doc_id, lower_ascii(row.text)) for row in kept.collect()) == bag(

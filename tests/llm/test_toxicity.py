@@ -33,7 +33,9 @@ def test_the_index_returns_what_brute_force_does(examples, k):
 def test_the_bounds_skip_most_blocks(monkeypatch):
     index, visits = BlockMaxIndex(random_vectors(1, 3000)[1], 25, block_size=16), []
     score_blocks = index._block_scores
-    monkeypatch.setattr(index, "_block_scores", lambda asked, blocks: visits.extend(blocks) or score_blocks(asked, blocks))
+    monkeypatch.setattr(
+        index, "_block_scores", lambda asked, blocks: visits.extend(blocks) or score_blocks(asked, blocks)
+    )
     index.search(random_vectors(2, 100)[1], 5)
     assert len(visits) < 0.25 * 100 * len(index.members)
 
@@ -44,7 +46,9 @@ def model(spark):
     insults = [f"grobnik{ending}" for ending in ("", "s", "ish", "ly", "er")]
     rows = [(n, f"{prose(n, 60)} {insults[n % 5] if n < 40 else ''}") for n in range(400)]
     rows += [(n, f"{prose(999, 300)} harmless grobnik copy{n}") for n in range(400, 440)]
-    labels = [(n, None, int(n < 40 or n >= 400)) for n in range(440)] + [(None, None, 1), (50, None, None), (1, None, 1)]
+    labels = [
+        (n, None, int(n < 40 or n >= 400)) for n in range(440)
+    ] + [(None, None, 1), (50, None, None), (1, None, 1)]
     return toxicity.fit_toxicity_model(documents(spark, rows), table(spark, "labels", labels))
 
 
