@@ -8,12 +8,14 @@ processed whole, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwork.llm import bpe, decontamination, exact_dedup, simhash, toxicity
 from fieldwork.llm.corpus import read_corpus_table
 from fieldwork.llm.queries import training_labels
-from fieldwork.session import output_folder
+from fieldwork.session import build_session, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the folder that gets a table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir).drop("token_ids").show()
+
+
+if __name__ == "__main__":
+    main()
