@@ -6,24 +6,26 @@ sees only names and phones; where both have a phone, it is the other way about.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.functions.text import blank_to_null
+from fieldwork.functions.text import any_of, blank_to_null
 from fieldwork.models.logistic import learn_probability
 from fieldwork.operators.contacts import MATCH_KEYS, SOURCE_ROW, match_contacts, normalize_master
 from fieldwork.operators.joins import lookup
 from fieldwork.session import materialize
 
 # Each clue, and the identifier that it is taken from.
-_CLUES = {"name": None, "mailbox": "email", "mailbox_digits": "email", "phone_tail": "phone"}
+_CLUES = {"name": None, "mailbox": "email", "number": "phone"}
+
+# A block of more contacts than this is split by a further clue.
+BLOCK_CONTACTS = 20
 
-# Every way to agree on the name or on the mailbox. Equal mailboxes have equal digits anyway.
-_AGREEMENTS = [
-    [*core, *phone]
-    for core in (["name"], ["name", "mailbox_digits"], ["name", "mailbox"], ["mailbox"])
-    for phone in ([], ["phone_tail"])
-]
+# Edit distances are told apart up to this. A clue of more characters is no name, and is only equal or far.
+_FAR = 3
+_LONGEST_CLUE = 64
 
 
 def _without(pattern: str, text: Column | str) -> Column:
@@ -31,7 +33,7 @@ def _without(pattern: str, text: Column | str) -> Column:
 
 
 def _record() -> Column:
-    """A contact's identifiers and clues. The mailbox is what precedes the @, less punctuation."""
+    """A contact's identifiers and clues: its name, what precedes the @, and its phone without the area code."""
     punctuation, mailbox = r"[^\p{L}\p{N}]+", F.substring_index("email", "@", 1)
     first, last = _without(punctuation, "first_name"), _without(punctuation, "last_name")
     return F.struct(
@@ -39,66 +41,101 @@ def _record() -> Column:
         F.concat(first, F.lit(" "), last).alias("name"),
         _without(punctuation, mailbox).alias("mailbox"),
         _without("[^0-9]+", mailbox).alias("mailbox_digits"),
-        F.substring("phone", -4, 4).alias("phone_tail"),
+        F.right("phone", F.lit(7)).alias("number"),
     )
 
 
-def _agreement_key(record: str) -> Column:
-    """One row per way in which the record could agree with another, holding a hash of those clues."""
+def _variants(records: DataFrame) -> DataFrame:
+    """A ``key`` for each clue as it is and with any one character deleted. Clues one edit apart share one."""
+    clues = records.select(
+        "id", "is_contact", F.posexplode(F.array(*(f"record.{clue}" for clue in _CLUES))).alias("clue", "text")
+    )
+    gaps = F.sequence(F.lit(0), F.when(F.length("text") <= _LONGEST_CLUE, F.length("text")).otherwise(0))
+    keys = F.transform(
+        gaps, lambda gap: F.xxhash64("clue", F.concat(F.left("text", gap - 1), F.substr("text", gap + 1)))
+    )
+    return clues.dropna().select("id", "is_contact", "clue", F.explode(F.array_distinct(keys)).alias("key"))
 
-    def key(clues: list[str]) -> Column:
-        text = F.concat(*(F.concat(F.lit(f"|{clue}="), f"{record}.{clue}") for clue in clues))
-        return F.when(text.isNotNull(), F.xxhash64(text))
 
-    return F.explode(F.array(*map(key, _AGREEMENTS))).alias("key")
+def _candidate_pairs(records: DataFrame, block_contacts: int) -> DataFrame:
+    """Each sign-up record with every contact of its blocks.
 
+    A block holds the records that are within one edit on some clues. A crowded one, such as a common
+    name, is split by each further clue until it is small or no clue is left. So a pair is compared
+    unless all that it nearly agrees on is shared with a crowd, and then it singles out nobody.
+    """
+    blocks, crowded_variants, found = _variants(records), None, []
+    for clues_used in range(1, len(_CLUES) + 1):
+        sizes = blocks.groupBy("key").agg(F.count_if("is_contact").alias("contacts"), F.count("*").alias("members"))
+        mixed = sizes.where(F.col("contacts").between(1, F.col("members") - 1))
+        sized = materialize(lookup(blocks, mixed.hint("merge"), ["key"], "inner"))
+        is_crowded = (F.col("contacts") > block_contacts) & (clues_used < len(_CLUES))
+        contacts = sized.where(~is_crowded & F.col("is_contact")).select("key", F.col("id").alias("master_row"))
+        found.append(lookup(sized.where(~F.col("is_contact")), contacts, ["key"], "inner").select("id", "master_row"))
+
+        crowded = sized.where(is_crowded).select("id", "is_contact", "clue", "key")
+        if crowded.isEmpty():
+            break
+        if crowded_variants is None:
+            crowded_variants = crowded.toDF("id", "is_contact", "further_clue", "further_key")
+        further = crowded.join(crowded_variants, ["id", "is_contact"]).where(F.col("further_clue") > F.col("clue"))
+        blocks = further.select(
+            "id", "is_contact", F.col("further_clue").alias("clue"), F.xxhash64("key", "further_key").alias("key")
+        )
+    return reduce(DataFrame.union, found).distinct()
 
-def _candidate_pairs(signups: DataFrame, master: DataFrame) -> DataFrame:
-    """Each sign-up row with the master contacts among which its best match must be.
 
-    A score depends only on which clues agree, differ or are missing. Contacts that agree with a row
-    on the same clues and lack the same others are tied, so the first stands for them all. That keeps
-    the pairs per row fixed, however common a name is, without losing any better match.
-    """
-    contacts = materialize(
-        normalize_master(master).select(F.col("row_seq").alias("master_row"), _record().alias("contact"))
-    )
-    firsts = (
-        contacts.select("*", _agreement_key("contact"))
-        .groupBy("key", *(F.isnull(f"contact.{clue}") for clue in _CLUES))
-        .agg(F.min("master_row").alias("master_row"))
-        .select("key", "master_row")
-    )
-    found = lookup(signups.select(*SOURCE_ROW, _agreement_key("signup")), firsts, ["key"], "inner")
-    pairs = found.drop("key").distinct()
-    return lookup(pairs, contacts, ["master_row"]).join(signups, list(SOURCE_ROW))
+def _distance(clue: str) -> Column:
+    """The edits between the two records' clues, at most ``_FAR``; null if either lacks it."""
+    ours, theirs = F.col(f"signup.{clue}"), F.col(f"contact.{clue}")
+    edits = F.when(F.greatest(F.length(ours), F.length(theirs)) <= _LONGEST_CLUE, F.levenshtein(ours, theirs))
+    return F.when(ours == theirs, 0).when(ours != theirs, F.least(edits, F.lit(_FAR))).alias(clue)
 
 
-def score_matches(contacts: DataFrame, master: DataFrame) -> DataFrame:
-    """For each unmatched row that shares a name or mailbox: its likeliest master row, and the chance."""
-    unmatched = F.coalesce("email_row", "phone_row").isNull().alias("unmatched")
-    signups = materialize(
-        match_contacts(contacts, master).select(*SOURCE_ROW, _record().alias("signup"), unmatched)
-    )
-    pairs = materialize(
-        _candidate_pairs(signups, master).select(
-            *SOURCE_ROW, "master_row", "unmatched",
-            *((F.col(f"signup.{c}") == F.col(f"contact.{c}")).alias(c) for c in (*MATCH_KEYS, *_CLUES)),
-        )
-    )
+def _learn_chance(pairs: DataFrame) -> Column:
+    graded = {**_CLUES, "mailbox_digits": "email"}
 
     def labelled_by(hidden: str, visible: str) -> DataFrame:
-        clues = (F.lit(None).alias(c) if source == hidden else c for c, source in _CLUES.items())
-        return pairs.where(F.col(hidden).isNotNull() & ~F.col(visible).eqNullSafe(True)).select(
+        """Pairs that the other clues would have found. A near miss on the label may be a typo, and is left out."""
+        (own_clue,) = (clue for clue, source in _CLUES.items() if source == hidden)
+        is_clear = F.col(hidden) | (F.col(own_clue) > 1)
+        is_findable = any_of(F.col(clue) <= 1 for clue in _CLUES if clue != own_clue)
+        clues = (F.lit(None).alias(clue) if source == hidden else clue for clue, source in graded.items())
+        return pairs.where(is_clear & is_findable & ~F.col(visible).eqNullSafe(True)).select(
             F.col(hidden).alias("same_person"), *clues
         )
 
     examples = labelled_by("email", "phone").union(labelled_by("phone", "email"))
-    features = [feature for clue in _CLUES for feature in (F.col(clue), ~F.col(clue))]
-    chance = learn_probability(examples.where(F.col("name") | F.col("mailbox")), "same_person", features)
-    best = F.min(F.struct((-chance).alias("doubt"), "master_row"))
-    return (
-        pairs.where("unmatched")
-        .groupBy(*SOURCE_ROW)
-        .agg(best["master_row"].alias("master_row"), (-best["doubt"]).alias("p_match"))
+    steps = [F.col(clue) > edits for clue in graded for edits in range(_FAR)]
+    return learn_probability(examples, "same_person", [*steps, *map(F.isnotnull, graded)])
+
+
+def score_matches(contacts: DataFrame, master: DataFrame, block_contacts: int = BLOCK_CONTACTS) -> DataFrame:
+    """Every unmatched row with its likeliest ``master_row`` and ``p_match``; null and zero without a candidate.
+
+    Equal records are compared once, and of master rows that are equal the first stands for all.
+    """
+    unmatched = F.coalesce("email_row", "phone_row").isNull().alias("unmatched")
+    rows = materialize(match_contacts(contacts, master).select(*SOURCE_ROW, _record().alias("signup"), unmatched))
+    signups = materialize(
+        rows.select("signup", "unmatched").distinct().withColumn("id", F.monotonically_increasing_id())
+    )
+    known = materialize(
+        normalize_master(master).groupBy(_record().alias("contact")).agg(F.min("row_seq").alias("master_row"))
+    )
+    records = signups.select("id", F.lit(False), "signup").union(known.select("master_row", F.lit(True), "contact"))
+
+    candidates = _candidate_pairs(records.toDF("id", "is_contact", "record"), block_contacts)
+    pairs = materialize(
+        lookup(candidates, known, ["master_row"]).join(signups, "id").select(
+            "id", "master_row", "unmatched",
+            *((F.col(f"signup.{key}") == F.col(f"contact.{key}")).alias(key) for key in MATCH_KEYS),
+            *map(_distance, (*_CLUES, "mailbox_digits")),
+        )
+    )
+    best = pairs.where("unmatched").groupBy("id").agg(
+        F.min(F.struct((-_learn_chance(pairs)).alias("doubt"), "master_row")).alias("best")
+    )
+    return lookup(rows.where("unmatched"), best.join(signups, "id").select("signup", "best"), ["signup"]).select(
+        *SOURCE_ROW, "best.master_row", F.zeroifnull(-F.col("best.doubt")).alias("p_match")
     )

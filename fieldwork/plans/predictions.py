@@ -45,6 +45,6 @@ def volunteer_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 
 def contact_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest master contact for each sign-up row that exact matching leaves unmatched."""
+    """For every sign-up row that exact matching leaves unmatched, its likeliest master contact, if any."""
     master = read_table(spark, data_dir, "master_contacts")
     return matching.score_matches(source_contacts(spark, data_dir), master)

@@ -18,7 +18,7 @@ from fieldwork.plans.phonebank import call_facts
 from fieldwork.schemas import CONTACT_CELLS
 from fieldwork.settings import AS_OF
 from fieldwork.sources.tables import read_table
-from tests.helpers import assert_same, frame, rows_of, run_sql, sample_dir
+from tests.helpers import assert_same, frame, rows_of, run_sql, sample_dir, write_tables
 
 # For each classifier: the rows that it must score, with their true outcomes.
 SCORED_ROWS = {
@@ -134,7 +134,43 @@ def test_matching_tells_returning_people_from_namesakes(spark):
 
     rows = spark.createDataFrame(signups, ["source_seq", "row_seq", *CONTACT_CELLS])
     scored = matching.score_matches(rows, frame(spark, "master_contacts", master)).toPandas()
-    assert {n for n in unmatched if n < 603} <= set(scored.row_seq) <= unmatched
+    assert sorted(scored.row_seq) == [2, *sorted(unmatched)]
+    scored = scored[scored.source_seq == 1]
     is_right = scored.master_row == scored.row_seq
     assert is_right.equals(scored.row_seq < 603) and (~is_right).sum() > 100
     assert ((scored.p_match > 0.5) == is_right).mean() >= 0.98
+
+
+def test_the_match_report_recovers_typos_among_many_namesakes(spark, tmp_path):
+    rng = random.Random(3)
+
+    def mistyped(text):
+        at = rng.randrange(len(text))
+        return text[:at] + (str((int(text[at]) + 1) % 10) if text[at].isdigit() else "q") + text[at + 1 :]
+
+    # Made-up people who share nine names and a hundred mailboxes. The first 900 are in the master list.
+    master, rows, planted = [], [["First Name", "Last Name", "Email", "Phone"]], {}
+    for person in range(1100):
+        first, last = rng.choice(["Jonathan", "Margaret", "Alexander"]), rng.choice(["Smith", "Garcia", "Nguyen"])
+        mailbox = "".join(random.Random(person % 100).choices("abcdefghijklmnop", k=9))
+        number, domain = f"{rng.randrange(10**7):07d}", f"@home{person}.example"
+        if person < 900:
+            master.append((3 + person, first, last, mailbox + domain, f"555{number}"))
+        typos = [rng.random() < 0.4 for _ in range(3)]
+        first, mailbox, number = (
+            mistyped(text) if typo else text for text, typo in zip((first, mailbox, number), typos)
+        )
+        rows.append([first, last, mailbox + domain, f"555{number}"])
+        if person >= 900 or all(typos[1:]):
+            planted[len(rows)] = 3 + person if person < 900 else None
+    rows.append(["Nobody", "Known", "stranger@example.org"])
+    sheet_rows = [("book", "tab", row_seq, cells) for row_seq, cells in enumerate(rows, start=1)]
+    data_dir = write_tables(
+        tmp_path, source_registry=[(1, "book", "tab")], sheet_rows=sheet_rows, master_contacts=master
+    )
+
+    scored = {row.row_seq: row for row in predictions.contact_match_model(spark, data_dir).collect()}
+    assert tuple(scored.pop(len(rows))) == (1, len(rows), None, 0.0) and scored.keys() == planted.keys()
+    assert all(scored[row_seq].master_row == master_row for row_seq, master_row in planted.items() if master_row)
+    agreed = [(scored[row_seq].p_match > 0.5) == bool(master_row) for row_seq, master_row in planted.items()]
+    assert sum(agreed) >= 0.98 * len(agreed)
