@@ -15,18 +15,26 @@ from fieldwork import jobs, plans, streaming
 from fieldwork.session import build_session, local_session
 from fieldwork.sources.published import publish_and_read
 
-_FOLDERS = {"data_dir": "the folder of input tables", "csv_dir": "the folder of CSV files"}
+_PATHS = {
+    "data_dir": "the folder of input tables",
+    "csv_dir": "the folder of CSV files",
+    "outbox_dir": "the output folder of the jobs that queued the messages",
+    "schedule_file": "a CSV file of the campaign's calling schedule",
+    "services_file": "a JSON file that names the CRM and the mail server",
+}
 
 # Options that a command offers if its function has a parameter of that name.
 _OPTIONS = {
     "subject": (str, "the subject line of the messages"),
     "missed_days": (int, "how many earlier days to catch up on"),
     "arrivals_dir": (str, "the folder into which new rows land, if not the data folder"),
+    "accepted_dir": (str, "the folder in which the stand-in service keeps what it accepts"),
+    "schedule_file": (str, _PATHS["schedule_file"]),
 }
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that needs nothing but a session and its folders."""
+    """Every public function that needs nothing but a session and its paths."""
     found = {}
     for package in (plans, jobs, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -42,7 +50,7 @@ def _required(function: Callable) -> list[str]:
 
 def _is_command(member: object) -> bool:
     required = _required(member) if inspect.isfunction(member) else []
-    return required[:1] == ["spark"] and set(required[1:]) <= set(_FOLDERS)
+    return required[:1] == ["spark"] and set(required[1:]) <= set(_PATHS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,8 +62,8 @@ def _parser() -> argparse.ArgumentParser:
         text, parameters = inspect.getdoc(function), inspect.signature(function).parameters
         command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(function=function)
-        for folder in _required(function)[1:]:
-            command.add_argument(folder, help=_FOLDERS[folder])
+        for path in _required(function)[1:]:
+            command.add_argument(path, help=_PATHS[path])
         command.add_argument("--output-dir", help="where to publish; without it, nothing is kept")
         command.add_argument("--cores", type=int, help="run on this machine with so many cores")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
@@ -64,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
                 "--as-of", type=datetime.fromisoformat, default=today,
                 help="the time of the run, in UTC unless it has an offset (default: today 00:00)",
             )
-        for option in sorted(_OPTIONS.keys() & parameters):
+        for option in sorted((_OPTIONS.keys() & parameters).difference(_required(function))):
             kind, purpose = _OPTIONS[option]
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, type=kind, default=parameters[option].default, help=purpose)

@@ -14,6 +14,7 @@ from fieldwork.jobs.runs import run_label
 from fieldwork.operators import call_updates
 from fieldwork.session import output_folder
 from fieldwork.sources.keyed import KeyedTable
+from fieldwork.sources.published import publish_snapshot, read_published
 from fieldwork.sources.tables import read_tables
 
 # The times at which one load of the October campaign ended and the next began.
@@ -22,17 +23,19 @@ LOAD_BOUNDARIES = (
     datetime(2020, 10, 20, tzinfo=timezone.utc),
 )
 
+_MARK_SCHEMA = "source string, loaded_micros bigint"
+
 
 def call_store(spark: SparkSession, path: str) -> KeyedTable:
     """The table of calls, and of answers that wait for their call, at ``path``."""
     return KeyedTable(spark, path, ("id",), call_updates.STORED_CALL_SCHEMA)
 
 
-def apply_load(store: KeyedTable, arrived: DataFrame, label: str | None = None) -> None:
+def apply_load(store: KeyedTable, arrived: DataFrame, load_no: int, label: str | None = None) -> None:
     """Upsert the calls that a load's ``arrivals`` change. A finished label is not read again."""
     if label is None or not store.has(label):
         touched = store.read(matching=arrived.select("id"))
-        store.upsert(call_updates.changed_calls(arrived, touched, store.next_version()), label)
+        store.upsert(call_updates.changed_calls(arrived, touched, load_no), label)
 
 
 def read_call_facts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -54,14 +57,23 @@ def call_facts_incremental(
 ) -> DataFrame:
     """Upsert the dialer's loads into the stored call facts and return them.
 
-    ``boundaries`` cut the rows into loads by ``loaded_at``. The last load has no end, so every
-    further run takes it in again as a new load, which changes only calls that have new rows.
+    ``boundaries`` cut the rows into loads by ``loaded_at``, and a load's number is its place among
+    them. The last load has no end: a further run reads each table from the latest ``loaded_at`` that
+    the run before it saw, and changes only the calls that have new rows.
     """
     output_dir = output_folder(spark, output_dir)
-    store = call_store(spark, f"{output_dir}/call_facts")
+    store, marks_path = call_store(spark, f"{output_dir}/call_facts"), f"{output_dir}/call_load_marks"
     calls, answers = read_tables(spark, data_dir, "call_results", "script_results")
-    for start, end in pairwise([None, *boundaries, None]):
-        in_load = _loaded_between(start, end)
-        arrived = call_updates.arrivals(calls.where(in_load), answers.where(in_load))
-        apply_load(store, arrived, run_label(end, "load") if end else None)
+    marks = dict(read_published(spark, marks_path, _MARK_SCHEMA).dropna().collect())
+    unread = {
+        source: rows.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(marks[source]))) if source in marks else rows
+        for source, rows in (("calls", calls), ("answers", answers))
+    }
+    for load_no, (start, end) in enumerate(pairwise([None, *boundaries, None]), start=1):
+        arrived = call_updates.arrivals(*(rows.where(_loaded_between(start, end)) for rows in unread.values()))
+        apply_load(store, arrived, load_no, run_label(end, "load") if end else None)
+
+    latest = F.unix_micros(F.max("loaded_at")).alias("loaded_micros")
+    call_mark, answer_mark = (rows.select(F.lit(source).alias("source"), latest) for source, rows in unread.items())
+    publish_snapshot(call_mark.union(answer_mark), marks_path)
     return read_call_facts(spark, output_dir)

@@ -1,68 +1,79 @@
 """Merging every registered sign-up sheet into the master contact list.
 
-A merge first writes what it decided for each row to a journal. The master list and the stamps are
-both made from that journal. So wherever a run stops, no row is merged twice, and no row is stamped
-without having been merged, even if people keep adding rows before the restart.
+The stamp cell alone says which rows have been merged, so people may sort, delete and add rows, or
+clear a stamp to merge a row again. A journal bridges the time between deciding and stamping: the
+master list and the stamps are both made from it, so wherever a run stops, no row is merged twice
+and none is stamped without having been merged. Once its stamps are out, a journal is never read again.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldwork.jobs.runs import has_written, run_label
 from fieldwork.operators import contacts, sheets
-from fieldwork.schemas import WORKSHEET
+from fieldwork.operators.joins import lookup
+from fieldwork.schemas import SCHEMAS
 from fieldwork.session import materialize, output_folder, run_together
 from fieldwork.settings import AS_OF
-from fieldwork.sources.published import append_rows, commits, publish_and_read, publish_snapshot
-from fieldwork.sources.tables import read_output, read_table, read_tables
+from fieldwork.sources.published import (
+    Commit,
+    append_rows,
+    publish_and_read,
+    publish_snapshot,
+    read_commits,
+    recent_commits,
+)
+from fieldwork.sources.tables import read_output, read_table
+from fieldwork.sources.worksheets import current_registry, current_sheets, open_sheets
 
 JOB = "contact_merge"
 
-_SHEET_ROW = [*WORKSHEET, "row_seq"]
 
+def _unstamped_runs(spark: SparkSession, output_dir: str) -> list[Commit]:
+    """The journals that were written since stamps were last published, oldest first."""
+    journals = recent_commits(spark, f"{output_dir}/merge_journal")
+    return sorted(takewhile(lambda run: not has_written(spark, output_dir, run.label, "sheet_rows"), journals))
 
-def _apply_journal(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Publish a master list for each journalled run that has none yet."""
-    master_path = f"{output_dir}/master_contacts"
-    applied = {commit.label for commit in commits(spark, master_path)}
-    for run in commits(spark, f"{output_dir}/merge_journal"):
-        if run.label not in applied:
-            master = read_table(spark, data_dir, "master_contacts", published_in=output_dir)
-            actions = read_output(spark, output_dir, "merge_journal", run.label)
-            publish_snapshot(contacts.merge_contacts(master, actions), master_path, run.label)
+
+def _entries(spark: SparkSession, runs: list[Commit]) -> DataFrame:
+    return read_commits(spark, runs, SCHEMAS["merge_journal"])
 
 
 def run_contact_merge(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> None:
     """Publish the next master list, then the stamped sheets and the registry's new statuses."""
     label = run_label(as_of, JOB)
-    registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
+    if has_written(spark, output_dir, label, "sheet_rows", "source_registry"):
+        return
+    registry = current_registry(spark, data_dir, output_dir)
+    sheet_rows, publish_sheets = open_sheets(spark, data_dir, output_dir)
     roles = materialize(sheets.detect_column_roles(sheet_rows))
     sources = sheets.valid_sources(registry, roles)
 
-    _apply_journal(spark, data_dir, output_dir)
+    def master() -> DataFrame:
+        return read_table(spark, data_dir, "master_contacts", published_in=output_dir)
+
+    def apply(run: Commit) -> Commit:
+        if not has_written(spark, output_dir, run.label, "master_contacts"):
+            merged = contacts.merge_contacts(master(), _entries(spark, [run]))
+            publish_snapshot(merged, f"{output_dir}/master_contacts", run.label)
+        return run
+
+    runs = [apply(run) for run in _unstamped_runs(spark, output_dir)]
     if not has_written(spark, output_dir, label, "merge_journal"):
-        master = read_table(spark, data_dir, "master_contacts", published_in=output_dir)
-        incoming = (
-            sheets.unsynced_rows(sheets.conform_contacts(sheet_rows, sources))
-            .join(read_output(spark, output_dir, "merge_journal"), _SHEET_ROW, "left_anti")
-            .withColumn("synced_date", sheets.sync_stamp(as_of))
-        )
-        actions = contacts.classify_contacts(contacts.match_contacts(incoming, master))
-        append_rows(actions, f"{output_dir}/merge_journal", label)
-        _apply_journal(spark, data_dir, output_dir)
-
-    merged = read_output(spark, output_dir, "merge_journal").select(*_SHEET_ROW, "synced_date")
-    stamped = sheets.mark_synced(
-        sheet_rows.join(merged, _SHEET_ROW, "left"), sources, F.col("synced_date")
-    ).drop("synced_date")
+        blank = sheets.unsynced_rows(sheets.conform_contacts(sheet_rows, sources))
+        incoming = lookup(blank, _entries(spark, runs), sheets.ROW_AS_MERGED, "left_anti", null_safe=True)
+        matches = contacts.match_contacts(incoming.withColumn("synced_date", sheets.sync_stamp(as_of)), master())
+        runs.append(apply(append_rows(contacts.classify_contacts(matches), f"{output_dir}/merge_journal", label)))
+
+    stamped = sheets.mark_merged(sheet_rows, sources, _entries(spark, runs))
     statuses = sheets.validate_sources(registry, roles, as_of)
     run_together(
         spark,
-        lambda: publish_snapshot(stamped, f"{output_dir}/sheet_rows", label),
+        lambda: publish_sheets(stamped, label),
         lambda: publish_snapshot(statuses, f"{output_dir}/source_registry", label),
     )
 
@@ -80,9 +91,10 @@ def source_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish and return the registry with each source's status, without merging."""
-    registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    statuses = sheets.validate_sources(registry, sheets.detect_column_roles(sheet_rows), as_of)
-    return publish_and_read(statuses, f"{output_folder(spark, output_dir)}/source_registry")
+    output_dir = output_folder(spark, output_dir)
+    roles = sheets.detect_column_roles(current_sheets(spark, data_dir, output_dir))
+    statuses = sheets.validate_sources(current_registry(spark, data_dir, output_dir), roles, as_of)
+    return publish_and_read(statuses, f"{output_dir}/source_registry")
 
 
 def source_sync_marks(
@@ -90,13 +102,9 @@ def source_sync_marks(
 ) -> DataFrame:
     """Stamp every valid source row without merging it, and return each row's marker as published."""
     output_dir = output_folder(spark, output_dir)
-    registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    sources = materialize(sheets.valid_sources(registry, sheets.detect_column_roles(sheet_rows)))
+    registry = current_registry(spark, data_dir, output_dir)
+    sheet_rows, publish_sheets = open_sheets(spark, data_dir, output_dir)
+    sources = sheets.valid_sources(registry, sheets.detect_column_roles(sheet_rows))
     stamped = sheets.mark_synced(sheet_rows, sources, sheets.sync_stamp(as_of))
-    publish_snapshot(stamped, f"{output_dir}/sheet_rows")
-
-    after = sheets.sync_markers(read_output(spark, output_dir, "sheet_rows"), sources)
-    before = sheets.sync_markers(sheet_rows, sources).select(
-        *contacts.SOURCE_ROW, F.isnull("synced_date").alias("stamped_now")
-    )
-    return after.join(before, list(contacts.SOURCE_ROW))
+    published = publish_sheets(stamped, run_label(as_of, "source_sync_marks"))
+    return sheets.sync_markers(read_commits(spark, [published], stamped.schema))

@@ -11,6 +11,7 @@ from fieldwork.operators import callers, calls, measures, persuasion
 from fieldwork.session import materialize, output_folder, run_together
 from fieldwork.settings import CAMPAIGN, Campaign
 from fieldwork.sources.published import publish_and_read
+from fieldwork.sources.schedule import scheduled_campaign
 from fieldwork.sources.tables import read_tables
 
 # Each chart, with the column whose sum serves as its control total.
@@ -60,12 +61,19 @@ def _publish_chart(name: str, table: DataFrame, output_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, campaign: Campaign = CAMPAIGN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    campaign: Campaign = CAMPAIGN,
+    schedule_file: str | None = None,
 ) -> DataFrame:
-    """Rebuild and replace the dashboard's eight tables; return each one's size and control total."""
+    """Rebuild and replace the dashboard's eight tables; return each one's size and control total.
+
+    States follow ``schedule_file``, or else a schedule published in either folder, or else the campaign's own.
+    """
     output_dir = output_folder(spark, output_dir)
     tables = read_tables(spark, data_dir, "call_results", "script_results", "caller_sessions")
-    charts = build_charts(*tables, campaign)
+    charts = build_charts(*tables, scheduled_campaign(spark, [output_dir, data_dir], schedule_file, campaign))
     totals = run_together(
         spark, *(partial(_publish_chart, name, table, output_dir) for name, table in charts.items())
     )

@@ -2,17 +2,24 @@
 
 The loaders read a folder that the exports wrote. For any other folder of CSV files they take a
 ``registry`` that gives each file's name as ``location``, and says which worksheet or hub it holds.
+An absent or unreadable file stops no other, and its sheet keeps the rows that it had.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.jobs.runs import attempt_label, log_hub_errors
+from fieldwork.operators.edits import emails_in, take_back
+from fieldwork.operators.errors import hub_failures
 from fieldwork.operators.feed import of_registered_hubs
 from fieldwork.operators.roster import type_roster
+from fieldwork.operators.sheets import HEADER_ROW
 from fieldwork.schemas import (
     CONTACT_CELLS,
     MASTER_PREAMBLE_ROWS,
@@ -21,29 +28,52 @@ from fieldwork.schemas import (
     WORKSHEET,
 )
 from fieldwork.session import output_folder
+from fieldwork.settings import AS_OF
 from fieldwork.sources import sheet_exports
-from fieldwork.sources.published import publish_and_read
+from fieldwork.sources.published import publish_and_read, publish_snapshot
 from fieldwork.sources.tables import read_table, read_tables
+from fieldwork.sources.worksheets import current_sheets, open_sheets
 
 
-def export_worksheets(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
-    """Write one CSV file per worksheet into a new folder, and return the files' registry."""
-    return sheet_exports.write_sheets(read_table(spark, data_dir, "sheet_rows"), WORKSHEET, csv_dir)
+def _log_failed_rosters(loaded: sheet_exports.Sheets, output_dir: str, as_of: datetime, job: str) -> None:
+    failures = hub_failures(loaded.set_aside, F.concat(F.lit("Roster not loaded. "), "fault"))
+    log_hub_errors(failures, output_dir, as_of, job, attempt_label(as_of, job))
+
+
+def export_worksheets(spark: SparkSession, data_dir: str, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one CSV file per worksheet, as the jobs of ``output_dir`` left it, and return the files' registry."""
+    return sheet_exports.write_sheets(current_sheets(spark, data_dir, output_dir or data_dir), WORKSHEET, csv_dir)
 
 
 def worksheet_cells(spark: SparkSession, csv_dir: str, registry: DataFrame | None = None) -> DataFrame:
     """Every non-empty cell in a folder of worksheets, with its origin, position and own header."""
-    records = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
-    return sheet_exports.cells_under_headers(records, WORKSHEET)
+    loaded = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
+    if set_aside := loaded.set_aside.count():
+        warnings.warn(f"{set_aside} worksheets were set aside, such as {loaded.set_aside.first()}.", stacklevel=2)
+    return sheet_exports.cells_under_headers(loaded.records, WORKSHEET)
+
+
+def replace_worksheets(loaded: sheet_exports.Sheets, data_dir: str, output_dir: str, as_of: datetime) -> None:
+    """Publish ``sheet_rows`` with the loaded worksheets in place of their old versions."""
+    stored, publish = open_sheets(loaded.files.sparkSession, data_dir, output_dir)
+    # A first record that holds an email is a sign-up on a sheet that has no header.
+    is_header = (F.col("row_seq") == HEADER_ROW) & (F.size(emails_in("cells")) == 0)
+    rows = take_back(stored, loaded.records, loaded.readable, WORKSHEET, is_header)
+    publish(rows, attempt_label(as_of, "import"))
 
 
 def import_worksheets(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, registry: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str,
+    output_dir: str | None = None,
+    registry: DataFrame | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Publish a folder of worksheets as ``sheet_rows``, ready for merging and mailing."""
-    records = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
-    rows = records.select(*WORKSHEET, "row_seq", "cells")
-    return publish_and_read(rows, f"{output_folder(spark, output_dir)}/sheet_rows")
+    """Take edited worksheets into ``sheet_rows``, ready for merging and mailing; return each file's outcome."""
+    loaded = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
+    replace_worksheets(loaded, data_dir, output_folder(spark, output_dir), as_of)
+    return loaded.files
 
 
 def _with_full_preambles(
@@ -60,45 +90,63 @@ def _with_full_preambles(
     )
 
 
-def export_rosters(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
-    """Write one CSV file per registered hub into a new folder, and return the files' registry."""
-    roster, hubs = read_tables(spark, data_dir, "roster", "hubs")
+def export_rosters(spark: SparkSession, data_dir: str, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one CSV file per registered hub, as the jobs of ``output_dir`` left it, and return the files' registry."""
+    roster, hubs = read_tables(spark, data_dir, "roster", "hubs", published_in=output_dir)
     sheets = hubs.select(F.col("hub_name").alias("hub"))
     rows = _with_full_preambles(of_registered_hubs(roster, hubs), sheets, ROSTER_CELLS, ROSTER_PREAMBLE_ROWS)
     return sheet_exports.write_sheets(rows, ["hub"], csv_dir)
 
 
+def replace_rosters(loaded: sheet_exports.Sheets, data_dir: str, output_dir: str, as_of: datetime) -> None:
+    """Publish ``roster`` with the loaded sheets in place of their old versions, and log the hubs that failed."""
+    roster = read_table(loaded.files.sparkSession, data_dir, "roster", published_in=output_dir)
+    stored = roster.select("hub", "row_seq", F.array(*ROSTER_CELLS).alias("cells"))
+    in_preamble = F.col("row_seq") <= ROSTER_PREAMBLE_ROWS
+    rows = take_back(stored, loaded.records, loaded.readable, ["hub"], in_preamble)
+    publish_snapshot(rows.select("hub", "row_seq", *sheet_exports.named_cells(ROSTER_CELLS)), f"{output_dir}/roster")
+    _log_failed_rosters(loaded, output_dir, as_of, "import_rosters")
+
+
 def import_rosters(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, registry: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str,
+    output_dir: str | None = None,
+    registry: DataFrame | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Replace ``roster`` with a folder of rosters, so that the next sync keeps people's edits."""
-    records = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
-    roster = sheet_exports.bind_columns(records, ROSTER_CELLS).select("hub", "row_seq", *ROSTER_CELLS)
-    return publish_and_read(roster, f"{output_folder(spark, output_dir)}/roster")
+    """Take edited rosters into ``roster``, so that the next sync keeps the edits; return each file's outcome."""
+    loaded = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
+    replace_rosters(loaded, data_dir, output_folder(spark, output_dir), as_of)
+    return loaded.files
 
 
 def load_rosters(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, registry: DataFrame | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    registry: DataFrame | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Publish a folder of rosters as the table ``typed_roster``, counting each row's unreadable cells."""
-    records = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
-    cells = sheet_exports.bind_columns(records, ROSTER_CELLS, skip_rows=ROSTER_PREAMBLE_ROWS)
+    output_dir = output_folder(spark, output_dir)
+    loaded = sheet_exports.read_registered_sheets(spark, csv_dir, registry)
+    _log_failed_rosters(loaded, output_dir, as_of, "load_rosters")
+    cells = sheet_exports.bind_columns(loaded.records, ROSTER_CELLS, skip_rows=ROSTER_PREAMBLE_ROWS)
     typed = type_roster(cells.select("hub", F.col("row_seq").alias("record_no"), *ROSTER_CELLS))
-    return publish_and_read(typed, f"{output_folder(spark, output_dir)}/typed_roster")
+    return publish_and_read(typed, f"{output_dir}/typed_roster")
 
 
-def export_master(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
-    """Write the master contact list as CSV into a new folder, and return the file's registry."""
+def export_master(spark: SparkSession, data_dir: str, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the master list as one CSV file, as the jobs of ``output_dir`` left it, and return its registry."""
     title = F.lit("master_contacts").alias("title")
-    master = read_table(spark, data_dir, "master_contacts").select("*", title)
+    master = read_table(spark, data_dir, "master_contacts", published_in=output_dir).select("*", title)
     rows = _with_full_preambles(master, spark.range(1).select(title), CONTACT_CELLS, MASTER_PREAMBLE_ROWS)
     return sheet_exports.write_sheets(rows, ["title"], csv_dir)
 
 
 def import_master(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``master_contacts`` with the one sheet in a folder, so that the next merge keeps its edits."""
-    records = sheet_exports.read_sheets(spark, csv_dir)
-    if (sheets := records.select("location").distinct().count()) != 1:
-        raise ValueError(f"{csv_dir} must hold exactly one sheet, not {sheets}.")
-    master = sheet_exports.bind_columns(records, CONTACT_CELLS).drop("location")
+    master = sheet_exports.bind_columns(sheet_exports.read_only_sheet(spark, csv_dir), CONTACT_CELLS)
     return publish_and_read(master, f"{output_folder(spark, output_dir)}/master_contacts")

@@ -38,16 +38,21 @@ def nightly_report(
     spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime
 ) -> DataFrame:
     """What a finished night did for each hub, counted in one shuffle over the tables it wrote."""
-    logs = {"sent": "crm_outbox", "rejected": "record_errors", "hub_errors": "hub_errors"}
+    logs = {
+        "sent": ("crm_outbox", [subscribers.JOB]),
+        "rejected": ("record_errors", [subscribers.JOB]),
+        "hub_errors": ("hub_errors", [roster.JOB, subscribers.JOB]),
+    }
     evidence = [
-        read_table(spark, data_dir, "hubs").select(
+        read_table(spark, data_dir, "hubs", published_in=output_dir).select(
             F.col("hub_name").alias("hub"), F.lit(True).alias("registered")
         ),
         roster.synced_contacts(spark, output_dir, as_of),
         read_sync_control(spark, data_dir, output_dir),
         *(
-            read_output(spark, output_dir, table, run_label(as_of)).select("hub", F.lit(1).alias(name))
-            for name, table in logs.items()
+            read_output(spark, output_dir, table, run_label(as_of, job)).select("hub", F.lit(1).alias(name))
+            for name, (table, jobs) in logs.items()
+            for job in jobs
         ),
     ]
     return (
@@ -83,10 +88,12 @@ def hub_error_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Log and return the hubs that the nightly jobs cannot serve normally, without running them."""
-    output_dir = output_folder(spark, output_dir)
-    participations, events, hubs = read_tables(spark, data_dir, "participations", "hub_events", "hubs")
+    output_dir, label = output_folder(spark, output_dir), run_label(as_of, "check")
+    participations, events = read_tables(spark, data_dir, "participations", "hub_events")
+    hubs = read_table(spark, data_dir, "hubs", published_in=output_dir)
     booked = event_hubs(events, hubs).join(participations.select("event_id").distinct(), "event_id")
     last_syncs = last_successful_syncs(read_sync_control(spark, data_dir, output_dir))
-    log_hub_errors(hubs_without_activity(hubs, booked), output_dir, as_of, roster.JOB)
-    log_hub_errors(hubs_never_synced(hubs, last_syncs), output_dir, as_of, subscribers.JOB)
-    return read_output(spark, output_dir, "hub_errors", run_label(as_of))
+    failures = {roster.JOB: hubs_without_activity(hubs, booked), subscribers.JOB: hubs_never_synced(hubs, last_syncs)}
+    for job, failed in failures.items():
+        log_hub_errors(failed, output_dir, as_of, job, f"{label}-{job}")
+    return read_output(spark, output_dir, "hub_errors", label)

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.dates import instant
-from fieldwork.jobs.runs import has_written, log_hub_errors, run_label
-from fieldwork.operators.errors import hub_failures, hubs_without_activity
+from fieldwork.jobs.runs import has_written, log_hub_errors, log_record_errors, run_label
+from fieldwork.operators.errors import NOT_APPLICABLE, hub_failures, hubs_without_activity
 from fieldwork.operators.membership import attendance_summary
-from fieldwork.operators.roster import hubs_without_room, match_members, roster_contacts, sync_roster
+from fieldwork.operators.roster import match_members, roster_contacts, sync_roster
 from fieldwork.operators.signups import hub_signups
 from fieldwork.schemas import SCHEMAS
 from fieldwork.session import materialize, output_folder, run_together
 from fieldwork.settings import AS_OF, MEMBERSHIP_RULES, MembershipRules
 from fieldwork.sources.published import commits, find_commit, publish_snapshot, read_commits
-from fieldwork.sources.tables import read_output, read_table, read_tables
+from fieldwork.sources.tables import read_output, read_tables
 
 JOB = "roster_sync"
+NO_ROOM = "No row numbers left for new members"
 
 
 def _is_superseded(spark: SparkSession, output_dir: str, as_of: datetime) -> bool:
@@ -41,25 +42,27 @@ def run_roster_sync(
     ``data_dir``. With ``loaded_by``, it sees only the sign-ups that had arrived by then.
     """
     label = run_label(as_of, JOB)
-    if has_written(spark, output_dir, label, "roster", "hub_errors"):
+    if has_written(spark, output_dir, label, "roster", "hub_errors", "record_errors"):
         return
     if _is_superseded(spark, output_dir, as_of):
         raise ValueError(f"The roster in {output_dir} has been synced past {as_of} already.")
 
-    participations, events, hubs = read_tables(spark, data_dir, "participations", "hub_events", "hubs")
+    participations, events = read_tables(spark, data_dir, "participations", "hub_events")
     if loaded_by is not None:
         participations = participations.where(F.col("loaded_at") <= instant(loaded_by))
-    roster = read_table(spark, data_dir, "roster", published_in=output_dir)
+    roster, hubs = read_tables(spark, data_dir, "roster", "hubs", published_in=output_dir)
     summary = attendance_summary(hub_signups(participations, events, hubs), as_of)
     matched = materialize(match_members(summary, roster, as_of, rules))
-    synced = sync_roster(roster, matched).dropna(subset=["row_seq"]).drop("previous")
+    synced, left_out = sync_roster(roster, matched)
     failures = hubs_without_activity(hubs, matched).union(
-        hub_failures(hubs_without_room(roster, matched), F.lit("No row numbers left for new members"))
+        hub_failures(left_out.select("hub").distinct(), F.lit(NO_ROOM))
     )
+    rejects = left_out.withColumns({"error": F.lit(NO_ROOM), "traceback": F.lit(NOT_APPLICABLE)})
     run_together(
         spark,
         lambda: publish_snapshot(synced, f"{output_dir}/roster", label),
         lambda: log_hub_errors(failures, output_dir, as_of, JOB),
+        lambda: log_record_errors(rejects, output_dir, as_of, label),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,22 @@ def run_label(as_of: datetime, job: str = "") -> str:
     return f"{to_utc(as_of):%Y%m%dT%H%M%S}-{job}"
 
 
+def attempt_label(as_of: datetime, job: str) -> str:
+    """A label of its own for each run of a job whose input can change within one as-of time."""
+    return f"{run_label(as_of, job)}-{uuid.uuid4().hex}"
+
+
 def has_written(spark: SparkSession, output_dir: str, label: str, *tables: str) -> bool:
     """Whether the run with this label has finished its write to every one of the tables."""
     return all(find_commit(spark, f"{output_dir}/{table}", label) for table in tables)
 
 
-def log_hub_errors(failures: DataFrame, output_dir: str, as_of: datetime, job: str) -> None:
-    """Add a run's failed hubs to the hub error log, once."""
+def log_hub_errors(
+    failures: DataFrame, output_dir: str, as_of: datetime, job: str, label: str | None = None
+) -> None:
+    """Add a job's failed hubs to the hub error log, once per label, which by default is the job's own."""
     rows = errors.hub_error_log(failures, job, as_of)
-    append_log(rows, f"{output_dir}/hub_errors", "hub", "log_date", run_label(as_of, job))
+    append_log(rows, f"{output_dir}/hub_errors", "hub", "log_date", label or run_label(as_of, job))
 
 
 def log_record_errors(rejects: DataFrame, output_dir: str, as_of: datetime, label: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions.numbers import rating
 from fieldwork.functions.text import mentions
 from fieldwork.operators.dedupe import collapse_duplicates
+from fieldwork.operators.joins import lookup
 from fieldwork.settings import CAMPAIGN, Campaign
 
 CALL_FIELDS = ("voter_id", "date_called", "service_account", "caller_login", "dial_result")
@@ -51,7 +52,7 @@ def call_facts(
     Both sides shrink to one row per call before they meet, and the join reuses their partitioning,
     so each table is read once and shuffled once.
     """
-    answered = collapse_duplicates(sort_answers(answers, campaign), ["id"])
+    answered = collapse_duplicates(sort_answers(answers, campaign).dropna(how="all", subset=ANSWER_FIELDS), ["id"])
     return (
         deduplicate_calls(calls)
         .join(answered, "id", "left")
@@ -85,6 +86,32 @@ def is_conversation(campaign: Campaign = CAMPAIGN) -> Column:
     return F.coalesce(mentions("first_question", campaign.conversation_phrase), F.lit(False))
 
 
+def audit_schedule(facts: DataFrame, rules: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
+    """Per rule of a schedule, the calls that it wins and those it loses to a lower rule.
+
+    Calls that fit no rule are counted by day. ``rules`` come from ``read_schedule``, which bounds them.
+    """
+    of_day = rules.groupBy("date_called").agg(
+        F.sort_array(F.collect_list(F.struct("rule_no", "field", "pattern"))).alias("rules")
+    )
+
+    def fits(rule: Column) -> Column:
+        tested = F.when(rule["field"] == "voter_id", F.col("voter_id")).otherwise(F.col("service_account"))
+        return F.lower(tested).contains(F.lower(rule["pattern"]))
+
+    wins = F.zeroifnull("place") == 0
+    counts = {"dials": wins, "conversations": wins & is_conversation(campaign), "shadowed": ~wins}
+    return (
+        lookup(facts, F.broadcast(of_day), ["date_called"])
+        .select("*", F.posexplode_outer(F.filter("rules", fits)["rule_no"]).alias("place", "rule_no"))
+        .groupBy("rule_no", "date_called")
+        .agg(*(F.count_if(counted).alias(name) for name, counted in counts.items()))
+        .join(rules, ["rule_no", "date_called"], "full")
+        .fillna({"state": campaign.unscheduled_state, **dict.fromkeys(counts, 0)})
+        .select(*rules.columns, *counts)
+    )
+
+
 def miscoded_calls(facts: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
     """The calls whose entered result is missing or is not the one their disposition implies."""
     expected = (

@@ -64,7 +64,8 @@ def running_min(
     df: DataFrame, group: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """Replace each of ``columns`` by its least value in the group's rows up to and including this."""
-    rows = _sliced(df, [*group, *order])
+    rows = _sliced(df if group else df.withColumn("_all", F.lit(0)), [*group, *order])
+    group = list(group) or ["_all"]
     # Only a slice's first group can have begun in an earlier one, so at most one row per slice is left.
     carried = F.broadcast(
         rows.groupBy(*group, "_slice")
@@ -96,17 +97,17 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, name: str) ->
     )
 
 
-def append_inserts(
+def number_inserts(
     existing: DataFrame,
     inserts: DataFrame,
     order: Sequence[Column | str],
     sheet: Sequence[str] = (),
     preamble_rows: int = 0,
 ) -> DataFrame:
-    """``existing`` followed by ``inserts``, whose ``row_seq`` carries on from the last row.
+    """``inserts`` with a ``row_seq`` that carries on from the last row of ``existing``.
 
-    Each ``sheet`` is numbered on its own, and never inside its preamble. Columns that only serve
-    ``order`` are dropped. An insert for which no 64-bit number is left gets a null ``row_seq``.
+    Each ``sheet`` is numbered on its own, and never inside its preamble. An insert for which no
+    64-bit number is left gets a null ``row_seq``.
     """
     numbered = number_rows(inserts, sheet, order, "_insert_no")
     last_rows = existing.groupBy(*sheet).agg(F.max("row_seq").alias("_last_row"))
@@ -115,7 +116,18 @@ def append_inserts(
     else:
         numbered = numbered.withColumn("_last_row", last_rows.scalar())
     row_seq = F.try_add(F.greatest("_last_row", F.lit(preamble_rows)), "_insert_no")
-    return existing.union(numbered.withColumn("row_seq", row_seq).select(*existing.columns))
+    return numbered.withColumn("row_seq", row_seq).drop("_insert_no", "_last_row")
+
+
+def append_inserts(
+    existing: DataFrame,
+    inserts: DataFrame,
+    order: Sequence[Column | str],
+    sheet: Sequence[str] = (),
+    preamble_rows: int = 0,
+) -> DataFrame:
+    """``existing`` followed by the rows of ``number_inserts``, less the columns that only serve ``order``."""
+    return existing.union(number_inserts(existing, inserts, order, sheet, preamble_rows).select(*existing.columns))
 
 
 def expand_ranges(df: DataFrame, first: str, last: str, name: str) -> DataFrame:

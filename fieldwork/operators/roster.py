@@ -13,7 +13,7 @@ from fieldwork.functions.text import blank_to_null, normalize_email
 from fieldwork.operators.dedupe import flag_first_occurrence
 from fieldwork.operators.joins import lookup
 from fieldwork.operators.membership import HOT_LEAD, status_at
-from fieldwork.operators.ordering import append_inserts
+from fieldwork.operators.ordering import number_inserts
 from fieldwork.schemas import ROSTER_CELLS, ROSTER_PREAMBLE_ROWS
 from fieldwork.settings import MEMBERSHIP_RULES, MembershipRules
 
@@ -87,25 +87,18 @@ def refresh_roster(roster: DataFrame, matched: DataFrame) -> DataFrame:
     )
 
 
-def sync_roster(roster: DataFrame, matched: DataFrame) -> DataFrame:
-    """The next roster of all hubs: refreshed rows, then the new members in order of joining."""
+def sync_roster(roster: DataFrame, matched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next roster of all hubs, and apart from it the new members for whom no row number is left.
+
+    Refreshed rows stay in place, and new members follow in order of joining.
+    """
     arrivals = to_roster_rows(new_members(matched)).withColumns(
         {"sync_action": F.lit(APPENDED), "previous": F.lit(None)}
     )
-    return append_inserts(
-        refresh_roster(roster, matched),
-        arrivals,
-        order=[F.asc_nulls_last("joined_at"), "email"],
-        sheet=["hub"],
-        preamble_rows=ROSTER_PREAMBLE_ROWS,
-    )
-
-
-def hubs_without_room(roster: DataFrame, matched: DataFrame) -> DataFrame:
-    """The hubs whose sheet has such a high ``row_seq`` that some new member cannot be numbered."""
-    last_rows = roster.where(F.col("row_seq") > 2**62).groupBy("hub").agg(F.max("row_seq").alias("last"))
-    arrivals = new_members(matched).groupBy("hub").count()
-    return last_rows.join(arrivals, "hub").where(F.try_add("last", "count").isNull()).select("hub")
+    order = [F.asc_nulls_last("joined_at"), "email"]
+    numbered = number_inserts(roster, arrivals, order, ["hub"], ROSTER_PREAMBLE_ROWS)
+    refreshed, has_room = refresh_roster(roster, matched), F.col("row_seq").isNotNull()
+    return refreshed.union(numbered.where(has_room).select(*refreshed.columns)), numbered.where(~has_room)
 
 
 def roster_changes(synced: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from fieldwork.functions.dates import format_stamp
 from fieldwork.functions.text import blank_to_null, normalize_email, normalize_phone
 from fieldwork.operators.joins import lookup
-from fieldwork.schemas import WORKSHEET
+from fieldwork.schemas import CONTACT_CELLS, WORKSHEET
 
 HEADER_ROW = 1
 MARKER_HEADER = "synced date"
 
+# People move and edit rows, so a row is the one that a merge saw only if all of these still agree.
+ROW_AS_MERGED = (*WORKSHEET, "row_seq", *CONTACT_CELLS)
+
 # What a lower-cased header must match to take a role. It takes only the first role that fits.
 SOURCE_ROLES = {
     "email_pos": "email",
@@ -102,16 +105,20 @@ def valid_sources(registry: DataFrame, roles: DataFrame) -> DataFrame:
     return roles.where(_column_errors().isNull()).join(listed, list(WORKSHEET))
 
 
-def conform_contacts(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """The data rows of all ``sources`` in one layout, with emails and phones normalised."""
-    data_rows = sheet_rows.where(F.col("row_seq") > HEADER_ROW)
-    return lookup(data_rows, sources, WORKSHEET, "inner").select(
-        *WORKSHEET, "source_seq", "row_seq",
+def _contact_cells() -> list[Column]:
+    return [
         cell_at("first_name_pos").alias("first_name"),
         cell_at("last_name_pos").alias("last_name"),
         normalize_email(cell_at("email_pos")).alias("email"),
         normalize_phone(cell_at("phone_pos")).alias("phone"),
-        cell_at("synced_pos").alias("synced_date"),
+    ]
+
+
+def conform_contacts(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """The data rows of all ``sources`` in one layout, with emails and phones normalised."""
+    data_rows = sheet_rows.where(F.col("row_seq") > HEADER_ROW)
+    return lookup(data_rows, sources, WORKSHEET, "inner").select(
+        *WORKSHEET, "source_seq", "row_seq", *_contact_cells(), cell_at("synced_pos").alias("synced_date")
     )
 
 
@@ -124,22 +131,8 @@ def _marker_pos() -> Column:
     return F.coalesce("synced_pos", "width").alias("marker_pos")
 
 
-def sync_markers(sheet_rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Where the stamp of each of the sources' data rows belongs, and what that cell holds."""
-    data_rows = sheet_rows.where(F.col("row_seq") > HEADER_ROW)
-    markers = sources.select(*WORKSHEET, "source_seq", _marker_pos())
-    return lookup(data_rows, markers, WORKSHEET, "inner").select(
-        "source_seq", "row_seq", "marker_pos", cell_at("marker_pos").alias("synced_date")
-    )
-
-
-def mark_synced(sheet_rows: DataFrame, sources: DataFrame, stamp: Column) -> DataFrame:
-    """All sheet rows, with ``stamp`` in every blank marker cell of the sources' data rows.
-
-    A row whose ``stamp`` is null stays as it is. A source without a marker column gains one to the
-    right of its widest row, so that no cell is overwritten.
-    """
-    markers = sources.select(*WORKSHEET, _marker_pos())
+def _stamped_cells(stamp: Column) -> Column:
+    """The cells with ``stamp``, or the marker's header, at a blank ``marker_pos``."""
     position, row_seq, length = F.col("marker_pos"), F.col("row_seq"), F.size("cells")
     value = F.when(row_seq == HEADER_ROW, MARKER_HEADER).when(row_seq > HEADER_ROW, stamp)
     stamped = F.concat(
@@ -149,8 +142,36 @@ def mark_synced(sheet_rows: DataFrame, sources: DataFrame, stamp: Column) -> Dat
         F.slice("cells", position + 2, length),
     )
     is_due = position.isNotNull() & value.isNotNull() & cell_at(position).isNull()
-    return (
-        lookup(sheet_rows, markers, WORKSHEET)
-        .withColumn("cells", F.when(is_due, stamped).otherwise(F.col("cells")))
-        .drop("marker_pos")
+    return F.when(is_due, stamped).otherwise(F.col("cells"))
+
+
+def mark_synced(sheet_rows: DataFrame, sources: DataFrame, stamp: Column) -> DataFrame:
+    """All sheet rows, with ``stamp`` in every blank marker cell of the sources' data rows.
+
+    A source without a marker column gains one to the right of its widest row, so that no cell is
+    overwritten. The sources' rows also say where their marker is, and whether it was ``stamped_now``.
+    """
+    markers = sources.select(*WORKSHEET, "source_seq", _marker_pos())
+    return lookup(sheet_rows, markers, WORKSHEET).withColumns(
+        {"stamped_now": cell_at("marker_pos").isNull(), "cells": _stamped_cells(stamp)}
+    )
+
+
+def sync_markers(stamped: DataFrame) -> DataFrame:
+    """Where ``mark_synced`` put the stamp of each of the sources' data rows, and what that cell holds."""
+    return stamped.where((F.col("row_seq") > HEADER_ROW) & F.col("marker_pos").isNotNull()).select(
+        "source_seq", "row_seq", "marker_pos", cell_at("marker_pos").alias("synced_date"), "stamped_now"
     )
+
+
+def mark_merged(sheet_rows: DataFrame, sources: DataFrame, merged: DataFrame) -> DataFrame:
+    """Like ``mark_synced``, but a row gets a ``synced_date`` only from a ``merged`` row that it still equals.
+
+    Rows that are stamped already go round that join.
+    """
+    rows = lookup(sheet_rows, sources.select("*", _marker_pos()), WORKSHEET)
+    is_blank = F.col("marker_pos").isNotNull() & cell_at("marker_pos").isNull()
+    blank = rows.where(is_blank).select("*", *_contact_cells())
+    dated = lookup(blank, merged.select(*ROW_AS_MERGED, "synced_date"), ROW_AS_MERGED, null_safe=True)
+    stamped = dated.withColumn("cells", _stamped_cells(F.col("synced_date")))
+    return rows.where(~is_blank).select(*sheet_rows.columns).union(stamped.select(*sheet_rows.columns))

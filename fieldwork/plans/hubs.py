@@ -99,7 +99,8 @@ def new_members(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def roster_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The contacts that a roster sync would add or alter, and how their status would move."""
     matched = materialize(_matched_members(spark, data_dir, as_of))
-    return roster.roster_changes(roster.sync_roster(read_table(spark, data_dir, "roster"), matched))
+    synced, _ = roster.sync_roster(read_table(spark, data_dir, "roster"), matched)
+    return roster.roster_changes(synced)
 
 
 def roster_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwork.operators import callers, calls, measures, persuasion, quality, sketches, voters
+from fieldwork.sources.schedule import scheduled_campaign
 from fieldwork.sources.tables import read_table, read_tables
 
 
@@ -18,15 +19,15 @@ def call_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.call_facts(*read_tables(spark, data_dir, "call_results", "script_results"))
 
 
-def reported_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_calls(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:
     """The calls that the dashboard reports, each with the state that was scheduled for it."""
-    return calls.reported_calls(call_facts(spark, data_dir))
+    return calls.reported_calls(call_facts(spark, data_dir), scheduled_campaign(spark, [data_dir], schedule_file))
 
 
-def call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_metrics(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:
     """The dashboard's 30 measures per line, date and state."""
     grain = ["service_account", "date_called", "state"]
-    return measures.call_measures(reported_calls(spark, data_dir), grain)
+    return measures.call_measures(reported_calls(spark, data_dir, schedule_file), grain)
 
 
 def overall_program_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,25 +35,25 @@ def overall_program_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.call_measures(reported_calls(spark, data_dir), [])
 
 
-def results_by_phonebank(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_by_phonebank(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:
     """The 30 measures for each phone bank, meaning each date and state."""
-    return measures.call_measures(reported_calls(spark, data_dir), ["date_called", "state"])
+    return measures.call_measures(reported_calls(spark, data_dir, schedule_file), ["date_called", "state"])
 
 
-def results_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_by_state(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:
     """Conversations with the right voter in each state."""
-    counts = measures.call_counts(reported_calls(spark, data_dir), ["state"])
+    counts = measures.call_counts(reported_calls(spark, data_dir, schedule_file), ["state"])
     return counts.select("state", measures.CONVERSATIONS)
 
 
-def call_metrics_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_metrics_drilldown(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:
     """Key call measures for every combination of state, date and line, subtotals included."""
-    return measures.drilldown(reported_calls(spark, data_dir))
+    return measures.drilldown(reported_calls(spark, data_dir, schedule_file))
 
 
-def campaign_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_progress(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:
     """Each state's running totals, newly reached voters and trailing week's contact rate."""
-    return measures.campaign_progress(reported_calls(spark, data_dir))
+    return measures.campaign_progress(reported_calls(spark, data_dir, schedule_file))
 
 
 def miscoded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +138,10 @@ def dialer_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dialer_data_quality(*tables)
 
 
-def approx_voter_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_voter_reach(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:
     """Estimated distinct voters dialled per state and week, with totals that count each once."""
-    return sketches.voter_reach(calls.reported_calls(calls_deduplicated(spark, data_dir)))
+    campaign = scheduled_campaign(spark, [data_dir], schedule_file)
+    return sketches.voter_reach(calls.reported_calls(calls_deduplicated(spark, data_dir), campaign))
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

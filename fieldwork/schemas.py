@@ -70,5 +70,7 @@ SCHEMAS = {
         spreadsheet_id string, worksheet string, source_seq bigint, row_seq bigint,
         first_name string, last_name string, email string, phone string, email_row bigint,
         phone_row bigint, action string, synced_date string""",
+    "delivered_sheets": "spreadsheet_id string, worksheet string, last_row bigint",
+    "campaign_schedule": "rule_no int, date_called date, field string, pattern string, state string",
     "delivery_receipts": f"{RECEIPT_SCHEMA}, log_date date",
 }

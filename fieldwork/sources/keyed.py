@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.operators.dedupe import latest_per_key
-from fieldwork.operators.joins import rows_matching
 from fieldwork.sources.published import (
+    MERGE_WIDTH,
+    Commit,
     append_rows,
-    commits,
+    compact,
     find_commit,
+    last_number,
     live_commits,
-    publish_snapshot,
     read_commits,
+    read_matching,
 )
 
 REMOVED = "_removed"
@@ -26,29 +29,30 @@ _VERSION = "_version"
 class KeyedTable:
     """A published table with one current row per key.
 
-    An upsert appends only the changed rows and a read keeps the newest row of each key. After
-    ``compact_after`` upserts the current rows are written out as a snapshot, so reads stay cheap.
+    An upsert appends only the changed rows and a read keeps the newest row of each key. Every
+    ``merge_width`` upserts are merged and sorted by key, so that a lookup reads only the files it needs.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
     schema: str
-    compact_after: int = 20
+    merge_width: int = MERGE_WIDTH
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
+        """The current rows, or those that agree with a row of ``matching``, which has the leading keys."""
         live = live_commits(self.spark, self.path)
-        rows = read_commits(self.spark, live, self._stored_schema)
-        if matching is not None and live:
-            rows = rows_matching(rows, matching)
+        if matching is None:
+            rows = read_commits(self.spark, live, self._stored_schema)
+        else:
+            rows = read_matching(live, self._stored_schema, matching)
         if len(live) > 1:
             rows = latest_per_key(rows, self.keys, [_VERSION])
-        return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED, _VERSION)
 
     def next_version(self) -> int:
-        """The number of the next upsert, counting from 1."""
-        return 1 + sum(not commit.is_snapshot for commit in commits(self.spark, self.path))
+        """A number above that of every upsert so far."""
+        return last_number(self.spark, self.path) + 1
 
     def has(self, label: str) -> bool:
         """Whether the upsert with this label has finished."""
@@ -65,13 +69,13 @@ class KeyedTable:
         """
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         version = F.lit(self.next_version()).cast("bigint")
+        compact(self.spark, self.path, self.keys, self.merge_width, self._newest_rows)
         append_rows(rows.withColumns({REMOVED: removed, _VERSION: version}), self.path, label)
 
-        live = live_commits(self.spark, self.path)
-        if len(live) > self.compact_after:
-            history = read_commits(self.spark, live, self._stored_schema)
-            current = latest_per_key(history, self.keys, [_VERSION]).where(~F.col(REMOVED))
-            publish_snapshot(current, self.path)
+    def _newest_rows(self, upserts: Sequence[Commit]) -> DataFrame:
+        """A removal is kept for as long as an older folder could still hold its key."""
+        rows = latest_per_key(read_commits(self.spark, upserts, self._stored_schema), self.keys, [_VERSION])
+        return rows.where(~F.col(REMOVED)) if upserts[0].first == 1 else rows
 
     @property
     def _stored_schema(self) -> str:

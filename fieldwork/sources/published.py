@@ -2,79 +2,143 @@
 
 Every write goes to a hidden folder and becomes visible through one rename::
 
-    roster/snapshot-00000002-20210601T000000-roster_sync/     the whole table; hides earlier folders
-    hub_errors/batch=00000007-20210601T000000-roster_sync/    rows added to the earlier folders
+    roster/page=0/snapshot-00000002-20210601T000000-roster_sync/    the whole table; hides earlier folders
+    hub_errors/page=0/batch=00000007-20210601T000000-roster_sync/   rows added to the earlier folders
+    hub_errors/page=0/_merged-00000009-1-1/rows/                    the rows of folders 1 to 8, sorted
 
 The folder's name ends in the label of the run that wrote it, and a second write with the same
-label does nothing. Nothing is ever overwritten or deleted. This needs one writer per table and a
-file system that renames a folder atomically, such as HDFS.
+label does nothing. Pages keep every listing short, and merging keeps the folders that a read opens
+few. Nothing is ever overwritten or deleted. This needs one writer per table and a file system that
+renames a folder atomically, such as HDFS.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+import zlib
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldwork.operators.joins import rows_matching
+from fieldwork.operators.ordering import running_min
+from fieldwork.sources.files import exists, hadoop_path
 
-_SNAPSHOT, _BATCH = "snapshot-", "batch="
-_FOLDER_NAME = re.compile(rf"({_SNAPSHOT}|{_BATCH})(\d+)-(.+)")
+WRITES_PER_PAGE = 50
+
+# So many folders of one tier are merged into one of the next, in files of at most so many rows.
+MERGE_WIDTH = 8
+ROWS_PER_MERGED_FILE = 500_000
+
+_SNAPSHOT, _BATCH, _MERGED = "snapshot-", "batch=", "_merged-"
+_FOLDER_NAME = re.compile(rf"({_SNAPSHOT}|{_BATCH}|{_MERGED})(\d+)-(.+)")
 
 
 class Commit(NamedTuple):
-    """One finished write to a table."""
+    """One finished write to a table. The label of a merge holds the first write that it covers, and its tier."""
 
     number: int
     label: str
-    is_snapshot: bool
-    path: str
+    kind: str
+    folder: str
 
+    @property
+    def is_snapshot(self) -> bool:
+        return self.kind == _SNAPSHOT
 
-def _hadoop_path(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    @property
+    def first(self) -> int:
+        return int(self.label.split("-")[0]) if self.kind == _MERGED else self.number
 
+    @property
+    def tier(self) -> int:
+        return int(self.label.split("-")[1]) if self.kind == _MERGED else 0
 
-def commits(spark: SparkSession, path: str) -> list[Commit]:
-    """Every finished write to the table at ``path``, oldest first."""
-    file_system, folder = _hadoop_path(spark, path)
-    if not file_system.exists(folder):
-        return []
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/rows" if self.tier else self.folder
+
+
+def _page(spark: SparkSession, path: str, page: int) -> list[Commit]:
+    file_system, folder = hadoop_path(spark, f"{path}/page={page}")
     names = (entry.getPath().getName() for entry in file_system.listStatus(folder))
     return sorted(
-        Commit(int(found[2]), found[3], found[1] == _SNAPSHOT, f"{path}/{found[0]}")
+        Commit(int(found[2]), found[3], found[1], f"{path}/page={page}/{found[0]}")
         for found in map(_FOLDER_NAME.fullmatch, names)
         if found
     )
 
 
+def _newest_first(spark: SparkSession, path: str) -> Iterator[Commit]:
+    """All writes and merges. The last page is found by bisection, and earlier ones are listed on demand."""
+
+    def is_missing(page: int) -> bool:
+        return not exists(spark, f"{path}/page={page}")
+
+    low, high = 0, 0
+    while not is_missing(high):
+        low, high = high + 1, 2 * high + 1
+    for page in reversed(range(bisect_left(range(high), True, low, key=is_missing))):
+        yield from reversed(_page(spark, path, page))
+
+
+def last_number(spark: SparkSession, path: str) -> int:
+    """The number of the newest write to the table, or 0."""
+    return next((commit.number for commit in _newest_first(spark, path)), 0)
+
+
+def recent_commits(spark: SparkSession, path: str) -> Iterator[Commit]:
+    """The writes that jobs have made to the table at ``path``, newest first, listed as far as they are read."""
+    return (commit for commit in _newest_first(spark, path) if not commit.tier)
+
+
+def commits(spark: SparkSession, path: str) -> list[Commit]:
+    """Every write that a job has made to the table at ``path``, oldest first."""
+    return sorted(recent_commits(spark, path))
+
+
 def live_commits(spark: SparkSession, path: str) -> list[Commit]:
-    """The writes that make up the table now: its newest snapshot and the batches after it."""
-    history = commits(spark, path)
-    start = max((i for i, commit in enumerate(history) if commit.is_snapshot), default=0)
-    return history[start:]
+    """The folders that make up the table now: its newest snapshot, and the batches after it or their merges."""
+    page, number, live = cache(partial(_page, spark, path)), last_number(spark, path), []
+    while number:
+        live.insert(0, next(commit for commit in page(number // WRITES_PER_PAGE) if commit.number == number))
+        number = 0 if live[0].is_snapshot else live[0].first - 1
+    return live
+
+
+def _label_marker(path: str, label: str) -> str:
+    return f"{path}/_labels/{zlib.crc32(label.encode()) % 256:02x}/{label}"
 
 
 def find_commit(spark: SparkSession, path: str, label: str) -> Commit | None:
-    """The write that the run with this label made to the table, if it finished one."""
-    return next((commit for commit in commits(spark, path) if commit.label == label), None)
+    """The write that the run with this label made to the table, if it finished one.
+
+    A write leaves a marker before it appears, so a label that is new costs one look and no listing.
+    """
+    if not exists(spark, _label_marker(path, label)):
+        return None
+    return next((commit for commit in recent_commits(spark, path) if commit.label == label), None)
+
+
+def _read(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:
+    if not paths:
+        # The limit shows the optimiser that there are no rows, so it drops the joins against them.
+        return spark.createDataFrame([], schema).limit(0)
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    return reader.parquet(*paths)
 
 
 def read_commits(
     spark: SparkSession, chosen: Sequence[Commit], schema: StructType | str | None = None
 ) -> DataFrame:
     """The rows of the chosen writes. Without a schema, their columns are merged by name."""
-    if not chosen:
-        # The limit shows the optimiser that there are no rows, so it drops the joins against them.
-        return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    return reader.parquet(*(commit.path for commit in chosen))
+    return _read(spark, [commit.path for commit in chosen], schema)
 
 
 def read_published(
@@ -87,22 +151,87 @@ def read_published(
     return read_commits(spark, live, schema)
 
 
-def _commit(df: DataFrame, path: str, kind: str, label: str | None) -> Commit:
+def _files_holding(merged: Sequence[Commit], keys: DataFrame) -> list[str]:
+    """The merged files in whose range a key lies: the least key from their low end on is within their high end."""
+
+    def key(end: str) -> Column:
+        return F.struct(*(F.col(end)[name].alias(name) for name in keys.columns))
+
+    files = keys.sparkSession.read.parquet(*(f"{commit.folder}/ranges" for commit in merged))
+    marks = files.select("number", "file", key("low").alias("at"), key("high").alias("high")).unionByName(
+        keys.distinct().select(F.struct("*").alias("at"), F.struct("*").alias("next_key")), allowMissingColumns=True
+    )
+    reached = running_min(marks, [], [F.desc("at"), "file"], ["next_key"]).where(F.col("next_key") <= F.col("high"))
+    paths = {commit.number: commit.path for commit in merged}
+    return [f"{paths[number]}/{file}" for number, file in reached.select("number", "file").collect()]
+
+
+def read_matching(live: Sequence[Commit], schema: StructType | str, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys``, whose columns must lead the table's sort order.
+
+    Of merged folders only the files that can hold a key are read, so the cost follows the number of
+    keys and not the table's age. The few batches since the last merge are scanned.
+    """
+    spark, merged = keys.sparkSession, [commit for commit in live if commit.tier]
+    paths = [commit.path for commit in live if not commit.tier] + (_files_holding(merged, keys) if merged else [])
+    return rows_matching(_read(spark, paths, schema), keys) if paths else _read(spark, [], schema)
+
+
+def _write_rows(df: DataFrame, folder: str, _number: int) -> None:
+    df.write.parquet(folder)
+
+
+def _write_sorted(order: Sequence[str], df: DataFrame, folder: str, number: int) -> None:
+    """Write the rows in order, and beside them each file's range. The hash spreads a very common key."""
+    laid_out = df.repartitionByRange(*order, F.xxhash64(*df.columns)).sortWithinPartitions(*order)
+    laid_out.write.option("maxRecordsPerFile", ROWS_PER_MERGED_FILE).parquet(f"{folder}/rows")
+    (
+        _read(df.sparkSession, [f"{folder}/rows"], df.schema)
+        .groupBy(F.col("_metadata.file_name").alias("file"))
+        .agg(F.min(F.struct(*order)).alias("low"), F.max(F.struct(*order)).alias("high"))
+        .withColumn("number", F.lit(number))
+        .write.parquet(f"{folder}/ranges")
+    )
+
+
+def _commit(
+    df: DataFrame, path: str, kind: str, label: str | None, write: Callable[[DataFrame, str, int], None] = _write_rows
+) -> Commit:
     spark, attempt = df.sparkSession, uuid.uuid4().hex
-    label = label or attempt
-    history = commits(spark, path)
-    for commit in history:
-        if commit.label == label:
-            return commit
-
-    number = history[-1].number + 1 if history else 1
-    staging, final = f"{path}/_staging-{attempt}", f"{path}/{kind}{number:08d}-{label}"
-    df.write.parquet(staging)
-    file_system, source = _hadoop_path(spark, staging)
-    _, target = _hadoop_path(spark, final)
-    if commits(spark, path) != history or not file_system.rename(source, target):
+    if label and (finished := find_commit(spark, path, label)):
+        return finished
+
+    number, staging = last_number(spark, path) + 1, f"{path}/_staging-{attempt}"
+    final = f"{path}/page={number // WRITES_PER_PAGE}/{kind}{number:08d}-{label or attempt}"
+    write(df, staging, number)
+    file_system, source = hadoop_path(spark, staging)
+    _, target = hadoop_path(spark, final)
+    if label and kind != _MERGED:
+        file_system.mkdirs(hadoop_path(spark, _label_marker(path, label))[1])
+    file_system.mkdirs(target.getParent())
+    if last_number(spark, path) != number - 1 or not file_system.rename(source, target):
         raise OSError(f"Could not publish {final}. Is another job writing to this table?")
-    return Commit(number, label, kind == _SNAPSHOT, final)
+    return Commit(number, label or attempt, kind, final)
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    order: Sequence[str],
+    width: int = MERGE_WIDTH,
+    combine: Callable[[Sequence[Commit]], DataFrame] | None = None,
+) -> None:
+    """Merge the newest folders whenever ``width`` of them are of one tier, like the carry of a counter.
+
+    After n batches a row has been rewritten about log n times, and fewer than ``width`` folders of
+    each tier are live. ``combine`` gives the merged rows, if they are not simply all rows.
+    """
+    while True:
+        newest = [commit for commit in live_commits(spark, path) if not commit.is_snapshot][-width:]
+        if len(newest) < width or newest[0].tier != newest[-1].tier:
+            return
+        rows = combine(newest) if combine else read_commits(spark, newest)
+        _commit(rows, path, _MERGED, f"{newest[0].first}-{newest[0].tier + 1}", partial(_write_sorted, order))
 
 
 def publish_snapshot(df: DataFrame, path: str, label: str | None = None) -> Commit:
@@ -127,22 +256,26 @@ def append_log(
 
     The rebalance keeps a value's rows together but spreads a very common value over many files.
     """
+    compact(df.sparkSession, path, [cluster_by, sort_by])
     laid_out = df.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by, sort_by)
     return append_rows(laid_out, path, label)
 
 
-def write_outbox(messages: DataFrame, path: str, identity: Sequence[str], run: str) -> Commit:
+def write_outbox(
+    messages: DataFrame, path: str, keys: Sequence[str], run: str, also_by: Sequence[str] = ()
+) -> Commit:
     """Append the messages that the outbox does not hold yet.
 
-    The ``identity`` columns must tell the messages of one call apart. Their hash is stored as
-    ``message_id``, which the receiving service can use to ignore a repeated delivery. A restart
-    may have more messages than the stopped attempt, so every attempt of a ``run`` gets to write.
+    The outbox is sorted and searched by ``keys``. With ``also_by`` they must tell the messages of one
+    call apart. Their hash is stored as ``message_id``, which the receiving service can use to ignore
+    a repeated delivery. A restart may have more messages than the stopped attempt, so every attempt
+    of a ``run`` gets to write.
     """
     identified = messages.select(
-        F.sha2(F.to_json(F.struct(*identity), {"timeZone": "UTC"}), 256).alias("message_id"), "*"
+        F.sha2(F.to_json(F.struct(*keys, *also_by), {"timeZone": "UTC"}), 256).alias("message_id"), "*"
     )
+    compact(messages.sparkSession, path, keys)
     if earlier := live_commits(messages.sparkSession, path):
-        written = read_commits(messages.sparkSession, earlier, "message_id string")
-        repeats = rows_matching(written, identified.select("message_id"))
+        repeats = read_matching(earlier, identified.select("message_id", *keys).schema, messages.select(*keys))
         identified = identified.join(repeats, "message_id", "left_anti")
     return append_rows(identified, path, f"{run}-{uuid.uuid4().hex}")

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
+import os
 import smtplib
 import ssl
 import urllib.error
 import urllib.request
 from collections.abc import Callable
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from email.message import EmailMessage
+from pathlib import Path
 
-from fieldwork.operators.delivery import CRM, Message, Send
+from fieldwork.operators.delivery import CRM, DeliveryPolicy, Message, Send
 
 # Statuses by which a CRM refuses a payload itself. After any other failure it is worth trying again.
 _PAYLOAD_REFUSED = (400, 409, 413, 422)
@@ -33,20 +36,64 @@ class Services:
     smtp_login: Callable[[], tuple[str, str]] | None = None
     timeout_seconds: float = 30.0
 
+    @classmethod
+    def from_file(cls, path: str) -> tuple[Services, DeliveryPolicy]:
+        """The services and the ``policy`` of a JSON file. In place of credentials it names environment variables.
+
+        On the executors, ``crm_keys_variable`` holds a JSON object of each hub's Authorization header,
+        and the optional ``smtp_login_variable`` a JSON list of the user and the password.
+        """
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        policy = DeliveryPolicy(**settings.pop("policy", {}))
+        keys, login = settings.pop("crm_keys_variable"), settings.pop("smtp_login_variable", None)
+        return cls(
+            crm_authorization=lambda hub: json.loads(os.environ[keys])[hub],
+            smtp_login=login and (lambda: json.loads(os.environ[login])),
+            **settings,
+        ), policy
+
     def connect(self) -> Send:
-        """The function that sends a message of either channel."""
-        return lambda message: (self._subscribe if message.channel == CRM else self._mail)(message)
+        """One task's connection, which sends messages of either channel."""
+        return _Connection(self)
+
+
+class _Connection:
+    """Keeps one SMTP session for all its mail, and opens another after that one fails."""
+
+    def __init__(self, services: Services) -> None:
+        self._services, self._server, self._cleanup = services, None, ExitStack()
+
+    def __call__(self, message: Message) -> None:
+        (self._subscribe if message.channel == CRM else self._mail)(message)
+
+    def close(self) -> None:
+        self._server = None
+        with suppress(OSError):
+            self._cleanup.close()
+
+    def _session(self) -> smtplib.SMTP:
+        if self._server is None:
+            services = self._services
+            client = smtplib.SMTP(services.smtp_host, services.smtp_port, timeout=services.timeout_seconds)
+            self._server = self._cleanup.enter_context(client)
+            if services.smtp_login:
+                self._server.starttls(context=ssl.create_default_context())
+                try:
+                    self._server.login(*services.smtp_login())
+                except (LookupError, ValueError) as error:
+                    raise ConnectionError("No usable SMTP login") from error
+        return self._server
 
     def _subscribe(self, message: Message) -> None:
         try:
-            authorization = self.crm_authorization(message.account)
-        except LookupError as error:
+            authorization = self._services.crm_authorization(message.account)
+        except (LookupError, ValueError) as error:
             raise ConnectionError(f"No CRM key for hub {message.account}") from error
         headers = {"Content-Type": "application/json", "Idempotency-Key": message.message_id}
-        request = urllib.request.Request(self.crm_url, message.body.encode(), headers)
+        request = urllib.request.Request(self._services.crm_url, message.body.encode(), headers)
         request.add_unredirected_header("Authorization", authorization)
         try:
-            urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
+            urllib.request.urlopen(request, timeout=self._services.timeout_seconds).close()
         except OSError as error:
             if isinstance(error, urllib.error.HTTPError) and error.code in _PAYLOAD_REFUSED:
                 raise
@@ -54,20 +101,17 @@ class Services:
 
     def _mail(self, message: Message) -> None:
         content, mail = json.loads(message.body), EmailMessage()
-        mail["From"], mail["To"], mail["Subject"] = self.sender, message.recipient, content["subject"]
+        mail["From"], mail["To"], mail["Subject"] = self._services.sender, message.recipient, content["subject"]
         mail["Message-ID"] = f"<{message.message_id}@{mail['From'].addresses[0].domain}>"
         mail.set_content(content["html_body"], subtype="html")
         # The recipient was typed into a public form, so it must not smuggle in further addresses.
         if len(mail["To"].addresses) != 1:
             raise ValueError(f"Not one email address: {message.recipient!r}")
         try:
-            with smtplib.SMTP(self.smtp_host, self.smtp_port, timeout=self.timeout_seconds) as server:
-                if self.smtp_login:
-                    server.starttls(context=ssl.create_default_context())
-                    server.login(*self.smtp_login())
-                server.send_message(mail)
+            self._session().send_message(mail)
         except OSError as error:
             refusals = error.recipients.values() if isinstance(error, smtplib.SMTPRecipientsRefused) else ()
             if any(status >= 500 for status, _ in refusals):
                 raise
+            self.close()
             raise ConnectionError(str(error)) from error

@@ -8,74 +8,77 @@ splittable text, and lines are put together into records by counting quotes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import blank_to_null
 from fieldwork.operators.joins import lookup
-from fieldwork.session import materialize, shuffle_width
+from fieldwork.session import materialize
+from fieldwork.sources.files import exists
 from fieldwork.sources.published import publish_and_read, read_published
+from fieldwork.sources.text_files import write_text_files
 
-# More rows than a spreadsheet program opens. A longer sheet is exported in parts, in parallel.
-ROWS_PER_FILE = 10_000_000
+# What can become of a file that a registry names.
+LOADED, ABSENT, UNREADABLE = "loaded", "absent", "unreadable"
 
 _REGISTRY = "_registry"
 
-# People edit exports, and on a local disk Hadoop's hidden checksum would then fail the next read.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 # A comma and the RFC 4180 field after it, either quoted or bare.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
-def write_sheets(
-    rows: DataFrame, sheet: Sequence[str], folder: str, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
+class Sheets(NamedTuple):
+    """The ``records`` of the readable files, and for each of the ``files`` its ``outcome`` and any ``fault``."""
+
+    records: DataFrame
+    files: DataFrame
+
+    @property
+    def readable(self) -> DataFrame:
+        return self.files.where(F.col("outcome") == LOADED)
+
+    @property
+    def set_aside(self) -> DataFrame:
+        return self.files.where(F.col("outcome") != LOADED)
+
+
+def sheet_location(sheet: Sequence[str]) -> Column:
+    """The name of a sheet's file. Titles need not be valid file names, so it is their hash."""
+    return F.concat(F.sha2(F.to_json(F.struct(*sheet)), 256), F.lit(".csv")).alias("location")
+
+
+def write_sheets(rows: DataFrame, sheet: Sequence[str], folder: str) -> DataFrame:
     """Export the ``cells`` of each sheet as one UTF-8 CSV file, in ``row_seq`` order, to a new folder.
 
-    Rows are padded to the sheet's widest. Titles need not be valid file names, so the files are named
-    by hash. The registry of each sheet's ``location`` is written beside them, last, and returned.
+    Rows are padded to the sheet's widest. The registry of each sheet's ``location`` and ``last_row``
+    is written beside the files, last, and returned.
     """
+    if exists(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} exists already.")
     sizes = materialize(
         rows.groupBy(*sheet).agg(
-            F.sha2(F.to_json(F.struct(*sheet)), 256).alias("location"),
-            F.max(F.size("cells")).alias("width"),
-            F.count("*").alias("rows"),
+            sheet_location(sheet), F.max(F.size("cells")).alias("width"), F.max("row_seq").alias("last_row")
         )
     )
-    # Adding 2**63 makes the part numbers positive, so that their text sorts in their order.
-    part = F.expr(f"(cast(row_seq AS decimal(20)) + {2**63}) div {max(rows_per_file, 2)}")
-    suffix = F.when(F.col("rows") > rows_per_file, F.lpad(part.cast("string"), 19, "0"))
     padded = F.concat("cells", F.array_repeat(F.lit(""), F.col("width") - F.size("cells")))
     escaped = F.transform(padded, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))
-    record = F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
-    (
-        lookup(rows, sizes, sheet)
-        .select(F.concat_ws("-", "location", suffix).alias("sheet"), "row_seq", record.alias("record"))
-        .repartition(shuffle_width(rows), "sheet")
-        .sortWithinPartitions("sheet", "row_seq")
-        .drop("row_seq")
-        .write.options(**_NO_CHECKSUM_FILES)
-        .partitionBy("sheet")
-        .text(folder, lineSep="\r\n")
-    )
-    return publish_and_read(sizes.select(*sheet, "location"), f"{folder}/{_REGISTRY}")
+    record = F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"\r\n'))
+    lines = lookup(rows, sizes, sheet).select("location", "row_seq", record)
+    write_text_files(lines.toDF("name", "position", "text"), folder)
+    return publish_and_read(sizes.drop("width"), f"{folder}/{_REGISTRY}")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file, with the block of the file that one task read it from."""
     path = F.col("_metadata.file_path")
-    exported_as = F.regexp_extract(path, r"/sheet=([0-9a-f]{64})[^/]*/[^/]+\z", 1)
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     return (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        spark.read.text([folder] if exists(spark, folder) else [], lineSep="\n")
         .select(
-            F.coalesce(blank_to_null(exported_as), file_name).alias("location"),
+            file_name.alias("location"),
             F.struct(path, "_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line"),
@@ -87,7 +90,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``row_seq``. A line starts a record if an even number of quotes comes before it.
+    """Add ``row_seq``. A line ``starts`` a record if an even number of quotes comes before it.
 
     A block cannot tell whether it begins inside a quoted cell, so it counts its records both ways.
     The blocks' totals then settle which count holds and where it starts.
@@ -114,8 +117,27 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         .withColumn("inside", F.zeroifnull(F.sum("quotes").over(earlier)) % 2 == 1)
         .select("location", "block", "inside", F.sum(records).over(earlier).alias("records_before"))
     )
-    return counted.join(blocks, ["location", "block"]).withColumn(
-        "row_seq", F.zeroifnull("records_before") + records
+    return counted.join(blocks, ["location", "block"]).select(
+        "location", "block.file_block_start", "line_no", "line", "quotes",
+        (F.zeroifnull("records_before") + records).alias("row_seq"),
+        (F.col("even") != F.col("inside")).alias("starts"),
+    )
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+
+
+def _judge_files(lines: DataFrame) -> DataFrame:
+    """Each file's ``outcome``. Lines are checked one by one, with the quotes that they lack put around them."""
+    stays_open = F.col("starts") == (F.col("quotes") % 2 == 1)
+    opened = F.when(F.col("starts"), F.col("line")).otherwise(F.concat(F.lit('"'), "line"))
+    closed = F.when(stays_open, F.concat(opened, F.lit('"'))).otherwise(F.regexp_replace(opened, r"\r\z", ""))
+    first_misfit = F.min(F.when(F.array_join(_fields(closed), ",") != closed, F.col("row_seq")))
+    broken_at = F.coalesce(first_misfit, F.when(F.sum("quotes") % 2 == 1, F.max("row_seq")))
+    return lines.groupBy("location").agg(
+        F.when(broken_at.isNull(), LOADED).otherwise(UNREADABLE).alias("outcome"),
+        F.concat(F.lit("Record "), broken_at.cast("string"), F.lit(" is not valid CSV.")).alias("fault"),
     )
 
 
@@ -124,37 +146,45 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every file in ``folder`` as ``location``, ``row_seq`` and text ``cells``.
+def read_sheets(spark: SparkSession, folder: str) -> Sheets:
+    """Every record of every readable file in ``folder`` as ``location``, ``row_seq`` and text ``cells``.
 
-    ``location`` is the file's name, or the one that ``write_sheets`` gave it. ``row_seq`` counts a
-    file's records from 1, blank ones included. Broken quoting is an error that names the record.
+    ``location`` is the file's name. ``row_seq`` counts a file's records from 1, blank ones included.
+    A file with broken quoting is set aside before any of its lines are put together.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("block.file_block_start", "line_no", "line")))
+    lines = materialize(_with_record_numbers(_lines(spark, folder)))
+    files = materialize(_judge_files(lines))
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "line")))
     record = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
-    broken = F.format_string("Record %d of %s is not valid CSV.", "row_seq", "location")
-    cells = F.when(
-        F.array_join("fields", ",") == F.col("record"), F.transform("fields", _unquoted)
-    ).otherwise(F.raise_error(broken))
-    return (
-        _with_record_numbers(_lines(spark, folder))
+    records = (
+        lookup(lines, files.where(F.col("outcome") != LOADED), ["location"], "left_anti")
         .groupBy("location", "row_seq")
-        .agg(record.alias("record"))
-        .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_FIELD)))
-        .select("location", "row_seq", cells.alias("cells"))
+        .agg(F.transform(_fields(record), _unquoted).alias("cells"))
     )
+    return Sheets(records, files)
+
 
+def read_only_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``row_seq`` and ``cells`` of a folder's one file, without which a job cannot go on."""
+    records, files = read_sheets(spark, folder)
+    if [file.outcome for file in files.take(2)] != [LOADED]:
+        raise ValueError(f"{folder} must hold exactly one readable sheet, but holds {files.take(3)}.")
+    return records.drop("location")
 
-def read_registered_sheets(
-    spark: SparkSession, folder: str, registry: DataFrame | None = None
-) -> DataFrame:
-    """The records of the files whose ``location`` is in the registry, with its other columns.
 
-    A folder from ``write_sheets`` brings its own registry.
+def read_registered_sheets(spark: SparkSession, folder: str, registry: DataFrame | None = None) -> Sheets:
+    """``read_sheets`` for the files whose ``location`` is in the registry, with the registry's other columns.
+
+    A folder from ``write_sheets`` brings its own registry. A file without a single byte counts as absent.
     """
     if registry is None:
         registry = read_published(spark, f"{folder}/{_REGISTRY}")
-    return lookup(read_sheets(spark, folder), registry, ["location"], "inner").drop("location")
+    records, files = read_sheets(spark, folder)
+    listed = registry.join(files, "location", "left").withColumns({
+        "outcome": F.coalesce("outcome", F.lit(ABSENT)),
+        "fault": F.when(F.col("outcome").isNull(), "The file is missing.").otherwise(F.col("fault")),
+    })
+    return Sheets(lookup(records, registry, ["location"], "inner").drop("location", "last_row"), listed)
 
 
 def cells_under_headers(records: DataFrame, sheet: Sequence[str]) -> DataFrame:
@@ -171,10 +201,11 @@ def cells_under_headers(records: DataFrame, sheet: Sequence[str]) -> DataFrame:
     )
 
 
+def named_cells(names: Sequence[str]) -> list[Column]:
+    """A record's cells under these names, by position."""
+    return [F.get("cells", position).alias(name) for position, name in enumerate(names)]
+
+
 def bind_columns(records: DataFrame, names: Sequence[str], skip_rows: int = 0) -> DataFrame:
     """Sheets of one fixed layout as a table: name the cells by position, after ``skip_rows``."""
-    return (
-        records.where(F.col("row_seq") > skip_rows)
-        .withColumns({name: F.get("cells", position) for position, name in enumerate(names)})
-        .drop("cells")
-    )
+    return records.where(F.col("row_seq") > skip_rows).select("*", *named_cells(names)).drop("cells")

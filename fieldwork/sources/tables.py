@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwork.schemas import SCHEMAS
-from fieldwork.sources.published import live_commits, read_commits
-
-# A backlog is worked off in micro-batches of about this much Parquet.
-MAX_BYTES_PER_BATCH = 256 * 1024**3
+from fieldwork.sources.keyed import KeyedTable
+from fieldwork.sources.published import commits, last_number, read_commits, read_published
 
 
 def read_table(
@@ -20,14 +18,16 @@ def read_table(
     is read instead. This is how one run's output becomes the next run's input.
     """
     for folder in filter(None, (published_in, data_dir)):
-        if live := live_commits(spark, f"{folder}/{name}"):
-            return read_commits(spark, live, SCHEMAS[name])
+        if last_number(spark, f"{folder}/{name}"):
+            return read_output(spark, folder, name)
     return _read_delivered(spark, data_dir, name)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, published_in: str | None = None
+) -> list[DataFrame]:
     """Several tables of one folder."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, data_dir, name, published_in) for name in names]
 
 
 def _read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,10 +35,19 @@ def _read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def master_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The published master list: a batch merge's snapshot, and the rows that the stream has changed since."""
+    return KeyedTable(spark, f"{output_dir}/master_contacts", ("row_seq",), SCHEMAS["master_contacts"])
+
+
 def read_output(spark: SparkSession, output_dir: str, name: str, run: str = "") -> DataFrame:
     """What the jobs have written to a table, or just the writes whose label starts with ``run``."""
-    live = live_commits(spark, f"{output_dir}/{name}")
-    return read_commits(spark, [c for c in live if c.label.startswith(run)], SCHEMAS[name])
+    path = f"{output_dir}/{name}"
+    if run:
+        return read_commits(spark, [c for c in commits(spark, path) if c.label.startswith(run)], SCHEMAS[name])
+    if name == "master_contacts":
+        return master_table(spark, output_dir).read()
+    return read_published(spark, path, SCHEMAS[name])
 
 
 def read_sync_control(
@@ -52,12 +61,13 @@ def read_sync_control(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of ``<data_dir>/<name>.parquet`` as a stream, oldest first."""
+    """The files of ``<data_dir>/<name>.parquet`` as a stream, oldest first.
+
+    All that has arrived is one micro-batch, whatever its size, unless ``files_per_batch`` is given.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # By default Spark would skip a file that is copied in with a week-old modification time.
     reader = reader.option("maxFileAge", "36500d")
     # A file stream wants a folder or a pattern. The braces make a pattern of a single file too.

@@ -1,12 +1,13 @@
 """Keeping members' attendance totals current as new versions of sign-ups arrive.
 
 A new version can take back a member's earliest date, which no running total can undo. So the
-winning version of each sign-up is stored, and the members that a batch touches are recounted.
+winning version of each sign-up is stored, and the members that a batch touches are recounted. A
+batch finds sign-ups by id and recounts them by member, so they are stored in both orders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,10 +24,13 @@ NAME = "attendance_summary"
 
 _MEMBER = ("hub", "email")
 _SIGNUP_SCHEMA = """
-    id bigint, hub string, email string, version struct<
+    id bigint, hub string, version struct<
         created_date timestamp_ltz, attended boolean, start_date timestamp_ltz, event_id bigint,
         timeslot_id bigint, user_id bigint, status string, email string, first_name string,
         last_name string, phone string>"""
+_MEMBER_SIGNUP_SCHEMA = """
+    hub string, email string, id bigint, created_date timestamp_ltz, attended boolean,
+    start_date timestamp_ltz"""
 _PROFILE_SCHEMA = """
     hub string, email string, date_joined timestamp_ltz, total_signups bigint,
     total_attendances bigint, first_signup date, first_attendance date"""
@@ -37,32 +41,30 @@ def profile_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/attendance_profiles", _MEMBER, _PROFILE_SCHEMA)
 
 
-def _signup_changes(arrived: DataFrame, signups: KeyedTable) -> DataFrame:
-    """The arrived versions that beat the stored ones, and removals from the members they left."""
-    challengers = arrived.groupBy("id", "hub").agg(F.max(F.struct(*VERSION_ORDER)).alias("new"))
-    stored = signups.read(matching=arrived.select("id", "hub"))
-    new_email, is_stored = blank_to_null("new.email"), F.col("version").isNotNull()
-    added = F.struct(
-        new_email.alias("email"), F.col("new").alias("version"), F.lit(False).alias(REMOVED)
-    )
-    removed = F.struct("email", "version", F.lit(True).alias(REMOVED))
-    has_moved = is_stored & ~new_email.eqNullSafe(F.col("email"))
-    changes = F.when(has_moved, F.array(added, removed)).otherwise(F.array(added))
-    return (
-        challengers.join(stored, ["id", "hub"], "left")
-        .where(~is_stored | (F.col("new") > F.col("version")))
-        .select("id", "hub", F.inline(changes))
+def _winning_versions(arrived: DataFrame, signups: KeyedTable) -> DataFrame:
+    """Each arrived ``version`` that beats the stored one, with that one as ``previous``."""
+    challengers = arrived.groupBy("id", "hub").agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
+    stored = signups.read(matching=arrived.select("id", "hub")).withColumnRenamed("version", "previous")
+    return challengers.join(stored, ["id", "hub"], "left").where(
+        F.col("previous").isNull() | (F.col("version") > F.col("previous"))
     )
 
 
-def _recounted(members: DataFrame, signups: KeyedTable) -> DataFrame:
+def _by_member(winners: DataFrame) -> DataFrame:
+    """The winning versions under their members, and removals from the members that they left."""
+
+    def entry(version: str, removed: bool) -> Column:
+        counted = (f"{version}.{field}" for field in ("created_date", "attended", "start_date"))
+        return F.struct(blank_to_null(f"{version}.email").alias("email"), *counted, F.lit(removed).alias(REMOVED))
+
+    added, left = entry("version", False), entry("previous", True)
+    has_moved = F.col("previous").isNotNull() & ~added["email"].eqNullSafe(left["email"])
+    return winners.select("hub", "id", F.inline(F.when(has_moved, F.array(added, left)).otherwise(F.array(added))))
+
+
+def _recounted(members: DataFrame, member_signups: KeyedTable) -> DataFrame:
     """The members' profiles from their stored sign-ups; one who has none left is removed."""
-    totals = (
-        signups.read(matching=members)
-        .select(*_MEMBER, "version.created_date", "version.attended", "version.start_date")
-        .groupBy(*_MEMBER)
-        .agg(*attendance_totals())
-    )
+    totals = member_signups.read(matching=members).groupBy(*_MEMBER).agg(*attendance_totals())
     return lookup(members.distinct(), totals, _MEMBER, null_safe=True).withColumn(
         REMOVED, F.isnull("total_signups")
     )
@@ -72,14 +74,15 @@ def start_attendance_summary(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Upsert the touched profiles after every batch, by the events and hubs known at the start."""
-    owners = materialize(event_hubs(*read_tables(spark, data_dir, "hub_events", "hubs")))
-    # The email is part of the key so that the table can be searched by member as well as by id.
-    signups = KeyedTable(spark, f"{output_dir}/current_signups", ("id", *_MEMBER), _SIGNUP_SCHEMA)
+    owners = materialize(event_hubs(*read_tables(spark, data_dir, "hub_events", "hubs", published_in=output_dir)))
+    signups = KeyedTable(spark, f"{output_dir}/current_signups", ("id", "hub"), _SIGNUP_SCHEMA)
+    by_member = KeyedTable(spark, f"{output_dir}/member_signups", (*_MEMBER, "id"), _MEMBER_SIGNUP_SCHEMA)
     profiles = profile_table(spark, output_dir)
 
     def update(participations: DataFrame, label: str) -> None:
-        signups.upsert(_signup_changes(scope_to_hubs(participations, owners), signups), label)
-        profiles.upsert(_recounted(signups.changes(label).select(*_MEMBER), signups), label)
+        signups.upsert(_winning_versions(scope_to_hubs(participations, owners), signups), label)
+        by_member.upsert(_by_member(signups.changes(label)), label)
+        profiles.upsert(_recounted(by_member.changes(label).select(*_MEMBER), by_member), label)
 
     rows = stream_table(spark, data_dir, "participations", pace.files_per_batch)
     return start_stream(rows, update, output_dir, NAME, pace)

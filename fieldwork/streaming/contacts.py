@@ -1,20 +1,71 @@
-"""Folding sign-up rows into the master contact list as they arrive."""
+"""Folding sign-up rows into the master contact list as they arrive.
+
+Beside the list the stream keeps a directory, in which every contact is filed under its email and
+under its phone. A batch fetches the contacts that it could match, merges into those alone, and
+upserts the rows that changed, so its cost does not grow with the list.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldwork.jobs.runs import has_written
+from fieldwork.functions.text import normalize_email, normalize_phone
 from fieldwork.operators import contacts, sheets
-from fieldwork.schemas import WORKSHEET
+from fieldwork.schemas import CONTACT_CELLS, SCHEMAS, WORKSHEET
 from fieldwork.session import materialize, output_folder
-from fieldwork.sources.published import publish_snapshot
-from fieldwork.sources.tables import read_table, read_tables, stream_table
+from fieldwork.sources.keyed import REMOVED, KeyedTable
+from fieldwork.sources.published import live_commits, publish_snapshot
+from fieldwork.sources.tables import master_table, read_table, stream_table
+from fieldwork.sources.worksheets import current_registry
 from fieldwork.streaming.runner import CATCH_UP, Pace, start_stream
 
 NAME = "contact_merge"
 
+_ENTRY = ("heading", "row_seq")
+# The heading of the list's last row, after which a batch numbers its inserts.
+_LAST_ROW = "last row"
+
+
+def _filed(rows: DataFrame) -> DataFrame:
+    """Each row twice, with a ``heading`` for its email and one for its phone."""
+    keys = {"email": normalize_email("email"), "phone": normalize_phone("phone")}
+    return rows.withColumn("heading", F.explode(F.array(*(F.concat_ws(":", F.lit(k), v) for k, v in keys.items()))))
+
+
+def _entries(master: DataFrame) -> DataFrame:
+    last = master.select(F.max(F.struct("row_seq", *CONTACT_CELLS)).alias("row")).dropna().select("row.*")
+    return _filed(master).union(last.withColumn("heading", F.lit(_LAST_ROW)))
+
+
+def _open_directory(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTable:
+    """The directory of the published list. It is filled anew when another job has replaced that list."""
+    master = master_table(spark, output_dir)
+    live = live_commits(spark, master.path)
+    snapshot = live[0] if live else publish_snapshot(read_table(spark, data_dir, "master_contacts"), master.path)
+    schema = f"{SCHEMAS['master_contacts']}, heading string"
+    directory = KeyedTable(spark, f"{output_dir}/master_directory/{snapshot.number}", _ENTRY, schema)
+    if not directory.has("opening"):
+        directory.upsert(_entries(master.read()), "opening")
+    return directory
+
+
+def _changed_entries(incoming: DataFrame, directory: KeyedTable) -> DataFrame:
+    """What merging the rows adds to the directory, alters in it, and removes from it."""
+    headings = _filed(incoming).select("heading").where(F.col("heading").contains(":"))
+    last_row = incoming.sparkSession.range(1).select(F.lit(_LAST_ROW))
+    known = materialize(directory.read(matching=headings.union(last_row)).drop("heading").distinct())
+    actions = contacts.classify_contacts(contacts.match_contacts(incoming, known))
+    after = _entries(materialize(contacts.merge_contacts(known, actions)))
+    cells = F.struct(*CONTACT_CELLS)
+    return (
+        after.select(*_ENTRY, cells.alias("new"))
+        .join(_entries(known).select(*_ENTRY, cells.alias("old")), list(_ENTRY), "full")
+        .where(~F.equal_null("new", "old"))
+        .select(*_ENTRY, "new.*", F.isnull("new").alias(REMOVED))
+    )
+
 
 def start_contact_merge(
     spark: SparkSession,
@@ -27,20 +78,21 @@ def start_contact_merge(
 
     Headers and the registry are read from ``data_dir`` at the start. Rows are streamed from there
     too, unless they land in a separate ``arrivals_dir``. A row can match a contact of an earlier
-    batch but not one of its own, so batch boundaries shape the result.
+    batch but not one of its own, so batch boundaries shape the result: all that has arrived is one
+    batch, unless ``pace`` says otherwise.
     """
-    registry, sheet_rows = read_tables(spark, data_dir, "source_registry", "sheet_rows")
-    roles = sheets.detect_column_roles(sheets.header_rows(sheet_rows))
-    sources = materialize(sheets.valid_sources(registry, roles))
+    roles = sheets.detect_column_roles(sheets.header_rows(read_table(spark, data_dir, "sheet_rows")))
+    sources = materialize(sheets.valid_sources(current_registry(spark, data_dir, output_dir), roles))
+    master, directory = master_table(spark, output_dir), _open_directory(spark, data_dir, output_dir)
 
     def merge(rows: DataFrame, label: str) -> None:
-        if has_written(spark, output_dir, label, "master_contacts"):
+        if master.has(label):
             return
-        master = read_table(spark, data_dir, "master_contacts", published_in=output_dir)
-        incoming = sheets.unsynced_rows(sheets.conform_contacts(rows, sources)).drop(*WORKSHEET)
-        actions = contacts.classify_contacts(contacts.match_contacts(incoming, master))
-        merged = contacts.merge_contacts(master, actions)
-        publish_snapshot(merged, f"{output_dir}/master_contacts", label)
+        if not directory.has(label):
+            incoming = sheets.unsynced_rows(sheets.conform_contacts(rows, sources)).drop(*WORKSHEET)
+            directory.upsert(_changed_entries(materialize(incoming), directory), label)
+        changed = directory.changes(label).where(~F.col(REMOVED))
+        master.upsert(changed.select("row_seq", *CONTACT_CELLS).distinct(), label)
 
     rows = stream_table(spark, arrivals_dir or data_dir, "sheet_rows", pace.files_per_batch)
     return start_stream(rows, merge, output_dir, NAME, pace)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldwork.jobs.welcome import SUBJECT, queue_welcomes, queued_welcomes
@@ -45,23 +46,23 @@ def stream_welcome_messages(
 def volume_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored counts per form and hour."""
     schema = "spreadsheet_id string, hour_start timestamp_ltz, submissions bigint"
-    return KeyedTable(spark, f"{output_dir}/form_volume", ("spreadsheet_id", "hour_start"), schema)
+    return KeyedTable(spark, f"{output_dir}/form_volume", ("hour_start", "spreadsheet_id"), schema)
 
 
 def start_form_volume(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep hourly counts in Spark's state store, and upsert those that each batch changes."""
+    """Add each batch's hourly counts to the stored ones. The stream itself keeps no state."""
     table = volume_table(spark, output_dir)
 
-    def store(counts: DataFrame, label: str) -> None:
-        if table.has(label):
-            # Spark saves its state only when a batch is computed, so a repeat must be computed too.
-            counts.write.format("noop").mode("append").save()
-        table.upsert(counts, label)
+    def add(responses: DataFrame, label: str) -> None:
+        if not table.has(label):
+            counts = materialize(forms.hourly_volume(responses))
+            both = counts.union(table.read(matching=counts.select(*table.keys)).select(*counts.columns))
+            table.upsert(both.groupBy(*table.keys).agg(F.sum("submissions").alias("submissions")), label)
 
     rows = stream_table(spark, data_dir, "sheet_rows", pace.files_per_batch)
-    return start_stream(forms.hourly_volume(rows), store, output_dir, "form_volume", pace)
+    return start_stream(forms.form_responses(rows).drop("cells"), add, output_dir, "form_volume", pace)
 
 
 def stream_form_volume(

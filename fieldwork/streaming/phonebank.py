@@ -10,6 +10,7 @@ from fieldwork.operators.call_updates import BOARD_SCHEMA, arrivals, update_boar
 from fieldwork.session import output_folder
 from fieldwork.settings import CAMPAIGN, Campaign
 from fieldwork.sources.published import publish_snapshot, read_published
+from fieldwork.sources.schedule import scheduled_campaign
 from fieldwork.sources.tables import stream_table
 from fieldwork.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -25,9 +26,10 @@ def start_phonebank_board(
 ) -> StreamingQuery:
     """Upsert each batch into the stored calls, and correct the board by the calls that changed."""
     store, board_path = call_store(spark, f"{output_dir}/board_calls"), f"{output_dir}/{NAME}"
+    campaign = scheduled_campaign(spark, [output_dir, data_dir], campaign=campaign)
 
     def update(arrived: DataFrame, label: str) -> None:
-        apply_load(store, arrived, label)
+        apply_load(store, arrived, store.next_version(), label)
         board = read_published(spark, board_path, BOARD_SCHEMA)
         corrected = update_board(board, store.changes(label), campaign)
         publish_snapshot(corrected, board_path, label)

@@ -37,7 +37,7 @@ def start_subscriber_feed(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Queue each hub's emails once. Rejects are logged as of ``as_of``, or of their arrival."""
-    hubs = read_table(spark, data_dir, "hubs")
+    hubs = read_table(spark, data_dir, "hubs", published_in=output_dir)
 
     def subscribe(rows: DataFrame, label: str) -> None:
         now = as_of or datetime.now(timezone.utc)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date
+from unittest import mock
+
 import pytest
 
 from fieldwork import cli
 from fieldwork.sources.published import read_published
 from fieldwork.sources.tables import read_output
-from tests.helpers import rows_of
+from tests.helpers import rows_of, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -31,3 +35,38 @@ def test_a_job_runs_as_of_the_given_time(spark, awkward_dir, output_dir):
     cli.main(["subscriber_sync", awkward_dir, "--output-dir", output_dir, "--as-of=2021-07-04T22:00-05:00"])
     marks = read_output(spark, output_dir, "sync_control").select("date_of_sync_success").distinct()
     assert rows_of(marks) == [("07/05/2021 03:00:00",)]
+
+
+def test_a_november_campaign_needs_only_its_schedule_file(spark, tmp_path, output_dir):
+    day, schedule = date(2020, 11, 1), tmp_path / "november.csv"
+    data_dir = write_tables(
+        tmp_path, call_results=[(n, None, voter, day, "line1") for n, voter in enumerate(["GA-1", "ga-2", "nv-3"])]
+    )
+    schedule.write_text(
+        "rule_no,date_called,field,pattern,state\n2,2020-11-01,service_account,1,NV\n1,2020-11-01,voter_id,ga,GA\n"
+    )
+
+    def dials(table, *more):
+        return rows_of(read_published(spark, f"{output_dir}/{table}").select("state", "dials", *more))
+
+    cli.main(["call_metrics", data_dir, "--output-dir", output_dir, "--schedule-file", str(schedule)])
+    cli.main(["campaign_schedule_audit", data_dir, str(schedule), "--output-dir", output_dir])
+    cli.main(["dashboard_refresh", data_dir, "--output-dir", output_dir])
+    assert dials("call_metrics") == dials("results_by_phonebank") == [("GA", 2), ("NV", 1)]
+
+    schedule.write_text("rule_no,date_called,field,pattern,state\n1,2020-11-01,caller,x,GA\n")
+    with pytest.raises(ValueError, match="caller"):
+        cli.main(["campaign_schedule_audit", data_dir, str(schedule)])
+
+
+def test_a_real_delivery_takes_its_services_from_a_file(tmp_path, output_dir, monkeypatch):
+    # Hosts and keys are made up for the test.
+    services = {"crm_url": "https://crm.example", "smtp_host": "mail.example", "sender": "team@hubs.example"}
+    (tmp_path / "services.json").write_text(
+        json.dumps(services | {"crm_keys_variable": "HUB_KEYS", "policy": {"per_second": 5}})
+    )
+    monkeypatch.setenv("HUB_KEYS", '{"north": "Bearer made-up"}')
+    with mock.patch("fieldwork.jobs.delivery.deliver_outboxes") as deliver:
+        cli.main(["send_outboxes", output_dir, str(tmp_path / "services.json")])
+    _, folder, connect, _, policy = deliver.call_args.args
+    assert (folder, policy.per_second, connect.__self__.crm_authorization("north")) == (output_dir, 5, "Bearer made-up")

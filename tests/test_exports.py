@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import csv
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from fieldwork.jobs import exports
+from fieldwork.jobs import exports, intake
 from fieldwork.jobs.contacts import contact_merge
 from fieldwork.jobs.roster import roster_sync
+from fieldwork.jobs.welcome import welcome_messages
 from fieldwork.plans.forms import form_submissions
 from fieldwork.schemas import WORKSHEET
-from fieldwork.sources import sheet_exports
+from fieldwork.settings import AS_OF
+from fieldwork.sources import sheet_exports, text_files
+from fieldwork.sources.tables import read_output
 from tests.awkward import NAMES
-from tests.helpers import frame, rows_of, settings, write_tables
+from tests.helpers import add_file, frame, rows_of, settings, write_tables
 
 
 def random_grid(seed: int, rows: int) -> list[list[str]]:
@@ -36,7 +39,7 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, line_end):
     with open(tmp_path / "día 1+2.csv", "w", encoding="utf-8-sig", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows(grid)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9k"}):
-        records = sheet_exports.read_sheets(spark, str(tmp_path))
+        records = sheet_exports.read_sheets(spark, str(tmp_path)).records
         assert records_of(records.where("location = 'día 1+2.csv'")) == grid
 
 
@@ -47,18 +50,26 @@ def test_every_worksheet_becomes_one_padded_file(spark, tmp_path, output_dir):
     exports.export_worksheets(spark, write_tables(tmp_path, sheet_rows=rows[::-1] + ragged), output_dir)
 
     grids = []
-    for path in Path(output_dir).glob("sheet=*/*"):
+    for path in Path(output_dir).glob("*.csv"):
         with open(path, encoding="utf-8", newline="") as file:
             grids.append(list(csv.reader(file)))
     assert sorted(grids, key=len) == [[["", ""], ["x", ""], ["", ""]], grid]
 
 
-def test_an_oversized_sheet_is_split_into_parts_and_read_back_whole(spark, output_dir):
+def test_a_hot_sparse_sheet_is_rendered_by_many_tasks_into_one_file(spark, output_dir, monkeypatch):
+    pieces, materialize = [], text_files.materialize
+    monkeypatch.setattr(text_files, "materialize", lambda df: pieces.append(materialize(df)) or pieces[-1])
     grid = random_grid(3, 60)
-    rows = frame(spark, "sheet_rows", [("book", "tab", n - 20, cells) for n, cells in enumerate(grid)])
-    sheet_exports.write_sheets(rows, WORKSHEET, output_dir, rows_per_file=5)
-    assert len(list(Path(output_dir).glob("sheet=*/*"))) >= 12
-    assert records_of(sheet_exports.read_registered_sheets(spark, output_dir)) == grid
+    rows = frame(spark, "sheet_rows", [("book", "tab", 2**n - 20, cells) for n, cells in enumerate(grid)])
+    sheet_exports.write_sheets(rows, WORKSHEET, f"{output_dir}/my exports")
+
+    assert pieces[0].count() == 4
+    assert sorted(
+        path.suffix or path.name for path in Path(output_dir, "my exports").iterdir()
+    ) == [".csv", "_registry"]
+    assert records_of(sheet_exports.read_registered_sheets(spark, f"{output_dir}/my exports").records) == grid
+    with pytest.raises(FileExistsError):
+        sheet_exports.write_sheets(rows, WORKSHEET, output_dir)
 
 
 def test_each_cell_is_tied_to_its_own_files_header(spark, tmp_path):
@@ -66,25 +77,34 @@ def test_each_cell_is_tied_to_its_own_files_header(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     registry = spark.createDataFrame([("book", n, f"{n}.csv") for n in "abc"], [*WORKSHEET, "location"])
-    assert [row[1:] for row in rows_of(exports.worksheet_cells(spark, str(tmp_path), registry))] == [
+    with pytest.warns(UserWarning, match="c.csv"):
+        cells = exports.worksheet_cells(spark, str(tmp_path), registry)
+    assert [row[1:] for row in rows_of(cells)] == [
         ("a", 3, 0, "Email", "x"), ("a", 3, 1, "Phone", "007"), ("a", 3, 2, None, "extra"),
         ("b", 2, 0, "Phone", "1"), ("b", 2, 1, "Email", "y"),
     ]
 
 
-def test_loaded_worksheets_serve_as_input_tables(spark, tmp_path, output_dir):
+def test_loaded_worksheets_serve_as_input_tables(spark, tmp_path, empty_dir, output_dir):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "join.csv").write_text('First name,Email\n"Ada, Jr",a@example.org\n')
     registry = spark.createDataFrame([("form", "Form Responses", "join.csv")], [*WORKSHEET, "location"])
-    exports.import_worksheets(spark, str(tmp_path / "csv"), output_dir, registry)
+    exports.import_worksheets(spark, empty_dir, str(tmp_path / "csv"), output_dir, registry)
     assert rows_of(form_submissions(spark, output_dir)) == [("form", 2, None, "Ada, Jr", "a@example.org")]
 
 
-def test_broken_quoting_names_the_record(spark, tmp_path):
-    # The unclosed quote is made up for the test.
-    (tmp_path / "cut.csv").write_text('a,b\n1,"never closed\n2,3\n')
-    with pytest.raises(Exception, match="Record 2 of cut.csv is not valid CSV"):
-        sheet_exports.read_sheets(spark, str(tmp_path)).collect()
+def test_a_file_with_broken_quoting_is_set_aside_and_its_record_named(spark, tmp_path):
+    # The stray quotes are made up for the test.
+    files = {"cut": 'a,b\n1,"never closed\n2,3\n', "bare": 'a\nb\n5" tall\nc\n6" tall\n', "good": 'a,"b\n""c"""\n'}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    records, outcomes = sheet_exports.read_sheets(spark, str(tmp_path))
+    assert records_of(records) == [["a", 'b\n"c"']]
+    assert rows_of(outcomes) == [
+        ("bare", "unreadable", "Record 3 is not valid CSV."),
+        ("cut", "unreadable", "Record 2 is not valid CSV."),
+        ("good", "loaded", None),
+    ]
 
 
 def test_rosters_load_typed_with_their_bad_cells_counted(spark, tmp_path, output_dir):
@@ -94,7 +114,7 @@ def test_rosters_load_typed_with_their_bad_cells_counted(spark, tmp_path, output
     folder = str(tmp_path / "rosters")
     exports.export_rosters(spark, write_tables(tmp_path, roster=roster, hubs=[("n",), ("idle",)]), folder)
 
-    assert len(list(Path(folder).glob("sheet=*/*"))) == 2
+    assert len(list(Path(folder).glob("*.csv"))) == 2
     assert rows_of(exports.load_rosters(spark, folder, output_dir)) == [
         (
             "n", 4, " Ada\n", None, "a", "007", datetime(2021, 5, 1, 10),
@@ -108,8 +128,8 @@ def test_rosters_load_typed_with_their_bad_cells_counted(spark, tmp_path, output
 @pytest.mark.parametrize(
     ("export", "take_back", "job", "first_row"),
     [
-        (exports.export_rosters, exports.import_rosters, roster_sync, 4),
-        (exports.export_master, exports.import_master, contact_merge, 3),
+        (exports.export_rosters, exports.import_rosters, roster_sync, 9),
+        (exports.export_master, lambda spark, _, *folders: exports.import_master(spark, *folders), contact_merge, 3),
     ],
 )
 def test_a_contact_typed_into_an_export_reaches_the_next_run(
@@ -118,9 +138,84 @@ def test_a_contact_typed_into_an_export_reaches_the_next_run(
     data_dir = write_tables(tmp_path, hubs=[("n",)], roster=[("n", 9, "Ada")], master_contacts=[(9, "Ada")])
     folder = tmp_path / "csv"
     export(spark, data_dir, str(folder))
-    (file,) = folder.glob("sheet=*/*")
+    (file,) = folder.glob("*.csv")
     with file.open("a") as sheet:
         sheet.write("Bo,,bo@example.org\n")
-    take_back(spark, str(folder), output_dir)
+    take_back(spark, data_dir, str(folder), output_dir)
     contacts = job(spark, data_dir, output_dir).select("row_seq", "first_name")
     assert rows_of(contacts) == [(first_row, "Ada"), (first_row + 1, "Bo")]
+
+
+def test_edited_worksheets_lose_no_contact_and_repeat_no_welcome(spark, tmp_path, output_dir):
+    form, added = ("form", "Form Responses"), datetime(2021, 5, 1)
+    people = {2: "Ada", 4: "Bo", 6: "Di", 7: "Ed"}
+    data_dir = write_tables(
+        tmp_path,
+        source_registry=[(1, *form)],
+        sheet_rows=[
+            (*form, 1, ["First Name", "Email", "Phone"]),
+            *((*form, row_seq, [name, f"{name}@example.org"], added) for row_seq, name in people.items()),
+        ],
+        template_runs=[("form", 0, 0, "Hi")],
+    )
+    contact_merge(spark, data_dir, output_dir)
+    welcome_messages(spark, data_dir, output_dir)
+    exports.export_worksheets(spark, data_dir, str(tmp_path / "csv"), output_dir)
+
+    (file,) = (tmp_path / "csv").glob("*.csv")
+    header, ada, bo, di, _deleted = file.read_text().splitlines()
+    still_stamped, cleared = bo.replace('""', '"1"'), di.replace('"","06/01/2021"', '"2",""')
+    file.write_text("\n".join([header, cleared, still_stamped, "Cy,Cy@example.org", ada]))
+    add_file(data_dir, "sheet_rows", [(*form, 8, ["Flo", "Flo@example.org"], added)])
+    exports.import_worksheets(spark, data_dir, str(tmp_path / "csv"), output_dir)
+    add_file(data_dir, "sheet_rows", [(*form, 9, ["Gus", "Gus@example.org"], added)])
+
+    master = contact_merge(spark, data_dir, output_dir, AS_OF + timedelta(days=1))
+    everyone = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo", "Gus"]
+    assert rows_of(master.select("first_name", "phone")) == [(name, "2" if name == "Di" else None) for name in everyone]
+    welcomed = welcome_messages(spark, data_dir, output_dir).select("recipient")
+    assert rows_of(welcomed) == [(f"{name}@example.org",) for name in everyone]
+    rows = sorted(read_output(spark, output_dir, "sheet_rows").where("row_seq > 1").collect())
+    assert [(row.row_seq, row.cells[0], row.cells[3], bool(row.added_at)) for row in rows] == [
+        (2, "Ada", "06/01/2021", True), (4, "Bo", "06/01/2021", True), (6, "Di", "06/02/2021", True),
+        (8, "Flo", "06/02/2021", True), (9, "Cy", "06/02/2021", False), (10, "Gus", "06/02/2021", True),
+    ]
+
+
+def test_the_lists_of_a_folder_drive_the_jobs_and_bad_files_keep_their_old_rows(spark, tmp_path, output_dir):
+    tabs, folder = ("good", "broken", "unlisted"), tmp_path / "csv"
+    data_dir = write_tables(
+        tmp_path,
+        source_registry=[(1, "book", "unlisted")],
+        sheet_rows=[("book", tab, n, cells) for tab in tabs for n, cells in ((1, ["Email", "First Name"]), (5, [tab]))],
+        hubs=[("north", "n@example.org"), ("south",)],
+        roster=[(hub, 7, "Ada") for hub in ("north", "south", "gone")],
+    )
+    files = {
+        row.worksheet or row.hub: row.location
+        for row in intake.export_sheet_folder(spark, data_dir, str(folder)).collect()
+    }
+    next(folder.glob("sources/*.csv")).write_text("Our sheets\nid,tab,status\nbook,good,old\nbook,broken\nbook,lost\n")
+    # The damage is made up for the test.
+    (folder / "worksheets" / files["broken"]).write_text('Email,First Name\n5" tall\n')
+    (folder / "rosters" / files["south"]).write_text('"')
+
+    outcomes = intake.sheet_folder_intake(spark, data_dir, str(folder), output_dir)
+    assert [row[1:] for row in rows_of(outcomes)] == [
+        (2, "north", None, "loaded", 4, 1), (3, "south", None, "unreadable", 0, 0),
+        (3, "book", "good", "loaded", 2, 3), (4, "book", "broken", "unreadable", 0, 0),
+        (5, "book", "lost", "absent", 0, 0),
+    ]
+    with next(Path(output_dir).glob("registry_sheet/*/*.csv")).open(newline="") as written_back:
+        assert list(csv.reader(written_back)) == [
+            ["Our sheets", "", ""], ["id", "tab", "status"], ["book", "good", "old"],
+            ["book", "broken", "Record 2 is not valid CSV."], ["book", "lost", "The file is missing."],
+        ]
+    errors = read_output(spark, output_dir, "hub_errors").select("hub", "error")
+    assert rows_of(errors) == [("south", "Roster not loaded. Record 1 is not valid CSV.")]
+    assert rows_of(read_output(spark, output_dir, "hubs")) == [("north", "n@example.org", None), ("south", None, None)]
+    contacts = read_output(spark, output_dir, "roster").where("row_seq > 3").select("hub", "row_seq")
+    assert rows_of(contacts) == [("gone", 7), ("north", 7), ("south", 7)]
+    assert rows_of(
+        contact_merge(spark, data_dir, output_dir).select("row_seq", "email")
+    ) == [(3, "good"), (4, "broken")]

@@ -8,10 +8,11 @@ import pytest
 
 from fieldwork.definitions import definition
 from fieldwork.functions.dates import to_utc
-from fieldwork.jobs.nightly import nightly_hub_run
+from fieldwork.jobs.nightly import hub_error_log, nightly_hub_run
 from fieldwork.jobs.roster import roster_sync, roster_sync_daily_runs, run_roster_sync
-from fieldwork.jobs.subscribers import subscriber_sync
+from fieldwork.jobs.subscribers import record_error_log, subscriber_sync
 from fieldwork.operators.membership import membership_status
+from fieldwork.plans.hubs import roster_changes
 from fieldwork.settings import AS_OF
 from fieldwork.sources.published import commits
 from fieldwork.sources.tables import read_output
@@ -94,6 +95,17 @@ def test_a_hub_without_row_numbers_left_does_not_stop_the_others(spark, tmp_path
     assert rows_of(read_output(spark, output_dir, "hub_errors").select("hub", "error")) == [
         ("north", "No row numbers left for new members")
     ]
+    assert rows_of(read_output(spark, output_dir, "record_errors").select("hub", "email")) == [("north", "a")]
+    assert rows_of(roster_changes(spark, data_dir).select("hub", "row_seq", "email")) == [("south", 4, "b")]
+
+
+def test_checking_beforehand_leaves_the_night_as_it_would_have_been(spark, tmp_path, output_dir):
+    undated = signup(1, "a") | {"created_date": None}
+    data_dir = write_tables(tmp_path, participations=[undated], roster=[contact(4, "")], **HUBS)
+    assert record_error_log(spark, data_dir, output_dir).count() == 1
+    assert hub_error_log(spark, data_dir, output_dir).count() == 3
+    report = nightly_hub_run(spark, data_dir, output_dir)
+    assert rows_of(report.select("hub", "rejected", "hub_errors")) == [("north", 2, 1), ("south", 0, 2)]
 
 
 def test_catching_up_resumes_after_the_last_published_day(spark, tmp_path, output_dir):

@@ -131,4 +131,4 @@ def test_later_runs_take_in_late_rows_and_repeat_nothing(spark, tmp_path, output
 
     assert run(call_loads.LOAD_BOUNDARIES) == [(1, None, 1, 1), (2, 4, 2, 2)]
     add_file(data_dir, "call_results", [call(3, "c", loaded=late)])
-    assert run(call_loads.LOAD_BOUNDARIES + more_boundaries) == [(1, None, 1, 1), (2, 4, 2, 2), (3, 8, 4, 4)]
+    assert run(call_loads.LOAD_BOUNDARIES + more_boundaries) == [(1, None, 1, 1), (2, 4, 2, 2), (3, 8, 3, 3)]

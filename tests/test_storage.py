@@ -57,7 +57,7 @@ def test_an_outbox_takes_each_message_once(spark, output_dir):
 
 
 def test_upserts_and_removals_survive_compaction(spark, output_dir):
-    table = KeyedTable(spark, output_dir, ("key",), "key string, value int", compact_after=2)
+    table = KeyedTable(spark, output_dir, ("key",), "key string, value int", merge_width=3)
     steps = [
         [("a", 9, False), ("b", 1, False), (None, 1, False)],
         [("a", 2, False), ("b", 1, True)],
@@ -77,6 +77,44 @@ def test_upserts_and_removals_survive_compaction(spark, output_dir):
     assert rows_of(table.read(spark.createDataFrame([(None,), ("a",)], "key string"))) == [(None, None)]
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(published, "ROWS_PER_MERGED_FILE", 1000)
+    table = KeyedTable(spark, output_dir, ("hub", "email"), "hub string, email string, value bigint", merge_width=2)
+    members = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 100)) AS hub", "md5(string(id)) AS email", "id AS value"
+    )
+    for rows in ("value % 2 = 0", "value % 2 = 1", "value = 7"):
+        table.upsert(members.where(rows))
+
+    wanted = members.where("value IN (7, 30, 59999)")
+    found = table.read(matching=wanted.select("hub", "email"))
+    assert rows_of(found) == rows_of(wanted)
+    assert len(table.read().inputFiles()) > 60 and len(found.inputFiles()) <= 3 + 1
+
+
+def test_live_folders_and_listings_stay_few_over_many_batches(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(published, "WRITES_PER_PAGE", 4)
+    for number in range(20):
+        published.append_rows(spark.range(number, number + 1, 1, 1), output_dir, f"batch-{number}")
+        published.compact(spark, output_dir, ["id"], width=3)
+    # Twenty is 202 in base three.
+    assert [commit.tier for commit in published.live_commits(spark, output_dir)] == [2, 2, 0, 0]
+    assert rows_of(published.read_published(spark, output_dir)) == [(number,) for number in range(20)]
+    assert len(published.commits(spark, output_dir)) == spark.read.parquet(output_dir).count() == 20
+
+    with mock.patch.object(published, "_page", wraps=published._page) as listings:
+        assert published.find_commit(spark, output_dir, "batch-20") is None and listings.call_count == 0
+        assert published.find_commit(spark, output_dir, "batch-19") and listings.call_count == 1
+    assert published.find_commit(spark, output_dir, "batch-0").number == 1
+
+
+def test_an_outbox_knows_its_messages_after_a_merge(spark, output_dir):
+    for number in [*range(published.MERGE_WIDTH), 3, 99]:
+        published.write_outbox(spark.range(number, number + 1, 1, 1), output_dir, ["id"], "run")
+    assert len(published.live_commits(spark, output_dir)) == 3
+    assert published.read_published(spark, output_dir).count() == published.MERGE_WIDTH + 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.glob("rdd-*"))

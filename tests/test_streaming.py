@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from fieldwork.definitions import definition
-from fieldwork.sources.tables import read_output
+from fieldwork.sources.tables import master_table, read_output
 from fieldwork.streaming.attendance import stream_attendance_summary
 from fieldwork.streaming.contacts import start_contact_merge, stream_contact_merge
 from fieldwork.streaming.forms import start_form_volume, stream_form_volume, stream_welcome_messages
@@ -100,6 +100,24 @@ def test_each_batch_merges_into_the_list_that_the_last_one_left(spark, tmp_path,
     assert rows_of(master) == [(3, "b", "1"), (4, "a", None), (5, None, None)]
 
 
+def test_a_delivery_of_many_files_is_one_batch_that_writes_only_what_changed(spark, tmp_path, output_dir):
+    data_dir = write_tables(
+        tmp_path,
+        source_registry=[(1, "book", "tab")],
+        sheet_rows=[("book", "tab", 1, ["Email", "Phone", "First Name"])],
+        master_contacts=[(row_seq, "", "", f"m{row_seq}", None) for row_seq in range(3, 500)],
+    )
+    for row_seq, cells in enumerate([["a", "1"], ["b", "1"], ["m7", "2"], ["m8"]], start=2):
+        add_file(data_dir, "sheet_rows", [("book", "tab", row_seq, cells)])
+    query = start_contact_merge(spark, data_dir, output_dir)
+    query.awaitTermination()
+
+    assert query.lastProgress["batchId"] == 0
+    written = master_table(spark, output_dir).changes("contact_merge-0").select("row_seq", "email", "phone")
+    assert rows_of(written) == [(7, "m7", "2"), (500, "a", "1")]
+    assert read_output(spark, output_dir, "master_contacts").count() == 498
+
+
 def test_a_stream_can_keep_running(spark, awkward_rows, awkward_dir, tmp_path, output_dir):
     rows = awkward_rows["sheet_rows"]
     data_dir = write_tables(tmp_path, sheet_rows=rows[::2])
