@@ -44,11 +44,6 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(table) if size <= max_bytes else table
 
 
-def repeat_rows(rows: DataFrame) -> DataFrame:
-    """Undo the folding of identical rows: each row ``copies`` times, numbered from 1 in ``copy``."""
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-
-
 def _keyed_rows(docs: DataFrame) -> DataFrame:
     """The key beside the whole row, which is packed so that none of its names can clash."""
     return docs.select("doc_id", text_digest(), F.struct("*").alias("row"))

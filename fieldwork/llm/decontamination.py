@@ -16,7 +16,6 @@ from fieldwork.llm.corpus import (
     DOCUMENT_KEY,
     MAX_BROADCAST_BYTES,
     broadcast_if_small,
-    repeat_rows,
     text_digest,
     whole_text,
     without_documents,
@@ -90,12 +89,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 def _scan(docs: DataFrame, windows: DataFrame, widths: list[int], count_rows: bool) -> DataFrame:
     """The verified hits of some windows and, with ``count_rows``, one marker for every input row."""
-    worded = docs.select(
-        "doc_id",
-        text_digest(),
-        F.spark_partition_id().alias("partition"),
-        normalised_words(whole_text()).alias("words"),
-    )
+    worded = docs.select("doc_id", text_digest(), normalised_words(whole_text()).alias("words"))
     places = (
         _with_word_hashes(worded)
         .withColumn("width", F.explode(F.lit(widths)))
@@ -108,7 +102,6 @@ def _scan(docs: DataFrame, windows: DataFrame, widths: list[int], count_rows: bo
     is_marker = F.lit(count_rows) & (F.col("start") == 0) & (F.col("width") == widths[0])
     return probed.where(is_hit | is_marker).select(
         *DOCUMENT_KEY,
-        "partition",
         F.size("words").cast("long").alias("n_words"),
         is_marker.alias("is_marker"),
         F.when(is_hit, F.struct("start", F.size("window").alias("width"))).alias("hit"),
@@ -144,21 +137,21 @@ def find_contamination(
         for shard in range(shards)
     ]
     covered = F.transform(F.collect_set("hit"), lambda hit: F.sequence(hit.start, hit.start + hit.width - 1))
-    per_document = (
+    per_text = (
         reduce(DataFrame.union, scans)
-        .groupBy(*DOCUMENT_KEY, "partition", "n_words")
+        .where(F.col("hit").isNotNull())
+        .groupBy("text_sha256")
         .agg(
-            F.count_if("is_marker").alias("copies"),
             F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
     )
-    return repeat_rows(per_document).select(
-        *DOCUMENT_KEY,
-        "n_words",
-        F.size("hit_words").cast("long").alias("n_hit"),
-        consecutive_spans(F.col("hit_words")).alias("spans"),
-        "item_ids",
+    rows, hit_words = scans[0].where("is_marker").select(*DOCUMENT_KEY, "n_words"), F.coalesce("hit_words", F.array())
+    return lookup(rows, per_text, ["text_sha256"]).select(
+        *rows.columns,
+        F.size(hit_words).cast("long").alias("n_hit"),
+        consecutive_spans(hit_words).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 

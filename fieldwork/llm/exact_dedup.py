@@ -12,14 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.corpus import (
-    DOCUMENT_KEY,
-    broadcast_if_small,
-    kept_documents,
-    repeat_rows,
-    text_digest,
-    whole_text,
-)
+from fieldwork.llm.corpus import DOCUMENT_KEY, broadcast_if_small, kept_documents, text_digest, whole_text
 from fieldwork.llm.expressions import index_range, join_range, let, matches
 from fieldwork.operators.joins import lookup
 from fieldwork.session import materialize
@@ -105,7 +98,8 @@ def group_recipes(recipes: DataFrame) -> DataFrame:
     recipes = materialize(recipes)
     place = F.struct("doc_id", "partition")
     groups = recipes.groupBy("recipe").agg(F.max(place).alias("keeper"), F.sum("copies").alias("group_size"))
-    return repeat_rows(lookup(recipes, groups, ["recipe"])).select(
+    rows = lookup(recipes, groups, ["recipe"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",

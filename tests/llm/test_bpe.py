@@ -18,8 +18,9 @@ from fieldwork.llm import bpe, queries
 from tests.helpers import sample_dir
 from tests.llm.helpers import bag, odd_documents, write_corpus
 
+TRICKY = " \n\t\x1c\x85\xa0\u1680\u2003\u3000 'sdlrve1é."
 # Unassigned characters are left out, because the two pattern engines know different Unicode versions.
-CHARACTERS = st.sampled_from(" \n\t\x1c\x85\xa0\u2003\u3000 'sdlrve1é.") | st.characters(exclude_categories=["Cs", "Cn"])
+CHARACTERS = st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])
 
 
 def library_encoder(vocabulary):
@@ -57,7 +58,7 @@ def test_report_on_sample_and_odd_documents(spark, tmp_path, expected_ids):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
-@given(st.lists(st.text(CHARACTERS), min_size=1))
+@given(st.lists(st.text(CHARACTERS) | st.text(TRICKY, min_size=30), min_size=1))
 def test_any_text(vocabulary, expected_ids, texts):
     assert_round_trip(vocabulary, expected_ids, texts)
 
