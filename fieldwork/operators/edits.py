@@ -32,25 +32,28 @@ def take_back(
     """``stored``, with the ``cells`` of the ``records`` in place of the rows of the ``loaded`` sheets.
 
     Messages are sent once per row, so a row that is recognised keeps its ``row_seq`` and its other
-    columns wherever it was moved. New rows follow the sheet's last. Rows that were stored after the
-    export, beyond the ``last_row`` that ``loaded`` may give, stay too. Preamble rows go by position.
+    columns wherever it was moved, and taking a file back twice adds nothing. New rows follow the
+    sheet's last. A row that the file lacks is deleted, unless it lies beyond the export's ``last_row``
+    and so came later. Preamble rows go by position.
     """
-    last_row = F.col("last_row") if "last_row" in loaded.columns else F.lit(2**63 - 1)
-    marked = lookup(stored, loaded.select(*sheet, last_row.alias("last_row")), sheet)
-    was_exported = F.coalesce(F.col("row_seq") <= F.col("last_row"), F.lit(False))
+    marked = lookup(stored, loaded.select(*sheet, "last_row", F.lit(True).alias("is_loaded")), sheet)
     records = materialize(records.select(*sheet, "row_seq", "cells"))
-    exported = materialize(marked.where(was_exported).drop("last_row"))
-
+    replaced = materialize(marked.where("is_loaded"))
     new, old = run_together(
         stored.sparkSession,
-        lambda: _identified(records.where(~in_preamble), sheet).withColumnRenamed("row_seq", "record_no"),
-        lambda: _identified(exported.where(~in_preamble), sheet).drop("cells"),
+        lambda: _identified(records.where(~in_preamble), sheet),
+        lambda: _identified(replaced.where(~in_preamble), sheet),
+    )
+    preambles = records.where(in_preamble).join(replaced.drop("cells"), [*sheet, "row_seq"], "left")
+    matched = materialize(
+        new.withColumnsRenamed({"row_seq": "record_no", "cells": "edited"})
+        .join(old.join(preambles, [*sheet, "row_seq"], "left_anti"), [*sheet, "known_by", "turn"], "full")
+        .where(F.col("record_no").isNotNull() | (F.col("row_seq") > F.col("last_row")))
+        .withColumn("cells", F.coalesce("edited", "cells"))
+        .drop("edited")
     )
-    preambles = records.where(in_preamble).join(exported.drop("cells"), [*sheet, "row_seq"], "left")
-    old = old.join(preambles, [*sheet, "row_seq"], "left_anti")
-    matched = materialize(new.join(old, [*sheet, "known_by", "turn"], "left"))
-    taken = stored.select(*sheet, "row_seq").union(preambles.select(*sheet, "row_seq"))
+    taken = replaced.select(*sheet, "row_seq").union(preambles.select(*sheet, "row_seq"))
     added = number_inserts(taken, matched.where(F.col("row_seq").isNull()), ["record_no"], sheet, preamble_rows=1)
     added = added.withColumn("row_seq", F.coalesce("row_seq", F.raise_error("A sheet has no row numbers left.")))
-    parts = (marked.where(~was_exported), preambles, matched.dropna(subset=["row_seq"]), added)
+    parts = (marked.where(F.col("is_loaded").isNull()), preambles, matched.dropna(subset=["row_seq"]), added)
     return reduce(DataFrame.union, (part.select(*stored.columns) for part in parts))

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from fieldwork.operators.joins import rows_matching
 from fieldwork.operators.ordering import running_min
-from fieldwork.sources.files import exists, hadoop_path
+from fieldwork.sources.files import exists, hadoop_path, size_of
 
 WRITES_PER_PAGE = 50
 
@@ -36,6 +36,9 @@ WRITES_PER_PAGE = 50
 MERGE_WIDTH = 8
 ROWS_PER_MERGED_FILE = 500_000
 
+# Every lookup scans the batches that are not merged yet, so they are merged early once they hold this much.
+MAX_UNSORTED_BYTES = 256 * 1024**2
+
 _SNAPSHOT, _BATCH, _MERGED = "snapshot-", "batch=", "_merged-"
 _FOLDER_NAME = re.compile(rf"({_SNAPSHOT}|{_BATCH}|{_MERGED})(\d+)-(.+)")
 
@@ -220,15 +223,17 @@ def compact(
     order: Sequence[str],
     width: int = MERGE_WIDTH,
     combine: Callable[[Sequence[Commit]], DataFrame] | None = None,
+    is_searched: bool = True,
 ) -> None:
     """Merge the newest folders whenever ``width`` of them are of one tier, like the carry of a counter.
 
     After n batches a row has been rewritten about log n times, and fewer than ``width`` folders of
     each tier are live. ``combine`` gives the merged rows, if they are not simply all rows.
     """
-    while True:
-        newest = [commit for commit in live_commits(spark, path) if not commit.is_snapshot][-width:]
-        if len(newest) < width or newest[0].tier != newest[-1].tier:
+    while batches := [commit for commit in live_commits(spark, path) if not commit.is_snapshot]:
+        newest = [commit for commit in batches if commit.tier == batches[-1].tier]
+        unsorted_bytes = sum(size_of(spark, commit.path) for commit in newest if is_searched and not commit.tier)
+        if len(newest) < width and unsorted_bytes <= MAX_UNSORTED_BYTES:
             return
         rows = combine(newest) if combine else read_commits(spark, newest)
         _commit(rows, path, _MERGED, f"{newest[0].first}-{newest[0].tier + 1}", partial(_write_sorted, order))
@@ -256,7 +261,7 @@ def append_log(
 
     The rebalance keeps a value's rows together but spreads a very common value over many files.
     """
-    compact(df.sparkSession, path, [cluster_by, sort_by])
+    compact(df.sparkSession, path, [cluster_by, sort_by], is_searched=False)
     laid_out = df.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by, sort_by)
     return append_rows(laid_out, path, label)
 
@@ -274,8 +279,9 @@ def write_outbox(
     identified = messages.select(
         F.sha2(F.to_json(F.struct(*keys, *also_by), {"timeZone": "UTC"}), 256).alias("message_id"), "*"
     )
-    compact(messages.sparkSession, path, keys)
     if earlier := live_commits(messages.sparkSession, path):
         repeats = read_matching(earlier, identified.select("message_id", *keys).schema, messages.select(*keys))
         identified = identified.join(repeats, "message_id", "left_anti")
-    return append_rows(identified, path, f"{run}-{uuid.uuid4().hex}")
+    written = append_rows(identified, path, f"{run}-{uuid.uuid4().hex}")
+    compact(messages.sparkSession, path, keys)
+    return written

@@ -175,10 +175,14 @@ def read_only_sheet(spark: SparkSession, folder: str) -> DataFrame:
 def read_registered_sheets(spark: SparkSession, folder: str, registry: DataFrame | None = None) -> Sheets:
     """``read_sheets`` for the files whose ``location`` is in the registry, with the registry's other columns.
 
-    A folder from ``write_sheets`` brings its own registry. A file without a single byte counts as absent.
+    A folder from ``write_sheets`` brings its own registry, and tells any other each file's ``last_row``.
+    A file without a single byte counts as absent.
     """
     if registry is None:
         registry = read_published(spark, f"{folder}/{_REGISTRY}")
+    else:
+        exported = read_published(spark, f"{folder}/{_REGISTRY}", "location string, last_row bigint")
+        registry = registry.drop("last_row").join(exported, "location", "left")
     records, files = read_sheets(spark, folder)
     listed = registry.join(files, "location", "left").withColumns({
         "outcome": F.coalesce("outcome", F.lit(ABSENT)),

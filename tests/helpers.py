@@ -69,9 +69,9 @@ def write_tables(folder: str | Path, **tables: list) -> str:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -167,8 +167,9 @@ def test_edited_worksheets_lose_no_contact_and_repeat_no_welcome(spark, tmp_path
     still_stamped, cleared = bo.replace('""', '"1"'), di.replace('"","06/01/2021"', '"2",""')
     file.write_text("\n".join([header, cleared, still_stamped, "Cy,Cy@example.org", ada]))
     add_file(data_dir, "sheet_rows", [(*form, 8, ["Flo", "Flo@example.org"], added)])
-    exports.import_worksheets(spark, data_dir, str(tmp_path / "csv"), output_dir)
-    add_file(data_dir, "sheet_rows", [(*form, 9, ["Gus", "Gus@example.org"], added)])
+    for _ in range(2):
+        exports.import_worksheets(spark, data_dir, str(tmp_path / "csv"), output_dir)
+    add_file(data_dir, "sheet_rows", [(*form, 9, ["Gus", "Gus@example.org"])])
 
     master = contact_merge(spark, data_dir, output_dir, AS_OF + timedelta(days=1))
     everyone = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo", "Gus"]
@@ -178,7 +179,7 @@ def test_edited_worksheets_lose_no_contact_and_repeat_no_welcome(spark, tmp_path
     rows = sorted(read_output(spark, output_dir, "sheet_rows").where("row_seq > 1").collect())
     assert [(row.row_seq, row.cells[0], row.cells[3], bool(row.added_at)) for row in rows] == [
         (2, "Ada", "06/01/2021", True), (4, "Bo", "06/01/2021", True), (6, "Di", "06/02/2021", True),
-        (8, "Flo", "06/02/2021", True), (9, "Cy", "06/02/2021", False), (10, "Gus", "06/02/2021", True),
+        (8, "Flo", "06/02/2021", True), (9, "Cy", "06/02/2021", False), (10, "Gus", "06/02/2021", False),
     ]
 
 

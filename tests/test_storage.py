@@ -79,11 +79,12 @@ def test_upserts_and_removals_survive_compaction(spark, output_dir):
 
 def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, output_dir, monkeypatch):
     monkeypatch.setattr(published, "ROWS_PER_MERGED_FILE", 1000)
-    table = KeyedTable(spark, output_dir, ("hub", "email"), "hub string, email string, value bigint", merge_width=2)
+    monkeypatch.setattr(published, "MAX_UNSORTED_BYTES", 100_000)
+    table = KeyedTable(spark, output_dir, ("hub", "email"), "hub string, email string, value bigint")
     members = spark.range(60_000).selectExpr(
         "if(id % 3 = 0, 'hot', string(id % 100)) AS hub", "md5(string(id)) AS email", "id AS value"
     )
-    for rows in ("value % 2 = 0", "value % 2 = 1", "value = 7"):
+    for rows in ("true", "value = 7"):
         table.upsert(members.where(rows))
 
     wanted = members.where("value IN (7, 30, 59999)")
