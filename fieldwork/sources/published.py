@@ -30,7 +30,7 @@ from fieldwork.operators.joins import rows_matching
 from fieldwork.operators.ordering import running_min
 from fieldwork.sources.files import exists, hadoop_path, size_of
 
-WRITES_PER_PAGE = 50
+WRITES_PER_PAGE = 20
 
 # So many folders of one tier are merged into one of the next, in files of at most so many rows.
 MERGE_WIDTH = 8
