@@ -108,7 +108,8 @@ def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> pa.Array:
         .where(evidence > F.log("rivals"))
     )
     chosen = telling.orderBy(F.desc(evidence), "term").take(max_terms)
-    chosen.sort(key=lambda row: -row.toxic / (row.texts + _DOUBT))
+    # Of stems that tell the same, the longest comes first, since it fits the fewest harmless words.
+    chosen.sort(key=lambda row: (-row.toxic / (row.texts + _DOUBT), -len(row.term)))
     return pa.array([row.term for row in chosen], pa.string())
 
 

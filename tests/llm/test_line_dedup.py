@@ -18,10 +18,10 @@ def plain_kept_lines(rows, run_lines, long_line_words):
     distinct = {(row[0], row[1] or "") for row in rows}
     for doc_id, text in sorted(distinct, key=lambda d: (d[0] is None, d[0], hashlib.sha256(d[1].encode()).hexdigest())):
         lines, removed = non_blank_lines(text), set()
-        for start, line in enumerate(lines):
-            for length in {run_lines, 1 if len(line.split()) >= long_line_words else run_lines}:
+        for start in range(len(lines)):
+            for length in range(1, min(run_lines, len(lines) - start) + 1):
                 run = tuple(lines[start : start + length])
-                if len(run) == length:
+                if length == run_lines or any(len(line.split()) >= long_line_words for line in run):
                     removed.update(range(start, start + length) if run in seen else ())
                     seen.add(run)
         kept[doc_id, text] = [line for number, line in enumerate(lines) if number not in removed]

@@ -55,14 +55,14 @@ def model(spark):
 def test_a_new_form_of_an_insult_is_found_anywhere_in_a_text_with_its_evidence(spark, model):
     docs = documents(spark, [(1, prose(7, 20_000) + " “GROBNIKKEST”")])
     (found,) = toxicity.score_toxicity(docs, model).collect()
-    assert found.score > 0.9 and "grobnik" in found.terms
+    assert found.score > 0.9 and found.terms == ["grobni*"]
     cosines = [neighbour.cosine for neighbour in found.neighbours]
     assert len(cosines) == toxicity.NEIGHBOURS and cosines == sorted(cosines, reverse=True)
     assert all(neighbour.toxic and not 40 <= neighbour.doc_id < 400 for neighbour in found.neighbours)
 
 
 def test_only_toxic_rows_go(spark, model):
-    clean = [*odd_documents(), (20, "harmless " + prose(999, 300))]
+    clean = [*odd_documents(), (20, "harmless ground " + prose(999, 300))]
     docs = documents(spark, [*clean, (20, "grobnik"), (None, "a grobniks b"), (21, "grobnik"), (21, "grobnik")])
     assert bag(toxicity.drop_toxic(docs, model)) == bag(documents(spark, clean))
 
