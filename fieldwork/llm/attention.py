@@ -56,6 +56,7 @@ class _Pass(NamedTuple):
     """What the backward pass needs of the forward pass."""
 
     embedded: np.ndarray
+    keys: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -75,8 +76,21 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _column_sums(values: np.ndarray) -> np.ndarray:
-    return np.ones(len(values), values.dtype) @ values.reshape(len(values), -1)
+def _window_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the first axis, likewise."""
+    return (np.ones(len(values), values.dtype) @ values.reshape(len(values), -1)).reshape(values.shape[1:])
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """Small products are much faster with a copy than with a view."""
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _weight_gradient(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+    """The sum of the outer products at all positions, taken over eight windows at a time where that fits."""
+    groups = len(inputs) // math.gcd(len(inputs), 8)
+    inputs, d_outputs = (part.reshape(groups, -1, part.shape[-1]) for part in (inputs, d_outputs))
+    return _window_sums(inputs.mT @ d_outputs)
 
 
 @dataclass(frozen=True)
@@ -139,20 +153,19 @@ class Network:
 
     def _forward(self, layers: Layers, inputs: np.ndarray) -> _Pass:
         embedded = layers.embeddings.take(inputs, axis=0)
-        current = embedded[:, -self.stride :].reshape(-1, self.width)
-        queries = (current @ layers.query_key).reshape(len(inputs), self.stride, self.width)
-        distances = self._distances()
-        attention = _clipped_exp(queries @ np.ascontiguousarray(embedded.mT))
+        current, keys, distances = embedded[:, -self.stride :], _transposed(embedded), self._distances()
+        queries = current @ layers.query_key
+        attention = _clipped_exp(queries @ keys)
         attention *= np.exp(layers.distance_bias)[distances] * (distances >= 0)
         attention *= 1 / _row_sums(attention)
-        context = (attention @ embedded).reshape(-1, self.width)
+        context = attention @ embedded
         hidden = current @ layers.from_current
         hidden += context @ layers.from_context
         np.tanh(hidden, out=hidden)
         logits = hidden @ layers.output
-        logits += layers.class_bias
+        logits += np.tile(layers.class_bias, (self.stride, 1))
         odds = _clipped_exp(logits)
-        return _Pass(embedded, current, queries, attention, context, hidden, odds, _row_sums(odds))
+        return _Pass(embedded, keys, current, queries, attention, context, hidden, odds, _row_sums(odds))
 
     def log_probabilities(self, layers: Layers, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural log of the probability of the given class at each scored position."""
@@ -163,27 +176,27 @@ class Network:
     def gradients(self, layers: Layers, inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> Layers:
         """The gradients of the mean cross-entropy. That of ``embeddings`` has a row for each input."""
         state = self._forward(layers, inputs)
-        shares = (scored.ravel() / scored.sum()).astype(state.odds.dtype)
-        d_logits = np.multiply(state.odds, shares[:, None] / state.total_odds, out=state.odds)
-        d_logits.ravel()[np.arange(classes.size) * self.classes + classes.ravel()] -= shares
-        d_hidden = d_logits @ layers.output.T
+        shares = (scored / scored.sum()).astype(state.odds.dtype)
+        d_logits = np.multiply(state.odds, shares[..., None] / state.total_odds, out=state.odds)
+        d_logits.ravel()[np.arange(classes.size) * self.classes + classes.ravel()] -= shares.ravel()
+        d_hidden = d_logits @ _transposed(layers.output)
         d_hidden *= 1 - state.hidden**2
-        d_context = (d_hidden @ layers.from_context.T).reshape(state.queries.shape)
-        d_scores = d_context @ np.ascontiguousarray(state.embedded.mT)
-        d_scores -= _row_sums(d_context * state.context.reshape(d_context.shape))
+        d_context = d_hidden @ _transposed(layers.from_context)
+        d_scores = d_context @ state.keys
+        d_scores -= _row_sums(d_context * state.context)
         d_scores *= state.attention
-        d_queries = (d_scores @ state.embedded).reshape(-1, self.width)
+        d_queries = d_scores @ state.embedded
         d_embedded = state.attention.mT @ d_context
         d_embedded += d_scores.mT @ state.queries
-        d_current = d_hidden @ layers.from_current.T + d_queries @ layers.query_key.T
-        d_embedded[:, -self.stride :] += d_current.reshape(d_context.shape)
+        d_embedded[:, -self.stride :] += d_hidden @ _transposed(layers.from_current)
+        d_embedded[:, -self.stride :] += d_queries @ _transposed(layers.query_key)
         return Layers(
-            query_key=state.current.T @ d_queries,
-            distance_bias=np.bincount(self._distances().ravel() % self.window, _column_sums(d_scores)),
-            from_current=state.current.T @ d_hidden,
-            from_context=state.context.T @ d_hidden,
-            output=state.hidden.T @ d_logits,
-            class_bias=_column_sums(d_logits),
+            query_key=_weight_gradient(state.current, d_queries),
+            distance_bias=np.bincount(self._distances().ravel() % self.window, _window_sums(d_scores).ravel()),
+            from_current=_weight_gradient(state.current, d_hidden),
+            from_context=_weight_gradient(state.context, d_hidden),
+            output=_weight_gradient(state.hidden, d_logits),
+            class_bias=_window_sums(d_logits).sum(axis=0),
             embeddings=d_embedded.reshape(-1, self.width),
         )
 
@@ -194,6 +207,7 @@ class Trainer:
     def __init__(self, network: Network, weights: np.ndarray, rate: float):
         self.network, self.layers, self.rate = network, network.layers(weights), rate
         self.dense = weights[: network.dense_size]
+        self.cells = np.arange(self.layers.embeddings.size).reshape(-1, network.width)
         self.mean, self.square, self.steps = np.zeros_like(self.dense), np.zeros_like(self.dense), 0
 
     def step(self, inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> None:
@@ -208,5 +222,4 @@ class Trainer:
         # Damping by frequency keeps a token that fills the batch from being thrown far.
         damping = (scored.sum() / np.sqrt(np.bincount(inputs.ravel())[inputs.reshape(-1, 1)])).astype(embeddings.dtype)
         embeddings = np.clip(embeddings * damping, -1, 1) * (-self.rate * _EMBEDDING_GAIN)
-        cells = inputs.reshape(-1, 1) * np.intp(self.network.width) + np.arange(self.network.width)
-        np.add.at(self.layers.embeddings.reshape(-1), cells.ravel(), embeddings.ravel())
+        np.add.at(self.layers.embeddings.reshape(-1), self.cells.take(inputs, axis=0).ravel(), embeddings.ravel())

@@ -15,32 +15,36 @@ from fieldwork.llm.corpus import whole_text
 
 # Working arrays are some tens of times the size of their slice. A longer value is never cut.
 SLICE_BYTES = 1024**2
+# Work that is done once per distinct word gains from longer slices.
+LONG_SLICE_BYTES = 3 * SLICE_BYTES
 _BYTES_PER_ROW = 256
 _BYTES_PER_ELEMENT = 8
 
 ColumnFunction = Callable[[pa.Array], Mapping[str, "pa.Array | np.ndarray"]]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in slices that hold about ``SLICE_BYTES`` of a text, binary or list column."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in slices that hold about ``slice_bytes`` of a text, binary or list column."""
     for batch in batches:
         values = batch[column]
         if pa.types.is_list(values.type):
             sizes = pc.list_value_length(values).to_numpy().astype(np.int64) * _BYTES_PER_ELEMENT
         else:
             sizes = pc.binary_length(values).to_numpy()
-        slice_of_row = np.cumsum(sizes + _BYTES_PER_ROW) // SLICE_BYTES
+        slice_of_row = np.cumsum(sizes + _BYTES_PER_ROW) // slice_bytes
         _, starts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
         for start, count in zip(starts, counts):
             yield batch.slice(start, count)
 
 
-def map_column(rows: DataFrame, column: str, function: ColumnFunction, schema: str) -> DataFrame:
+def map_column(
+    rows: DataFrame, column: str, function: ColumnFunction, schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Replace a column without nulls by the columns of ``schema``, which ``function`` derives from it."""
     carried = [name for name in rows.columns if name != column]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
+        for part in slices(batches, column, slice_bytes):
             yield pa.record_batch({**{name: part[name] for name in carried}, **function(part[column])})
 
     return rows.mapInArrow(
@@ -48,9 +52,9 @@ def map_column(rows: DataFrame, column: str, function: ColumnFunction, schema: s
     )
 
 
-def map_texts(rows: DataFrame, function: ColumnFunction, schema: str) -> DataFrame:
+def map_texts(rows: DataFrame, function: ColumnFunction, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``map_column`` for ``text``. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return map_column(rows.withColumn("text", F.make_valid_utf8(whole_text())), "text", function, schema)
+    return map_column(rows.withColumn("text", F.make_valid_utf8(whole_text())), "text", function, schema, slice_bytes)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

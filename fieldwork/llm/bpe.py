@@ -144,7 +144,7 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.tokens)
 
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _merge_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and for each piece where its ids start in the pool and how many they are."""
         content, lengths = unpack(pieces)
         pool, starts, counts = self._byte_ids[content], offsets_of(lengths)[:-1], np.minimum(lengths, 1)
@@ -162,14 +162,19 @@ class Vocabulary:
             pool[ranges(starts[rows], counts[rows])] = matrix[matrix != _PADDING]
         return pool, starts, counts
 
+    def encode_pieces(
+        self, distinct: pa.Array, sequence: np.ndarray, pieces_per_text: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for texts that are split already, into a ``sequence`` of places among ``distinct`` pieces."""
+        pool, starts, counts = self._merge_pieces(distinct.cast(pa.binary()))
+        counts = counts[sequence]
+        return pool[ranges(starts[sequence], counts)], np.diff(offsets_of(counts)[offsets_of(pieces_per_text)])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the number of ids of each text."""
         split = list(map(regex.compile(self.pattern).findall, texts.to_pylist()))
         pieces = pa.array(list(itertools.chain.from_iterable(split)), pa.binary()).dictionary_encode()
-        pool, starts, counts = self._encode_pieces(pieces.dictionary)
-        piece = pieces.indices.to_numpy()
-        ends_of_texts = offsets_of(counts[piece])[offsets_of([len(text) for text in split])]
-        return pool[ranges(starts[piece], counts[piece])], np.diff(ends_of_texts)
+        return self.encode_pieces(pieces.dictionary, pieces.indices.to_numpy(), np.fromiter(map(len, split), int))
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The bytes of each run of ids. An id outside the vocabulary stands for no bytes."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.llm.attention import Network, Trainer
 from fieldwork.llm.averaging import averaged_round
-from fieldwork.llm.batches import map_column, map_texts, offsets_of, pack, ranges, slices, unpack
+from fieldwork.llm.batches import LONG_SLICE_BYTES, map_column, map_texts, pack, slices, unpack
 from fieldwork.llm.bpe import Vocabulary
 from fieldwork.llm.corpus import DOCUMENT_KEY, text_digest
 from fieldwork.llm.words import spaced_words
@@ -37,16 +37,17 @@ def _id_type(boundary: int) -> str:
 def encode_subwords(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row's key and packed ``subwords``, stored for the passes that follow.
 
-    Words stand between ASCII white space. Each is encoded with A to Z in lower case, after a space.
+    Words stand between ASCII white space. Each is one piece, after a space and with A to Z in lower case.
     """
 
     def encode(texts: pa.Array) -> dict:
         words = spaced_words(texts)
-        ids, counts = vocabulary.encode(pc.binary_join_element_wise("", words.distinct, " "))
-        in_order = ids.astype(_id_type(len(vocabulary)))[ranges(offsets_of(counts)[words.word], counts[words.word])]
-        return {"subwords": pack(in_order, words.per_row(counts[words.word]).astype(np.int64))}
+        spaced = pc.binary_join_element_wise("", words.distinct, " ")
+        ids, lengths = vocabulary.encode_pieces(spaced, words.word, words.per_row())
+        return {"subwords": pack(ids.astype(_id_type(len(vocabulary))), lengths)}
 
-    return materialize(map_texts(docs.select("doc_id", text_digest(), "text"), encode, "subwords binary"))
+    texts = docs.select("doc_id", text_digest(), "text")
+    return materialize(map_texts(texts, encode, "subwords binary", LONG_SLICE_BYTES))
 
 
 def _subword_counts(encoded: DataFrame, boundary: int) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.batches import map_texts, to_lists
+from fieldwork.llm.batches import LONG_SLICE_BYTES, map_texts, to_lists
 from fieldwork.llm.corpus import DOCUMENT_KEY, text_digest
 from fieldwork.llm.words import spaced_words
 from fieldwork.operators.joins import lookup
@@ -41,7 +41,7 @@ def fit_unigram_model(docs: DataFrame) -> UnigramModel:
         words = spaced_words(texts)
         return {"word": words.distinct, "count": np.bincount(words.word)}
 
-    partial = map_texts(docs.select("text"), count, "word string, count long")
+    partial = map_texts(docs.select("text"), count, "word string, count long", LONG_SLICE_BYTES)
     counts, texts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count"))), docs.count()
     words, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     return UnigramModel(counts, texts, words + texts, distinct + (texts > 0))
@@ -78,7 +78,7 @@ def score_unigrams(docs: DataFrame, model: UnigramModel, frequent_words: int = F
         }
 
     schema = "n_words long, frequent_logs double, rare array<string>"
-    settled = map_texts(docs.select("doc_id", text_digest(), "text"), settle_frequent, schema)
+    settled = map_texts(docs.select("doc_id", text_digest(), "text"), settle_frequent, schema, LONG_SLICE_BYTES)
     rows = materialize(settled.withColumn("row_id", F.monotonically_increasing_id()))
     rare_totals = (
         lookup(rows.select("row_id", F.explode("rare").alias("word")), model.counts, ["word"])
