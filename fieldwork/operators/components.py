@@ -57,7 +57,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     )
     mapping = roots.groupBy("node").agg(F.min(F.struct(rank("root"), "root"))["root"].alias("component"))
     left_over = (
-        roots.join(mapping, "node")
+        lookup(roots, mapping, ["node"], "inner")
         .where(F.col("root") != F.col("component"))
         .select(F.col("root").alias("node"), F.col("component").alias("anchor"))
         .distinct()
