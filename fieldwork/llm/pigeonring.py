@@ -103,10 +103,10 @@ def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _spanning_links(rows: pa.RecordBatch, ring: Ring) -> pa.RecordBatch:
-    """Compare each probe with the later rows of its cell, and return one link per fingerprint at most."""
+    """Compare each probe with the later rows of its cell, and return one link per component at most."""
     cells, starts = rows["cell"].to_numpy(), rows["start"].to_numpy()
-    nodes, node = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
-    bits, root = nodes[node].view(np.uint64), np.arange(len(nodes))
+    nodes, node = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    bits, root = rows["fingerprint"].to_numpy().view(np.uint64), np.arange(len(nodes))
     ends = np.searchsorted(cells, cells, side="right")
     chains = [(ring.chain_masks(links), ring.budget(links)) for links in range(2, ring.segments)]
 
@@ -126,13 +126,13 @@ def _spanning_links(rows: pa.RecordBatch, ring: Ring) -> pa.RecordBatch:
 
 
 def _link_cells(cells: DataFrame, ring: Ring) -> DataFrame:
-    """Edges ``(node, anchor)`` that connect what the close pairs of each cell connect."""
+    """Edges ``(node, anchor)`` between the components that the close pairs of each cell connect."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(rows, ring) for rows in _whole_cells(batches))
 
     arranged = (
-        cells.select("cell", "start", "fingerprint", "is_probe")
+        cells.select("cell", "start", "fingerprint", "component", "is_probe")
         .repartition("cell")
         .sortWithinPartitions("cell", F.desc("is_probe"))
     )
@@ -193,9 +193,13 @@ def hamming_components(
     members = lookup(members, broadcast_if_small(crowded), ["bucket"])
 
     own_block = F.xxhash64("bucket", _block_of(F.col("rows"), block_rows))
-    links = _link_cells(members.withColumns({"cell": own_block, "is_probe": F.lit(True)}), ring)
-    components = _components(links)
+    cells = members.withColumns({"cell": own_block, "component": F.col("fingerprint"), "is_probe": F.lit(True)})
+    components = _components(_link_cells(cells, ring))
     if crowded.isEmpty():
         return components
-    strays = _stray_cells(members.where(F.col("rows").isNotNull()), components, block_rows)
-    return _components(_link_cells(strays, ring).union(components))
+    bridges = _link_cells(_stray_cells(members.where(F.col("rows").isNotNull()), components, block_rows), ring)
+    if bridges.isEmpty():
+        return components
+    joined = _components(bridges)
+    renamed = lookup(components, joined.toDF("component", "joined"), ["component"])
+    return joined.union(renamed.select("fingerprint", F.coalesce("joined", "component"))).distinct()
