@@ -30,7 +30,7 @@ _BASE_PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-_MAY_HOLD_SECRET = r"[:=<]|AKIA|[0-9a-f]{16}"
+_MAY_HOLD_SECRET = r"[:=<(#]|ENV|AKIA|[0-9a-f]{16}"
 
 # How strongly the last words of a name suggest a credential.
 _SENSITIVE_ENDINGS = {
@@ -46,10 +46,19 @@ _PLACEHOLDER = re.compile(
 
 # The lexer's two modes: what may stand before an assignment's value, and the terms of that value.
 _TARGET = re.compile(
-    r"""(?<![\w.-]) -{0,2} (?P<name>[A-Za-z_][\w.-]*+) ["']?\]?       # a variable, key, flag or subscript
-        (?: :[ \t]*+ &?[A-Za-z][\w.\[\]]*+ (?=[ \t]++=) )?            # its declared type
-        [ \t]*+ (?: := | => | =(?!=) | :(?![/:]) ) [ \t]*+
-      | <(?P<tag>[A-Za-z_][\w.:-]*+)> [ \t]*+""",
+    r"""(?<![\w.-]) (?:
+            (?:name|key) ["']? [ \t]*+ [:=] [ \t]*+ ["']?
+            (?P<entry>[A-Za-z_][\w.:-]*+) ["']? ,? \s*+               # an entry with a name field and a value field
+            ["']? value ["']? [ \t]*+ [:=] [ \t]*+
+          | -{0,2} (?P<name>[A-Za-z_][\w.-]*+) ["']?\]?               # a variable, key, flag or subscript
+            (?: :[ \t]*+ &?[A-Za-z][\w.\[\]]*+ (?=[ \t]++=) )?        # its declared type
+            [ \t]*+ (?: := | => | =(?!=) | :(?![/:]) ) [ \t]*+
+          | (?:\#define|ENV) [ \t]++ (?P<macro>[A-Za-z_]\w*+) [ \t]++ (?![:=]) )
+      | <(?P<tag>[A-Za-z_][\w.:-]*+)> [ \t]*+
+      | \. (?:[Ss]et|[Ww]ith) (?P<setter>[A-Z_]\w*+) \( \s*+ (?!["'][\w.-]++["'],)
+      | \( \s*+ ["'] (?P<argument>[A-Za-z_][\w.-]*+) ["'] , \s*+      # a call that takes a name and then its value,
+        (?! [\w.-]++[ \t]*+[:=] | ["'][A-Za-z_]++["'] )               # which is neither a keyword nor another name
+    """,
     re.VERBOSE,
 )
 _TERM = re.compile(
@@ -58,6 +67,9 @@ _TERM = re.compile(
       | (?P<bare>(?: \$\{\w+\} | (?![?&][\w.-]++=) [^\s"'`,;<>(){}\[\]] )++) (?![(\[])""",
     re.VERBOSE,
 )
+_INDENTED_BLOCK = re.compile(
+    r"[|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)(?P<lines>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)"
+)
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]++(?=["'])""")
 _INTERPOLATION = re.compile(r"\$?\{([\w.]+)\}|\$([A-Za-z_]\w*)")
 _IDENTIFIER = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+|[A-Za-z]*_[A-Za-z_]*")
@@ -117,7 +129,11 @@ def _assignments(text: str) -> Iterator[_Assignment]:
     """The text's assignments in order. A name stands for what was last assigned to it."""
     constants, position = {}, 0
     while target := _TARGET.search(text, position):
-        assignment, position = _Assignment(target["name"] or target["tag"]), target.end()
+        assignment, position = _Assignment(target[target.lastgroup]), target.end()
+        # Under any other name, a YAML block may be a whole file, with assignments of its own.
+        if _sensitivity(assignment.name) and (block := _INDENTED_BLOCK.match(text, position)):
+            assignment.add_literal(text, *block.span("lines"))
+            position = block.end()
         term = _TERM.match(text, position)
         while term:
             _read_term(text, term, assignment, constants)
