@@ -3,92 +3,134 @@
 Suffixes are ranked by prefix doubling (Manber and Myers, 1993): the ranks of adjacent prefixes,
 side by side, order the prefixes of twice the length. Only distinct tuples of ranks are sorted, so a
 run that a third of the corpus shares is one row in the sort.
+
+Each level refines the order of the one before. A suffix's *path*, its ranks up to the level that
+covers all of it, therefore sorts as the suffix does. So a sequence takes no part in the levels
+beyond its own length, and one very long repeat does not make the short ones cost more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.operators.joins import lookup
 from fieldwork.operators.ordering import number_rows, running_min
 from fieldwork.session import materialize
 
-# Two doublings share the shuffles of one round, which then sorts tuples of four ranks.
-DOUBLINGS_PER_ROUND = 2
+# Two doublings share the shuffles of one level, which then sorts tuples of four ranks.
+DOUBLINGS_PER_LEVEL = 2
 
 _PAST_THE_END = -1
 
 
+class Level(NamedTuple):
+    """The ``rank`` of each distinct tuple of ``parts``, which are the ranks of prefixes of ``part_length``."""
+
+    part_length: int
+    ranks: DataFrame
+
+
 def rank_distinct(rows: DataFrame, column: str) -> DataFrame:
     """Rows that are distinct in ``column``, with a ``rank`` from 0 that rises with it, not always by one."""
     return materialize(rows.orderBy(column).withColumn("rank", F.monotonically_increasing_id()))
 
 
-def sort_suffixes(
-    symbols: DataFrame, doublings_per_round: int = DOUBLINGS_PER_ROUND
-) -> tuple[DataFrame, dict[int, DataFrame]]:
-    """Replace the ``rank`` of each symbol of a ``sequence`` by that of the suffix from its ``position``.
+def sort_suffixes(symbols: DataFrame, doublings_per_level: int = DOUBLINGS_PER_LEVEL) -> tuple[DataFrame, list[Level]]:
+    """Replace the ``rank`` of each symbol of a ``sequence`` by the ``path`` of the suffix from its ``position``.
 
-    Equal suffixes share a rank, and each also gets its ``length``. The second result holds every
-    round's table from a ``rank`` to its ``parts``, under the length of those parts.
+    Equal suffixes share a path, and each also gets its ``length``. The second result has the levels,
+    in the order in which a path lists their ranks.
     """
-    in_order = Window.partitionBy("sequence").orderBy("position")
-    suffixes = symbols.withColumn(
-        "length", F.max("position").over(Window.partitionBy("sequence")) - F.col("position") + 1
-    )
-    width, reach, rounds, distinct_before = 2**doublings_per_round, 1, {}, None
+    whole = Window.partitionBy("sequence")
+    in_order = whole.orderBy("position")
+    unsettled = symbols.withColumns({
+        "length": F.max("position").over(whole) - F.col("position") + 1,
+        "sequence_length": F.count("*").over(whole),
+        "path": F.array().cast("array<long>"),
+    })
+    width, reach, levels, settled = 2**doublings_per_level, 1, [], []
     while True:
         parts = F.array(*(F.lead("rank", part * reach, _PAST_THE_END).over(in_order) for part in range(width)))
-        extended = materialize(suffixes.withColumn("parts", parts).drop("rank"))
+        extended = materialize(unsettled.withColumn("parts", parts).drop("rank"))
         ranks = rank_distinct(extended.groupBy("parts").agg(F.max("length").alias("longest")), "parts")
-        rounds[reach] = ranks.drop("longest")
-        suffixes = lookup(extended, rounds[reach], ["parts"]).drop("parts")
-        distinct, longest = ranks.agg(F.count("*"), F.zeroifnull(F.max("longest"))).first()
+        levels.append(Level(reach, ranks.drop("longest")))
+        is_covered = (F.size("path") > 0) & (F.col("length") <= reach)
+        path = F.when(is_covered, F.col("path")).otherwise(F.concat("path", F.array("rank")))
+        ranked = lookup(extended, levels[-1].ranks, ["parts"]).withColumn("path", path).drop("parts")
+
+        told_apart = F.count("*") - F.count_distinct(F.col("parts")[0])
+        splits, longest = ranks.agg(told_apart, F.zeroifnull(F.max("longest"))).first()
         reach *= width
-        # Once a round tells no more suffixes apart, no later round will.
-        if reach >= longest or distinct == distinct_before:
-            return materialize(suffixes), rounds
-        distinct_before = distinct
+        # Once a level tells no more suffixes apart, no later level will.
+        if reach >= longest or not splits:
+            return materialize(reduce(DataFrame.union, settled, ranked).drop("rank", "sequence_length")), levels
+        settled.append(ranked.where(F.col("sequence_length") <= reach))
+        unsettled = ranked.where(F.col("sequence_length") > reach)
 
 
-def with_common_prefixes(distinct: DataFrame, rounds: dict[int, DataFrame]) -> DataFrame:
-    """Give each distinct suffix ``rank`` its ``place`` in the array, and its ``lcp`` with the one before.
+def _first_difference(ours: str, theirs: str) -> Column:
+    """The first index at which two arrays differ; null if one is missing or is a prefix of the other."""
+    equal = F.zip_with(ours, theirs, lambda left, right: left == right)
+    return F.nullifzero(F.array_position(equal, False)).cast("int") - 1
 
-    Two ranks are unfolded into their parts round by round, from the last. Equal leading parts add
-    their length, and the first unequal pair is unfolded next.
+
+def _unfold(pairs: DataFrame, level: Level) -> DataFrame:
+    """Add the equal leading parts of the ranks ``ours`` and ``theirs`` to ``lcp``, and go on with the next parts.
+
+    A part that lies past the end of its sequence has no parts of its own, and adds nothing.
+    """
+    for side in ("ours", "theirs"):
+        parts = level.ranks.select(F.col("rank").alias(side), F.col("parts").alias(f"{side}_parts"))
+        pairs = lookup(pairs, parts, [side])
+    equal = _first_difference("ours_parts", "theirs_parts")
+    return pairs.withColumns({
+        "lcp": F.col("lcp") + F.zeroifnull(equal) * level.part_length,
+        "ours": F.get("ours_parts", equal),
+        "theirs": F.get("theirs_parts", equal),
+    }).drop("ours_parts", "theirs_parts")
+
+
+def with_common_prefixes(distinct: DataFrame, levels: list[Level]) -> DataFrame:
+    """Give each distinct ``path``, with its ``length``, its ``place`` in the array and its ``lcp`` with the one before.
+
+    Two neighbours are unfolded from the level at which their paths part, which for most is the first.
+    If their paths do not part, the earlier suffix is a prefix of the later one.
     """
-    placed = materialize(number_rows(distinct, [], ["rank"], "place"))
-    before = placed.select((F.col("place") + 1).alias("place"), F.col("rank").alias("theirs"))
-    pairs = placed.join(before, "place", "left").withColumns({"ours": F.col("rank"), "lcp": F.lit(0).cast("long")})
-    for reach, ranks in reversed(rounds.items()):
-        for side in ("ours", "theirs"):
-            pairs = lookup(
-                pairs, ranks.select(F.col("rank").alias(side), F.col("parts").alias(f"{side}_parts")), [side]
-            )
-        equal = (F.array_position(F.zip_with("ours_parts", "theirs_parts", lambda a, b: a == b), False) - 1).cast("int")
-        pairs = pairs.withColumns({
-            "lcp": F.col("lcp") + F.zeroifnull(equal) * reach,
-            "ours": F.get("ours_parts", equal),
-            "theirs": F.get("theirs_parts", equal),
-        }).drop("ours_parts", "theirs_parts")
-    return materialize(pairs.drop("ours", "theirs"))
-
-
-def earlier_copies(symbols: DataFrame, least: int, doublings_per_round: int = DOUBLINGS_PER_ROUND) -> DataFrame:
+    placed = materialize(number_rows(distinct, [], ["path"], "place"))
+    before = placed.select((F.col("place") + 1).alias("place"), F.struct("path", "length").alias("before"))
+    neighbours = placed.join(before, "place", "left").withColumn("level", _first_difference("path", "before.path"))
+    parting = F.col("level")
+    pairs = materialize(
+        neighbours.withColumns({
+            "lcp": F.zeroifnull(F.when(parting.isNull(), F.col("before.length"))).cast("long"),
+            "ours": F.get("path", parting),
+            "theirs": F.get("before.path", parting),
+        }).drop("before")
+    )
+    unfolded = pairs.limit(0)
+    for number, level in reversed(list(enumerate(levels))):
+        unfolded = _unfold(unfolded.union(pairs.where(parting == number)), level)
+    return materialize(unfolded.union(pairs.where(parting.isNull())).drop("level", "ours", "theirs"))
+
+
+def earlier_copies(symbols: DataFrame, least: int, doublings_per_level: int = DOUBLINGS_PER_LEVEL) -> DataFrame:
     """The symbols with ``shared``: a length, ``least`` or more, for which their suffix repeats an earlier one.
 
     An LCP interval is a longest stretch of the array whose neighbours have ``least`` symbols in
     common. Its suffixes all start with one run, which cannot be extended for all of them. The
     interval's lowest sequence and position is the original and gets null, as does a unique suffix.
     """
-    suffixes, rounds = sort_suffixes(symbols, doublings_per_round)
+    suffixes, levels = sort_suffixes(symbols, doublings_per_level)
     here = F.struct("sequence", "position")
     long_enough = suffixes.where(F.col("length") >= least)
-    distinct = long_enough.groupBy("rank").agg(F.min(here).alias("first"), F.max("length").alias("length"))
+    distinct = long_enough.groupBy("path").agg(F.min(here).alias("first"), F.max("length").alias("length"))
     opens = F.col("lcp") < least
-    marked = with_common_prefixes(distinct, rounds).select(
-        "rank",
+    marked = with_common_prefixes(distinct, levels).select(
+        "path",
         "place",
         "first",
         F.when(opens, -F.col("place")).alias("interval"),
@@ -96,7 +138,7 @@ def earlier_copies(symbols: DataFrame, least: int, doublings_per_round: int = DO
     )
     members = materialize(running_min(marked, [], ["place"], ["interval"]))
     intervals = members.groupBy("interval").agg(F.min("first").alias("original"), F.min("common").alias("shared"))
-    repeats = lookup(members.select("rank", "interval"), intervals, ["interval"])
-    return lookup(suffixes, repeats, ["rank"]).select(
+    repeats = lookup(members.select("path", "interval"), intervals, ["interval"])
+    return lookup(suffixes, repeats, ["path"]).select(
         *symbols.drop("rank").columns, F.when(here != F.col("original"), F.col("shared")).alias("shared")
     )

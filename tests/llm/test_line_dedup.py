@@ -32,26 +32,33 @@ def non_blank_lines(text):
     return [content for line in (text or "").split("\n") if (content := line.strip(" \t\x0b\x0c\r"))]
 
 
-@pytest.mark.parametrize("doublings_per_round", [1, 2])
-def test_suffixes_are_sorted_and_know_their_common_prefixes(spark, doublings_per_round):
+def symbol_table(spark, sequences):
+    rows = [(number, *placed) for number, symbols in enumerate(sequences) for placed in enumerate(symbols)]
+    return spark.createDataFrame(rows, "sequence int, position int, rank long")
+
+
+@pytest.mark.parametrize("doublings_per_level", [1, 2])
+def test_suffixes_are_sorted_and_know_their_common_prefixes(spark, doublings_per_level):
     draw = random.Random(1)
-    shared = draw.choices(range(3), k=12)
+    shared = draw.choices(range(3), k=18)
     sequences = [shared + [0], shared + [2], shared, shared, [1] * 9, [2], draw.choices(range(2), k=15)]
-    rows = [
-        (number, position, symbol)
-        for number, symbols in enumerate(sequences)
-        for position, symbol in enumerate(symbols)
-    ]
-    symbols = spark.createDataFrame(rows, "sequence int, position int, rank long")
-    suffixes, rounds = suffix_array.sort_suffixes(symbols, doublings_per_round)
-    content = {row.rank: tuple(sequences[row.sequence][row.position :]) for row in suffixes.collect()}
-    found = suffix_array.with_common_prefixes(suffixes.select("rank").distinct(), rounds).orderBy("place").collect()
-
-    ordered = sorted({tuple(sequences[number][position:]) for number, position, _ in rows})
-    expected = [
-        (suffix, len(os.path.commonprefix([before, suffix]))) for before, suffix in zip([(), *ordered], ordered)
-    ]
-    assert [(content[row.rank], row.lcp) for row in found] == expected
+    sequences += [part for length in (2, 4, 5, 16) for part in (shared[:length], shared[-length:])]
+    suffixes, levels = suffix_array.sort_suffixes(symbol_table(spark, sequences), doublings_per_level)
+    content = {(tuple(row.path), tuple(sequences[row.sequence][row.position :])) for row in suffixes.collect()}
+    found = suffix_array.with_common_prefixes(suffixes.select("path", "length").distinct(), levels)
+
+    ordered = sorted({tuple(symbols[start:]) for symbols in sequences for start in range(len(symbols))})
+    common = [len(os.path.commonprefix(pair)) for pair in zip([(), *ordered], ordered)]
+    paths, in_path_order = zip(*sorted(content))
+    assert list(in_path_order) == ordered
+    assert [(tuple(row.path), row.lcp) for row in found.orderBy("place").collect()] == list(zip(paths, common))
+
+
+def test_short_sequences_take_no_part_in_the_levels_of_a_long_one(spark):
+    short = [[number, number + 1, number + 2] for number in range(1, 500)]
+    suffixes, levels = suffix_array.sort_suffixes(symbol_table(spark, [[0] * 40, *short]))
+    assert suffixes.count() == 40 + 3 * len(short)
+    assert [level.ranks.count() for level in levels[1:]] == [16, 40]
 
 
 @pytest.mark.parametrize("run_lines", [2, 3])
@@ -68,9 +75,8 @@ def test_later_runs_go_as_brute_force_says(spark, run_lines):
         (row[0], expected[row[0], row[1] or ""], len(non_blank_lines(row[1]))) for row in rows
     )
     for row in found:
-        assert row.n_removed == sum(
-            end - start for start, end in row.removed_runs
-        ) == row.n_lines - len(non_blank_lines(row.text))
+        assert row.n_removed == sum(end - start for start, end in row.removed_runs)
+        assert row.n_removed == row.n_lines - len(non_blank_lines(row.text))
 
 
 def test_all_but_the_copies_stays_byte_for_byte(spark):
