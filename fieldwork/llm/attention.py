@@ -19,6 +19,9 @@ from fieldwork.llm.batches import offsets_of, owners_of, ranges
 # Attention scores and logits are clipped to this, so that a softmax needs no pass for its maximum.
 _LOGIT_LIMIT = 30
 
+# The class logits are computed in bits, since ``exp2`` is faster than ``exp``.
+_BITS_PER_NAT = math.log2(math.e)
+
 # How much faster than the dense layers an embedding learns from one occurrence.
 _EMBEDDING_GAIN = 2
 
@@ -66,8 +69,19 @@ class _Pass(NamedTuple):
     total_odds: np.ndarray
 
 
-def _clipped_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _clipped(values: np.ndarray, limit: float) -> np.ndarray:
+    """Few arrays hold a value beyond the limit, and looking for one is faster than clipping."""
+    return values if -limit <= values.min() and values.max() <= limit else np.clip(values, -limit, limit)
+
+
+def _grouped(values: np.ndarray) -> np.ndarray:
+    """Eight windows to a matrix where that fits, which is the fastest size for products with the weights."""
+    return values.reshape(len(values) // math.gcd(len(values), 8), -1, values.shape[-1])
+
+
+def _through(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``inputs @ weights``, taken in groups."""
+    return (_grouped(inputs) @ weights).reshape(*inputs.shape[:-1], -1)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -87,10 +101,8 @@ def _transposed(matrices: np.ndarray) -> np.ndarray:
 
 
 def _weight_gradient(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
-    """The sum of the outer products at all positions, taken over eight windows at a time where that fits."""
-    groups = len(inputs) // math.gcd(len(inputs), 8)
-    inputs, d_outputs = (part.reshape(groups, -1, part.shape[-1]) for part in (inputs, d_outputs))
-    return _window_sums(inputs.mT @ d_outputs)
+    """The sum of the outer products at all positions."""
+    return _window_sums(_grouped(inputs).mT @ _grouped(d_outputs))
 
 
 @dataclass(frozen=True)
@@ -153,18 +165,19 @@ class Network:
 
     def _forward(self, layers: Layers, inputs: np.ndarray) -> _Pass:
         embedded = layers.embeddings.take(inputs, axis=0)
-        current, keys, distances = embedded[:, -self.stride :], _transposed(embedded), self._distances()
-        queries = current @ layers.query_key
-        attention = _clipped_exp(queries @ keys)
+        current, keys, distances = embedded[:, -self.stride :].copy(), _transposed(embedded), self._distances()
+        queries = _through(current, layers.query_key)
+        scores = queries @ keys
+        attention = np.exp(_clipped(scores, _LOGIT_LIMIT), out=scores)
         attention *= np.exp(layers.distance_bias)[distances] * (distances >= 0)
         attention *= 1 / _row_sums(attention)
         context = attention @ embedded
-        hidden = current @ layers.from_current
-        hidden += context @ layers.from_context
+        hidden = _through(current, layers.from_current)
+        hidden += _through(context, layers.from_context)
         np.tanh(hidden, out=hidden)
-        logits = hidden @ layers.output
-        logits += np.tile(layers.class_bias, (self.stride, 1))
-        odds = _clipped_exp(logits)
+        logits = _through(hidden, layers.output * _BITS_PER_NAT)
+        logits += np.tile(layers.class_bias * _BITS_PER_NAT, (self.stride, 1))
+        odds = np.exp2(_clipped(logits, _LOGIT_LIMIT * _BITS_PER_NAT), out=logits)
         return _Pass(embedded, keys, current, queries, attention, context, hidden, odds, _row_sums(odds))
 
     def log_probabilities(self, layers: Layers, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
