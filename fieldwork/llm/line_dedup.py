@@ -10,7 +10,7 @@ from fieldwork.llm.expressions import consecutive_spans, index_range, let
 from fieldwork.llm.suffix_array import earlier_copies, rank_distinct
 from fieldwork.operators.joins import lookup
 
-RUN_LINES = 2
+RUN_LINES = 1
 LONG_LINE_WORDS = 50
 
 
@@ -89,8 +89,9 @@ def find_repeated_lines(
 ) -> DataFrame:
     """For every row: doc_id, ``n_lines``, ``n_removed``, the ``removed_runs`` and the ``text`` without them.
 
-    A run of lines goes if it also starts at an earlier place, and either has ``run_lines`` lines or
-    holds a line of ``long_line_words`` words. Places are ordered by id, with null last, then by text
+    A run of lines goes if it also starts at an earlier place. By default one line is a run, so a lone
+    banner or footer goes too. A larger ``run_lines`` spares the shorter runs, except those that
+    hold a line of ``long_line_words`` words. Places are ordered by id, with null last, then by text
     digest and by line. Lines are compared without white space at their ends. Blank lines neither
     count nor break a run, and go with the line before them. Runs count lines from 0, the end exclusive.
 

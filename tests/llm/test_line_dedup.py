@@ -61,7 +61,7 @@ def test_short_sequences_take_no_part_in_the_levels_of_a_long_one(spark):
     assert [level.ranks.count() for level in levels[1:]] == [16, 40]
 
 
-@pytest.mark.parametrize("run_lines", [2, 3])
+@pytest.mark.parametrize("run_lines", [1, 2, 3])
 def test_later_runs_go_as_brute_force_says(spark, run_lines):
     draw = random.Random(run_lines)
     pool = ["a", "b", " b\t", "c", "d", "e", "f", "g", "", "  ", "one long line here", "and this other one"]
@@ -79,12 +79,20 @@ def test_later_runs_go_as_brute_force_says(spark, run_lines):
         assert row.n_removed == row.n_lines - len(non_blank_lines(row.text))
 
 
-def test_all_but_the_copies_stays_byte_for_byte(spark):
+def test_a_lone_short_line_stays_only_at_its_first_place(spark):
+    rows = [(n, f"Story {n}\nBack to top\nEnd {n}\nBack to top") for n in range(30)]
+    found = line_dedup.find_repeated_lines(documents(spark, rows)).select("doc_id", "n_removed", "text")
+    first = (0, 1, "Story 0\nBack to top\nEnd 0")
+    assert bag(found) == bag([first, *((n, 2, f"Story {n}\nEnd {n}") for n in range(1, 30))])
+
+
+@pytest.mark.parametrize("settings, lone_copy", [({}, ""), ({"run_lines": 2}, "Home\n")])
+def test_all_but_the_copies_stays_byte_for_byte(spark, settings, lone_copy):
     passage = prose(1, 55)
     before_and_after = [
         (f"\n Menu\nHome\nAbout\n{passage}\n", f"\n Menu\nHome\nAbout\n{passage}\n"),
         ("Mine \r\n\nMenu\n\nHome\r\nAbout\n\n  end\n", "Mine \r\n\n  end\n"),
-        ("Home\nis only one short line", "Home\nis only one short line"),
+        ("Home\nis only one short line", f"{lone_copy}is only one short line"),
         (f"Quote:\n{passage}", "Quote:"),
         ("Home\nAbout", ""),
         ("la\nla\nla\nla", "la"),
@@ -93,4 +101,4 @@ def test_all_but_the_copies_stays_byte_for_byte(spark):
     before, after = (
         documents(spark, [(n, text, "en") for n, text in enumerate(texts)]) for texts in zip(*before_and_after)
     )
-    assert bag(line_dedup.drop_repeated_lines(before)) == bag(after)
+    assert bag(line_dedup.drop_repeated_lines(before, **settings)) == bag(after)
