@@ -27,16 +27,24 @@ class BlockMaxIndex:
 
         indexed = examples.take(arranged)
         block, slot = np.divmod(owners_of(indexed.lengths), block_size)
-        self.maxima = np.zeros((len(self.members), n_terms))
-        np.maximum.at(self.maxima, (block, indexed.columns), indexed.values)
         cells = block * n_terms + indexed.columns
         order = np.argsort(cells, kind="stable")
         self.cells, self.slots, self.weights = cells[order], slot[order], indexed.values[order]
+        # Only cells with postings have a maximum, so the index grows with the postings and not with blocks times terms.
+        self.filled, starts = np.unique(self.cells, return_index=True)
+        self.maxima, self.n_terms = np.maximum.reduceat(self.weights, starts), n_terms
+
+    def _bounds(self, queries: SparseRows, block: int) -> np.ndarray:
+        """For each query, a score that no member of the block exceeds."""
+        own = slice(*np.searchsorted(self.filled, [block * self.n_terms, (block + 1) * self.n_terms]))
+        maxima = np.zeros(self.n_terms)
+        maxima[self.filled[own] - block * self.n_terms] = self.maxima[own]
+        return queries.row_sums(maxima[queries.columns] * queries.values)
 
     def _block_scores(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """The dot products of each query with the members of its own block."""
         size, owner = self.members.shape[1], owners_of(queries.lengths)
-        wanted = blocks[owner] * self.maxima.shape[1] + queries.columns
+        wanted = blocks[owner] * self.n_terms + queries.columns
         first = np.searchsorted(self.cells, wanted)
         counts = np.searchsorted(self.cells, wanted, side="right") - first
         postings = ranges(first, counts)
@@ -52,7 +60,7 @@ class BlockMaxIndex:
         """
         best = np.full((len(queries.lengths), k), NO_EXAMPLE)
         scores, active = np.zeros(best.shape), np.arange(len(best))
-        bounds = np.stack([queries.row_sums(maxima[queries.columns] * queries.values) for maxima in self.maxima])
+        bounds = np.stack([self._bounds(queries, block) for block in range(len(self.members))])
         for blocks in np.argsort(-bounds, axis=0):
             bound = bounds[blocks[active], active]
             active = active[(bound > 0) & (bound + 10.0**-_DECIMALS >= scores[active, -1])]

@@ -24,7 +24,6 @@ from fieldwork.llm.words import SparseRows, Words, count_matrix, plain_words
 from fieldwork.session import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4096
 NEIGHBOURS = 15
 TOXIC_FROM = 0.7
 
@@ -73,8 +72,8 @@ def _describe_examples(texts: pa.Array) -> dict:
     }
 
 
-def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> pa.Array:
-    """Up to ``max_terms`` terms that toxic examples hold more often than chance explains, the most precise first.
+def select_terms(examples: DataFrame) -> pa.Array:
+    """All terms that toxic examples hold more often than chance explains, the most precise first.
 
     Near copies count once, or every word of a much-copied toxic text would look toxic. A term needs
     a likelihood ratio above the number of terms that are as frequent and so had the same chance.
@@ -107,7 +106,7 @@ def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> pa.Array:
         .join(F.broadcast(rivals), "texts")
         .where(evidence > F.log("rivals"))
     )
-    chosen = telling.orderBy(F.desc(evidence), "term").take(max_terms)
+    chosen = telling.orderBy(F.desc(evidence), "term").collect()
     # Of stems that tell the same, the longest comes first, since it fits the fewest harmless words.
     chosen.sort(key=lambda row: (-row.toxic / (row.texts + _DOUBT), -len(row.term)))
     return pa.array([row.term for row in chosen], pa.string())
@@ -171,17 +170,16 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` documents with a ``labels.toxic``, over at most ``max_terms`` terms.
+    """Index at most ``max_examples`` documents with a ``labels.toxic``, over all their telling terms.
 
-    Those two bound the model. Document frequencies are counted over all of ``docs``.
+    The examples bound the model. Document frequencies are counted over all of ``docs``.
     ``corpus.labelled_sample`` picks the examples and settles null, repeated and conflicting labels.
     Without any label every score is one half.
     """
     examples = materialize(labelled_sample(docs, labels, "toxic", max_examples))
-    terms = select_terms(examples, max_terms)
+    terms = select_terms(examples)
 
     def count_terms(texts: pa.Array) -> dict:
         lengths, columns, values = term_counts(plain_words(texts), terms)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import numpy as np
 import pytest
 
@@ -67,6 +70,18 @@ def test_only_toxic_rows_go(spark, model):
     assert bag(toxicity.drop_toxic(docs, model)) == bag(documents(spark, clean))
 
 
+def test_every_insult_of_a_large_vocabulary_is_found(spark):
+    # Each of the 729 insults has six stems of its own, which makes over 5,000 terms.
+    insults = ["".join(letters) + "grobnik" for letters in itertools.product("bcfghjqwx", repeat=3)]
+    used = [insult for seed in range(8) for insult in random.Random(seed).sample(insults, len(insults))]
+    toxic = [" ".join(used[start : start + 6]) for start in range(0, len(used), 6)]
+    rows = list(enumerate([*toxic, *(prose(n, 60) for n in range(3000))]))
+    labels = [(n, None, int(n < len(toxic))) for n, _ in rows]
+    model = toxicity.fit_toxicity_model(documents(spark, rows), table(spark, "labels", labels))
+    scored = toxicity.score_toxicity(documents(spark, list(enumerate(insults))), model).collect()
+    assert sum(bool(row.neighbours) and row.score >= toxicity.TOXIC_FROM for row in scored) == len(insults)
+
+
 def test_held_out_accuracy_and_calibration_on_the_sample(spark):
     data_dir = sample_dir("sf0.1")
     scored = queries.toxicity_scores(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
