@@ -19,10 +19,11 @@ from fieldwork.llm.licence_rules import CATEGORIES, RIGHTS_RESERVED, RULES, SENT
 
 UNKNOWN = "unknown"
 
-# A sentence is legal if it holds one of these.
+# A sentence is legal if it holds every word of one of these. Everyday words count only in pairs.
 LEGAL_WORDS = (
     "licen", "rights", "permission", "distribut", "warrant", "domain", "reproduced", "misrepresented",
     "advertising", "gpl", "released", "published", "available",
+    "provided under", "modify under", "software provided", "endorse promote",
 )
 
 # A legal sentence that is not known counts as ``UNKNOWN`` if it holds one of these.
@@ -53,7 +54,8 @@ def sentence_identifiers(text: Column, sentences: Mapping[str, str], legal_words
     patterns = list(sentences.values())
 
     def is_legal(part: Column) -> Column:
-        return F.exists(F.lit(list(legal_words)), lambda word: part.contains(word))
+        entries = F.lit([entry.split() for entry in legal_words])
+        return F.exists(entries, lambda words: F.forall(words, lambda word: part.contains(word)))
 
     def identify(normalised: Column) -> Column:
         phrases = matches(normalised, rf"(?<![^ ]){_NOT_NEGATED}{_any_of(patterns)}(?![^ ])")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fieldwork.llm import licences
@@ -40,6 +42,11 @@ CASES = {
     "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": (
         ["MPL-2.0"], "weak-copyleft"
     ),
+    "This dataset is provided under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non-commercial"),
+    "You may modify it\n * under the terms of the MPL 2.0.": (["MPL-2.0"], "weak-copyleft"),
+    comment(GRANT, SOURCE, BINARY, 'This software is provided "as is".'): (["BSD-2-Clause"], "permissive"),
+    comment(GRANT, SOURCE, BINARY, ENDORSEMENT.replace("permission", "consent")): (["BSD-3-Clause"], "permissive"),
+    "Lunch is provided at noon or later. Sooner or later we modify the menu.": ([], "none"),
     "All rights reserved.": (["All-Rights-Reserved"], "proprietary"),
     MIT: (["MIT"], "permissive"),
     GNU.format("General", 3): (["GPL-3.0-or-later"], "copyleft"),
@@ -79,6 +86,26 @@ def test_rules_use_known_sentences_and_categories():
         assert set(rule.sentences.replace("?", "").replace("|", " ").split()) <= set(SENTENCES)
 
 
+def wordings(pattern):
+    """The pattern with every choice of its alternatives and optional groups."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if not group:
+        return {pattern}
+    choices = group[1].split("|") + [""] * len(group[2])
+    return set().union(*(wordings(pattern[: group.start()] + choice + pattern[group.end() :]) for choice in choices))
+
+
+def test_every_wording_of_a_known_sentence_is_legal():
+    missed = {
+        identifier
+        for identifier, pattern in SENTENCES.items()
+        for wording in wordings(pattern)
+        if not any(all(word in wording for word in entry.split()) for entry in licences.LEGAL_WORDS)
+    }
+    # "Or later" qualifies a version within a legal sentence. By itself it is everyday speech.
+    assert missed == {"or-later"}
+
+
 def test_odd_documents_have_no_licence(spark):
     found = licences.scan_licences(documents(spark, odd_documents()))
     assert bag(found) == bag((row[0], [], "none", [], []) for row in odd_documents())
