@@ -46,23 +46,27 @@ def _record() -> Column:
 
 
 def _variants(records: DataFrame) -> DataFrame:
-    """A ``key`` for each clue as it is and with any one character deleted. Clues one edit apart share one."""
+    """A ``key`` for each clue as it is and with any one character deleted. Clues one edit apart share one.
+
+    Records share a ``pattern`` if they spell the clue alike and lack the same other clues.
+    """
+    lacking = (F.isnull(f"record.{clue}") for clue in (*_CLUES, "mailbox_digits"))
     clues = records.select(
-        "id", "is_contact", F.posexplode(F.array(*(f"record.{clue}" for clue in _CLUES))).alias("clue", "text")
-    )
+        "*", F.posexplode(F.array(*(f"record.{clue}" for clue in _CLUES))).alias("clue", "text")
+    ).select("id", "is_contact", "clue", "text", F.xxhash64("text", *lacking).alias("pattern"))
     gaps = F.sequence(F.lit(0), F.when(F.length("text") <= _LONGEST_CLUE, F.length("text")).otherwise(0))
     keys = F.transform(
         gaps, lambda gap: F.xxhash64("clue", F.concat(F.left("text", gap - 1), F.substr("text", gap + 1)))
     )
-    return clues.dropna().select("id", "is_contact", "clue", F.explode(F.array_distinct(keys)).alias("key"))
+    return clues.dropna().select("id", "is_contact", "clue", "pattern", F.explode(F.array_distinct(keys)).alias("key"))
 
 
 def _candidate_pairs(records: DataFrame, block_contacts: int) -> DataFrame:
     """Each sign-up record with every contact of its blocks.
 
     A block holds the records that are within one edit on some clues. A crowded one, such as a common
-    name, is split by each further clue until it is small or no clue is left. So a pair is compared
-    unless all that it nearly agrees on is shared with a crowd, and then it singles out nobody.
+    name, is split by each further clue until it is small or no clue is left. For the rest of
+    the crowd, whom no further clue singles out, the first contact of each pattern ``stands_in``.
     """
     blocks, crowded_variants, found = _variants(records), None, []
     for clues_used in range(1, len(_CLUES) + 1):
@@ -70,19 +74,23 @@ def _candidate_pairs(records: DataFrame, block_contacts: int) -> DataFrame:
         mixed = sizes.where(F.col("contacts").between(1, F.col("members") - 1))
         sized = materialize(lookup(blocks, mixed.hint("merge"), ["key"], "inner"))
         is_crowded = (F.col("contacts") > block_contacts) & (clues_used < len(_CLUES))
-        contacts = sized.where(~is_crowded & F.col("is_contact")).select("key", F.col("id").alias("master_row"))
-        found.append(lookup(sized.where(~F.col("is_contact")), contacts, ["key"], "inner").select("id", "master_row"))
+        crowded = sized.where(is_crowded).select("id", "is_contact", "clue", "pattern", "key")
+        few = sized.where(~is_crowded & F.col("is_contact")).select("key", "id", F.lit(False))
+        firsts = crowded.where("is_contact").groupBy("key", "pattern").agg(F.min("id"), F.lit(True)).drop("pattern")
+        contacts = few.union(firsts).toDF("key", "master_row", "stands_in")
+        paired = lookup(sized.where(~F.col("is_contact")), contacts, ["key"], "inner")
+        found.append(paired.select("id", "master_row", "stands_in"))
 
-        crowded = sized.where(is_crowded).select("id", "is_contact", "clue", "key")
         if crowded.isEmpty():
             break
         if crowded_variants is None:
-            crowded_variants = crowded.toDF("id", "is_contact", "further_clue", "further_key")
+            crowded_variants = crowded.toDF("id", "is_contact", "further_clue", "further_pattern", "further_key")
         further = crowded.join(crowded_variants, ["id", "is_contact"]).where(F.col("further_clue") > F.col("clue"))
         blocks = further.select(
-            "id", "is_contact", F.col("further_clue").alias("clue"), F.xxhash64("key", "further_key").alias("key")
+            "id", "is_contact", F.col("further_clue").alias("clue"),
+            *(F.xxhash64(name, f"further_{name}").alias(name) for name in ("pattern", "key")),
         )
-    return reduce(DataFrame.union, found).distinct()
+    return reduce(DataFrame.union, found).groupBy("id", "master_row").agg(F.every("stands_in").alias("stands_in"))
 
 
 def _distance(clue: str) -> Column:
@@ -128,13 +136,14 @@ def score_matches(contacts: DataFrame, master: DataFrame, block_contacts: int =
     candidates = _candidate_pairs(records.toDF("id", "is_contact", "record"), block_contacts)
     pairs = materialize(
         lookup(candidates, known, ["master_row"]).join(signups, "id").select(
-            "id", "master_row", "unmatched",
+            "id", "master_row", "unmatched", "stands_in",
             *((F.col(f"signup.{key}") == F.col(f"contact.{key}")).alias(key) for key in MATCH_KEYS),
             *map(_distance, (*_CLUES, "mailbox_digits")),
         )
     )
+    chance = _learn_chance(pairs.where(~F.col("stands_in")))
     best = pairs.where("unmatched").groupBy("id").agg(
-        F.min(F.struct((-_learn_chance(pairs)).alias("doubt"), "master_row")).alias("best")
+        F.min(F.struct((-chance).alias("doubt"), "master_row")).alias("best")
     )
     return lookup(rows.where("unmatched"), best.join(signups, "id").select("signup", "best"), ["signup"]).select(
         *SOURCE_ROW, "best.master_row", F.zeroifnull(-F.col("best.doubt")).alias("p_match")

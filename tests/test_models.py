@@ -141,6 +141,21 @@ def test_matching_tells_returning_people_from_namesakes(spark):
     assert ((scored.p_match > 0.5) == is_right).mean() >= 0.98
 
 
+def test_a_row_whose_only_near_clue_is_common_gets_a_candidate(spark):
+    # Made-up people: thirty namesakes, and thirty whose phones differ only in the area code.
+    master = [(3 + n, "Maria", "Garcia", None, f"555{n * 111_111:07d}") for n in range(30)]
+    master += [(40 + n, None, None, None, f"{600 + n}9081726") for n in range(30)]
+    signups = [
+        (1, 2, "Maria", "Garcia", "unheard@example.org", None),
+        (1, 3, "Marja", "Garcia", "elsewhere@example.org", None),
+        (1, 4, "Quinn", "Zed", None, "6009081725"),
+        (1, 5, "Nobody", "Known", "stranger@example.org", None),
+    ]
+    rows = spark.createDataFrame(signups, ["source_seq", "row_seq", *CONTACT_CELLS])
+    scored = matching.score_matches(rows, frame(spark, "master_contacts", master)).orderBy("row_seq").collect()
+    assert [(row.master_row, row.p_match > 0) for row in scored] == [(3, True), (3, True), (40, True), (None, False)]
+
+
 def test_the_match_report_recovers_typos_among_many_namesakes(spark, tmp_path):
     rng = random.Random(3)
 
