@@ -18,19 +18,23 @@ _PRIOR_TRIALS = 5
 _RATE_SCALE = 5
 
 
-def learn_probability(examples: DataFrame, outcome: str, features: Sequence[Column]) -> Column:
+def learn_probability(
+    examples: DataFrame, outcome: str, features: Sequence[Column], copies: str | None = None
+) -> Column:
     """Fit on all ``examples`` and return the chance of ``outcome`` as a native expression.
 
     A feature may be a number or a condition, and null counts as zero. Features are taken to the nearest
     tenth, so that equal examples merge into one weighted row and the optimiser's many passes do not
-    read them all again. With nothing to learn from, the chance is one half.
+    read them all again. With nothing to learn from, the chance is one half. ``copies``, if named, is
+    the number of examples that a row stands for.
     """
     inputs = [F.rint(F.zeroifnull(feature.cast("double")) * 10) / 10 for feature in features]
     names = [f"input_{number}" for number in range(len(inputs))]
+    count = F.col(copies) if copies else F.lit(1)
     training = materialize(
-        examples.select(F.col(outcome).cast("double"), *inputs).toDF("label", *names)
+        examples.select(F.col(outcome).cast("double"), count, *inputs).toDF("label", "count", *names)
         .groupBy("label", *names)
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     if training.isEmpty():
         return F.lit(0.5)

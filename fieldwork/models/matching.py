@@ -6,19 +6,21 @@ sees only names and phones; where both have a phone, it is the other way about.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import any_of, blank_to_null
 from fieldwork.models.logistic import learn_probability
 from fieldwork.operators.contacts import MATCH_KEYS, SOURCE_ROW, match_contacts, normalize_master
 from fieldwork.operators.joins import lookup
-from fieldwork.session import materialize
+from fieldwork.session import materialize_compactly, shuffle_width
 
 # Each clue, and the identifier that it is taken from.
 _CLUES = {"name": None, "mailbox": "email", "number": "phone"}
+_GRADED = {**_CLUES, "mailbox_digits": "email"}
 
 # A block of more contacts than this is split by a further clue.
 BLOCK_CONTACTS = 20
@@ -27,6 +29,9 @@ BLOCK_CONTACTS = 20
 _FAR = 3
 _LONGEST_CLUE = 64
 
+# A record has dozens of keys. One task sorts those of so many records.
+_RECORDS_PER_TASK = 50_000
+
 
 def _without(pattern: str, text: Column | str) -> Column:
     return blank_to_null(F.regexp_replace(F.lower(text), pattern, ""))
@@ -45,77 +50,139 @@ def _record() -> Column:
     )
 
 
-def _variants(records: DataFrame) -> DataFrame:
-    """A ``key`` for each clue as it is and with any one character deleted. Clues one edit apart share one.
+def _is_mixed() -> Column:
+    return F.col("contacts").between(1, F.col("members") - 1)
+
+
+def _one_clue_blocks(records: DataFrame) -> DataFrame:
+    """Each record with the ``key`` and the number of ``contacts`` of its blocks that hold both kinds of record.
 
+    A clue has a key as it is and with any one character deleted, so clues one edit apart share one.
+    Keys are made once per spelling, and those that no other spelling has are one block.
     Records share a ``pattern`` if they spell the clue alike and lack the same other clues.
     """
-    lacking = (F.isnull(f"record.{clue}") for clue in (*_CLUES, "mailbox_digits"))
-    clues = records.select(
-        "*", F.posexplode(F.array(*(f"record.{clue}" for clue in _CLUES))).alias("clue", "text")
-    ).select("id", "is_contact", "clue", "text", F.xxhash64("text", *lacking).alias("pattern"))
+    lacking = F.hash(*(F.isnull(f"record.{clue}") for clue in _GRADED)).alias("lacking")
+    texts = F.posexplode(F.array(*(f"record.{clue}" for clue in _CLUES))).alias("clue", "text")
+    clues = records.select("id", "is_contact", lacking, texts).dropna()
+    spelling = F.xxhash64("clue", "text").alias("spelling")
     gaps = F.sequence(F.lit(0), F.when(F.length("text") <= _LONGEST_CLUE, F.length("text")).otherwise(0))
     keys = F.transform(
         gaps, lambda gap: F.xxhash64("clue", F.concat(F.left("text", gap - 1), F.substr("text", gap + 1)))
     )
-    return clues.dropna().select("id", "is_contact", "clue", "pattern", F.explode(F.array_distinct(keys)).alias("key"))
+    block = Window.partitionBy("key")
+    blocks = (
+        clues.groupBy("clue", "text")
+        .agg(F.count_if("is_contact").alias("contacts"), F.count("*").alias("members"))
+        .select("contacts", "members", spelling, F.explode(F.array_distinct(keys)).alias("key"))
+        .repartition(max(shuffle_width(records), math.ceil(records.count() / _RECORDS_PER_TASK)), "key")
+        .select(
+            "spelling",
+            F.when(F.count("*").over(block) > 1, F.col("key")).alias("key"),
+            *(F.sum(size).over(block).alias(size) for size in ("contacts", "members")),
+        )
+        .where(_is_mixed())
+        .groupBy("spelling")
+        .agg(F.collect_set(F.struct("key", "contacts")).alias("blocks"))
+    )
+    spelled = clues.select("id", "is_contact", "clue", "lacking", spelling)
+    placed = lookup(spelled, blocks.hint("merge"), ["spelling"], "inner").select("*", F.inline("blocks"))
+    return placed.select(
+        "id", "is_contact", "clue", F.xxhash64("spelling", "lacking").alias("pattern"),
+        F.coalesce("key", F.xxhash64("spelling")).alias("key"), "contacts",
+    )
 
 
-def _candidate_pairs(records: DataFrame, block_contacts: int) -> DataFrame:
-    """Each sign-up record with every contact of its blocks.
+def _block_members(records: DataFrame, block_contacts: int) -> tuple[DataFrame, DataFrame]:
+    """The sign-up records and the contacts that are to be compared under each ``key``.
 
     A block holds the records that are within one edit on some clues. A crowded one, such as a common
     name, is split by each further clue until it is small or no clue is left. For the rest of
     the crowd, whom no further clue singles out, the first contact of each pattern ``stands_in``.
     """
-    blocks, crowded_variants, found = _variants(records), None, []
+    sized, crowded_variants, signups, contacts = _one_clue_blocks(records), None, [], []
     for clues_used in range(1, len(_CLUES) + 1):
-        sizes = blocks.groupBy("key").agg(F.count_if("is_contact").alias("contacts"), F.count("*").alias("members"))
-        mixed = sizes.where(F.col("contacts").between(1, F.col("members") - 1))
-        sized = materialize(lookup(blocks, mixed.hint("merge"), ["key"], "inner"))
         is_crowded = (F.col("contacts") > block_contacts) & (clues_used < len(_CLUES))
+        sized = materialize_compactly(sized.withColumn("pattern", F.when(is_crowded, F.col("pattern"))))
         crowded = sized.where(is_crowded).select("id", "is_contact", "clue", "pattern", "key")
         few = sized.where(~is_crowded & F.col("is_contact")).select("key", "id", F.lit(False))
         firsts = crowded.where("is_contact").groupBy("key", "pattern").agg(F.min("id"), F.lit(True)).drop("pattern")
-        contacts = few.union(firsts).toDF("key", "master_row", "stands_in")
-        paired = lookup(sized.where(~F.col("is_contact")), contacts, ["key"], "inner")
-        found.append(paired.select("id", "master_row", "stands_in"))
+        contacts.append(few.union(firsts).toDF("key", "master_row", "stands_in"))
+        signups.append(sized.where(~F.col("is_contact")).select("key", "id", is_crowded.alias("in_crowd")))
 
         if crowded.isEmpty():
             break
         if crowded_variants is None:
             crowded_variants = crowded.toDF("id", "is_contact", "further_clue", "further_pattern", "further_key")
-        further = crowded.join(crowded_variants, ["id", "is_contact"]).where(F.col("further_clue") > F.col("clue"))
+        further = (
+            crowded.where(F.col("clue") < len(_CLUES) - 1)
+            .join(crowded_variants.hint("merge"), ["id", "is_contact"])
+            .where(F.col("further_clue") > F.col("clue"))
+        )
         blocks = further.select(
             "id", "is_contact", F.col("further_clue").alias("clue"),
             *(F.xxhash64(name, f"further_{name}").alias(name) for name in ("pattern", "key")),
         )
-    return reduce(DataFrame.union, found).groupBy("id", "master_row").agg(F.every("stands_in").alias("stands_in"))
+        sizes = blocks.groupBy("key").agg(F.count_if("is_contact").alias("contacts"), F.count("*").alias("members"))
+        sized = lookup(blocks, sizes.where(_is_mixed()).drop("members").hint("merge"), ["key"], "inner")
+    return reduce(DataFrame.union, signups), reduce(DataFrame.union, contacts)
 
 
 def _distance(clue: str) -> Column:
     """The edits between the two records' clues, at most ``_FAR``; null if either lacks it."""
     ours, theirs = F.col(f"signup.{clue}"), F.col(f"contact.{clue}")
-    edits = F.when(F.greatest(F.length(ours), F.length(theirs)) <= _LONGEST_CLUE, F.levenshtein(ours, theirs))
-    return F.when(ours == theirs, 0).when(ours != theirs, F.least(edits, F.lit(_FAR))).alias(clue)
+    # Beyond its threshold, levenshtein gives up with -1.
+    bounded = F.pmod(F.levenshtein(ours, theirs, _FAR - 1), _FAR + 1)
+    edits = F.when(F.greatest(F.length(ours), F.length(theirs)) <= _LONGEST_CLUE, bounded).otherwise(_FAR)
+    return F.when(ours == theirs, 0).when(ours != theirs, edits).alias(clue)
+
 
+def _evidence(signups: DataFrame, known: DataFrame, block_contacts: int) -> DataFrame:
+    """How the records of each block compare, summed up in the task that pairs them.
 
-def _learn_chance(pairs: DataFrame) -> Column:
-    graded = {**_CLUES, "mailbox_digits": "email"}
+    Chance neighbours, such as phones one digit apart, grow with the square of the lists, so they are
+    never shuffled or stored one by one. An ``unmatched`` record keeps its first ``master_row`` for each
+    way of comparing, and ``pairs`` counts the different pairs of a row that can be learned from.
+    """
+    records = signups.select("id", F.lit(False), "signup").union(known.select("master_row", F.lit(True), "contact"))
+    ours, theirs = _block_members(records.toDF("id", "is_contact", "record"), block_contacts)
+    # A matched record is only learned from, which a pair with a stand-in never is.
+    ours = ours.join(signups.hint("merge"), "id").where(F.col("unmatched") | ~F.col("in_crowd"))
+    theirs = theirs.join(known.hint("merge"), "master_row")
+    compared = lookup(ours, theirs.hint("merge"), ["key"], "inner").select(
+        "id", "master_row", "unmatched", "stands_in",
+        *((F.col(f"signup.{key}") == F.col(f"contact.{key}")).alias(key) for key in MATCH_KEYS),
+        *map(_distance, _GRADED),
+    )
+    nearest, near_clues = F.least(*_CLUES), sum(F.when(F.col(clue) < _FAR, 1).otherwise(0) for clue in _CLUES)
+    teaches = ~F.col("stands_in") & (nearest <= 1)
+    # Clues one edit apart share exactly one key, and far ones none. Any other pair may meet in several blocks.
+    may_repeat = teaches & ((nearest == 0) | (near_clues > 1))
+    return (
+        compared.groupBy(
+            F.when(F.col("unmatched") | may_repeat, F.col("id")).alias("id"),
+            F.when(may_repeat, F.col("master_row")).alias("partner"),
+            "unmatched", *MATCH_KEYS, *_GRADED,
+        )
+        .agg(F.min("master_row").alias("master_row"), F.count_if(teaches).alias("pairs"))
+        .withColumn("pairs", F.when(F.col("partner").isNull(), F.col("pairs")).otherwise(1))
+        .drop("partner")
+    )
 
+
+def _learn_chance(evidence: DataFrame) -> Column:
     def labelled_by(hidden: str, visible: str) -> DataFrame:
         """Pairs that the other clues would have found. A near miss on the label may be a typo, and is left out."""
         (own_clue,) = (clue for clue, source in _CLUES.items() if source == hidden)
         is_clear = F.col(hidden) | (F.col(own_clue) > 1)
         is_findable = any_of(F.col(clue) <= 1 for clue in _CLUES if clue != own_clue)
-        clues = (F.lit(None).alias(clue) if source == hidden else clue for clue, source in graded.items())
-        return pairs.where(is_clear & is_findable & ~F.col(visible).eqNullSafe(True)).select(
-            F.col(hidden).alias("same_person"), *clues
+        clues = (F.lit(None).alias(clue) if source == hidden else clue for clue, source in _GRADED.items())
+        return evidence.where(is_clear & is_findable & ~F.col(visible).eqNullSafe(True)).select(
+            F.col(hidden).alias("same_person"), "pairs", *clues
         )
 
     examples = labelled_by("email", "phone").union(labelled_by("phone", "email"))
-    steps = [F.col(clue) > edits for clue in graded for edits in range(_FAR)]
-    return learn_probability(examples, "same_person", [*steps, *map(F.isnotnull, graded)])
+    steps = [F.col(clue) > edits for clue in _GRADED for edits in range(_FAR)]
+    return learn_probability(examples, "same_person", [*steps, *map(F.isnotnull, _GRADED)], copies="pairs")
 
 
 def score_matches(contacts: DataFrame, master: DataFrame, block_contacts: int = BLOCK_CONTACTS) -> DataFrame:
@@ -124,27 +191,22 @@ def score_matches(contacts: DataFrame, master: DataFrame, block_contacts: int =
     Equal records are compared once, and of master rows that are equal the first stands for all.
     """
     unmatched = F.coalesce("email_row", "phone_row").isNull().alias("unmatched")
-    rows = materialize(match_contacts(contacts, master).select(*SOURCE_ROW, _record().alias("signup"), unmatched))
-    signups = materialize(
+    rows = materialize_compactly(
+        match_contacts(contacts, master).select(*SOURCE_ROW, _record().alias("signup"), unmatched)
+    )
+    signups = materialize_compactly(
         rows.select("signup", "unmatched").distinct().withColumn("id", F.monotonically_increasing_id())
     )
-    known = materialize(
+    known = materialize_compactly(
         normalize_master(master).groupBy(_record().alias("contact")).agg(F.min("row_seq").alias("master_row"))
     )
-    records = signups.select("id", F.lit(False), "signup").union(known.select("master_row", F.lit(True), "contact"))
 
-    candidates = _candidate_pairs(records.toDF("id", "is_contact", "record"), block_contacts)
-    pairs = materialize(
-        lookup(candidates, known, ["master_row"]).join(signups, "id").select(
-            "id", "master_row", "unmatched", "stands_in",
-            *((F.col(f"signup.{key}") == F.col(f"contact.{key}")).alias(key) for key in MATCH_KEYS),
-            *map(_distance, (*_CLUES, "mailbox_digits")),
-        )
-    )
-    chance = _learn_chance(pairs.where(~F.col("stands_in")))
-    best = pairs.where("unmatched").groupBy("id").agg(
+    evidence = materialize_compactly(_evidence(signups, known, block_contacts))
+    chance = _learn_chance(evidence.where(F.col("pairs") > 0))
+    best = evidence.where("unmatched").groupBy("id").agg(
         F.min(F.struct((-chance).alias("doubt"), "master_row")).alias("best")
     )
-    return lookup(rows.where("unmatched"), best.join(signups, "id").select("signup", "best"), ["signup"]).select(
+    scored = best.join(signups.where("unmatched").hint("merge"), "id").select("signup", "best")
+    return lookup(rows.where("unmatched"), scored, ["signup"]).select(
         *SOURCE_ROW, "best.master_row", F.zeroifnull(-F.col("best.doubt")).alias("p_match")
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,7 @@ from fieldwork.plans import predictions
 from fieldwork.plans.hubs import hub_signups
 from fieldwork.plans.phonebank import call_facts
 from fieldwork.schemas import CONTACT_CELLS
+from fieldwork.session import shared_folder
 from fieldwork.settings import AS_OF
 from fieldwork.sources.tables import read_table
 from tests.helpers import assert_same, frame, rows_of, run_sql, sample_dir, write_tables
@@ -189,3 +192,40 @@ def test_the_match_report_recovers_typos_among_many_namesakes(spark, tmp_path):
     assert all(scored[row_seq].master_row == master_row for row_seq, master_row in planted.items() if master_row)
     agreed = [(scored[row_seq].p_match > 0.5) == bool(master_row) for row_seq, master_row in planted.items()]
     assert sum(agreed) >= 0.98 * len(agreed)
+
+
+def test_chance_neighbours_are_not_stored_pair_by_pair(spark):
+    # Made-up strangers with consecutive phones, so that each has dozens of contacts one digit away.
+    master = frame(spark, "master_contacts", [(3 + n, None, None, None, f"5554816{n:03d}") for n in range(1000)])
+    signups = [(1, n, "", "", "stranger@example.org", f"7774816{n:03d}") for n in range(1000)]
+    folder = Path(urlsplit(shared_folder(spark)).path)
+    earlier = set(folder.iterdir())
+
+    scored = matching.score_matches(spark.createDataFrame(signups, ["source_seq", "row_seq", *CONTACT_CELLS]), master)
+    stored = sum(file.stat().st_size for made in set(folder.iterdir()) - earlier for file in made.glob("part-*"))
+    assert scored.dropna().count() == 1000
+    assert 0 < stored < 250 * 2000
+
+
+def test_each_near_pair_is_learned_from_once_however_many_blocks_it_meets_in(spark):
+    rng = random.Random(5)
+
+    def spelled(letters, shortest, longest):
+        return "".join(rng.choices(letters, k=rng.randint(shortest, longest)))
+
+    def people(name):
+        # Made-up people spelled with so few characters that near clues abound.
+        rows = [
+            (n, spelled("aé", 0, 3), spelled("cd", 1, 2), f"{spelled('ef1', 0, 5)}@example.org", spelled("12", 8, 8))
+            for n in range(150)
+        ]
+        return spark.createDataFrame(rows, ["id", *CONTACT_CELLS]).select("id", matching._record().alias(name))
+
+    signups = people("signup").withColumn("unmatched", F.col("id") % 2 == 0)
+    known = people("contact").withColumnRenamed("id", "master_row")
+    clues = ["name", "mailbox", "number", "mailbox_digits"]
+    edits = (F.levenshtein(f"signup.{clue}", f"contact.{clue}") for clue in clues)
+    every_pair = signups.crossJoin(known).select(*(F.when(e > 3, 3).otherwise(e) for e in edits)).toDF(*clues)
+    expected = every_pair.where(F.least(*clues[:3]) <= 1).groupBy(*clues).count()
+    evidence = matching._evidence(signups, known, block_contacts=150).where("pairs > 0")
+    assert_same(evidence.groupBy(*clues).agg(F.sum("pairs").alias("count")), expected)
