@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions.numbers import safe_rate
 from fieldwork.functions.text import blank_to_null, mentions
 from fieldwork.operators.calls import is_conversation
+from fieldwork.session import shuffle_width
 from fieldwork.settings import CAMPAIGN, Campaign
 
 CONVERSATIONS = "talking_to_correct_person_total"
@@ -30,6 +32,10 @@ RATES = {
     "vote_triple_rate": ("vote_triple_total", CONVERSATIONS),
 }
 
+# What one task of the drill-down sorts, and over how many tasks one voter's calls in one cell are spread.
+CALLS_PER_TASK = 250_000
+_CELL_SHARES = 16
+
 
 def counted_calls(campaign: Campaign = CAMPAIGN) -> dict[str, Column]:
     """For every count on the dashboard, the condition under which a call adds to it."""
@@ -77,13 +83,18 @@ def call_measures(facts: DataFrame, by: Sequence[str], campaign: Campaign = CAMP
     return with_rates(call_counts(facts, by, campaign))
 
 
-def drilldown(reported: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
+def drilldown(reported: DataFrame, campaign: Campaign = CAMPAIGN, expected_calls: int | None = None) -> DataFrame:
     """Key measures and exact distinct voters for every subset of state, date and line.
 
     A cube with a distinct count would shuffle every call eight times over. Instead, each of a voter's
     cells is flagged for the grains in which it is the voter's first of its group. Flags add up, so the
     cube runs over the cells' totals alone.
+
+    Flagging takes many times its shuffled bytes in memory, so the number of tasks follows the
+    number of calls. An estimate in ``expected_calls`` saves counting them, and never affects the result.
     """
+    calls = reported.count() if expected_calls is None else expected_calls
+    tasks = max(shuffle_width(reported), math.ceil(calls / CALLS_PER_TASK))
     letters = {"state": "s", "date_called": "d", "service_account": "l"}
     columns, firsts = list(letters), {}
     # The prefixes of the three rotations of the columns are all eight subsets, so three sorts suffice.
@@ -101,8 +112,11 @@ def drilldown(reported: DataFrame, campaign: Campaign = CAMPAIGN) -> DataFrame:
     grain = F.concat(*(F.when(F.grouping(c) == 0, letter).otherwise("-") for c, letter in letters.items()))
     voters = F.coalesce(*(F.when(F.col("grain") == name, F.col(name)) for name in firsts))
     rates = ("talked_to_correct_voter_rate", "positive_id_rate")
+    share = ["voter_id", *columns, "share"]
+    spread = reported.withColumn("share", F.pmod(F.xxhash64("id"), _CELL_SHARES)).repartition(tasks, *share)
     return (
-        call_counts(reported, ["voter_id", *columns], campaign)
+        call_counts(spread, share, campaign)
+        .repartition(tasks, "voter_id")
         .withColumns({name: (flag & F.isnotnull("voter_id")).cast("int") for name, flag in firsts.items()})
         .groupBy(*columns)
         .agg(*sums)

@@ -48,7 +48,8 @@ def results_by_state(spark: SparkSession, data_dir: str, schedule_file: str | No
 
 def call_metrics_drilldown(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:
     """Key call measures for every combination of state, date and line, subtotals included."""
-    return measures.drilldown(reported_calls(spark, data_dir, schedule_file))
+    exported = read_table(spark, data_dir, "call_results").count()
+    return measures.drilldown(reported_calls(spark, data_dir, schedule_file), expected_calls=exported)
 
 
 def campaign_progress(spark: SparkSession, data_dir: str, schedule_file: str | None = None) -> DataFrame:

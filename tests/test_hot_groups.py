@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldwork.operators import ordering
+from fieldwork.operators import measures, ordering
 from fieldwork.operators.components import connected_components
 from fieldwork.operators.dedupe import latest_per_key
 from fieldwork.operators.joins import distinct_keys, lookup, rows_matching
@@ -177,3 +177,24 @@ def test_one_edit_pairs_of_very_long_strings(spark):
     strings = spark.createDataFrame(enumerate(texts), "id int, text string")
     found = one_edit_pairs(strings).select("left_id", "right_id")
     assert rows_of(found) == [(0, 1), (2, 3)]
+
+
+def skewed_calls(spark, rows: int):
+    return skewed(spark, rows).selectExpr(
+        "id", "key AS voter_id", "string(value % 3) AS state", "date_from_unix_date(int(id % 5)) AS date_called",
+        "string(nullif(id % 7, 0)) AS service_account", "'Refused' AS first_question",
+        "string(value % 10) AS scale_answer", "value % 10 AS rating", "'' AS ballot_ready", "'' AS votetrip",
+    )
+
+
+@pytest.mark.parametrize("calls", [3_000_000, 30_000_000])
+def test_a_drilldown_task_sorts_no_more_calls_as_the_table_grows(spark, calls):
+    plan = measures.drilldown(skewed_calls(spark, calls))._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"Exchange hashpartitioning\(voter_id#.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert [calls / int(count) for count in tasks] == [250_000, 250_000]
+
+
+def test_the_drilldown_counts_a_hot_voter_once_per_group(spark, many_tasks):
+    calls, cell = skewed_calls(spark, 6000), ["state", "date_called", "service_account"]
+    expected = calls.cube(*cell).agg(F.count("*").alias("dials"), F.count_distinct("voter_id").alias("voters"))
+    assert_same(measures.drilldown(calls).select(*expected.columns), expected)
