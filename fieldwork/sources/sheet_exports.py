@@ -2,11 +2,12 @@
 
 Spark's CSV source does not fit them: it applies one schema to all files, drops blank records, and
 gives a whole file to one task as soon as cells may hold line breaks. So the files are read as
-splittable text, and lines are put together into records by counting quotes.
+lines, a large one by many tasks, and lines are put together into records by counting quotes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.text import blank_to_null
 from fieldwork.operators.joins import lookup
-from fieldwork.session import materialize
+from fieldwork.session import materialize, shuffle_width
 from fieldwork.sources.files import exists
 from fieldwork.sources.published import publish_and_read, read_published
 from fieldwork.sources.text_files import write_text_files
@@ -25,6 +26,9 @@ LOADED, ABSENT, UNREADABLE = "loaded", "absent", "unreadable"
 
 _REGISTRY = "_registry"
 
+# A CSV file of up to so many bytes is read in one piece.
+SMALL_FILE_BYTES = 1024**2
+
 # A comma and the RFC 4180 field after it, either quoted or bare.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
@@ -70,25 +74,49 @@ def write_sheets(rows: DataFrame, sheet: Sequence[str], folder: str) -> DataFram
     return publish_and_read(sizes.drop("width"), f"{folder}/{_REGISTRY}")
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file, with the block of the file that one task read it from."""
-    path = F.col("_metadata.file_path")
+def _origin() -> list[Column]:
+    """The name of a row's file, and the block of that file that one task read it from."""
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    return [file_name.alias("location"), F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")]
+
+
+def _text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of files that may be large or compressed."""
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(patterns, lineSep="\n").select(
+        *_origin(), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
+
+
+def _whole_file_lines(files: DataFrame) -> DataFrame:
+    """The same lines from small binary files, for which setting up a text reader costs far more than reading."""
+    tasks = max(shuffle_width(files), files.sparkSession.sparkContext.defaultParallelism)
+    # Latin-1 keeps every byte as it is, like the text reader, which also drops a byte order mark.
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\n]*+)\n?"))
     return (
-        spark.read.text([folder] if exists(spark, folder) else [], lineSep="\n")
-        .select(
-            file_name.alias("location"),
-            F.struct(path, "_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-        # Shuffling whole lines first lets every later use share one read of the files.
-        .repartition("location", "block")
-        .withColumn("quotes", quotes)
+        files.select(*_origin(), "content")
+        # Spark would start a task, with shuffle files of its own, for every few dozen files.
+        .coalesce(tasks)
+        .select("location", "block", F.posexplode(lines).alias("line_no", "line"))
+        .withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
     )
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file, with the block of the file that one task read it from."""
+    if exists(spark, folder):
+        files = spark.read.format("binaryFile").load(folder)
+        is_small = (F.col("_metadata.file_size") <= SMALL_FILE_BYTES) & F.col("_metadata.file_name").ilike("%.csv")
+        others = [file.path for file in files.where(~is_small).select("path").collect()]
+        lines = _text_lines(spark, others).union(_whole_file_lines(files.where(is_small)))
+    else:
+        lines = _text_lines(spark, [])
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    # Shuffling whole lines first lets every later use share one read of the files.
+    return lines.repartition("location", "block").withColumn("quotes", quotes)
+
+
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
     """Add ``row_seq``. A line ``starts`` a record if an even number of quotes comes before it.
 

@@ -28,16 +28,23 @@ from fieldwork.sources.files import full_uri, hadoop_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 1024**2
+_PIECES_PER_BATCH = 1000
 
 
 def _write_pieces(work_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, work = FileSystem.from_uri(work_uri)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    written = []
     for (name, slice_no), lines in itertools.groupby(rows, itemgetter(0, 1)):
         piece = uuid.uuid4().hex
         with files.open_output_stream(f"{work}/{piece}", buffer_size=_BUFFER_BYTES) as output:
             output.writelines(map(itemgetter(2), lines))
-        yield pa.record_batch({"name": [name], "slice_no": [slice_no], "piece": [piece]})
+        written.append({"name": name, "slice_no": slice_no, "piece": piece})
+        if len(written) == _PIECES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(written)
+            written = []
+    if written:
+        yield pa.RecordBatch.from_pylist(written)
 
 
 def _join_pieces(work_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
