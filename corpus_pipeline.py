@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. The filters return the rows th
 their columns unchanged. Null and empty texts are copies of each other, so one of them reaches the
 end, without tokens. Of repeated rows one stays, a null id is carried like any other, texts are
 processed whole, and an empty table gives an empty result.
+
+The stages that run Python call ``bound_batches``, whose setting stays in the session. No row depends on it.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwork.llm import bpe, decontamination, exact_dedup, simhash, toxicity
+from fieldwork.llm.batches import bound_batches
 from fieldwork.llm.corpus import read_corpus_table
 from fieldwork.llm.queries import training_labels
 from fieldwork.session import build_session, output_folder
@@ -20,6 +23,7 @@ from fieldwork.session import build_session, output_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples vote them toxic."""
+    bound_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -30,6 +34,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of close SimHash fingerprints."""
+    bound_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -40,6 +45,7 @@ def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of the ids and of the text that they decode to."""
+    bound_batches(spark)
     return bpe.encode_and_verify(docs, bpe.load_vocabulary())
 
 

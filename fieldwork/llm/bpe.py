@@ -8,9 +8,11 @@ matrix is compacted, and only the two pairs beside a merge are looked up again,
 from __future__ import annotations
 
 import base64
+import hashlib
 import itertools
 import os
 from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -189,6 +191,15 @@ def load_vocabulary(rank_file: str | None = None, pattern: str = SPLIT_PATTERN)
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
+def _encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> dict:
+    ids, lengths = vocabulary.encode(texts)
+    return {"n_tokens": lengths, "token_ids": pack(ids.astype(ID_TYPE), lengths)}
+
+
+def _decode_ids(vocabulary: Vocabulary, packed: pa.Array) -> dict:
+    return {"token_ids": packed, "decoded": vocabulary.decode(*unpack(packed, ID_TYPE))}
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For every row: doc_id, ``n_tokens``, and ``token_ids`` packed as ``ID_TYPE``. Nothing is shuffled.
 
@@ -196,30 +207,29 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     length. Of pairs with one rank the leftmost merges. Repeated rows and null ids each get their own
     result, other columns are ignored, and an empty table gives no rows.
     """
-
-    def encode(texts: pa.Array) -> dict:
-        ids, lengths = vocabulary.encode(texts)
-        return {"n_tokens": lengths, "token_ids": pack(ids.astype(ID_TYPE), lengths)}
-
+    encode = partial(_encode_texts, vocabulary)
     return map_texts(docs.select("doc_id", "text"), encode, "n_tokens long, token_ids binary")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with ``decoded``, the bytes of its ``token_ids``; none for null. It replaces a column so named."""
-
-    def decode(packed: pa.Array) -> dict:
-        return {"token_ids": packed, "decoded": vocabulary.decode(*unpack(packed, ID_TYPE))}
-
     rows = encoded.drop("decoded").withColumn("token_ids", F.coalesce("token_ids", F.lit(b"")))
-    return map_column(rows, "token_ids", decode, "token_ids binary, decoded binary")
+    return map_column(rows, "token_ids", partial(_decode_ids, vocabulary), "token_ids binary, decoded binary")
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encode_documents`` with the SHA-256 of the ids and of what they decode to, which is that of the text."""
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+    """``encode_documents`` with the SHA-256 of the ids and of what they decode to, which is that of the text.
+
+    Each slice is decoded where it was encoded, so a task needs one Python worker and not two.
+    """
+
+    def round_trip(texts: pa.Array) -> dict:
+        encoded = _encode_texts(vocabulary, texts)
+        decoded = _decode_ids(vocabulary, encoded["token_ids"])["decoded"]
+        digests = [hashlib.sha256(content).hexdigest() for content in decoded.to_pylist()]
+        return {**encoded, "decoded_sha256": pa.array(digests, pa.string())}
+
+    schema = "n_tokens long, token_ids binary, decoded_sha256 string"
+    return map_texts(docs.select("doc_id", "text"), round_trip, schema).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "decoded_sha256", "token_ids"
     )

@@ -83,3 +83,16 @@ def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary, expected_ids)
     packed = np.array([*expected_ids("hi"), 2**32 - 1], "<u4").tobytes()
     encoded = spark.createDataFrame([(1, packed, 0), (2, None, 0)], "doc_id long, token_ids binary, decoded int")
     assert bag(bpe.decode_documents(encoded, vocabulary).select("doc_id", "decoded")) == [(1, b"hi"), (2, b"")]
+
+
+def test_verifying_takes_one_python_worker_and_equals_encoding_then_decoding(spark, vocabulary, capsys):
+    rows = [(1, "It's two  words"), (1, "It's two  words"), (None, "né à 東京"), (2, ""), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    verified = bpe.encode_and_verify(docs, vocabulary)
+    verified.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    in_two_steps = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) ids_sha256", "sha2(decoded, 256) decoded_sha256", "token_ids"
+    )
+    assert verified.schema == in_two_steps.schema
+    assert bag(verified) == bag(in_two_steps)
